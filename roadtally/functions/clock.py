@@ -22,6 +22,11 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Realtime readings come about every 30 seconds and periodic ones about every 150. After four
+# times as long, a series counts as interrupted.
+READING_GAP = 2 * MINUTE
+PERIODIC_GAP = 10 * MINUTE
+
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadtally.functions.numeric import finite
+
 # A vehicle counts as moving above this speed, in km/h.
 MOVING_SPEED = 1
 
@@ -29,6 +31,11 @@ def is_moving() -> Column:
     return ignition_on() & F.expr(f"vehicle_speed > {MOVING_SPEED} AND NOT isnan(vehicle_speed)")
 
 
+def moving_speed() -> Column:
+    """The speed of a moving vehicle if it is finite, otherwise null."""
+    return F.when(is_moving(), finite("vehicle_speed"))
+
+
 def is_driving() -> Column:
     """The vehicle moves in gear D."""
     return is_moving() & F.expr("gear_position_mode = 'D'")

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_number(column: str) -> Column:
+    """Whether a value is neither null nor NaN."""
+    return F.expr(f"{column} IS NOT NULL AND NOT isnan({column})")
+
+
 def is_finite(column: str) -> Column:
     """Whether a value is neither NaN nor infinite; null for null. Spark sorts NaN above infinity."""
     return all_finite([column])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import ALL_TIME, Period, arrival_lag_days
 from roadtally.functions.filters import is_attributable
+from roadtally.functions.numeric import is_number
 from roadtally.operators.reshape import stack
 from roadtally.sources.schemas import ENGINE, PERIODIC, REAL, TEXT, TIME, Feed, TableSpec, columns
 from roadtally.sources.warehouse import Table
@@ -71,7 +72,5 @@ def current_state(table: Table) -> DataFrame:
 
 
 def _reading(feed: Feed, name: str) -> Column:
-    known = F.col(name).isNotNull()
-    if feed.payload[name].dataType == REAL:
-        known &= ~F.isnan(name)
+    known = is_number(name) if feed.payload[name].dataType == REAL else F.col(name).isNotNull()
     return F.when(known, F.struct("timestamp", F.col(name).alias("value"))).alias(name)

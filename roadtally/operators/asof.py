@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import interval, time_slot
+from roadtally.functions.clock import interval
 from roadtally.operators.reshape import stack
-from roadtally.operators.sequences import lend_to_slots, slot_seconds, so_far
+from roadtally.operators.sequences import lend_to_slots, with_slot
+from roadtally.operators.skew import with_lanes
 
 
 def attach_latest(
@@ -21,41 +22,45 @@ def attach_latest(
 ) -> DataFrame:
     """Add `match`: the key's latest point at or up to `max_age` seconds before the event.
 
-    `match` is a struct of the point's columns other than `keys`, or null if there is none.
+    `match` is a struct of the point's columns other than `keys`, or null if there is none. Events
+    may be repeated any number of times and may lack a key or a timestamp.
     """
-    merged = _merge(events, points, keys, before=0, after=max_age)
-    latest = merged.withColumn("match", _last_point(keys, F.asc("timestamp")))
-    return _events_matched_within(latest, events.columns, max_age)
+    lent = lend_to_slots(_packed(points, keys), before=0, after=max_age)
+    merged = stack(with_lanes(with_slot(events), lent, [*keys, "slot"]))
+    latest = F.expr(_point_before([*keys, "slot", "lane"]))
+    return _events_matched_within(merged.withColumn("match", latest), events.columns, max_age)
 
 
 def attach_nearest(
     events: DataFrame, points: DataFrame, keys: Sequence[str], max_distance: int
 ) -> DataFrame:
-    """Like `attach_latest`, but looking both ways. Of two equally near points the earlier wins."""
+    """Like `attach_latest`, but for distinct events and looking both ways. Ties go to the earlier."""
+    lent = lend_to_slots(_packed(points, keys), before=max_distance, after=max_distance)
+    slot = [*keys, "slot"]
     later_is_nearer = "before IS NULL OR after.timestamp - timestamp < timestamp - before.timestamp"
     nearest = (
-        _merge(events, points, keys, before=max_distance, after=max_distance)
-        .withColumn("before", _last_point(keys, F.asc("timestamp")))
-        .withColumn("after", _last_point(keys, F.desc("timestamp")))
+        stack([with_slot(events), lent])
+        .selectExpr("*", f"{_point_before(slot)} AS before", f"{_point_after(slot)} AS after")
         .withColumn("match", F.expr(f"if({later_is_nearer}, after, before)"))
     )
     return _events_matched_within(nearest, events.columns, max_distance)
 
 
-def _merge(
-    events: DataFrame, points: DataFrame, keys: Sequence[str], before: int, after: int
-) -> DataFrame:
-    point = F.struct(*(name for name in points.columns if name not in keys)).alias("point")
-    lent = lend_to_slots(points.select(*keys, "timestamp", point), before, after)
-    # Events without a timestamp match nothing. A hash keeps them from piling up in a null slot.
-    slot = F.coalesce(time_slot(slot_seconds(events)), F.xxhash64(*events.columns))
-    return stack([events.withColumn("slot", slot), lent])
+def _packed(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    point = F.struct(*(name for name in points.columns if name not in keys))
+    return points.select(*keys, "timestamp", point.alias("point"))
+
+
+def _points_first(group: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(group)} ORDER BY timestamp, point IS NULL"
+
+
+def _point_before(group: Sequence[str]) -> str:
+    return f"last(point) IGNORE NULLS OVER ({_points_first(group)} ROWS UNBOUNDED PRECEDING)"
 
 
-def _last_point(keys: Sequence[str], direction: Column) -> Column:
-    points_first = F.col("point").isNull()
-    window = Window.partitionBy(*keys, "slot").orderBy(direction, points_first)
-    return F.last("point", ignorenulls=True).over(so_far(window))
+def _point_after(group: Sequence[str]) -> str:
+    return f"lead(point) IGNORE NULLS OVER ({_points_first(group)})"
 
 
 def _events_matched_within(merged: DataFrame, columns: Sequence[str], seconds: int) -> DataFrame:

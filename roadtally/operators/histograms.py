@@ -1,4 +1,4 @@
-"""Exact ranks and percentiles for groups of any size.
+"""Exact ranks, percentiles and moments for groups of any size.
 
 Spark's exact `percentile` holds a group's distinct values in one aggregation buffer, and a ranking
 window sorts a group in one task. Here a group is reduced to a histogram, one row per distinct
@@ -29,6 +29,41 @@ def weighted_mean(where: Column | None = None) -> Column:
     return F.try_divide(F.sum(F.col("value") * weight), F.sum(weight))
 
 
+def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of a histogram: `readings`, `distinct_values`, `low`, `high`, `mean`, `variance`.
+
+    The variance is that of the population. Spark's numerically stable aggregate takes no weights,
+    so it is applied to the values of each weight, of which n readings have at most sqrt(2n).
+    """
+    by_weight = counts.groupBy(*keys, "weight").agg(
+        F.sum("weight").alias("readings"),
+        F.count("*").alias("distinct_values"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+    )
+    squares = "sum(readings * (variance + pow(mean - pooled_mean, 2)))"
+    return (
+        by_weight.withColumn("pooled_mean", pooled_mean("mean", keys))
+        .groupBy(*keys)
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("distinct_values").alias("distinct_values"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.expr("if(min(low) = max(high), min(low), max(pooled_mean)) AS mean"),
+            F.expr(f"if(min(low) = max(high), 0D, {squares} / sum(readings)) AS variance"),
+        )
+    )
+
+
+def pooled_mean(mean: str, keys: Sequence[str]) -> Column:
+    """Window: the mean of a group whose few rows each hold the `mean` of so many `readings`."""
+    group = Window.partitionBy(*keys)
+    return F.sum(F.col("readings") * F.col(mean)).over(group) / F.sum("readings").over(group)
+
+
 def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram of finite values `below`, the weight of smaller ones, and `total`."""
     band = F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BANDS_PER_E_FOLD})")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import MICROS_PER_SECOND, epoch_micros, interval, time_slot
 from roadtally.operators.reshape import stack
-from roadtally.operators.sequences import Total, so_far
+from roadtally.operators.sequences import Total, combine, so_far
+from roadtally.operators.skew import salted_join
 
 
 def totals_before(
@@ -33,13 +34,13 @@ def totals_before(
     tail = _probe(slot - 1, -1, now - seconds * MICROS_PER_SECOND)
     half = [*keys, "slot", "direction"]
     probes = events.select(*keys, "timestamp", F.inline(F.array(head, tail)))
-    values = (
-        rows.withColumn("slot", slot)
-        .withColumns({name: value for name, (_, value) in totals.items()})
-        .join(probes.select(*half).distinct(), [*keys, "slot"])
-        .select(*half, (now * F.col("direction")).alias("place"), *totals)
-    )
-    combined = [aggregate(name).alias(name) for name, (aggregate, _) in totals.items()]
+    inputs = (value.alias(name) for name, (_, value) in totals.items())
+    values = salted_join(
+        rows.select(*keys, slot.alias("slot"), "timestamp", *inputs),
+        probes.select(*half).distinct(),
+        [*keys, "slot"],
+    ).select(*half, (now * F.col("direction")).alias("place"), *totals)
+    combined = combine(totals)
     running = so_far(Window.partitionBy(*half).orderBy("place"))
     return (
         stack([probes, values])
@@ -56,18 +57,22 @@ def labels_before(
     events: DataFrame, rows: DataFrame, keys: Sequence[str], label: str, seconds: int
 ) -> DataFrame:
     """One row per event and distinct `label` in the `seconds` up to it, both ends included."""
-    now = F.col("timestamp")
-    overlaps = (F.col("first_seen") <= now) & (F.col("last_seen") >= now - interval(seconds))
-    return _labels_near(events, rows, keys, label, -seconds, overlaps)
+    candidates = _with_labels_around(events, rows, keys, label, seconds, direction=-1)
+    return candidates.where(
+        (F.col("first_here") <= F.col("timestamp"))
+        | (F.col("last_beside") >= F.col("timestamp") - interval(seconds))
+    ).select(*events.columns, label)
 
 
 def labels_after(
     events: DataFrame, rows: DataFrame, keys: Sequence[str], label: str, seconds: int
 ) -> DataFrame:
     """One row per event and distinct `label` strictly after it and at most `seconds` later."""
-    now = F.col("timestamp")
-    overlaps = (F.col("last_seen") > now) & (F.col("first_seen") <= now + interval(seconds))
-    return _labels_near(events, rows, keys, label, seconds, overlaps)
+    candidates = _with_labels_around(events, rows, keys, label, seconds, direction=1)
+    return candidates.where(
+        (F.col("last_here") > F.col("timestamp"))
+        | (F.col("first_beside") <= F.col("timestamp") + interval(seconds))
+    ).select(*events.columns, label)
 
 
 def _probe(slot: Column, direction: int, micros: Column) -> Column:
@@ -75,28 +80,25 @@ def _probe(slot: Column, direction: int, micros: Column) -> Column:
     return F.struct(slot.alias("slot"), F.lit(direction).alias("direction"), place.alias("place"))
 
 
-def _labels_near(
+def _with_labels_around(
     events: DataFrame,
     rows: DataFrame,
     keys: Sequence[str],
     label: str,
-    reach: int,
-    overlaps: Column,
+    seconds: int,
+    direction: int,
 ) -> DataFrame:
-    """Test each event against every label's first and last time in the two slots it touches.
-
-    A stretch is as long as a slot, so it cannot fall between those two times and miss both.
-    """
-    slot, far_slot = time_slot(abs(reach)), time_slot(abs(reach), shift=reach)
-    spans = (
+    """Give each event every label's first and last time in its slot and in the one beside it."""
+    slot = time_slot(seconds)
+    sightings = (
         rows.where(F.col(label).isNotNull())
-        .groupBy(*keys, slot.alias("slot"), label)
-        .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-    )
-    return (
-        events.withColumn("slot", F.explode(F.array(slot, far_slot)))
-        .join(spans, [*keys, "slot"])
-        .where(overlaps)
-        .select(*events.columns, label)
-        .distinct()
+        .withColumn("step", F.explode(F.array(F.lit(0), F.lit(direction))))
+        .groupBy(*keys, (slot - F.col("step")).alias("slot"), label)
+        .agg(
+            F.expr("min(timestamp) FILTER (WHERE step = 0) AS first_here"),
+            F.expr("max(timestamp) FILTER (WHERE step = 0) AS last_here"),
+            F.expr("min(timestamp) FILTER (WHERE step != 0) AS first_beside"),
+            F.expr("max(timestamp) FILTER (WHERE step != 0) AS last_beside"),
+        )
     )
+    return salted_join(events.withColumn("slot", slot), sightings, [*keys, "slot"])

@@ -1,13 +1,12 @@
-"""Grouping the occupied cells of a map grid, given as distinct `cell_lat` and `cell_lon`."""
+"""Grouping the occupied cells of a map grid, which are numbered by `cell_lat` and `cell_lon`."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.session import materialise
@@ -28,7 +27,7 @@ def connected_regions(cells: DataFrame, tile_size: int = 512) -> DataFrame:
     with tiles 16 times as wide. So a task's size is bounded by geometry, and the whole earth takes
     at most four passes, whatever the shape of the regions.
     """
-    packed = (F.col("cell_lat") + _ORIGIN) * _ROW + F.col("cell_lon") + _ORIGIN
+    packed = _packed(F.col("cell_lat"), F.col("cell_lon"))
     labelled = materialise(cells.withColumn("region", packed))
     steps = F.array(*(F.lit(step).cast("long") for step in (1, _ROW - 1, _ROW, _ROW + 1)))
     links = materialise(
@@ -52,32 +51,31 @@ def connected_regions(cells: DataFrame, tile_size: int = 512) -> DataFrame:
     )
 
 
-def snap_to_busiest(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Map each visited cell of a key to `hub`, the most visited of the nine cells around it.
+def with_hub(
+    visits: DataFrame, keys: Sequence[str], cell_lat: Column, cell_lon: Column, name: str
+) -> DataFrame:
+    """Add `name`: a number for the key's most visited cell among the nine around a visit's own.
 
-    This reunites visits to one spot that a grid line happens to divide. Unlike
-    `connected_regions` it forms no chains, so a key that is everywhere still has many hubs.
+    This reunites visits to one spot that a grid line happens to divide. Unlike `connected_regions`
+    it forms no chains, so a key that is everywhere still has many hubs. It needs no shuffle beyond
+    one by `keys`, and so a key's visits must be bounded in number.
     """
-    cell = [*keys, "cell_lat", "cell_lon"]
-    around = ", ".join(f"struct({north}, {east})" for north, east in product((-1, 0, 1), repeat=2))
+    by_cell = Window.partitionBy(*keys).orderBy("cell")
+    popularity = F.struct(F.count("*").over(by_cell.rangeBetween(0, 0)).alias("visits"), "cell")
+    three_rows = (
+        F.max("popularity").over(by_cell.rangeBetween(row - 1, row + 1)) for row in (-_ROW, 0, _ROW)
+    )
     return (
-        visits.groupBy(*cell)
-        .agg(F.count("*").alias("visits"))
-        .selectExpr("*", f"inline(array({around})) AS (north, east)")
-        .selectExpr(
-            *keys,
-            "struct(-visits AS rank, struct(cell_lat, cell_lon) AS cell) AS candidate",
-            "cell_lat + north AS cell_lat",
-            "cell_lon + east AS cell_lon",
-            "north = 0 AND east = 0 AS visited",
-        )
-        .groupBy(*cell)
-        .agg(F.min("candidate")["cell"].alias("hub"), F.max("visited").alias("visited"))
-        .where("visited")
-        .drop("visited")
+        visits.withColumn("cell", _packed(cell_lat, cell_lon))
+        .withColumn("popularity", popularity)
+        .select(*visits.columns, F.greatest(*three_rows)["cell"].alias(name))
     )
 
 
+def _packed(cell_lat: Column, cell_lon: Column) -> Column:
+    return (cell_lat + _ORIGIN) * _ROW + cell_lon + _ORIGIN
+
+
 def _tile(cell: str, size: int) -> Column:
     return F.expr(f"({cell} div {_ROW}) div {size} * {_ROW} + ({cell} % {_ROW}) div {size}")
 

@@ -27,6 +27,21 @@ def slot_seconds(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLOT_SETTING, str(HOUR)))
 
 
+def with_slot(rows: DataFrame) -> DataFrame:
+    """Add `slot`, the number of the time slot that holds a row."""
+    return rows.withColumn("slot", time_slot(slot_seconds(rows)))
+
+
+def total_up(totals: Mapping[str, Total]) -> list[Column]:
+    """The aggregates that make the totals from their inputs."""
+    return [aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
+
+
+def combine(totals: Mapping[str, Total]) -> list[Column]:
+    """The aggregates that make the totals from partial totals of the same names."""
+    return [aggregate(name).alias(name) for name, (aggregate, _) in totals.items()]
+
+
 def in_slot_order(keys: Sequence[str]) -> WindowSpec:
     """The window over one slot of one key, in time order."""
     return Window.partitionBy(*keys, "slot").orderBy("timestamp")
@@ -68,22 +83,39 @@ def with_previous(
     They are null if that point is more than `max_gap` seconds older. The result keeps its `slot`
     column and stays partitioned by it, so further windows within a slot need no shuffle.
     """
+    lent = lend_to_slots(points, before=0, after=max_gap)
+    return _with_neighbour(lent, keys, max_gap, columns, "previous", F.lag)
+
+
+def with_next(
+    points: DataFrame, keys: Sequence[str], max_gap: int, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Like `with_previous`, but add `next_timestamp` and `next_<column>` from the following point."""
+    lent = lend_to_slots(points, before=max_gap, after=0)
+    return _with_neighbour(lent, keys, max_gap, columns, "next", F.lead)
+
+
+def _with_neighbour(
+    lent: DataFrame,
+    keys: Sequence[str],
+    max_gap: int,
+    columns: Sequence[str],
+    prefix: str,
+    neighbour: Callable[[str], Column],
+) -> DataFrame:
     order = in_slot_order(keys)
-    is_close = F.col("timestamp") - F.lag("timestamp").over(order) <= interval(max_gap)
-    previous = {
-        f"previous_{name}": F.when(is_close, F.lag(name).over(order))
-        for name in ("timestamp", *columns)
-    }
+    added = {f"{prefix}_{name}": neighbour(name).over(order) for name in ("timestamp", *columns)}
+    is_close = F.expr(f"abs(timestamp - {prefix}_timestamp)") <= interval(max_gap)
     return (
-        lend_to_slots(points, before=0, after=max_gap)
-        .withColumns(previous)
-        .where(F.col("slot") == time_slot(slot_seconds(points)))
+        lent.withColumns(added)
+        .where(F.col("slot") == time_slot(slot_seconds(lent)))
+        .withColumns({name: F.when(is_close, F.col(name)) for name in added})
     )
 
 
 def with_last_known(points: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `previous_<column>`: the key's latest earlier non-null value, however old it is."""
-    slotted = points.withColumn("slot", time_slot(slot_seconds(points)))
+    slotted = with_slot(points)
     closing_values = slotted.groupBy(*keys, "slot").agg(
         *(F.expr(f"max_by({c}, if({c} IS NULL, NULL, timestamp)) AS {c}") for c in columns)
     )
@@ -137,7 +169,7 @@ def run_pieces(
             F.min("timestamp").alias("start_time"),
             F.max("timestamp").alias("end_time"),
             (F.max("ends_slot") | F.col("run").isNull()).alias("at_edge"),
-            *(aggregate(value).alias(name) for name, (aggregate, value) in totals.items()),
+            *total_up(totals),
         )
     )
     if keep is not None:
@@ -167,9 +199,6 @@ def summarise_runs(
     runs = (
         run_pieces(points, keys, max_gap, totals, same=same, ends_after=ends_after, keep=keep)
         .groupBy(*keys, F.col("run").alias("start_time"))
-        .agg(
-            F.max("end_time").alias("end_time"),
-            *(aggregate(name).alias(name) for name, (aggregate, _) in totals.items()),
-        )
+        .agg(F.max("end_time").alias("end_time"), *combine(totals))
     )
     return runs if keep is None else runs.where(keep)
