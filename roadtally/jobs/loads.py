@@ -33,16 +33,21 @@ def create_tables(warehouse: Warehouse) -> None:
     for_each_at_once(warehouse.spark, warehouse.table, specs)
 
 
-def store_arrivals(table: Table, arrivals: DataFrame, period: Period) -> None:
-    """Drop the stored rows that belong to `period` or arrived in it, and store `arrivals`."""
+def grouped_by_local_day(arrivals: DataFrame) -> DataFrame:
+    """Add `local_date` to rows read from day folders, and bring each day's rows together.
+
+    Nearly all rows are on time and go from their folder to one partition without a shuffle. The
+    rest scatter over many days; gathering them avoids a tiny file per task and day.
+    """
     rows = arrivals.withColumn("local_date", local_date())
     on_time = F.col("local_date").eqNullSafe(F.col("folder_date"))
-    # Nearly all rows are on time and go from their folder to one partition without a shuffle.
-    # The rest scatter over many days; gathering them avoids a tiny file per task and day.
-    strays = rows.where(~on_time).hint("rebalance", *_PARTITIONS)
-    table.replace(
-        rows.where(on_time).unionByName(strays), grouped=True, local_date=period, folder_date=period
-    )
+    return rows.where(on_time).unionByName(rows.where(~on_time).hint("rebalance", *_PARTITIONS))
+
+
+def store_arrivals(table: Table, arrivals: DataFrame, period: Period) -> None:
+    """Drop the stored rows that belong to `period` or arrived in it, and store `arrivals`."""
+    rows = grouped_by_local_day(arrivals)
+    table.replace(rows, grouped=True, local_date=period, folder_date=period)
 
 
 def load_feeds(

@@ -61,7 +61,8 @@ def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def pooled_mean(mean: str, keys: Sequence[str]) -> Column:
     """Window: the mean of a group whose few rows each hold the `mean` of so many `readings`."""
     group = Window.partitionBy(*keys)
-    return F.sum(F.col("readings") * F.col(mean)).over(group) / F.sum("readings").over(group)
+    total = F.sum(F.col("readings") * F.col(mean)).over(group)
+    return F.try_divide(total, F.sum("readings").over(group))
 
 
 def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -33,6 +33,8 @@ def nearest_neighbours(
     `dimensions` finite doubles). The result has `group`, `id`, `rank` (from 1), `neighbour_id` and
     `distance`. Equal distances are ranked by id.
     """
+    # Positions are joined on below, so they must be computed once and be the same to the last bit.
+    points = materialise(points)
     # Of the points that share a position, only the first k + 1 can be anyone's neighbour. The first
     # searches on behalf of all.
     copy_number = F.row_number().over(Window.partitionBy("group", "position").orderBy("id"))

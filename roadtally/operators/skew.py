@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.session import small_frame
+from roadtally.sources.schemas import WHOLE, columns
+
 CROWDED_SETTING = "spark.roadtally.crowdedRows"
 _DEFAULT_CROWDED_ROWS = 100_000
 
@@ -24,6 +27,8 @@ _SAMPLED_AT_LIMIT = 100
 _MAX_CROWDED_GROUPS = 10_000
 _MAX_LANES = 10_000
 
+_LANE_COUNTS = columns(group_hash=WHOLE, lanes=WHOLE)
+
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in a task, and those of the crowded ones or None without any."""
@@ -47,16 +52,14 @@ def with_lanes(
         return rows.withColumn("lane", F.lit(0)), partners.withColumn("lane", F.lit(0))
     # A lane gets at least as many rows as partners, so repeating them at most doubles the work.
     limit, partner_sizes = _crowded_rows(rows), _crowded_sizes(partners, keys)
-    lane_counts = rows.sparkSession.createDataFrame(
-        [
-            (group, min(math.ceil(size / partner_sizes.get(group, limit)), _MAX_LANES))
-            for group, size in sizes.items()
-        ],
-        "group_hash long, lanes long",
+    counts = (
+        (group, min(math.ceil(size / partner_sizes.get(group, limit)), _MAX_LANES))
+        for group, size in sizes.items()
     )
+    lanes = F.broadcast(small_frame(rows.sparkSession, counts, _LANE_COUNTS))
 
     def with_lane(side: DataFrame, lane: str) -> DataFrame:
-        counted = side.join(F.broadcast(lane_counts), F.xxhash64(*keys) == F.col("group_hash"), "left")
+        counted = side.join(lanes, F.xxhash64(*keys) == F.col("group_hash"), "left")
         return counted.selectExpr(*side.columns, f"{lane} AS lane")
 
     # The partition number tells copies apart. Unlike a random number it is the same on a retry.

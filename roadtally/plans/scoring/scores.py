@@ -64,6 +64,9 @@ class Component:
         return F.expr(f"({points}) / {self.rule_weight}D")
 
 
+# This many sudden accelerations a day cost no points.
+ACCELERATION_ALLOWANCE = 3
+
 # The scoring rules: each component's weight in the final score, and its metrics' levels,
 # penalties per unit and weights within the component.
 COMPONENTS = (
@@ -113,7 +116,7 @@ COMPONENTS = (
         "other_score",
         weight=0.20,
         rules=(
-            Limit("suddenacc_count", level=3, penalty=5, weight=0.7),
+            Limit("suddenacc_count", level=ACCELERATION_ALLOWANCE, penalty=5, weight=0.7),
             Target("temperature_ambient_avg", level=20, penalty=1, weight=0.3),
         ),
     ),

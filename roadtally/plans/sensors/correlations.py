@@ -3,54 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.catalog import query
-from roadtally.functions.numeric import finite
-from roadtally.operators.histograms import pooled_mean
+from roadtally.operators.covariance import pairwise_moments
 from roadtally.sources.extracts import read_table
 from roadtally.sources.schemas import PERIODIC, REAL
 
 SLOW_SENSORS = tuple(c for c in PERIODIC.columns_of_type(REAL) if not c.startswith("location_"))
 
-_PAIR = ["sensor_a", "sensor_b"]
-
 
 def correlate(rows: DataFrame, sensors: Sequence[str] = SLOW_SENSORS) -> DataFrame:
     """Per pair of sensors, Pearson's coefficient over the rows in which both are finite.
 
-    It is null if either is constant there. Rows are grouped by which sensors they lack, and each
-    pair then pools the groups that have both of its own.
+    It is null if either of them is constant in those rows.
     """
-    pairs = list(combinations(sorted(sensors), 2))
-    lacking = " + ".join(f"if({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(sensors))
-    summary = "struct(avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high)"
-    entries = ", ".join(
-        f"struct('{a}' AS sensor_a, '{b}' AS sensor_b, {a} AS a, {b} AS b, pair_{number} AS cov)"
-        for number, (a, b) in enumerate(pairs)
-    )
-    parts = (
-        rows.select(*(finite(name).alias(name) for name in sensors))
-        .groupBy(F.expr(lacking))
-        .agg(
-            F.count("*").alias("group_rows"),
-            *(F.expr(summary.format(name)).alias(name) for name in sensors),
-            *(F.expr(f"covar_pop({a}, {b}) AS pair_{number}") for number, (a, b) in enumerate(pairs)),
+    return (
+        pairwise_moments(rows, sensors)
+        .where("column_a < column_b")
+        .withColumn("r", F.expr("try_divide(products, sqrt(squares_a) * sqrt(squares_b))"))
+        .selectExpr(
+            "column_a AS sensor_a",
+            "column_b AS sensor_b",
+            "readings AS pair_count",
+            "if(abs(r) > 1, signum(r), r) AS correlation",
         )
-        .selectExpr("group_rows", f"inline(array({entries}))")
-        .where("cov IS NOT NULL")
-        .withColumn("readings", F.col("group_rows"))
-        .withColumns({f"shift_{x}": F.col(f"{x}.mean") - pooled_mean(f"{x}.mean", _PAIR) for x in "ab"})
-    )
-    products = "sum(readings * (cov + shift_a * shift_b))"
-    norms = [f"sqrt(sum(readings * ({x}.variance + shift_{x} * shift_{x})))" for x in "ab"]
-    varies = "min(a.low) < max(a.high) AND min(b.low) < max(b.high)"
-    return parts.groupBy(*_PAIR).agg(
-        F.sum("readings").alias("pair_count"),
-        F.expr(f"if({varies}, try_divide({products}, {' * '.join(norms)}), NULL) AS correlation"),
     )
 
 

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.catalog import query
 from roadtally.functions.clock import local_month
 from roadtally.operators.histograms import histogram, moments, percentiles, weighted_mean
-from roadtally.operators.reshape import finite_values
+from roadtally.operators.reshape import finite_values, stack
 from roadtally.operators.skew import split_crowded
-from roadtally.session import materialise
+from roadtally.session import materialise, small_frame
 from roadtally.sources.extracts import read_table
 from roadtally.sources.schemas import PERIODIC
 
@@ -100,28 +100,39 @@ def trim_to_baselines(periodic: DataFrame) -> DataFrame:
     dated = periodic.where("timestamp IS NOT NULL")
     values = finite_values(dated, [local_month().alias("local_month")], BASELINE_SENSORS)
     counts = materialise(histogram(values, _MONTH_SENSOR))
-    spread = F.expr("sqrt(variance * try_divide(readings, readings - 1))")
-    is_extreme = F.abs(F.col("value") - F.col("mean")) > TRIM_DEVIATIONS * spread
-    kept = moments(counts, _MONTH_SENSOR).selectExpr("*", "readings AS total", "0L AS trims")
-    for _ in range(MAX_TRIMS):
-        survivors = (
-            counts.join(F.broadcast(kept), _MONTH_SENSOR)
-            .where(F.expr("value BETWEEN low AND high") & ~is_extreme.eqNullSafe(True))
-            .selectExpr(*counts.columns, "total", "trims", "readings AS before")
+    kept = moments(counts, _MONTH_SENSOR)
+    history = [_held_locally(kept)]
+    while len(history) <= MAX_TRIMS and not history[-1].where(_is_extreme("low") | _is_extreme("high")).isEmpty():
+        survivors = counts.join(F.broadcast(history[-1]), _MONTH_SENSOR).where(
+            F.expr("value BETWEEN low AND high") & ~_is_extreme("value")
         )
-        kept = moments(survivors, [*_MONTH_SENSOR, "total", "trims", "before"]).withColumn(
-            "trims", F.expr("trims + int(readings < before)")
+        history.append(_held_locally(moments(survivors, _MONTH_SENSOR)))
+    return (
+        stack(history)
+        .groupBy(*_MONTH_SENSOR)
+        .agg(
+            F.max("readings").alias("readings"),
+            F.min("readings").alias("kept_readings"),
+            (F.count_distinct("readings") - 1).alias("rounds"),
+            F.min_by("mean", "readings").alias("baseline"),
+            F.min_by(_sample_spread(), "readings").alias("spread"),
         )
-    return kept.select(
-        *_MONTH_SENSOR,
-        F.col("total").alias("readings"),
-        F.col("readings").alias("kept_readings"),
-        F.col("trims").alias("rounds"),
-        F.col("mean").alias("baseline"),
-        spread.alias("spread"),
     )
 
 
+def _held_locally(figures: DataFrame) -> DataFrame:
+    return small_frame(figures.sparkSession, figures.collect(), figures.schema)
+
+
+def _sample_spread() -> Column:
+    return F.expr("sqrt(variance * try_divide(readings, readings - 1))")
+
+
+def _is_extreme(value: str) -> Column:
+    too_far = F.abs(F.col(value) - F.col("mean")) > TRIM_DEVIATIONS * _sample_spread()
+    return too_far.eqNullSafe(True)
+
+
 @query
 def sensor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the readings far from each vehicle's own normal and show how they move its mean."""

@@ -9,6 +9,7 @@ from roadtally.catalog import query
 from roadtally.functions.clock import DAY, READING_GAP, elapsed, local_date, local_month
 from roadtally.functions.filters import is_attributable
 from roadtally.functions.numeric import finite, positive
+from roadtally.functions.sensors import WHEELS
 from roadtally.operators.sequences import greatest_per_instant, run_pieces
 from roadtally.sources.extracts import read_table
 from roadtally.sources.schemas import PERIODIC, REALTIME
@@ -18,7 +19,6 @@ from roadtally.sources.schemas import PERIODIC, REALTIME
 OVERHEAT_FROM = 105
 OVERHEAT_UNTIL = 100
 
-WHEELS = ("tpms_front_left", "tpms_front_right", "tpms_rear_left", "tpms_rear_right")
 MIN_TREND_DAYS = 3
 
 

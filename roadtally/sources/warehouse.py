@@ -7,19 +7,21 @@ created as tables. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Container, Sequence
+import uuid
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.functions.clock import ALL_TIME
 from roadtally.session import new_workspace
 from roadtally.sources.files import Folder
 from roadtally.sources.schemas import SchemaError, TableSpec, require_columns
 
-# A staged upsert counts from the moment it is marked ready, and is finished once marked done.
+# A staged change counts from the moment this note, with its id and days, lies beside its rows.
 _READY = "_READY"
-_DONE_SUFFIX = ".done"
 
 
 class Warehouse:
@@ -47,7 +49,7 @@ class Warehouse:
         elif stored != declared:
             raise SchemaError(f"{data.path} was created as {stored}, not as {declared}.")
         data.create()
-        return Table(spec, data, meta / "upserts")
+        return Table(spec, data, meta)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by `rows` and return them as stored."""
@@ -56,34 +58,45 @@ class Warehouse:
         return table.read()
 
 
+@dataclass(frozen=True)
+class _Change:
+    """The staged new content of some days of a table, or of all of an unpartitioned one."""
+
+    stage: Folder
+    change_id: str
+    days: list[date]
+
+
 class Table:
-    """One table. Every write can be repeated after a failure and then has the same outcome."""
+    """One table. Every write can be repeated after a failure and then has the same outcome.
 
-    def __init__(self, spec: TableSpec, folder: Folder, staging: Folder) -> None:
+    A table's *days* are the values of its first partition column.
+    """
+
+    def __init__(self, spec: TableSpec, folder: Folder, meta: Folder) -> None:
         self.spark = folder.spark
         self.spec = spec
         self.folder = folder
-        self._staging = staging
+        self.meta = meta
+        self._staging = meta / "staging"
+        self._applied = meta / "applied"
+        self._day_column = next(iter(spec.partition_by), None)
 
     def read(self, days: Container[date] | None = None) -> DataFrame:
-        """All rows, or those whose first partition column is in `days`.
-
-        An upsert that stopped while it was being published is seen as if it had finished.
-        """
-        rows = self._scan(None if days is None else self._top_folders(days))
-        for stage in self._unfinished_upserts():
-            staged = self._staged_rows(stage)
-            if not self.spec.partition_by:
+        """All rows, or those of `days`. A change that stopped halfway is seen as finished."""
+        rows = self._scan(None if days is None else self._day_folders(days))
+        for change in self._unfinished_changes():
+            staged = self._staged_rows(change.stage)
+            if not self._day_column:
                 return staged
-            column = F.col(self.spec.partition_by[0])
-            replaced = [day for (day,) in staged.select(column).distinct().collect()]
-            wanted = [day for day in replaced if days is None or day in days]
-            rows = rows.where(~column.isin(replaced)).unionByName(staged.where(column.isin(wanted)))
+            day = F.col(self._day_column)
+            wanted = [changed for changed in change.days if days is None or changed in days]
+            rows = rows.where(~day.isin(change.days)).unionByName(staged.where(day.isin(wanted)))
         return rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._finish_upserts()
+        self._finish_changes()
         self._write(self._by_folder(rows), mode="static")
 
     def replace(self, rows: DataFrame, *, grouped: bool = False, **slices: Container[date]) -> None:
@@ -93,60 +106,101 @@ class Table:
         partition is within them if any one matches. Pass `grouped=True` to skip the shuffle when
         the rows of a partition already lie together.
         """
-        self._finish_upserts()
-        before = self._files_within(slices)
-        self._write(rows if grouped else self._by_folder(rows), mode="dynamic")
-        # Spark leaves a partition alone if no new row falls in it.
-        outdated = before and before & self._files_within(slices)
-        for partition in sorted({path.rpartition("/")[0] for path in outdated}):
-            no_rows = self._scan([]).drop(*self.spec.partition_by)
-            no_rows.write.mode("overwrite").parquet(partition)
+        if not set(slices) <= set(self.spec.partition_by):
+            raise ValueError(f"{self.spec.name} can be sliced by {self.spec.partition_by} only.")
+        self._finish_changes()
+        self._replace(rows if grouped else self._by_folder(rows), slices)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert `rows`, overwriting stored rows with the same key; return their number.
 
-        Only partitions that receive rows are rewritten, and without rows nothing is. The merged
-        partitions are staged in full before the table is touched. A failure until then changes
-        nothing, and the next write completes an upsert that failed later.
+        Only days that receive rows are rewritten, and without rows nothing is. The merged days are
+        staged in full before the table is touched. A failure until then changes nothing, and the
+        next write completes an upsert that failed later.
         """
-        self._finish_upserts()
+        self._finish_changes()
         with self._staging.scratch() as stage:
-            self._declared(rows).write.parquet((stage / "rows").path)
+            self._stage(rows, stage)
             incoming = self._staged_rows(stage)
             counts = self._count_unique_rows(incoming)
             if counts:
-                touched = self._top_folders(counts) if self.spec.partition_by else None
+                touched = self._day_folders(counts)
                 if touched != []:
                     kept = self._scan(touched).join(incoming, list(self.spec.key), "left_anti")
-                    self._declared(kept).write.mode("append").parquet((stage / "rows").path)
-                stage.add_note(_READY)
-                self._publish(stage)
+                    self._stage(kept, stage)
+                self._commit(stage, uuid.uuid4().hex, counts if self._day_column else [])
         return sum(counts.values())
 
+    def rewrite(
+        self,
+        update: Callable[[DataFrame], DataFrame],
+        change_id: str,
+        days: Container[date] = ALL_TIME,
+    ) -> None:
+        """Replace the stored rows of `days` by what `update` makes of them, all or nothing.
+
+        A `change_id` is applied only once, so a retry cannot add the same news twice.
+        """
+        self._finish_changes()
+        if (self._applied / change_id).exists():
+            return
+        with self._staging.scratch() as stage:
+            self._stage(update(self.read(days)), stage)
+            changed = set()
+            if self._day_column:
+                filled = self._staged_rows(stage).select(self._day_column).distinct().collect()
+                changed = {day for (day,) in filled} | set(self._stored_days(days))
+                if not all(day is not None and day in days for day in changed):
+                    raise ValueError(f"{self.spec.name}: the new rows lie outside {days}.")
+            self._commit(stage, change_id, changed)
+
     def _count_unique_rows(self, rows: DataFrame) -> dict[date | None, int]:
-        """Count the rows per day of the first partition column, and insist on sound keys."""
+        """Count the rows per day, and insist on sound keys."""
         key = self.spec.key
-        day = F.col(self.spec.partition_by[0]) if self.spec.partition_by else F.lit(None)
+        day = F.col(self._day_column) if self._day_column else F.lit(None)
         counts = rows.groupBy(day).agg(F.count("*"), F.count_distinct(*key)).collect()
         if any(row_count != key_count for _, row_count, key_count in counts):
             raise ValueError(f"{self.spec.name}: an upsert needs a unique, non-null key {key}.")
         return {day: row_count for day, row_count, _ in counts}
 
-    def _publish(self, stage: Folder) -> None:
-        self._write(self._by_folder(self._staged_rows(stage)), mode="dynamic")
-        self._staging.add_note(stage.path.rpartition("/")[2] + _DONE_SUFFIX)
-
-    def _unfinished_upserts(self) -> list[Folder]:
-        ready = [marker.parent for marker in self._staging.glob(f"*/{_READY}")]
-        return [s for s in ready if not Folder(self.spark, s.path + _DONE_SUFFIX).exists()]
-
-    def _finish_upserts(self) -> None:
-        for stage in self._unfinished_upserts():
-            self._publish(stage)
+    def _stage(self, rows: DataFrame, stage: Folder) -> None:
+        self._declared(rows).write.mode("append").parquet((stage / "rows").path)
 
     def _staged_rows(self, stage: Folder) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet((stage / "rows").path)
 
+    def _commit(self, stage: Folder, change_id: str, days: Iterable[date]) -> None:
+        change = _Change(stage, change_id, sorted(days))
+        stage.add_note(_READY, json.dumps({"id": change_id, "days": change.days}, default=str))
+        self._publish(change)
+
+    def _publish(self, change: _Change) -> None:
+        slices = {self._day_column: change.days} if self._day_column else {}
+        self._replace(self._by_folder(self._staged_rows(change.stage)), slices)
+        self._applied.add_note(change.change_id)
+
+    def _unfinished_changes(self) -> list[_Change]:
+        changes = []
+        for marker in self._staging.glob(f"*/{_READY}"):
+            note = json.loads(marker.parent.read_note(_READY))
+            if not (self._applied / note["id"]).exists():
+                days = [date.fromisoformat(day) for day in note["days"]]
+                changes.append(_Change(marker.parent, note["id"], days))
+        return changes
+
+    def _finish_changes(self) -> None:
+        for change in self._unfinished_changes():
+            self._publish(change)
+
+    def _replace(self, rows: DataFrame, slices: Mapping[str, Container[date]]) -> None:
+        before = self._files_within(slices)
+        self._write(rows, mode="dynamic")
+        # Spark leaves a partition alone if no new row falls in it.
+        outdated = before and before & self._files_within(slices)
+        for partition in sorted({path.rpartition("/")[0] for path in outdated}):
+            no_rows = self._scan([]).drop(*self.spec.partition_by)
+            no_rows.write.mode("overwrite").parquet(partition)
+
     def _scan(self, folders: Sequence[str] | None) -> DataFrame:
         """Read the given partition folders, or the whole table for None."""
         reader = self.spark.read.schema(self.spec.schema)
@@ -155,21 +209,23 @@ class Table:
         paths = [self.folder.path] if folders is None else folders
         return reader.parquet(*paths).selectExpr(*self.spec.schema.names)
 
-    def _top_folders(self, days: Container[date]) -> list[str]:
-        column = self.spec.partition_by[0]
-        within = _within({column: days})
-        return [folder.path for folder in self.folder.glob(f"{column}=*") if within(folder.path)]
-
-    def _files_within(self, slices: dict[str, Container[date]]) -> set[str]:
-        if not set(slices) <= set(self.spec.partition_by):
-            raise ValueError(f"{self.spec.name} can be sliced by {self.spec.partition_by} only.")
-        within = _within(slices)
-        levels = len(self.spec.partition_by)
-        partitions = [
-            "/".join(partition.path.split("/")[-levels:])
-            for partition in self.folder.glob("/".join(f"{c}=*" for c in self.spec.partition_by))
-            if within(partition.path)
-        ]
+    def _stored_days(self, days: Container[date]) -> list[date]:
+        stored = (_day_in(folder.name) for folder in self.folder.glob(f"{self._day_column}=*"))
+        return [day for day in stored if day is not None and day in days]
+
+    def _day_folders(self, days: Container[date]) -> list[str] | None:
+        if not self._day_column:
+            return None
+        return [f"{self.folder.path}/{self._day_column}={day}" for day in self._stored_days(days)]
+
+    def _files_within(self, slices: Mapping[str, Container[date]]) -> set[str]:
+        levels = self.spec.partition_by
+        partitions = []
+        for folder in self.folder.glob("/".join(f"{column}=*" for column in levels)) if slices else []:
+            names = dict(zip(levels, folder.path.split("/")[-len(levels) :]))
+            days = {column: _day_in(names[column]) for column in slices}
+            if any(day is not None and day in slices[column] for column, day in days.items()):
+                partitions.append("/".join(names.values()))
         if not partitions:
             return set()
         return {file.path for file in self.folder.glob(f"{{{','.join(partitions)}}}/*.parquet")}
@@ -187,20 +243,9 @@ class Table:
         writer.option("partitionOverwriteMode", mode).parquet(self.folder.path)
 
 
-def _within(slices: dict[str, Container[date]]) -> Callable[[str], bool]:
-    """A test of whether a partition folder's path names a day in any of the slices."""
-
-    def test(path: str) -> bool:
-        values = dict(level.split("=", 1) for level in path.split("/") if "=" in level)
-        days = {column: _parse_day(values[column]) for column in slices}
-        return any(day is not None and day in slices[column] for column, day in days.items())
-
-    return test
-
-
-def _parse_day(text: str) -> date | None:
-    """The date in a folder name; None for the folder that Spark keeps null dates in."""
+def _day_in(folder_name: str) -> date | None:
+    """The date in a name like `day=2024-01-20`; None for the folder that holds null dates."""
     try:
-        return date.fromisoformat(text)
+        return date.fromisoformat(folder_name.partition("=")[2])
     except ValueError:
         return None
