@@ -33,7 +33,8 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 # Slots are counted from year 1, so that integer division rounds down before 1970 as well.
-_FIRST_SLOT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_DAYS_TO_EPOCH = (date(1970, 1, 1) - date.min).days
 
 
 def interval(seconds: int) -> Column:
@@ -41,14 +42,10 @@ def interval(seconds: int) -> Column:
     return F.expr(f"INTERVAL '{seconds}' SECOND")
 
 
-def local_time(column: str = "timestamp") -> Column:
-    """The local wall-clock time of a UTC timestamp."""
-    return F.expr(f"{column} + INTERVAL {LOCAL_OFFSET_HOURS} HOURS")
-
-
 def local_date(column: str = "timestamp") -> Column:
     """The local day of a UTC timestamp."""
-    return local_time(column).cast("date")
+    day = _slot_sql(DAY, column, LOCAL_OFFSET_HOURS * HOUR)
+    return F.expr(f"date_from_unix_date(int({day} - {_DAYS_TO_EPOCH}))")
 
 
 def local_month(column: str = "timestamp") -> Column:
@@ -58,7 +55,8 @@ def local_month(column: str = "timestamp") -> Column:
 
 def is_night(column: str = "timestamp") -> Column:
     """Whether a UTC timestamp falls in the local night."""
-    return ~F.hour(local_time(column)).between(NIGHT_UNTIL_HOUR, NIGHT_FROM_HOUR - 1)
+    hours_since_dusk = _slot_sql(HOUR, column, (LOCAL_OFFSET_HOURS - NIGHT_FROM_HOUR + 24) * HOUR)
+    return F.expr(f"{hours_since_dusk} % 24 < {NIGHT_UNTIL_HOUR - NIGHT_FROM_HOUR + 24}")
 
 
 def arrival_lag_days() -> Column:
@@ -86,13 +84,20 @@ def time_slot(seconds: int, column: str = "timestamp", shift: int = 0) -> Column
 
     Slots whose width divides a day are aligned to midnight UTC.
     """
-    moved = f"{column} - {_FIRST_SLOT} + INTERVAL '{shift}' SECOND"
-    return F.expr(f"({moved}) div INTERVAL '{seconds}' SECOND")
+    return F.expr(_slot_sql(seconds, column, shift))
+
+
+def _slot_sql(seconds: int, column: str, shift: int) -> str:
+    # For a timestamp without a zone `unix_timestamp` is a plain division, far cheaper than calendar
+    # arithmetic. It rounds toward zero, though, so times before 1970 take the slow way.
+    fast = f"unix_timestamp({column}) + {_DAYS_TO_EPOCH * DAY}"
+    exact = f"({column} - {_YEAR_ONE}) div INTERVAL '1' SECOND"
+    return f"((if({column} < {_EPOCH}, {exact}, {fast}) + {shift}) div {seconds})"
 
 
 def slot_start(seconds: int, slot: Column) -> Column:
     """The timestamp at which a slot numbered by `time_slot` begins."""
-    return F.timestamp_add("SECOND", slot * seconds, F.expr(_FIRST_SLOT))
+    return F.timestamp_add("SECOND", slot * seconds, F.expr(_YEAR_ONE))
 
 
 def whole_seconds_between(start: str, end: str) -> Column:
@@ -178,10 +183,5 @@ def analysis_month(run_date: date) -> Period:
     return analysis_day(run_date).whole_months()
 
 
-def previous_month(day: date) -> Period:
-    """The last calendar month that was complete on `day`."""
-    return analysis_month(day.replace(day=1))
-
-
 def _utc_start(day: date) -> datetime:
     return datetime.combine(day, time.min) - timedelta(hours=LOCAL_OFFSET_HOURS)

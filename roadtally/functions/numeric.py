@@ -61,14 +61,13 @@ def round_exact(column: str) -> Column:
     """Two decimals as Python's `round` gives them: judged by the double's exact binary value.
 
     2.675 is stored as 2.67499..., so it rounds down, although 2.675 * 100 comes out as 267.5.
-    Where the product looks like a half, its rounding error decides. Writing 100 as 128 - 32 + 4
-    yields that error exactly: powers of two scale without loss, and so does subtracting
-    numbers within a factor of two of each other (Sterbenz's lemma).
+    Writing 100 as 128 - 32 + 4 tells exactly on which side of the nearest half a value lies: powers
+    of two scale without loss, and so does subtracting numbers within a factor of two of each other
+    (Sterbenz's lemma).
     """
-    scaled = f"({column} * 100D)"
-    error = f"{column} * 128D - {scaled} - {column} * 32D + {column} * 4D"
-    nudge = f"if(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) * 0.25D, 0D)"
-    return F.expr(f"rint({scaled} + {nudge}) / 100D")
+    half = f"(rint({column} * 100D - 0.5D) + 0.5D)"
+    side = f"signum({column} * 128D - {half} - {column} * 32D + {column} * 4D)"
+    return F.expr(f"rint({half} + {side} * 0.25D) / 100D")
 
 
 def class_floor(column: str, width: int) -> Column:

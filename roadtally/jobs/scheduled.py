@@ -65,12 +65,12 @@ def run_monthly_habits(landing: Landing, warehouse: Warehouse, run_date: date) -
     return delivered
 
 
-def due_jobs(run_date: date) -> dict[str, Job]:
-    """The jobs of a run date by name: scores every day, habits on the first of a month."""
-    jobs = {"daily_scores": run_daily_scores}
-    if run_date.day == 1:
-        jobs["monthly_habits"] = run_monthly_habits
-    return jobs
+JOBS: dict[str, Job] = {"daily_scores": run_daily_scores, "monthly_habits": run_monthly_habits}
+
+
+def due_jobs(run_date: date) -> list[str]:
+    """The names of a run date's jobs: scores every day, habits on the first of a month."""
+    return ["daily_scores", "monthly_habits"] if run_date.day == 1 else ["daily_scores"]
 
 
 def run_due_jobs(landing: Landing, warehouse: Warehouse, run_date: date) -> list[str]:
@@ -81,11 +81,11 @@ def run_due_jobs(landing: Landing, warehouse: Warehouse, run_date: date) -> list
     """
     finished = warehouse.meta / "runs" / run_date.isoformat()
     succeeded, errors = [], {}
-    for name, job in due_jobs(run_date).items():
+    for name in due_jobs(run_date):
         if (finished / name).exists():
             continue
         try:
-            delivered = job(landing, warehouse, run_date)
+            delivered = JOBS[name](landing, warehouse, run_date)
         except Exception as error:
             log.exception("%s failed for run date %s.", name, run_date)
             errors[name] = error

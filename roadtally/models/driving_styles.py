@@ -55,14 +55,16 @@ def segment_drivers(habits: DataFrame, warehouse: Warehouse, segments: int = SEG
     complete = habits.where(all_finite(HABIT_COLUMNS))
     scaling = warehouse.save(SCALING_TABLE, complete.agg(F.count("*").alias("rows"), _scaling()))
     rows = scaling.first().rows
+    if not rows:
+        return complete.selectExpr(*HABITS.key, "0L AS segment", "0D AS centre_distance")
     # Seeded sampling depends on how rows are laid out, so they get a layout of their own.
     points = materialise(
         complete.withColumn("scaling", scaling.select("scaling").scalar())
         .select(*HABITS.key, _position())
-        .repartition(math.ceil(rows / _ROWS_PER_PARTITION) or 1, *HABITS.key)
+        .repartition(math.ceil(rows / _ROWS_PER_PARTITION), *HABITS.key)
         .sortWithinPartitions(*HABITS.key)
     ).withColumn("features", array_to_vector("position"))
-    assigned = _best_grouping(points, segments).transform(points) if rows else points.selectExpr("*", "0 AS segment")
+    assigned = _best_grouping(points, segments).transform(points)
     centre = F.array(*(F.avg(F.col("position")[axis]) for axis in _AXES)).alias("centre")
     centres = warehouse.save(CENTRES_TABLE, assigned.groupBy("segment").agg(centre))
     squares = " + ".join(f"pow(position[{axis}] - centre[{axis}], 2)" for axis in _AXES)

@@ -7,17 +7,20 @@ it works equally for vehicles that have never sent one.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtally.catalog import query
-from roadtally.functions.clock import Period, days_before
+from roadtally.functions.clock import ALL_TIME, Period, days_before, local_date
 from roadtally.functions.sensors import plausible
 from roadtally.models.linear import LinearModel, fit_linear
-from roadtally.plans.scoring.scores import UNREADABLE_DEFAULTS
-from roadtally.sources.extracts import read_table
-from roadtally.sources.schemas import PERIODIC
+from roadtally.plans.scoring.features import VEHICLE_DAY, measured_features, with_missing_defaults
+from roadtally.plans.scoring.scores import UNREADABLE_DEFAULTS, with_scores
+from roadtally.sources.extracts import read_feeds, read_table
+from roadtally.sources.schemas import PERIODIC, SCORE_FEEDS, Feed
 from roadtally.sources.warehouse import Warehouse
 
 MODEL_NAME = "oil_temperature_model"
@@ -25,6 +28,8 @@ MODEL_NAME = "oil_temperature_model"
 # The oil follows the coolant, and the cabin tells how far the vehicle has warmed up.
 FEATURES = ("engine_coolant_temp", "temperature_ambient", "temperature_cabin")
 
+_DAILY_OIL = "transmission_oil_temp_avg"
+
 
 def _readings(periodic: DataFrame, days: Period) -> DataFrame:
     return periodic.where(days.holds_timestamp()).select(
@@ -38,7 +43,7 @@ def _readings(periodic: DataFrame, days: Period) -> DataFrame:
 def fit_oil_model(periodic: DataFrame, days: Period) -> LinearModel:
     """Learn from the rows of `days` that have a plausible oil temperature."""
     observed = _readings(periodic, days).where("observed_temp IS NOT NULL")
-    ideal = UNREADABLE_DEFAULTS["transmission_oil_temp_avg"]
+    ideal = UNREADABLE_DEFAULTS[_DAILY_OIL]
     return fit_linear(observed, FEATURES, "observed_temp", prior=ideal)
 
 
@@ -48,6 +53,30 @@ def estimate_oil_temperature(periodic: DataFrame, model: LinearModel, days: Peri
     return estimated.drop(*FEATURES)
 
 
+def rescore_without_sensor(feeds: Mapping[Feed, DataFrame], model: LinearModel) -> DataFrame:
+    """The vehicle-days that have periodic rows but no oil reading, scored on the estimate instead."""
+    estimates = (
+        estimate_oil_temperature(feeds[PERIODIC], model, ALL_TIME)
+        .groupBy("vehicle_id", local_date().alias("analysis_date"))
+        .agg(F.avg("predicted_temp").alias("estimated_oil_temp"))
+    )
+    lacking = measured_features(feeds).where(f"{_DAILY_OIL} IS NULL").join(estimates, VEHICLE_DAY)
+    # Each day is scored twice, on the default and on the estimate.
+    versions = (
+        with_missing_defaults(lacking)
+        .withColumn("estimated", F.explode(F.lit([False, True])))
+        .withColumn(_DAILY_OIL, F.expr(f"if(estimated, estimated_oil_temp, {_DAILY_OIL})"))
+    )
+    return (
+        with_scores(versions)
+        .groupBy(*VEHICLE_DAY, "estimated_oil_temp")
+        .agg(
+            F.min_by("final_score", "estimated").alias("final_score"),
+            F.max_by("final_score", "estimated").alias("score_with_estimate"),
+        )
+    )
+
+
 @query
 def oil_temp_imputation(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 15)
@@ -57,3 +86,10 @@ def oil_temp_imputation(
     model = fit_oil_model(periodic, days_before(cutoff))
     model.save(Warehouse.temporary(spark), MODEL_NAME)
     return estimate_oil_temperature(periodic, model, Period(first=cutoff))
+
+
+@query
+def score_with_estimated_oil(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what vehicles without an oil sensor would score on an estimated oil temperature."""
+    feeds = read_feeds(spark, data_dir, SCORE_FEEDS)
+    return rescore_without_sensor(feeds, fit_oil_model(feeds[PERIODIC], ALL_TIME))

@@ -27,7 +27,7 @@ def attach_latest(
     """
     lent = lend_to_slots(_packed(points, keys), before=0, after=max_age)
     merged = stack(with_lanes(with_slot(events), lent, [*keys, "slot"]))
-    latest = F.expr(_point_before([*keys, "slot", "lane"]))
+    latest = F.expr(_point_before(["slot", *keys, "lane"]))
     return _events_matched_within(merged.withColumn("match", latest), events.columns, max_age)
 
 
@@ -36,7 +36,7 @@ def attach_nearest(
 ) -> DataFrame:
     """Like `attach_latest`, but for distinct events and looking both ways. Ties go to the earlier."""
     lent = lend_to_slots(_packed(points, keys), before=max_distance, after=max_distance)
-    slot = [*keys, "slot"]
+    slot = ["slot", *keys]
     later_is_nearer = "before IS NULL OR after.timestamp - timestamp < timestamp - before.timestamp"
     nearest = (
         stack([with_slot(events), lent])

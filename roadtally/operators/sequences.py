@@ -44,7 +44,7 @@ def combine(totals: Mapping[str, Total]) -> list[Column]:
 
 def in_slot_order(keys: Sequence[str]) -> WindowSpec:
     """The window over one slot of one key, in time order."""
-    return Window.partitionBy(*keys, "slot").orderBy("timestamp")
+    return Window.partitionBy("slot", *keys).orderBy("timestamp")
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -134,43 +134,57 @@ def with_last_known(points: DataFrame, keys: Sequence[str], columns: Sequence[st
     )
 
 
-def run_pieces(
+def label_runs(
     points: DataFrame,
     keys: Sequence[str],
     max_gap: int,
-    totals: Mapping[str, Total],
     *,
     same: str | None = None,
     ends_after: str | None = None,
-    keep: Column | None = None,
 ) -> DataFrame:
-    """The part of each run that lies in one slot; see `summarise_runs` for the arguments.
+    """Cut each key's points into runs, as far as one slot can tell.
+
+    A run ends at a gap of more than `max_gap` seconds, where the column `same` changes, and after
+    a point at which the column `ends_after` is true. The points get:
 
-    Pieces of one run share `keys` and `run`. A total may use `position`, a point's number within
-    its slot. `keep` is applied only to pieces that are known to be a whole run.
+    - `run`: the time of the run's first point, or null if that lies in an earlier slot
+    - `position`: their number within the slot, and `ends_slot` for the last
+    - `alone`: whether the point is certain to be a whole run
+
+    Runs that are of no interest can be filtered out before the rest is summarised.
     """
     starts_run = F.col("previous_timestamp").isNull()
     if same:
         starts_run |= ~F.col(same).eqNullSafe(F.col(f"previous_{same}"))
     if ends_after:
-        starts_run |= F.col(f"previous_{ends_after}")
+        starts_run |= F.col(f"previous_{ends_after}").eqNullSafe(True)
     order = in_slot_order(keys)
-    pieces = (
+    return (
         with_previous(points, keys, max_gap, [name for name in (same, ends_after) if name])
+        .withColumn("starts_run", starts_run)
         .withColumns(
             {
-                "run": F.max(F.when(starts_run, F.col("timestamp"))).over(so_far(order)),
+                "run": F.expr("max(if(starts_run, timestamp, NULL))").over(so_far(order)),
                 "position": F.row_number().over(order),
-                "ends_slot": F.lead("timestamp").over(order).isNull(),
+                "ends_run": F.lead("starts_run").over(order),
             }
         )
-        .groupBy(*keys, "slot", "run")
-        .agg(
-            F.min("timestamp").alias("start_time"),
-            F.max("timestamp").alias("end_time"),
-            (F.max("ends_slot") | F.col("run").isNull()).alias("at_edge"),
-            *total_up(totals),
-        )
+        .selectExpr("*", "ends_run IS NULL AS ends_slot", "starts_run AND ends_run <=> true AS alone")
+    )
+
+
+def run_pieces(
+    labelled: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], keep: Column | None = None
+) -> DataFrame:
+    """The totals of each part of a labelled run that lies in one slot. Its parts share `run`.
+
+    `keep` is applied only to pieces that are known to be a whole run.
+    """
+    pieces = labelled.groupBy("slot", *keys, "run").agg(
+        F.min("timestamp").alias("start_time"),
+        F.max("timestamp").alias("end_time"),
+        (F.max("ends_slot") | F.col("run").isNull()).alias("at_edge"),
+        *total_up(totals),
     )
     if keep is not None:
         pieces = pieces.where(F.col("at_edge") | keep)
@@ -182,22 +196,11 @@ def run_pieces(
 
 
 def summarise_runs(
-    points: DataFrame,
-    keys: Sequence[str],
-    max_gap: int,
-    totals: Mapping[str, Total],
-    *,
-    same: str | None = None,
-    ends_after: str | None = None,
-    keep: Column | None = None,
+    labelled: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], keep: Column | None = None
 ) -> DataFrame:
-    """Cut each key's points into runs; return `keys`, `start_time`, `end_time` and the totals.
-
-    A run ends at a gap of more than `max_gap` seconds, where the column `same` changes, and after
-    a point at which the column `ends_after` is true. `keep` selects runs by their totals.
-    """
+    """Per labelled run that `keep` selects: `keys`, `start_time`, `end_time` and the totals."""
     runs = (
-        run_pieces(points, keys, max_gap, totals, same=same, ends_after=ends_after, keep=keep)
+        run_pieces(labelled, keys, totals, keep)
         .groupBy(*keys, F.col("run").alias("start_time"))
         .agg(F.max("end_time").alias("end_time"), *combine(totals))
     )

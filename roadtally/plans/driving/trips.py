@@ -12,7 +12,7 @@ from roadtally.functions.clock import MINUTE, elapsed, local_date
 from roadtally.functions.filters import ignition_off, ignition_on, is_attributable, moving_speed
 from roadtally.functions.numeric import positive
 from roadtally.operators.reshape import stack
-from roadtally.operators.sequences import greatest_per_instant, summarise_runs
+from roadtally.operators.sequences import greatest_per_instant, label_runs, summarise_runs
 from roadtally.operators.skew import salted_join
 from roadtally.plans.scoring.habits import VEHICLE_DAY, find_day_trips
 from roadtally.sources.extracts import read_feeds, read_table
@@ -41,9 +41,8 @@ def find_ignition_trips(engine: DataFrame) -> DataFrame:
         "odometer_low": (F.min, F.least("on_odometer", "off_odometer")),
         "odometer_high": (F.max, F.greatest("on_odometer", "off_odometer")),
     }
-    trips = summarise_runs(
-        instants, ["vehicle_id"], TRIP_TIMEOUT, totals, ends_after="off_event", keep=F.col("started")
-    )
+    labelled = label_runs(instants, ["vehicle_id"], TRIP_TIMEOUT, ends_after="off_event")
+    trips = summarise_runs(labelled, ["vehicle_id"], totals, keep=F.col("started"))
     return trips.select(
         "vehicle_id",
         "start_time",

@@ -13,6 +13,7 @@ from roadtally.functions.filters import is_attributable, is_driving
 from roadtally.operators.reshape import stack, stack_feeds
 from roadtally.operators.sequences import so_far
 from roadtally.operators.sessions import slot_spans
+from roadtally.session import materialise
 from roadtally.sources.extracts import read_feeds
 from roadtally.sources.schemas import (
     ACCELERATIONS,
@@ -99,8 +100,8 @@ def find_reporting_gaps(feeds: Mapping[Feed, DataFrame], silence: int = SILENCE)
     plausible = is_attributable() & arrival_lag_days().between(0, MAX_PLAUSIBLE_LAG_DAYS)
     heard = stack(rows.where(plausible).select("vehicle_id", "timestamp") for rows in feeds.values())
     # No gap fits inside a slot as wide as the silence, so only the slots' ends are compared.
-    spans = slot_spans(heard, ["vehicle_id"], silence, {})
-    now = spans.agg(F.greatest(F.max("start_time"), F.max("end_time"))).scalar()
+    spans = materialise(slot_spans(heard, ["vehicle_id"], silence, {}))
+    now = spans.agg(F.max("end_time")).scalar()
     next_start = F.lead("start_time").over(Window.partitionBy("vehicle_id").orderBy("start_time"))
     return (
         spans.select("vehicle_id", F.col("end_time").alias("gap_start"), next_start.alias("gap_end"))

@@ -19,7 +19,7 @@ from roadtally.sources.warehouse import Warehouse
 SPLIT_SLOT = 5 * MINUTE
 SPLIT_DEGREES = 0.25
 
-_INSTANT = ["vehicle_id", "timestamp"]
+_INSTANT = ["timestamp", "vehicle_id"]
 
 
 def deduplicate(rows: DataFrame) -> DataFrame:
@@ -32,21 +32,33 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     shuffle and never gathered.
     """
     ordinary, crowded = split_crowded(rows, _INSTANT)
-    readings = _distinct_readings(ordinary.repartition(*_INSTANT)).withColumn(
-        "rows_at_instant", F.sum("copies").over(Window.partitionBy(*_INSTANT))
-    )
+    readings = _distinct_by_sorting(ordinary)
     if crowded is not None:
-        # `split_crowded` singles out a bounded number of instants, and this is one row for each.
-        sizes = F.broadcast(crowded.groupBy(*_INSTANT).agg(F.count("*").alias("rows_at_instant")))
-        readings = readings.unionByName(_distinct_readings(crowded).join(sizes, _INSTANT, "left"))
+        readings = readings.unionByName(_distinct_by_aggregating(crowded))
     conflicting = is_attributable() & (F.col("rows_at_instant") > F.col("copies"))
     return readings.select(*rows.columns, "copies", conflicting.alias("conflicting"))
 
 
-def _distinct_readings(rows: DataFrame) -> DataFrame:
-    payload = [name for name in rows.columns if name != "folder_date"]
-    return rows.groupBy(*payload).agg(
-        F.min("folder_date").alias("folder_date"), F.count("*").alias("copies")
+def _distinct_by_sorting(rows: DataFrame) -> DataFrame:
+    values = rows.drop(*_INSTANT, "folder_date").columns
+    copies = Window.partitionBy(*_INSTANT, *values).orderBy("folder_date")
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.repartition(*_INSTANT)
+        .withColumns({"copy": F.row_number().over(copies), "copies": F.count("*").over(all_copies)})
+        .where("copy = 1")
+        .withColumn("rows_at_instant", F.sum("copies").over(Window.partitionBy(*_INSTANT)))
+        .drop("copy")
+    )
+
+
+def _distinct_by_aggregating(rows: DataFrame) -> DataFrame:
+    # `split_crowded` singles out a bounded number of instants, and this is one row for each.
+    sizes = F.broadcast(rows.groupBy(*_INSTANT).agg(F.count("*").alias("rows_at_instant")))
+    return (
+        rows.groupBy(*rows.drop("folder_date").columns)
+        .agg(F.min("folder_date").alias("folder_date"), F.count("*").alias("copies"))
+        .join(sizes, _INSTANT, "left")
     )
 
 

@@ -10,7 +10,12 @@ from roadtally.functions.clock import READING_GAP, local_date
 from roadtally.functions.filters import ignition_on
 from roadtally.functions.numeric import finite, value_range
 from roadtally.operators.reshape import finite_values
-from roadtally.operators.sequences import greatest_per_instant, summarise_runs, with_last_known
+from roadtally.operators.sequences import (
+    greatest_per_instant,
+    label_runs,
+    summarise_runs,
+    with_last_known,
+)
 from roadtally.sources.extracts import read_table
 from roadtally.sources.schemas import ENGINE, REALTIME, WHOLE
 
@@ -47,19 +52,16 @@ def _counter_totals(name: str) -> Column:
     )
 
 
-def find_stuck_runs(realtime: DataFrame, min_readings: int = STUCK_READINGS) -> DataFrame:
+def find_stuck_runs(realtime: DataFrame) -> DataFrame:
     """The unbroken stretches in which a running engine's sensor repeated one value."""
     points = greatest_per_instant(
         realtime.where(ignition_on()), **{name: finite(name) for name in STUCK_SENSORS}
     )
-    return summarise_runs(
-        finite_values(points, ["vehicle_id", "timestamp"], STUCK_SENSORS),
-        ["vehicle_id", "sensor"],
-        READING_GAP,
-        {"stuck_value": (F.max, F.col("value")), "readings": (F.sum, F.lit(1))},
-        same="value",
-        keep=F.col("readings") >= min_readings,
-    )
+    series = ["vehicle_id", "sensor"]
+    values = finite_values(points, ["vehicle_id", "timestamp"], STUCK_SENSORS)
+    repeats = label_runs(values, series, READING_GAP, same="value").where("NOT alone")
+    totals = {"stuck_value": (F.max, F.col("value")), "readings": (F.sum, F.lit(1))}
+    return summarise_runs(repeats, series, totals, keep=F.col("readings") >= STUCK_READINGS)
 
 
 @query

@@ -19,7 +19,7 @@ _COLUMN = ["source", "column_name"]
 
 def profile_columns(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per numeric column: missing and non-finite values, and exact statistics of the others."""
-    counts = histogram(stack_feeds(feeds, _numeric_cells), [*_COLUMN, "low_bits"])
+    counts = stack_feeds(feeds, _value_counts)
     by_kind = moments(counts.withColumn("finite", is_finite("value")), [*_COLUMN, "finite"])
     return (
         stack([stack_feeds(feeds, _row_count_per_column), by_kind])
@@ -41,13 +41,17 @@ def _numeric_columns(rows: DataFrame) -> dict[str, str]:
     return {name: kind for name, kind in rows.dtypes if kind in ("double", "bigint")}
 
 
-def _numeric_cells(rows: DataFrame) -> DataFrame:
-    """One row per cell. `low_bits` tells apart large whole numbers that round to one double."""
-    cells = [
-        f"'{name}', double({name}), " + (f"int({name} & 2047)" if kind == "bigint" else "0")
-        for name, kind in _numeric_columns(rows).items()
-    ]
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value, low_bits)")
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The histogram of each column. Columns go by number until then, which hashes much faster."""
+    kinds = _numeric_columns(rows)
+    # `low_bits` tells apart large whole numbers that round to the same double.
+    cells = ", ".join(
+        f"{number}, double({name}), " + (f"int({name} & 2047)" if kind == "bigint" else "0")
+        for number, (name, kind) in enumerate(kinds.items())
+    )
+    numbered = rows.selectExpr(f"stack({len(kinds)}, {cells}) AS (number, value, low_bits)")
+    counts = histogram(numbered, ["number", "low_bits"])
+    return counts.withColumn("column_name", F.lit(list(kinds))[F.col("number")])
 
 
 def _row_count_per_column(rows: DataFrame) -> DataFrame:

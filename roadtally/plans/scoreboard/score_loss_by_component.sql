@@ -1,11 +1,5 @@
 WITH complete_days AS (
-    SELECT *, score = min(score) OVER vehicle_day AS weakest,
-        CASE component
-            WHEN 'engine_powertrain_score' THEN 0.25
-            WHEN 'electrical_battery_score' THEN 0.10
-            WHEN 'other_score' THEN 0.20
-            ELSE 0.15
-        END AS weight
+    SELECT *, score = min(score) OVER vehicle_day AS weakest, {{component_weight}} AS weight
     FROM ({{stored_component_scores}})
     WHERE isfinite(score)
     WINDOW vehicle_day AS (PARTITION BY vehicle_id, analysis_date)

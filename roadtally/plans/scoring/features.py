@@ -117,8 +117,8 @@ def measured_features(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def with_missing_defaults(features: DataFrame) -> DataFrame:
     """Fill in the metrics without a reading. A NaN mean is a reading and stays."""
-    filled = (f"coalesce({name}, {value}) AS {name}" for name, value in MISSING_DEFAULTS.items())
-    return features.selectExpr(*VEHICLE_DAY, *filled)
+    filled = {name: F.expr(f"coalesce({name}, {value})") for name, value in MISSING_DEFAULTS.items()}
+    return features.withColumns(filled)
 
 
 def build_features(feeds: Mapping[Feed, DataFrame]) -> DataFrame:

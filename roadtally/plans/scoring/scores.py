@@ -61,7 +61,7 @@ class Component:
 
     def unrounded(self) -> Column:
         points = " + ".join(f"{rule.points_sql()} * {rule.weight}D" for rule in self.rules)
-        return F.expr(f"({points}) / {self.rule_weight}D")
+        return F.expr(points if self.rule_weight == 1 else f"({points}) / {self.rule_weight}D")
 
 
 # This many sudden accelerations a day cost no points.

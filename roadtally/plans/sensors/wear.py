@@ -10,7 +10,7 @@ from roadtally.functions.clock import DAY, READING_GAP, elapsed, local_date, loc
 from roadtally.functions.filters import is_attributable
 from roadtally.functions.numeric import finite, positive
 from roadtally.functions.sensors import WHEELS
-from roadtally.operators.sequences import greatest_per_instant, run_pieces
+from roadtally.operators.sequences import greatest_per_instant, label_runs, run_pieces
 from roadtally.sources.extracts import read_table
 from roadtally.sources.schemas import PERIODIC, REALTIME
 
@@ -25,26 +25,21 @@ MIN_TREND_DAYS = 3
 def find_overheating(realtime: DataFrame) -> DataFrame:
     """One row per episode: its first and last time, its readings and its peak temperature."""
     points = greatest_per_instant(realtime, temp=finite("coolant_temp"))
+    points = points.withColumn("warm", F.col("temp") >= OVERHEAT_UNTIL)
+    warm = label_runs(points, ["vehicle_id"], READING_GAP, same="warm").where("warm")
     is_hot = F.col("temp") >= OVERHEAT_FROM
-    pieces = run_pieces(
-        points.withColumn("warm", F.col("temp") >= OVERHEAT_UNTIL),
-        ["vehicle_id"],
-        READING_GAP,
-        {
-            "peak_temp": (F.max, F.col("temp")),
-            "hot_time": (F.min, F.when(is_hot, F.col("timestamp"))),
-            "hot_position": (F.min, F.when(is_hot, F.col("position"))),
-            "first_position": (F.min, F.col("position")),
-            "last_position": (F.max, F.col("position")),
-        },
-        same="warm",
-        keep=F.col("peak_temp") >= OVERHEAT_FROM,
-    )
+    totals = {
+        "peak_temp": (F.max, F.col("temp")),
+        "hot_time": (F.min, F.when(is_hot, F.col("timestamp"))),
+        "hot_position": (F.min, F.when(is_hot, F.col("position"))),
+        "first_position": (F.min, F.col("position")),
+        "last_position": (F.max, F.col("position")),
+    }
     # An episode is the part of a run of warm readings from its first hot one on.
     onset = F.min("hot_time").over(Window.partitionBy("vehicle_id", "run"))
     counted = "last_position - if(hot_time = onset, hot_position, first_position) + 1"
     return (
-        pieces.where(F.col("peak_temp") >= OVERHEAT_UNTIL)
+        run_pieces(warm, ["vehicle_id"], totals, keep=F.col("hot_time").isNotNull())
         .withColumn("onset", onset)
         .where("end_time >= onset")
         .groupBy("vehicle_id", "run")

@@ -27,6 +27,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few megabytes that go into hundreds of day folders should not be written by one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # The JVM does not compile larger methods; beyond this Spark generates smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run repeats a few hundred generated classes, more than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from roadtally.sources.schemas import ALL_FEEDS, HABITS, SCORES
+from tests.rows import ALL_TABLES
 
 SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -25,7 +25,7 @@ SPARK_TYPE_OF = {
 def connect(data_dir: str | Path):
     """An in-memory DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in (*ALL_FEEDS, SCORES, HABITS):
+    for table in ALL_TABLES:
         path = Path(data_dir, f"{table.name}.parquet")
         if path.exists():
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{path}')")
@@ -51,6 +51,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    """What `rows.explain(mode)` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     collected = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted((tuple(row) for row in collected), key=_sort_key)
