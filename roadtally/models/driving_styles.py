@@ -5,8 +5,6 @@ Both measure Euclidean distance over the six habits, standardised so that no uni
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,22 +52,23 @@ def segment_drivers(habits: DataFrame, warehouse: Warehouse, segments: int = SEG
     """Group all vehicle-months by k-means, and store the scaling and the centres in `warehouse`."""
     complete = habits.where(all_finite(HABIT_COLUMNS))
     scaling = warehouse.save(SCALING_TABLE, complete.agg(F.count("*").alias("rows"), _scaling()))
-    rows = scaling.first().rows
-    if not rows:
-        return complete.selectExpr(*HABITS.key, "0L AS segment", "0D AS centre_distance")
+    rows, scales = scaling.first()
     # Seeded sampling depends on how rows are laid out, so they get a layout of their own.
     points = materialise(
         complete.withColumn("scaling", scaling.select("scaling").scalar())
         .select(*HABITS.key, _position())
-        .repartition(math.ceil(rows / _ROWS_PER_PARTITION), *HABITS.key)
+        .repartition(rows // _ROWS_PER_PARTITION + 1, *HABITS.key)
         .sortWithinPartitions(*HABITS.key)
     ).withColumn("features", array_to_vector("position"))
-    assigned = _best_grouping(points, segments).transform(points)
+    if any(scale.spread for scale in scales):
+        assigned = _best_grouping(points, segments).transform(points)
+    else:
+        assigned = points.withColumn("segment", F.lit(0))
     centre = F.array(*(F.avg(F.col("position")[axis]) for axis in _AXES)).alias("centre")
     centres = warehouse.save(CENTRES_TABLE, assigned.groupBy("segment").agg(centre))
     squares = " + ".join(f"pow(position[{axis}] - centre[{axis}], 2)" for axis in _AXES)
-    # One row per segment.
-    return assigned.join(F.broadcast(centres), "segment").selectExpr(
+    centre_of = centres.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    return assigned.withColumn("centre", centre_of[F.col("segment")]).selectExpr(
         *HABITS.key, "bigint(segment) AS segment", f"sqrt({squares}) AS centre_distance"
     )
 
