@@ -130,7 +130,8 @@ def _validate(call: Invocation) -> None:
 
 def _export(call: Invocation) -> None:
     """Lay out a data folder's telemetry as day folders."""
-    intake.export_feeds(read_feeds(call.spark, call.options.data, ALL_FEEDS), call.landing, call.period)
+    feeds = read_feeds(call.spark, call.options.data, ALL_FEEDS)
+    intake.export_feeds(feeds, call.landing, call.period)
 
 
 def _query(call: Invocation) -> None:
@@ -153,7 +154,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    def add(action: Callable[[Invocation], None], *folders: str, period: bool = False) -> ArgumentParser:
+    def add(action: Callable, *folders: str, period: bool = False) -> ArgumentParser:
         name = action.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
@@ -165,8 +166,8 @@ def _parser() -> ArgumentParser:
         return command
 
     run = add(_run, "landing", "warehouse")
-    run.add_argument("--date", required=True, help="the run date; the day before is analysed", **day)
-    run.add_argument("--job", choices=scheduled.JOBS, help="run only this, even if it has succeeded")
+    run.add_argument("--date", required=True, help="run date; the day before is analysed", **day)
+    run.add_argument("--job", choices=scheduled.JOBS, help="run only this, even if already done")
 
     load = add(_load, "landing", "warehouse", period=True)
     load.add_argument("--feed", action="append", choices=[feed.name for feed in ALL_FEEDS])

@@ -14,7 +14,7 @@ def is_number(column: str) -> Column:
 
 
 def is_finite(column: str) -> Column:
-    """Whether a value is neither NaN nor infinite; null for null. Spark sorts NaN above infinity."""
+    """Whether a value is neither NaN nor infinite; null for null."""
     return all_finite([column])
 
 

@@ -1,4 +1,4 @@
-"""What a working sensor can report. Failed ones send codes outside these ranges, like 255 or -40."""
+"""What a working sensor can report. Failed ones send codes outside these ranges, like 255."""
 
 from __future__ import annotations
 

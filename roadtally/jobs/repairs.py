@@ -78,7 +78,7 @@ def rescore_late_days(
 
 
 def recompute_scores(stored: DataFrame) -> DataFrame:
-    """Score stored metrics under the current rules, keeping the old result in `previous_final_score`.
+    """Score stored metrics under the current rules, beside their `previous_final_score`.
 
     The metrics come back exactly as stored. Brake pressure is not stored and takes its default.
     """

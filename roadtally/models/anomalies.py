@@ -85,7 +85,7 @@ def rate_anomalies(scores: DataFrame, norm: FleetNorm) -> DataFrame:
 def vehicle_day_anomalies(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Score how unusual each vehicle-day's metrics are, taken together, against the fleet's past."""
+    """Score how unusual each vehicle-day's metrics are as a whole, against the fleet's past."""
     scores = read_table(spark, data_dir, SCORES)
     table = Warehouse.temporary(spark).table(FLEET_NORM)
     learn_norm(scores.where(F.col("analysis_date") < cutoff), table)

@@ -23,7 +23,7 @@ _WEIGHTS = columns(component=TEXT, fitted_weight=REAL, mean_squared_error=REAL,
 
 
 def calibrate_weights(scores: DataFrame, warnings: DataFrame, outcome: Period) -> DataFrame:
-    """Fit weights, at least 0 and adding up to 1, to each vehicle's mean components before `outcome`.
+    """Fit weights, at least 0 and with sum 1, to each vehicle's mean components before `outcome`.
 
     The target is 0 for a vehicle with a warning during `outcome` and 100 otherwise. As the weights
     add up to 1, the error is the weighted sum of each component's own error. So Spark reduces the

@@ -75,7 +75,7 @@ def collision_examples(days: DataFrame, cutoff: date) -> DataFrame:
         f"bool_or(has_engine_rows) {recent} AS in_use",
         f"bool_or({outcome}) AS collided",
         f"log1p(sum(readings) {recent}) AS log_exposure",
-        f"ln((sum(accelerations) {past} + 1) / (sum(readings) {past} + 50)) AS log_acceleration_rate",
+        f"ln((sum(accelerations) {past} + 1) / (sum(readings) {past} + 50)) AS log_sudden_rate",
         f"count_if(had_collision) {past} / (count(*) {past} + 5) AS collision_day_share",
         *(f"log1p(avg({name}) {past}) AS log_{name}" for name in _STYLE_COUNTERS),
         *(f"avg({name}) {past} AS mean_{name}" for name in (*_STYLE_SENSORS, "night")),

@@ -75,7 +75,8 @@ def segment_drivers(habits: DataFrame, warehouse: Warehouse, segments: int = SEG
 
 def _best_grouping(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+        return k_means.fit(points)
 
     models = for_each_at_once(points.sparkSession, fit, range(STARTS))
     # Starts that found the same grouping differ by rounding only, and the first of them wins.
@@ -84,12 +85,9 @@ def _best_grouping(points: DataFrame, segments: int) -> KMeansModel:
 
 
 def _scaling() -> Column:
-    """Aggregate: each habit's mean and population standard deviation, exactly 0 if it is constant."""
-    habits = ", ".join(
-        f"struct(avg({name}) AS mean, if(min({name}) < max({name}), stddev_pop({name}), 0) AS spread)"
-        f" AS {name}"
-        for name in HABIT_COLUMNS
-    )
+    """Aggregate: each habit's mean and population standard deviation, exactly 0 if constant."""
+    scale = "struct(avg({0}) AS mean, if(min({0}) < max({0}), stddev_pop({0}), 0) AS spread) AS {0}"
+    habits = ", ".join(map(scale.format, HABIT_COLUMNS))
     return F.expr(f"struct({habits}) AS scaling")
 
 

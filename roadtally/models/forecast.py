@@ -29,7 +29,9 @@ _KEY_AND_LABEL = ["vehicle_id", "analysis_date", "final_score"]
 def forecast_examples(scores: DataFrame) -> DataFrame:
     """Each score that is not its vehicle's first, with features made of the rows before it only."""
     history = vehicle_history()
-    by_components = sum(part.weight * F.coalesce(finite(part.name), "final_score") for part in COMPONENTS)
+    by_components = sum(
+        part.weight * F.coalesce(finite(part.name), "final_score") for part in COMPONENTS
+    )
     features = {
         "previous_score": F.lag("final_score").over(history),
         "previous_components": F.lag(by_components).over(history),
@@ -61,7 +63,9 @@ def forecast_scores(examples: DataFrame, model: LinearModel, cutoff: date) -> Da
 
 
 @query
-def score_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+def score_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
+) -> DataFrame:
     """Forecast each vehicle's next daily score, on days held out from training."""
     examples = materialise(forecast_examples(read_table(spark, data_dir, SCORES)))
     model = fit_forecast_model(examples, cutoff)

@@ -1,4 +1,4 @@
-"""Linear and logistic models: fitted by MLlib, stored as a small table, applied as an expression."""
+"""Linear and logistic models: fitted by MLlib, stored as a table, applied as an expression."""
 
 from __future__ import annotations
 
@@ -59,7 +59,9 @@ class LinearModel:
         return cls(terms.pop(_INTERCEPT).coefficient, tuple(sorted(terms.values())))
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str, prior: float) -> LinearModel:
+def fit_linear(
+    examples: DataFrame, features: Sequence[str], label: str, prior: float
+) -> LinearModel:
     """Least squares, in two passes over the examples. Without any, the model predicts `prior`."""
     count, label_mean, means = _summarise(examples, features, label)
     if count <= len(features):
@@ -71,7 +73,7 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str, prior:
 def fit_logistic(
     examples: DataFrame, features: Sequence[str], label: str, penalty: float
 ) -> LinearModel:
-    """Ridge-penalised logistic regression. Unless both outcomes occur, it predicts the base rate."""
+    """Ridge-penalised logistic regression. Unless both outcomes occur, it gives the base rate."""
     count, share, means = _summarise(examples, features, label)
     if share in (None, 0, 1):
         positives = (share or 0) * count
@@ -83,7 +85,8 @@ def _summarise(
     examples: DataFrame, features: Sequence[str], label: str
 ) -> tuple[int, float | None, dict[str, float]]:
     averages = (f"coalesce(avg(double({name})), 0D)" for name in sorted(features))
-    count, label_mean, *means = examples.selectExpr("count(*)", f"avg(double({label}))", *averages).first()
+    summary = examples.selectExpr("count(*)", f"avg(double({label}))", *averages)
+    count, label_mean, *means = summary.first()
     return count, label_mean, dict(zip(sorted(features), means))
 
 
@@ -95,7 +98,8 @@ def _fit(
 ) -> LinearModel:
     filled = ", ".join(f"coalesce(double({name}), {mean}D)" for name, mean in means.items())
     vector = array_to_vector(F.expr(f"array({filled})"))
-    fitted = estimator.fit(examples.select(vector.alias("features"), F.expr(f"double({label}) AS label")))
+    training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+    fitted = estimator.fit(training)
     terms = map(Term, means, fitted.coefficients.toArray().tolist(), means.values())
     return LinearModel(fitted.intercept, tuple(terms))
 

@@ -54,7 +54,7 @@ def estimate_oil_temperature(periodic: DataFrame, model: LinearModel, days: Peri
 
 
 def rescore_without_sensor(feeds: Mapping[Feed, DataFrame], model: LinearModel) -> DataFrame:
-    """The vehicle-days that have periodic rows but no oil reading, scored on the estimate instead."""
+    """The vehicle-days with periodic rows but no oil reading, scored on the estimate instead."""
     estimates = (
         estimate_oil_temperature(feeds[PERIODIC], model, ALL_TIME)
         .groupBy("vehicle_id", local_date().alias("analysis_date"))

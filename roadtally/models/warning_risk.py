@@ -107,8 +107,9 @@ def warning_risk_model(
     cutoff: date = date(2024, 2, 15),
     last_day: date = date(2024, 2, 26),
 ) -> DataFrame:
-    """Predict whether a warning light will come on within a week, on days held out from training."""
-    examples = materialise(warning_examples(read_feeds(spark, data_dir, (ENGINE, PERIODIC, WARNINGS))))
+    """Predict whether a warning light comes on within a week, on days held out from training."""
+    feeds = read_feeds(spark, data_dir, (ENGINE, PERIODIC, WARNINGS))
+    examples = materialise(warning_examples(feeds))
     model = fit_warning_model(examples, cutoff)
     model.save(Warehouse.temporary(spark), MODEL_NAME)
     return rate_warning_risk(examples, model, Period(cutoff, last_day))

@@ -34,7 +34,7 @@ def attach_latest(
 def attach_nearest(
     events: DataFrame, points: DataFrame, keys: Sequence[str], max_distance: int
 ) -> DataFrame:
-    """Like `attach_latest`, but for distinct events and looking both ways. Ties go to the earlier."""
+    """Like `attach_latest`, for distinct events and looking both ways. Ties go to the earlier."""
     lent = lend_to_slots(_packed(points, keys), before=max_distance, after=max_distance)
     slot = ["slot", *keys]
     later_is_nearer = "before IS NULL OR after.timestamp - timestamp < timestamp - before.timestamp"

@@ -76,7 +76,8 @@ def _moments_per_task(rows: DataFrame, names: list[str]) -> DataFrame:
             squares += offsets**2 @ flags.T
             products += offsets @ offsets.T
         shift = sums / np.maximum(count, 1)
-        own = {"mean": origin[:, None] + shift, "squares": squares - sums * shift, "low": low, "high": high}
+        mean = origin[:, None] + shift
+        own = {"mean": mean, "squares": squares - sums * shift, "low": low, "high": high}
         a, b = np.nonzero(count)
         yield pa.record_batch(
             {

@@ -90,7 +90,7 @@ def with_previous(
 def with_next(
     points: DataFrame, keys: Sequence[str], max_gap: int, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `with_previous`, but add `next_timestamp` and `next_<column>` from the following point."""
+    """Like `with_previous`, but add `next_timestamp` and `next_<column>` from the next point."""
     lent = lend_to_slots(points, before=max_gap, after=0)
     return _with_neighbour(lent, keys, max_gap, columns, "next", F.lead)
 
@@ -169,12 +169,16 @@ def label_runs(
                 "ends_run": F.lead("starts_run").over(order),
             }
         )
-        .selectExpr("*", "ends_run IS NULL AS ends_slot", "starts_run AND ends_run <=> true AS alone")
+        .withColumn("ends_slot", F.col("ends_run").isNull())
+        .withColumn("alone", F.expr("starts_run AND ends_run IS TRUE"))
     )
 
 
 def run_pieces(
-    labelled: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], keep: Column | None = None
+    labelled: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Total],
+    keep: Column | None = None,
 ) -> DataFrame:
     """The totals of each part of a labelled run that lies in one slot. Its parts share `run`.
 
@@ -196,7 +200,10 @@ def run_pieces(
 
 
 def summarise_runs(
-    labelled: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], keep: Column | None = None
+    labelled: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Total],
+    keep: Column | None = None,
 ) -> DataFrame:
     """Per labelled run that `keep` selects: `keys`, `start_time`, `end_time` and the totals."""
     runs = (

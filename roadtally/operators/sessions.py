@@ -18,7 +18,7 @@ from roadtally.operators.sequences import Total, combine, total_up
 def sessions(
     rows: DataFrame, keys: Sequence[str], max_gap: int, totals: Mapping[str, Total]
 ) -> DataFrame:
-    """Cut at gaps of more than `max_gap` seconds; return `start_time`, `end_time` and the totals."""
+    """Cut at gaps of over `max_gap` seconds; return `start_time`, `end_time` and the totals."""
     return merge_spans(slot_spans(rows, keys, max_gap, totals), keys, max_gap, totals)
 
 
@@ -35,7 +35,8 @@ def merge_spans(
     spans: DataFrame, keys: Sequence[str], max_gap: int, totals: Mapping[str, Total]
 ) -> DataFrame:
     """Join a key's spans, or earlier sessions, that overlap or are at most `max_gap` apart."""
-    reach = F.make_interval(secs=F.expr(f"cast(end_time - start_time AS decimal(18, 6)) + {max_gap}"))
+    length = F.expr("cast(end_time - start_time AS decimal(18, 6))")
+    reach = F.make_interval(secs=length + max_gap)
     ends = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
     return (
         spans.groupBy(*keys, F.session_window("start_time", reach))

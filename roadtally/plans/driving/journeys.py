@@ -78,7 +78,8 @@ def find_routes(periodic: DataFrame, min_days: int = MIN_ROUTE_DAYS) -> DataFram
         "route_km": F.median("distance_km").over(route),
         "route_minutes": F.median("minutes").over(route),
     }
-    most_driven = Window.partitionBy("vehicle_id", "recurs").orderBy(F.desc("route_journeys"), *_ROUTE)
+    by_use = [F.desc("route_journeys"), *_ROUTE]
+    most_driven = Window.partitionBy("vehicle_id", "recurs").orderBy(*by_use)
     return (
         journeys.withColumns(figures)
         .withColumn("recurs", F.col("middle_hub").isNotNull() & (F.col("route_days") >= min_days))
@@ -147,5 +148,5 @@ def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def recurring_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each journey to a route that its vehicle keeps driving, and compare it with the rest."""
+    """Assign each journey to a route that its vehicle keeps driving, and compare it with those."""
     return find_routes(read_table(spark, data_dir, PERIODIC))

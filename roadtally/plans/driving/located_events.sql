@@ -8,7 +8,8 @@ WITH events AS (
 SELECT events.*, latitude, longitude
 FROM events
 LEFT JOIN ({{position_fixes}}) AS fixes
-    ON fixes.vehicle_id = events.vehicle_id AND abs(epoch(fixes.timestamp - events.timestamp)) <= 300
+    ON fixes.vehicle_id = events.vehicle_id
+    AND abs(epoch(fixes.timestamp - events.timestamp)) <= 300
 QUALIFY row_number() OVER (
     PARTITION BY source, events.vehicle_id, events.timestamp
     ORDER BY abs(epoch_us(fixes.timestamp) - epoch_us(events.timestamp)), fixes.timestamp

@@ -23,7 +23,7 @@ LOCATION_REACH = 5 * MINUTE
 
 
 def position_fixes(periodic: DataFrame) -> DataFrame:
-    """One `latitude` and `longitude` per vehicle and timestamp: of several, the south-westernmost."""
+    """One `latitude` and `longitude` per vehicle and timestamp; of several, the smallest."""
     position = F.expr("struct(location_latitude AS latitude, location_longitude AS longitude)")
     return (
         periodic.where(is_attributable() & is_fix())
@@ -34,7 +34,7 @@ def position_fixes(periodic: DataFrame) -> DataFrame:
 
 
 def with_legs(fixes: DataFrame) -> DataFrame:
-    """Add the leg from the previous fix: its start, its length `leg_km`, and whether it is a `jump`.
+    """Add the leg from the previous fix: its start, its length `leg_km` and whether it is a `jump`.
 
     These are null where a journey begins.
     """
@@ -48,7 +48,7 @@ def with_legs(fixes: DataFrame) -> DataFrame:
 
 
 def distinct_events(rows: DataFrame) -> DataFrame:
-    """The distinct `vehicle_id` and `timestamp` of an event feed, so that resent events count once."""
+    """The distinct `vehicle_id` and `timestamp` of an event feed: resent events count once."""
     return rows.where(is_attributable()).select("vehicle_id", "timestamp").distinct()
 
 

@@ -72,7 +72,8 @@ def summarise_day_trips(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         .select("vehicle_id", local_date().alias("local_date"), "timestamp", *columns)
         for feed, columns in marks.items()
     )
-    inside = salted_join(rows, trips, VEHICLE_DAY).where("timestamp BETWEEN start_time AND end_time")
+    is_inside = F.col("timestamp").between(F.col("start_time"), F.col("end_time"))
+    inside = salted_join(rows, trips, VEHICLE_DAY).where(is_inside)
     return (
         stack([trips, inside])
         .groupBy(*trip)

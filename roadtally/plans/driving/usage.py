@@ -35,7 +35,8 @@ def total_driving_time(realtime: DataFrame) -> DataFrame:
     A reading holds until the next one, unless the series is interrupted. That makes the figures
     independent of how often a unit reports, unlike counts of rows.
     """
-    instants = greatest_per_instant(realtime, moving=moving_speed().isNotNull(), running=ignition_on())
+    moving = moving_speed().isNotNull()
+    instants = greatest_per_instant(realtime, moving=moving, running=ignition_on())
 
     def seconds(state: Column) -> Column:
         return F.coalesce(F.sum(F.when(state, F.col("micros"))), F.lit(0)) / MICROS_PER_SECOND

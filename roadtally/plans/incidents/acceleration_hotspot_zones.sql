@@ -6,7 +6,8 @@ WITH RECURSIVE hot AS (
     GROUP BY 1, 2
     QUALIFY count(*) >= avg(count(*)) OVER ()
 ), reachable AS (
-    SELECT cell_lat, cell_lon, cell_lat AS to_lat, cell_lon AS to_lon, event_count AS events FROM hot
+    SELECT cell_lat, cell_lon, cell_lat AS to_lat, cell_lon AS to_lon, event_count AS events
+    FROM hot
     UNION
     SELECT reachable.cell_lat, reachable.cell_lon, hot.cell_lat, hot.cell_lon, hot.event_count
     FROM reachable

@@ -34,7 +34,7 @@ _BOX = ["box_x", "box_y", "box_z", "box_time"]
 
 
 def describe_lead_ups(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per collision: its damage, the last minutes' speeds and accelerations, and the day's lamps."""
+    """Per collision: its damage, the last minutes' speeds and accelerations, the day's lamps."""
     known = {feed: rows.where(is_attributable()) for feed, rows in feeds.items()}
     collisions = known[COLLISIONS].groupBy(*_COLLISION).agg(F.max(finite("damage")).alias("damage"))
     driving = stack(
@@ -52,7 +52,7 @@ def describe_lead_ups(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     }
     lead_ups = totals_before(collisions, driving, ["vehicle_id"], LEAD_UP, totals)
     lamps = (
-        labels_before(collisions.drop("damage"), known[WARNINGS], ["vehicle_id"], "type", WARNING_REACH)
+        labels_before(collisions, known[WARNINGS], ["vehicle_id"], "type", WARNING_REACH)
         .groupBy(*_COLLISION)
         .agg(F.sort_array(F.collect_set("type")).alias("types"))
     )

@@ -23,7 +23,9 @@ _CELL = ["cell_lat", "cell_lon"]
 _ZONE = ["zone_lat", "zone_lon"]
 
 
-def map_incidents(accelerations: DataFrame, collisions: DataFrame, periodic: DataFrame) -> DataFrame:
+def map_incidents(
+    accelerations: DataFrame, collisions: DataFrame, periodic: DataFrame
+) -> DataFrame:
     """Per grid cell, its traffic and its events. Events without a place are in a null cell."""
     fixes = position_fixes(periodic)
     events = stack(
@@ -50,7 +52,7 @@ def find_hotspot_zones(events: DataFrame, periodic: DataFrame) -> DataFrame:
     A cell is hot if it has at least the mean number of events of the cells that have any. A zone
     is named after its first cell.
     """
-    located = locate(distinct_events(events), position_fixes(periodic)).where("latitude IS NOT NULL")
+    located = locate(distinct_events(events), position_fixes(periodic)).dropna()
     cells = materialise(
         _with_cell(located, HOTSPOT_GRID).groupBy(*_CELL).agg(F.count("*").alias("event_count"))
     )

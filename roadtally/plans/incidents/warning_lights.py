@@ -26,8 +26,9 @@ def _distinct_reports(warnings: DataFrame) -> DataFrame:
 
 
 def find_warning_episodes(warnings: DataFrame) -> DataFrame:
-    """One row per stretch for which a vehicle's lamp was lit, numbered and with the time between."""
-    episodes = sessions(_distinct_reports(warnings), _LAMP, EPISODE_GAP, {"reports": (F.sum, F.lit(1))})
+    """One row per stretch for which a vehicle's lamp was lit, numbered, with the time between."""
+    totals = {"reports": (F.sum, F.lit(1))}
+    episodes = sessions(_distinct_reports(warnings), _LAMP, EPISODE_GAP, totals)
     # A lamp's episodes are over ten minutes apart, so the clock bounds this window.
     lamp = Window.partitionBy(*_LAMP).orderBy("start_time")
     return (
@@ -47,7 +48,9 @@ def count_follow_ups(warnings: DataFrame, within: int = FOLLOW_UP_REACH) -> Data
         labels_after(firsts, nexts, ["vehicle_id"], "next_type", within)
         .where("first_type != next_type")
         .groupBy("first_type", "next_type")
-        .agg(F.count("*").alias("followed_reports"), F.count_distinct("vehicle_id").alias("vehicles"))
+        .agg(
+            F.count("*").alias("followed_reports"), F.count_distinct("vehicle_id").alias("vehicles")
+        )
         .join(firsts.groupBy("first_type").agg(F.count("*").alias("first_reports")), "first_type")
         .withColumn("share", F.col("followed_reports") / F.col("first_reports"))
     )

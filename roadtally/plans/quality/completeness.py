@@ -44,13 +44,15 @@ def summarise_arrival_lags(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
     The median is read off one count per lag, so a folder's rows are never gathered.
     """
-    lags = stack_feeds(feeds, lambda rows: rows.select("folder_date", arrival_lag_days().alias("lag")))
+    lag = arrival_lag_days().alias("lag")
+    lags = stack_feeds(feeds, lambda rows: rows.select("folder_date", lag))
     folder = Window.partitionBy("source", "folder_date")
     late = F.sum(F.expr("if(lag > 0, count, 0)"))
+    covers_half = 2 * late.over(so_far(folder.orderBy("lag"))) >= late.over(folder)
     return (
         lags.groupBy("source", "folder_date", "lag")
         .count()
-        .withColumn("covers_half", 2 * late.over(so_far(folder.orderBy("lag"))) >= late.over(folder))
+        .withColumn("covers_half", covers_half)
         .groupBy("source", "folder_date")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -98,13 +100,14 @@ def find_reporting_gaps(feeds: Mapping[Feed, DataFrame], silence: int = SILENCE)
     A gap without `gap_end` is still open, and is measured up to the fleet's latest row.
     """
     plausible = is_attributable() & arrival_lag_days().between(0, MAX_PLAUSIBLE_LAG_DAYS)
-    heard = stack(rows.where(plausible).select("vehicle_id", "timestamp") for rows in feeds.values())
+    heard = stack(feeds.values()).where(plausible)
     # No gap fits inside a slot as wide as the silence, so only the slots' ends are compared.
     spans = materialise(slot_spans(heard, ["vehicle_id"], silence, {}))
     now = spans.agg(F.max("end_time")).scalar()
     next_start = F.lead("start_time").over(Window.partitionBy("vehicle_id").orderBy("start_time"))
     return (
-        spans.select("vehicle_id", F.col("end_time").alias("gap_start"), next_start.alias("gap_end"))
+        spans.withColumn("gap_end", next_start)
+        .selectExpr("vehicle_id", "end_time AS gap_start", "gap_end")
         .withColumn("until", F.coalesce("gap_end", now))
         .where(F.col("until") - F.col("gap_start") > interval(silence))
         .withColumn("gap_hours", elapsed("gap_start", "until", HOUR))

@@ -4,7 +4,8 @@ WITH points AS (
     WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL
     GROUP BY ALL
 ), steps AS (
-    SELECT *, lag(value, 1, value) OVER (PARTITION BY vehicle_id, counter ORDER BY timestamp) AS last
+    SELECT *,
+        lag(value, 1, value) OVER (PARTITION BY vehicle_id, counter ORDER BY timestamp) AS last
     FROM points
 )
 SELECT vehicle_id, (timestamp + INTERVAL 9 HOUR)::DATE AS local_date, counter,

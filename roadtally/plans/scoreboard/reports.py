@@ -47,7 +47,7 @@ def losses_by_component(scores: DataFrame) -> DataFrame:
 def build_monthly_report(
     scores: DataFrame, habits: DataFrame, collisions: DataFrame, warnings: DataFrame
 ) -> DataFrame:
-    """One row per vehicle-month in any of the tables: a single aggregation, not three outer joins."""
+    """One row per vehicle-month in any of the tables: one aggregation, not three outer joins."""
     scored = scores.select(
         "vehicle_id",
         "analysis_date",

@@ -25,7 +25,8 @@ def audit_scores(delivered: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataF
 
     def final_scores(scores: DataFrame, side: str) -> DataFrame:
         identified = scores.where("vehicle_id IS NOT NULL")
-        return identified.select(*VEHICLE_DAY, F.struct(finite("final_score").alias("score")).alias(side))
+        score = F.struct(finite("final_score").alias("score"))
+        return identified.select(*VEHICLE_DAY, score.alias(side))
 
     due = final_scores(score_features(build_features(feeds)), "due")
     both = "due IS NOT NULL AND delivered IS NOT NULL"
@@ -53,7 +54,8 @@ def nightly_scores(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 @query
 def score_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's stored scores that are stale, missing or without telemetry."""
-    return audit_scores(read_table(spark, data_dir, SCORES), read_feeds(spark, data_dir, SCORE_FEEDS))
+    feeds = read_feeds(spark, data_dir, SCORE_FEEDS)
+    return audit_scores(read_table(spark, data_dir, SCORES), feeds)
 
 
 @query

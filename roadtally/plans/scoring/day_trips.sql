@@ -7,7 +7,7 @@ WITH trips AS (
     GROUP BY ALL
 )
 SELECT vehicle_id, local_date,
-    row_number() OVER (PARTITION BY vehicle_id, last_day(local_date) ORDER BY start_time) AS trip_id,
+    rank() OVER (PARTITION BY vehicle_id, last_day(local_date) ORDER BY start_time) AS trip_id,
     start_time, end_time,
     (floor(epoch(end_time)) - floor(epoch(start_time)))::BIGINT AS trip_seconds,
     on_rows, night_rows

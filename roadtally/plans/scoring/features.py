@@ -117,7 +117,7 @@ def measured_features(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def with_missing_defaults(features: DataFrame) -> DataFrame:
     """Fill in the metrics without a reading. A NaN mean is a reading and stays."""
-    filled = {name: F.expr(f"coalesce({name}, {value})") for name, value in MISSING_DEFAULTS.items()}
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in MISSING_DEFAULTS.items()}
     return features.withColumns(filled)
 
 

@@ -4,8 +4,8 @@ WITH counters AS (
         max(dct_count) - min(dct_count) AS dtc_count,
         max(transmission_gear_change_count) - min(transmission_gear_change_count)
             AS gear_change_count,
-        max(COLUMNS('^(abs|suspension|adas|aeb)_.*')) - min(COLUMNS('^(abs|suspension|adas|aeb)_.*'))
-            AS "\0",
+        max(COLUMNS('^(abs|suspension|adas|aeb)_.*'))
+            - min(COLUMNS('^(abs|suspension|adas|aeb)_.*')) AS "\0",
         count(*) FILTER (engine_status_ignition = 'ON') AS engine_start_count
     FROM engine_status
     WHERE timestamp IS NOT NULL

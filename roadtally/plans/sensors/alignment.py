@@ -39,13 +39,14 @@ def align_readings(realtime: DataFrame, periodic: DataFrame) -> DataFrame:
 
 
 def resample_to_minutes(periodic: DataFrame) -> DataFrame:
-    """Each sensor's value at every whole minute, interpolated except where the series breaks off."""
+    """Each sensor's value at every whole minute, interpolated except across a break."""
     points = greatest_per_instant(periodic, **{name: finite(name) for name in RESAMPLED_SENSORS})
     series = finite_values(points, ["vehicle_id", "timestamp"], RESAMPLED_SENSORS)
     # A point supplies the minutes after its predecessor, up to and including its own time.
     since = "coalesce(previous_timestamp, timestamp - INTERVAL 1 MICROSECOND)"
     first, last = time_slot(MINUTE, since) + 1, time_slot(MINUTE)
-    progress = elapsed("previous_timestamp", "minute_time") / elapsed("previous_timestamp", "timestamp")
+    gap = elapsed("previous_timestamp", "timestamp")
+    progress = elapsed("previous_timestamp", "minute_time") / gap
     between = F.col("previous_value") + (F.col("value") - F.col("previous_value")) * progress
     value = F.when(F.col("minute_time") == F.col("timestamp"), F.col("value")).otherwise(between)
     return (

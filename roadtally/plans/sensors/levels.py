@@ -102,7 +102,8 @@ def trim_to_baselines(periodic: DataFrame) -> DataFrame:
     counts = materialise(histogram(values, _MONTH_SENSOR))
     kept = moments(counts, _MONTH_SENSOR)
     history = [_held_locally(kept)]
-    while len(history) <= MAX_TRIMS and not history[-1].where(_is_extreme("low") | _is_extreme("high")).isEmpty():
+    has_extremes = _is_extreme("low") | _is_extreme("high")
+    while len(history) <= MAX_TRIMS and not history[-1].where(has_extremes).isEmpty():
         survivors = counts.join(F.broadcast(history[-1]), _MONTH_SENSOR).where(
             F.expr("value BETWEEN low AND high") & ~_is_extreme("value")
         )
@@ -141,5 +142,5 @@ def sensor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def sensor_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fleet's normal monthly level of the scored sensors, to review the score's targets."""
+    """Find the fleet's normal monthly level of the scored sensors, to review their targets."""
     return trim_to_baselines(read_table(spark, data_dir, PERIODIC))

@@ -51,12 +51,12 @@ def _sensor_percentiles(name: str) -> Column:
 
 def estimate_frequent_ids(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed, the ids that hold about 1% of its rows or more, with their estimated rows."""
-    most = int(1 / REPORTED_SHARE) + 1
+    counters = F.expr(f"approx_top_k(vehicle_id, {int(1 / REPORTED_SHARE) + 1}, {TRACKED_IDS})")
 
     def frequent(rows: DataFrame) -> DataFrame:
         return (
             rows.where("vehicle_id IS NOT NULL")
-            .selectExpr(f"approx_top_k(vehicle_id, {most}, {TRACKED_IDS}) AS top", "count(*) AS total_rows")
+            .agg(counters.alias("top"), F.count("*").alias("total_rows"))
             .selectExpr("inline(top) AS (vehicle_id, estimated_rows)", "total_rows")
             .where(F.col("estimated_rows") >= F.col("total_rows") * REPORTED_SHARE)
         )

@@ -20,13 +20,15 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A few megabytes that go into hundreds of day folders should not be written by one task.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # These settings affect speed only. Results are the same in any session and any time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a following aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A few megabytes that go into hundreds of day folders should not be written by one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    **SMALL_TASKS,
     # The JVM does not compile larger methods; beyond this Spark generates smaller ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A run repeats a few hundred generated classes, more than Spark keeps by default.
@@ -83,19 +85,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` within the block and put the session's own values back afterwards."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `settings` that the session does not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def for_each_at_once(

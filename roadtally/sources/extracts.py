@@ -6,6 +6,7 @@ A warehouse has this layout too, so every report runs on a warehouse as well as
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,3 +36,19 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Feed | TableSpec) -
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
     """Read several feeds, for plans that treat them all alike."""
     return {feed: read_table(spark, data_dir, feed) for feed in feeds}
+
+
+@dataclass(frozen=True)
+class DataFolder:
+    """A data folder as a source for those streams that can take rows in any order."""
+
+    spark: SparkSession
+    path: str
+
+    def stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
+        """The feed's files as a stream. A missing or wrongly typed column raises `SchemaError`."""
+        reader = self.spark.readStream.schema(read_table(self.spark, self.path, feed).schema)
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        # A stream's path must be a folder or a pattern, and a table may be a single file.
+        return reader.parquet(f"{self.path}/{{{feed.name}.parquet}}").select(*feed.schema.names)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from roadtally.functions.clock import ALL_TIME, Period
+from roadtally.session import SMALL_TASKS, session_defaults
 from roadtally.sources.files import Folder
 from roadtally.sources.schemas import Feed, require_columns
 
@@ -32,15 +33,11 @@ class Landing:
     def write(self, feed: Feed, rows: DataFrame) -> None:
         """Write `rows` into the folders of their `folder_date`, replacing those and no others."""
         require_columns(rows.schema, feed.schema, feed.name)
-        parts = [F.date_format("folder_date", form).alias(part) for part, form in PATH_PARTS.items()]
-        (
-            rows.select(*feed.payload.names, *parts)
-            .hint("rebalance", *PATH_PARTS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PATH_PARTS)
-            .parquet((self.root / feed.prefix).path)
-        )
+        parts = (F.date_format("folder_date", form).alias(p) for p, form in PATH_PARTS.items())
+        by_folder = rows.select(*feed.payload.names, *parts).hint("rebalance", *PATH_PARTS)
+        writer = by_folder.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        with session_defaults(self.spark, SMALL_TASKS):
+            writer.partitionBy(*PATH_PARTS).parquet((self.root / feed.prefix).path)
 
     def read(self, feed: Feed, arrivals: Period = ALL_TIME) -> DataFrame:
         """The rows in the day folders of `arrivals`. Files in other folders are not even listed."""

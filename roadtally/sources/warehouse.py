@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import ALL_TIME
-from roadtally.session import new_workspace
+from roadtally.session import SMALL_TASKS, new_workspace, session_defaults
 from roadtally.sources.files import Folder
 from roadtally.sources.schemas import SchemaError, TableSpec, require_columns
 
@@ -219,9 +219,11 @@ class Table:
         return [f"{self.folder.path}/{self._day_column}={day}" for day in self._stored_days(days)]
 
     def _files_within(self, slices: Mapping[str, Container[date]]) -> set[str]:
+        if not slices:
+            return set()
         levels = self.spec.partition_by
         partitions = []
-        for folder in self.folder.glob("/".join(f"{column}=*" for column in levels)) if slices else []:
+        for folder in self.folder.glob("/".join(f"{column}=*" for column in levels)):
             names = dict(zip(levels, folder.path.split("/")[-len(levels) :]))
             days = {column: _day_in(names[column]) for column in slices}
             if any(day is not None and day in slices[column] for column, day in days.items()):
@@ -240,7 +242,8 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = self._declared(rows).write.mode("overwrite").partitionBy(*self.spec.partition_by)
-        writer.option("partitionOverwriteMode", mode).parquet(self.folder.path)
+        with session_defaults(self.spark, SMALL_TASKS if self.spec.partition_by else {}):
+            writer.option("partitionOverwriteMode", mode).parquet(self.folder.path)
 
 
 def _day_in(folder_name: str) -> date | None:

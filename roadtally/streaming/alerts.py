@@ -120,4 +120,5 @@ def collision_warnings(warehouse: Warehouse) -> DataFrame:
     collision = ["vehicle_id", "collision_time"]
     matches = alerts.where("warning_time IS NOT NULL")
     matched = matches.select(*collision).distinct()
-    return matches.unionByName(alerts.where("warning_time IS NULL").join(matched, collision, "anti"))
+    unmatched = alerts.where("warning_time IS NULL").join(matched, collision, "anti")
+    return matches.unionByName(unmatched)

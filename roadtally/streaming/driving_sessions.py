@@ -7,6 +7,8 @@ merged with the stored sessions that are recent enough to touch them.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,15 +45,20 @@ def start_driving_sessions(site: StreamSite) -> list[StreamingQuery]:
     table = site.warehouse.table(SESSIONS)
     moving = site.timely_rows(REALTIME).where(moving_speed().isNotNull())
     readings = moving.select("vehicle_id", "timestamp", "vehicle_speed")
-    return [site.maintain(readings, table, lambda batch, number: add_readings(table, batch, number))]
+    return [site.maintain(readings, table, partial(add_readings, table))]
 
 
 def add_readings(table: Table, readings: DataFrame, batch_number: int) -> None:
     """Merge one batch of moving readings into the stored sessions, unless it already has been."""
     speed = F.col("vehicle_speed")
-    totals = {"readings": (F.sum, F.lit(1)), "speed_sum": (F.sum, speed), "max_speed": (F.max, speed)}
+    totals = {
+        "readings": (F.sum, F.lit(1)),
+        "speed_sum": (F.sum, speed),
+        "max_speed": (F.max, speed),
+    }
     spans = materialise(slot_spans(readings, ["vehicle_id"], SESSION_GAP, totals))
-    (first_day,) = spans.agg(F.min(local_date(f"start_time - INTERVAL {SESSION_GAP} SECONDS"))).first()
+    earliest_touch = local_date(f"start_time - INTERVAL {SESSION_GAP} SECONDS")
+    (first_day,) = spans.agg(F.min(earliest_touch)).first()
     if first_day is None:
         return
 

@@ -9,6 +9,7 @@ which would put a week of a busy id's rows into one task.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +44,9 @@ CARRIED_READINGS = TableSpec(
 def start_fault_code_changes(site: StreamSite) -> list[StreamingQuery]:
     """Keep the table of raised and cleared fault codes current."""
     counted = site.timely_rows(ENGINE).where("dct_count IS NOT NULL")
-    return [
-        site.maintain(
-            counted.select(*CARRIED_READINGS.schema.names),
-            site.warehouse.table(FAULT_CHANGES),
-            lambda batch, number: add_readings(site.warehouse, batch, number),
-        )
-    ]
+    readings = counted.select(*CARRIED_READINGS.schema.names)
+    table = site.warehouse.table(FAULT_CHANGES)
+    return [site.maintain(readings, table, partial(add_readings, site.warehouse))]
 
 
 def add_readings(warehouse: Warehouse, batch: DataFrame, batch_number: int) -> None:
@@ -78,7 +75,7 @@ def fault_code_changes(warehouse: Warehouse) -> DataFrame:
 
 
 def _open_days(readings: DataFrame) -> Period:
-    """The days that timely rows can belong to, from the newest folder on: this stream's watermark."""
+    """The days that timely rows of the newest and later folders can belong to: the watermark."""
     (newest,) = readings.agg(F.max("folder_date")).first()
     return Period(first=newest - timedelta(days=MAX_LAG_DAYS)) if newest else ALL_TIME
 
@@ -102,4 +99,5 @@ def _changes(readings: DataFrame) -> DataFrame:
 def _still_needed(readings: DataFrame) -> DataFrame:
     is_open = _open_days(readings).holds_timestamp()
     last = (F.max_by(name, "timestamp").alias(name) for name in readings.columns[1:])
-    return readings.where(is_open).unionByName(readings.where(~is_open).groupBy("vehicle_id").agg(*last))
+    settled = readings.where(~is_open).groupBy("vehicle_id").agg(*last)
+    return readings.where(is_open).unionByName(settled)

@@ -1,4 +1,4 @@
-"""Streams that pass rows on: all telemetry by local day, and sudden accelerations without copies."""
+"""Streams that pass rows on: all telemetry by local day, and accelerations without copies."""
 
 from __future__ import annotations
 
@@ -12,7 +12,15 @@ from pyspark.sql.types import StructType
 from roadtally.functions.clock import local_month
 from roadtally.jobs.loads import grouped_by_local_day
 from roadtally.operators.reshape import stack_feeds
-from roadtally.sources.schemas import ACCELERATIONS, DATE, REAL, SCORE_FEEDS, Feed, TableSpec, columns
+from roadtally.sources.schemas import (
+    ACCELERATIONS,
+    DATE,
+    REAL,
+    SCORE_FEEDS,
+    Feed,
+    TableSpec,
+    columns,
+)
 from roadtally.sources.warehouse import Table, Warehouse
 from roadtally.streaming.site import StreamSite
 
@@ -24,7 +32,7 @@ DISTINCT_ACCELERATIONS = TableSpec(
 
 
 def ingest_table(warehouse: Warehouse, feed: Feed) -> Table:
-    """The table that a feed is streamed into. A warehouse is fed by streams or by loads, not both."""
+    """The table that a feed is streamed into. Streams and batch loads cannot share a warehouse."""
     return warehouse.table(feed.table("local_date"))
 
 

@@ -1,8 +1,8 @@
 """Replays: each feeds a data folder to a real stream, in a warehouse of its own.
 
-The folder's rows are delivered, unchanged and in order of arrival, to a new landing area. The
-stream is started after each delivery and runs until it has caught up, so a replay also shows that
-it resumes from its checkpoint.
+Streams with a limit on lateness expect folders in order of arrival. For them the rows are
+delivered, unchanged and in that order, to a new landing area, and the stream resumes from its
+checkpoint after each delivery. The other streams read the data folder's own files.
 """
 
 from __future__ import annotations
@@ -19,16 +19,14 @@ from roadtally.functions.clock import ALL_TIME, Period
 from roadtally.jobs.intake import export_feeds
 from roadtally.operators.reshape import stack
 from roadtally.session import new_workspace
-from roadtally.sources.extracts import read_feeds
+from roadtally.sources.extracts import DataFolder, read_feeds
 from roadtally.sources.landing import Landing
 from roadtally.sources.schemas import (
     ACCELERATIONS,
     COLLISIONS,
     ENGINE,
-    HABIT_FEEDS,
     HABITS,
     REALTIME,
-    SCORE_FEEDS,
     SCORES,
     WARNINGS,
     Feed,
@@ -39,19 +37,28 @@ from roadtally.streaming.site import StreamSite, await_all
 
 DELIVERIES = 2
 
+Start = Callable[[StreamSite], list[StreamingQuery]]
+
+
+def catch_up(spark: SparkSession, data_dir: str, start: Start) -> Warehouse:
+    """Run streams over the data folder's files as they lie, and return the warehouse they wrote."""
+    site = StreamSite(DataFolder(spark, data_dir), Warehouse.temporary(spark))
+    await_all(start(site))
+    return site.warehouse
+
 
 def replay(
     spark: SparkSession,
     data_dir: str,
     feeds: Iterable[Feed],
-    start: Callable[[StreamSite], list[StreamingQuery]],
+    start: Start,
     deliveries: int = DELIVERIES,
 ) -> Warehouse:
-    """Run the streams that `start` starts over the feeds, and return the warehouse they wrote."""
+    """Run streams over the feeds in order of arrival, and return the warehouse they wrote."""
     rows = read_feeds(spark, data_dir, feeds)
     site = StreamSite(Landing(spark, new_workspace(spark)), Warehouse.temporary(spark))
     for arrivals in _delivery_periods(rows, deliveries):
-        export_feeds(rows, site.landing, arrivals)
+        export_feeds(rows, site.source, arrivals)
         await_all(start(site))
     return site.warehouse
 
@@ -69,7 +76,7 @@ def _delivery_periods(feeds: Mapping[Feed, DataFrame], deliveries: int) -> list[
 @query
 def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream four feeds into tables by local day and list what was stored."""
-    return ingest.ingested_days(replay(spark, data_dir, SCORE_FEEDS, ingest.start_ingest))
+    return ingest.ingested_days(catch_up(spark, data_dir, ingest.start_ingest))
 
 
 @query
@@ -82,14 +89,14 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily scores current while telemetry arrives."""
-    warehouse = replay(spark, data_dir, SCORE_FEEDS, live_scores.start_daily_scores)
+    warehouse = catch_up(spark, data_dir, live_scores.start_daily_scores)
     return warehouse.table(SCORES).read()
 
 
 @query
 def stream_monthly_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the month-to-date habits current while telemetry arrives."""
-    warehouse = replay(spark, data_dir, HABIT_FEEDS, live_scores.start_monthly_habits)
+    warehouse = catch_up(spark, data_dir, live_scores.start_monthly_habits)
     return warehouse.table(HABITS).read()
 
 
@@ -102,7 +109,7 @@ def stream_driving_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_acceleration_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on half hours in which a vehicle exceeds its daily allowance of sudden accelerations."""
+    """Alert on half hours in which a vehicle exceeds a day's allowance of sudden accelerations."""
     warehouse = replay(spark, data_dir, [ACCELERATIONS], alerts.start_burst_alerts)
     return alerts.acceleration_bursts(warehouse)
 

@@ -1,4 +1,4 @@
-"""What all streams share: where they read and write, how they are paced, and how late is too late."""
+"""What all streams share: where they read and write, their pace, and how late is too late."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadtally.functions.clock import arrival_lag_days, epoch_micros
 from roadtally.functions.filters import is_attributable
-from roadtally.session import session_settings
+from roadtally.session import session_defaults
+from roadtally.sources.extracts import DataFolder
 from roadtally.sources.landing import Landing
 from roadtally.sources.schemas import Feed
 from roadtally.sources.warehouse import Table, Warehouse
@@ -33,24 +34,24 @@ _STREAM_DEFAULTS = {
 
 @dataclass(frozen=True)
 class StreamSite:
-    """A landing area to follow and a warehouse to keep current.
+    """Files to follow and a warehouse to keep current.
 
     With an `interval` such as "10 minutes" streams run until stopped. Without one they work off
     the files that have arrived and end. Either way they resume where they left off, from a
     checkpoint that is kept with their output table.
     """
 
-    landing: Landing
+    source: Landing | DataFolder
     warehouse: Warehouse
     interval: str | None = None
     max_files_per_batch: int | None = None
 
     def all_rows(self, feed: Feed) -> DataFrame:
         """The feed as a stream."""
-        return self.landing.stream(feed, self.max_files_per_batch)
+        return self.source.stream(feed, self.max_files_per_batch)
 
     def timely_rows(self, feed: Feed) -> DataFrame:
-        """The feed's rows that name their vehicle and arrived on their day or within a week of it."""
+        """The rows that name their vehicle and arrived on their day or within a week of it."""
         timely = is_attributable() & arrival_lag_days().between(0, MAX_LAG_DAYS)
         return self.all_rows(feed).where(timely)
 
@@ -85,12 +86,11 @@ class StreamSite:
     def _start(self, writer: DataStreamWriter, table: Table) -> StreamingQuery:
         spark = self.warehouse.spark
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", (table.meta / "stream").path)
+        checkpoint = table.meta / "stream"
+        writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint.path)
         # State partitions are never coalesced, so their default follows the cluster's size.
         cores = str(spark.sparkContext.defaultParallelism)
-        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-        unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
-        with session_settings(spark, unset):
+        with session_defaults(spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}):
             return writer.start()
 
 

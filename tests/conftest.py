@@ -7,21 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from roadtally.operators.sequences import SLOT_SETTING
-from roadtally.operators.skew import CROWDED_SETTING
-from roadtally.session import build_session, session_settings
+from roadtally.session import build_session
 from roadtally.sources.landing import Landing
 from roadtally.sources.warehouse import Warehouse
 from tests.odd_fleet import odd_tables
 from tests.rows import write_data_folder
-
-# Settings that must change no result. They send small data down the paths meant for hot keys.
-STRAINED_SETTINGS = {
-    SLOT_SETTING: "420",
-    CROWDED_SETTING: "12",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/St_Johns",
-}
+from tests.settings import STRAINED_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")

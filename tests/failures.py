@@ -1,4 +1,4 @@
-"""Making a job stop at a chosen write, as a lost driver would."""
+"""Making a job stop at a chosen write, as a crash would."""
 
 from __future__ import annotations
 

@@ -44,7 +44,8 @@ _STARTS = [
     "2024-02-29 23:40",
     "2043-06-01 12:00",
 ]
-_PLACES = [(36.25, 127.875)] * 4 + [(0.0, 179.996), (-0.002, -179.996), (89.996, 10.0), (-33.5, -70.5)]
+_PLACES = [(36.25, 127.875)] * 4
+_PLACES += [(0.0, 179.996), (-0.002, -179.996), (89.996, 10.0), (-33.5, -70.5)]
 _STEPS = [30] * 30 + [0, 0.000001, 0.9, 60, 120, 120.000001, 150, 300, 300.000001, 600, 1800]
 _DAYS_LATE = [0] * 40 + [-1, 1, 7, 8, 31]
 _SHARE_OF_INSTANTS = {
@@ -116,7 +117,7 @@ def _drive(random: Random, vehicle_id: str | None, time: datetime) -> Iterator[t
 def _stored_rows(random: Random, table: TableSpec, dates: list[date]) -> list[dict]:
     ids = sorted({*filter(None, IDS), "", *(f"VH-{number}" for number in range(14))})
     return [
-        {**{c.name: _value(random, c) for c in table.schema}, **dict(zip(table.key, (vehicle, day)))}
+        {c.name: _value(random, c) for c in table.schema} | dict(zip(table.key, (vehicle, day)))
         for vehicle in ids
         for day in dates
         if random.random() < 0.85
@@ -128,7 +129,8 @@ def _value(random: Random, column) -> object:
     if column.dataType not in (REAL, WHOLE):
         return random.choice(_TEXTS.get(column.name, [None]))
     if random.random() < 0.04:
-        return random.choice([None, None, NAN, INF, -INF, -0.0]) if column.dataType == REAL else None
+        oddities = [None, None, NAN, INF, -INF, -0.0]
+        return random.choice(oddities) if column.dataType == REAL else None
     if column.name in _LEVELS:
         return random.choice(_LEVELS[column.name])
     if column.dataType == WHOLE:

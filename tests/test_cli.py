@@ -40,7 +40,9 @@ def test_backfills_and_merges(run, warehouse, odd_dir, capsys):
     results = {
         "daily_score_backfill": warehouse.table(repairs.SCORE_HISTORY).read(),
         "monthly_habit_backfill": warehouse.table(repairs.HABIT_HISTORY).read(),
-        "vehicle_latest_state": latest_state.current_state(warehouse.table(latest_state.VEHICLE_STATE)),
+        "vehicle_latest_state": latest_state.current_state(
+            warehouse.table(latest_state.VEHICLE_STATE)
+        ),
         "stream_deduplicate": distinct_accelerations(warehouse),
     }
     for name, result in results.items():
@@ -56,7 +58,8 @@ def test_reports_run_on_a_loaded_warehouse_and_overwrite_nothing(run, warehouse,
     output = str(tmp_path / "episodes")
     command = ["query", "warning_episodes", "--data", warehouse.root.path, "--output", output]
     main(command)
-    assert_matches_sql(warehouse.spark.read.parquet(output), equivalent_sql("warning_episodes"), odd_dir)
+    stored = warehouse.spark.read.parquet(output)
+    assert_matches_sql(stored, equivalent_sql("warning_episodes"), odd_dir)
     with pytest.raises(AnalysisException, match="already exists"):
         main(command)
 

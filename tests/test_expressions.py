@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from roadtally.functions import clock
 from roadtally.functions.clock import Period, analysis_day, analysis_month
 from roadtally.functions.numeric import class_floor, integer_mean, round_exact, round_scaled
-from roadtally.session import session_settings
 from tests.rows import LOCAL_OFFSET, local_day, utc
+from tests.settings import session_settings
 
 MOMENTS = [
     utc(f"{day} {time}", seconds)
@@ -76,6 +76,7 @@ def test_the_two_rounding_rules_equal_python_and_numpy(spark):
 
 
 def test_whole_number_means_truncate_and_classes_round_down(spark):
-    rows = spark.createDataFrame([(1, 3000), (1, 3001), (2, -1), (2, -2), (3, None)], "k int, x long")
+    values = [(1, 3000), (1, 3001), (2, -1), (2, -2), (3, None)]
+    rows = spark.createDataFrame(values, "k int, x long")
     found = rows.groupBy("k").agg(integer_mean("x"), F.min(class_floor("x", 500))).collect()
     assert sorted(found) == [(1, 3000, 3000), (2, -1, -500), (3, None, None)]

@@ -73,7 +73,9 @@ def test_the_monthly_job_survives_a_stop_at_every_step(landed, warehouse, odd_di
     assert_matches_sql(habits.read(), equivalent_sql("monthly_habit_job"), odd_dir)
 
 
-@pytest.mark.parametrize(("job", "spec"), [(run_daily_scores, SCORES), (run_monthly_habits, HABITS)])
+@pytest.mark.parametrize(
+    ("job", "spec"), [(run_daily_scores, SCORES), (run_monthly_habits, HABITS)]
+)
 def test_a_period_without_rows_leaves_the_target_untouched(landed, warehouse, odd_dir, job, spec):
     target = stocked(warehouse, spec, odd_dir)
     before = files_of(target)
@@ -92,7 +94,8 @@ def test_the_two_jobs_deliver_the_same_in_either_order_and_retry_alone(spark, la
         assert not warehouse.table(spec).read().isEmpty()
         assert_same_rows(troubled.table(spec).read(), warehouse.table(spec).read())
     # Each source row is stored once. A daily load that comes last drops its day's early arrivals.
-    february = landed.read(ENGINE, Period.month(date(2024, 2, 1))).withColumn("local_date", local_date())
+    february = landed.read(ENGINE, Period.month(date(2024, 2, 1)))
+    february = february.withColumn("local_date", local_date())
     came_early = "local_date <=> DATE '2024-02-29' AND folder_date < DATE '2024-02-29'"
     assert_same_rows(feed_table(warehouse, ENGINE).read(), february)
     assert_same_rows(feed_table(troubled, ENGINE).read(), february.where(f"NOT ({came_early})"))
@@ -148,6 +151,7 @@ def test_validation_loses_and_changes_no_row(spark, warehouse, odd_dir):
     quarantined = spark.read.parquet(f"{warehouse.root.path}/{WARNINGS.name}_quarantine.parquet")
     accepted = read_table(spark, warehouse.root.path, WARNINGS)
     assert_same_rows(accepted.unionByName(quarantined.drop("status")), rows)
-    assert {row.status for row in quarantined.collect()} == {"too_long", "no_timestamp", "no_vehicle"}
+    reasons = {row.status for row in quarantined.collect()}
+    assert reasons == {"too_long", "no_timestamp", "no_vehicle"}
     with pytest.raises(SchemaError):
         validate_feeds({WARNINGS: rows.drop("type")}, warehouse)

@@ -15,7 +15,11 @@ from roadtally.models.collision_risk import collision_risk_model
 from roadtally.models.driving_styles import driver_segments, segment_drivers, similar_drivers
 from roadtally.models.forecast import score_forecast
 from roadtally.models.linear import LinearModel, fit_logistic
-from roadtally.models.oil_temperature import fit_oil_model, oil_temp_imputation, rescore_without_sensor
+from roadtally.models.oil_temperature import (
+    fit_oil_model,
+    oil_temp_imputation,
+    rescore_without_sensor,
+)
 from roadtally.models.warning_risk import warning_risk_model
 from roadtally.plans.scoring.scores import COMPONENT_NAMES
 from roadtally.sources.extracts import read_table
@@ -57,7 +61,8 @@ def vehicle_days(data_dir, feed) -> set[tuple[str, date]]:
 
 
 def vehicles_during(data_dir, feed, first: date, days: int) -> set[str]:
-    return {vehicle for vehicle, day in vehicle_days(data_dir, feed) if 0 <= (day - first).days < days}
+    seen = vehicle_days(data_dir, feed)
+    return {vehicle for vehicle, day in seen if 0 <= (day - first).days < days}
 
 
 def area_under_roc(outcome: pd.Series, risk: pd.Series) -> float:
@@ -85,7 +90,8 @@ def test_the_forecast_beats_repeating_the_last_score(spark, large_dir):
 def test_the_oil_estimate_beats_the_median(spark, large_dir):
     result = oil_temp_imputation(spark, large_dir).where("observed_temp IS NOT NULL").toPandas()
     observed = result.observed_temp
-    assert (result.predicted_temp - observed).abs().mean() < 0.5 * (observed - observed.median()).abs().mean()
+    error_of_median = (observed - observed.median()).abs().mean()
+    assert (result.predicted_temp - observed).abs().mean() < 0.5 * error_of_median
 
 
 def test_warning_risk_has_the_right_labels_and_ignores_later_rows(spark, odd_dir, tmp_path):
@@ -115,7 +121,7 @@ def test_collision_risk_has_the_right_labels_and_ignores_later_rows(spark, any_d
 
 def without_rows_from(day: date, data_dir: str, folder) -> str:
     tables = {
-        table: [row for row in rows if not row.get("timestamp") or local_day(row["timestamp"]) < day]
+        table: [r for r in rows if not r.get("timestamp") or local_day(r["timestamp"]) < day]
         for table, rows in read_data_folder(data_dir).items()
     }
     return write_data_folder(folder, tables)
@@ -131,7 +137,9 @@ def test_predictions_do_not_depend_on_the_values_they_predict(spark, odd_dir, tm
             row["transmission_oil_temp"] = 1.0
     folders = (odd_dir, write_data_folder(tmp_path, tables))
     first_day = f"analysis_date = DATE '{NEW_YEAR}'"
-    forecasts = [score_forecast(spark, d).where(first_day).drop("final_score").collect() for d in folders]
+    forecasts = [
+        score_forecast(spark, d).where(first_day).drop("final_score").collect() for d in folders
+    ]
     estimates = [oil_temp_imputation(spark, d).drop("observed_temp").collect() for d in folders]
     assert_same_rows(*forecasts)
     assert_same_rows(*estimates)
@@ -188,7 +196,8 @@ def test_segments_are_tight_and_do_not_depend_on_the_layout(spark, warehouse, sa
 
 
 def test_identical_habits_form_one_segment(spark, warehouse):
-    habits = {**dict.fromkeys(HABIT_COLUMNS, 3), "night_drive_ratio": 0.1, "analysis_month": NEW_YEAR}
+    habits = dict.fromkeys(HABIT_COLUMNS, 3)
+    habits.update(night_drive_ratio=0.1, analysis_month=NEW_YEAR)
     rows = frame(spark, HABITS, [{**habits, "vehicle_id": name} for name in "abc"])
     assert segment_drivers(rows, warehouse).drop(*HABITS.key).collect() == [(0, 0.0)] * 3
 
@@ -197,8 +206,9 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, any_dir):
     metrics = finite_rows(any_dir, SCORES, METRIC_COLUMNS)
     is_past = metrics.index.get_level_values("analysis_date") < NEW_YEAR
     offsets = metrics[~is_past] - metrics[is_past].mean()
-    distances = np.sqrt((offsets * np.linalg.solve(metrics[is_past].cov(), offsets.T).T).sum(axis=1))
-    assert_same_rows(vehicle_day_anomalies(spark, any_dir), [(*key, d) for key, d in distances.items()])
+    squares = (offsets * np.linalg.solve(metrics[is_past].cov(), offsets.T).T).sum(axis=1)
+    expected = [(*key, np.sqrt(square)) for key, square in squares.items()]
+    assert_same_rows(vehicle_day_anomalies(spark, any_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -209,7 +219,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, any_dir):
 def test_a_constant_metric_is_left_out_and_a_dependent_one_is_singular(
     spark, odd_dir, tmp_path, ambient, is_scored
 ):
-    rows = [{**row, "temperature_ambient_avg": ambient(row)} for row in read_data_folder(odd_dir)[SCORES]]
+    stored = read_data_folder(odd_dir)[SCORES]
+    rows = [{**row, "temperature_ambient_avg": ambient(row)} for row in stored]
     result = vehicle_day_anomalies(spark, write_data_folder(tmp_path, {SCORES: rows})).collect()
     assert {row.anomaly_score is not None for row in result} == {is_scored}
 

@@ -21,9 +21,9 @@ from roadtally.operators.regions import connected_regions
 from roadtally.operators.sequences import SLOT_SETTING, label_runs, summarise_runs, with_last_known
 from roadtally.operators.sessions import sessions
 from roadtally.operators.skew import CROWDED_SETTING, salted_join, split_crowded, with_lanes
-from roadtally.session import session_settings
 from tests.comparison import assert_same_rows
 from tests.rows import INF, NAN
+from tests.settings import session_settings
 
 REACH = 60
 WITHIN_REACH = timedelta(seconds=REACH)
@@ -59,7 +59,8 @@ def cut_into_runs(continues) -> list[tuple]:
     runs = []
     for point in POINTS:
         last = runs[-1][-1] if runs else None
-        if last and last[0] == point[0] and point[1] - last[1] <= WITHIN_REACH and continues(last, point):
+        is_close = last and last[0] == point[0] and point[1] - last[1] <= WITHIN_REACH
+        if is_close and continues(last, point):
             runs[-1].append(point)
         else:
             runs.append([point])
@@ -73,11 +74,13 @@ def points_between(key: str, start: datetime, end: datetime) -> list[tuple]:
 def test_runs_of_equal_values(points):
     labelled = label_runs(points, ["key"], REACH, same="value").where("NOT alone")
     found = summarise_runs(labelled, ["key"], {"n": (F.sum, F.lit(1))}, keep=F.col("n") >= 3)
-    assert_same_rows(found, [run for run in cut_into_runs(lambda a, b: a[2] == b[2]) if run[3] >= 3])
+    runs = cut_into_runs(lambda last, point: last[2] == point[2])
+    assert_same_rows(found, [run for run in runs if run[3] >= 3])
 
 
 def test_runs_that_a_point_ends(points):
-    labelled = label_runs(points.withColumn("stop", F.expr("value = 3")), ["key"], REACH, ends_after="stop")
+    marked = points.withColumn("stop", F.expr("value = 3"))
+    labelled = label_runs(marked, ["key"], REACH, ends_after="stop")
     found = summarise_runs(labelled, ["key"], {"n": (F.sum, F.lit(1))})
     assert_same_rows(found, cut_into_runs(lambda last, _: last[2] != 3))
 
@@ -93,17 +96,18 @@ def test_last_known_values_skip_nulls_and_empty_slots(points):
         expected.append((key, time, known.get(key)))
         if value != 1:
             known[key] = value
-    found = with_last_known(points.withColumn("value", F.expr("nullif(value, 1)")), ["key"], ["value"])
+    sparse = points.withColumn("value", F.expr("nullif(value, 1)"))
+    found = with_last_known(sparse, ["key"], ["value"])
     assert_same_rows(found.drop("value"), expected)
 
 
 def test_latest_point_keeps_repeated_and_incomplete_events(spark, points):
     rows = [*EVENTS, *[EVENTS[9]] * 50, (None, EVENTS[9][1], 1), ("busy", None, 1)]
     found = attach_latest(spark.createDataFrame(rows, POINT).drop("value"), points, ["key"], REACH)
-    expected = [
-        (key, time, *max(points_between(key, time - WITHIN_REACH, time) if time else [], default=(None, None)))
-        for key, time, _ in rows
-    ]
+    expected = []
+    for key, time, _ in rows:
+        recent = points_between(key, time - WITHIN_REACH, time) if time else []
+        expected.append((key, time, *max(recent, default=(None, None))))
     assert_same_rows(found.select("key", "timestamp", "match.*"), expected)
 
 
@@ -123,7 +127,8 @@ def test_totals_and_labels_around_events(points, events):
         values = [value for _, value in points_between(key, time - WITHIN_REACH, time)]
         totals.append((key, time, sum(values) or None, max(values, default=None)))
         before |= {(key, time, value) for value in values}
-        after |= {(key, time, v) for t, v in points_between(key, time, time + WITHIN_REACH) if t > time}
+        ahead = points_between(key, time, time + WITHIN_REACH)
+        after |= {(key, time, value) for later, value in ahead if later > time}
     wanted = {"total": (F.sum, F.col("value")), "top": (F.max, F.col("value"))}
     assert_same_rows(totals_before(events, points, ["key"], REACH, wanted), totals)
     assert_same_rows(labels_before(events, points, ["key"], "value", REACH), before)
@@ -131,7 +136,7 @@ def test_totals_and_labels_around_events(points, events):
 
 
 def test_a_hot_key_is_spread_over_lanes_and_loses_no_row(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "id")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "id")
     partners = spark.range(0, 500, 2).selectExpr("id AS key", "explode(array('a', 'b')) AS partner")
     with session_settings(spark, {CROWDED_SETTING: "1000"}):
         laned, repeated = with_lanes(rows, partners, ["key"])
@@ -169,7 +174,7 @@ def test_percentiles_and_moments_of_histograms(spark):
     )
     assert_same_rows(
         moments(counts, ["key"]),
-        [(key, len(v), len(set(v)), min(v), max(v), np.mean(v), np.var(v)) for key, v in groups.items()],
+        [(k, len(v), len({*v}), min(v), max(v), np.mean(v), np.var(v)) for k, v in groups.items()],
     )
 
 
@@ -177,7 +182,8 @@ def test_pairwise_moments_use_each_pairs_own_rows(spark):
     random, rows = Random(4), []
     for _ in range(600):
         patchy = random.choice([random.random(), random.random(), None, NAN, INF])
-        flat_beside_patchy = 0.1 if patchy is not None and math.isfinite(patchy) else 7 * random.random()
+        has_value = patchy is not None and math.isfinite(patchy)
+        flat_beside_patchy = 0.1 if has_value else 7 * random.random()
         rows.append((1e6 + random.gauss(0, 1), patchy, flat_beside_patchy, None))
     names = ["offset", "patchy", "flat", "absent"]
     table = spark.createDataFrame(rows, ", ".join(f"{name} double" for name in names))
@@ -205,7 +211,7 @@ def test_nearest_neighbours_are_exact(spark, cell_size):
         "few": [[0.0] * 3, [1.0] * 3, [3.0] * 3],
         "alone": [[0.0] * 3],
     }
-    rows = [(group, f"{n}é", place) for group, places in groups.items() for n, place in enumerate(places)]
+    rows = [(group, f"{n}é", place) for group in groups for n, place in enumerate(groups[group])]
     expected = []
     for group, name, place in rows:
         others = sorted(

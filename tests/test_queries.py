@@ -8,7 +8,7 @@ import pytest
 
 from roadtally.catalog import all_queries, equivalent_sql, has_sql
 from tests.comparison import assert_matches_sql, physical_plan
-from tests.conftest import STRAINED_SETTINGS
+from tests.settings import STRAINED_SETTINGS
 
 QUERIES = all_queries()
 CASES = [
@@ -41,7 +41,8 @@ def check(spark, name: str, folder: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """Runs the selected cases side by side, since a small query leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["folder"]): pool.submit(

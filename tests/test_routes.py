@@ -17,7 +17,9 @@ HOME, WORK, BEACH = (36.25, 127.75), (36.3, 127.85), (36.0, 127.5)
 NORTH_ROAD, EAST_ROAD = [HOME, (36.3, 127.75), WORK], [HOME, (36.25, 127.85), WORK]
 
 
-def journey(vehicle_id: str, day: int, hour: int, stops: list, seconds_per_fix: int = 150) -> list[dict]:
+def journey(
+    vehicle_id: str, day: int, hour: int, stops: list, seconds_per_fix: int = 150
+) -> list[dict]:
     random = Random(f"{vehicle_id} {day} {hour}")
     start = utc(f"2024-01-{day:02} {hour:02}:00")
     progress = np.linspace(0, len(stops) - 1, 11)
@@ -56,8 +58,10 @@ def test_journeys_are_grouped_by_their_ends_direction_and_road(spark):
 def test_cars_that_share_an_id_make_no_route(spark):
     rows = []
     for day in range(1, 6):
-        rows += journey("shared", day, 8, NORTH_ROAD) + journey("shared", day, 8, [BEACH, BEACH], 160)
-    assert [row.route_id for row in find_routes(frame(spark, PERIODIC, rows)).collect()] == [None] * 5
+        rows += journey("shared", day, 8, NORTH_ROAD)
+        rows += journey("shared", day, 8, [BEACH, BEACH], seconds_per_fix=160)
+    journeys = find_routes(frame(spark, PERIODIC, rows)).collect()
+    assert [row.route_id for row in journeys] == [None] * 5
 
 
 def test_every_journey_is_listed_once(spark, odd_dir):

@@ -13,7 +13,7 @@ from roadtally.plans.scoring.deductions import apply_rules
 from roadtally.plans.scoring.features import VEHICLE_DAY, build_features
 from roadtally.plans.scoring.habits import build_habits
 from roadtally.plans.scoring.scores import COMPONENT_NAMES, COMPONENTS, score_features
-from roadtally.sources.extracts import read_feeds
+from roadtally.sources.extracts import read_feeds, read_table
 from roadtally.sources.schemas import ACCELERATIONS, ENGINE, PERIODIC, REALTIME, SCORE_FEEDS
 from tests.comparison import physical_plan
 from tests.rows import NAN, feeds_of, sent, utc
@@ -66,7 +66,8 @@ def scores(spark):
         ],
         ACCELERATIONS: [sent("worn", NOON)] * 5,
     }
-    return {row.vehicle_id: row for row in score_features(build_features(feeds_of(spark, rows))).collect()}
+    scored = score_features(build_features(feeds_of(spark, rows)))
+    return {row.vehicle_id: row for row in scored.collect()}
 
 
 def test_every_rule_takes_its_points(scores):
@@ -78,7 +79,7 @@ def test_every_rule_takes_its_points(scores):
 
 def test_a_missing_temperature_counts_as_zero_and_an_unreadable_one_as_ideal(scores):
     assert (scores["bare"].engine_coolant_temp_avg, scores["bare"].final_score) == (0.0, 78.5)
-    assert (scores["garbled"].engine_coolant_temp_avg, scores["garbled"].final_score) == (85.0, 100.0)
+    assert (scores["garbled"].engine_coolant_temp_avg, scores["garbled"].final_score) == (85, 100)
 
 
 def test_only_driving_readings_count(scores):
@@ -120,7 +121,9 @@ def test_habits(spark):
             engine_row("car", utc("2024-02-01 00:00")),
             engine_row("parked", ignition="OFF"),
         ],
-        REALTIME: [driving_row(name, speed, "R") for name in ("car", None) for speed in (1, 10, 10.25)],
+        REALTIME: [
+            driving_row(name, speed, "R") for name in ("car", None) for speed in (1, 10, 10.25)
+        ],
         ACCELERATIONS: [sent(name, NOON) for name in ("car", "car", "parked", None)],
     }
     # The two trips last 1 and 18 seconds: 9 on average, which is 0.15 minutes and rounds up.
@@ -140,7 +143,7 @@ def test_deductions_add_up_to_the_score(spark, sample_dir):
 
 def test_scoring_a_day_shuffles_each_feed_once_and_stays_in_compiled_code(strained, sample_dir):
     day = Period.day(date(2024, 1, 20)).holds_timestamp()
-    feeds = {feed: rows.where(day) for feed, rows in read_feeds(strained, sample_dir, SCORE_FEEDS).items()}
+    feeds = {feed: read_table(strained, sample_dir, feed).where(day) for feed in SCORE_FEEDS}
     scored = score_features(build_features(feeds))
     plan = physical_plan(scored)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == len(SCORE_FEEDS)

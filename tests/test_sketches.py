@@ -55,7 +55,8 @@ def test_chatty_vehicles(spark, data_dir):
     result = readings.approx_chatty_vehicles(spark, data_dir).collect()
     for feed in SCORE_FEEDS:
         counts = pd.read_parquet(f"{data_dir}/{feed.name}.parquet").vehicle_id.value_counts()
-        total, found = counts.sum(), {row.vehicle_id: row for row in result if row.source == feed.name}
+        total = counts.sum()
+        found = {row.vehicle_id: row for row in result if row.source == feed.name}
         assert set(counts[counts >= total / 100].index) <= set(found)
         for vehicle, row in found.items():
             assert row.total_rows == total and counts[vehicle] >= total / 200
@@ -64,7 +65,7 @@ def test_chatty_vehicles(spark, data_dir):
 
 def test_sketches_hold_up_for_far_more_vehicles_than_they_have_room_for(spark, warehouse):
     rows = spark.range(600_000).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'mild' ELSE string(id) END AS vehicle_id",
+        "if(id % 100 = 0, '', if(id % 250 = 1, 'mild', string(id))) AS vehicle_id",
         "TIMESTAMP_NTZ '2024-01-20 00:00:00' + make_dt_interval(int(id % 3)) AS timestamp",
         "'ON' AS engine_status_ignition",
     )

@@ -118,9 +118,10 @@ def test_columns_are_matched_by_name_and_one_file_that_lacks_one_fails(spark, la
     landing.write(COLLISIONS, frame(spark, COLLISIONS, IMPACTS))
     folder = Path(landing.root.path, "event/collision/year=2024/month=01/day=31")
     unknown_damage = arrow_table(COLLISIONS, [{**IMPACTS[1], "damage": None}])
-    pq.write_table(unknown_damage.select(["timestamp", "damage", "vehicle_id"]), folder / "a b+c.parquet")
-    loaded = landing.read_checked(COLLISIONS, Period.month(ONE))
-    assert_same_rows(loaded.select("vehicle_id", "damage"), [("car", 1.0), ("car", 1.0), ("car", None)])
+    reordered = unknown_damage.select(["timestamp", "damage", "vehicle_id"])
+    pq.write_table(reordered, folder / "a b+c.parquet")
+    loaded = landing.read_checked(COLLISIONS, Period.month(ONE)).select("vehicle_id", "damage")
+    assert_same_rows(loaded, [("car", 1.0), ("car", 1.0), ("car", None)])
     pq.write_table(unknown_damage.select(["timestamp", "vehicle_id"]), folder / "short.parquet")
     with pytest.raises(SchemaError, match="short.parquet: damage should be double but is missing"):
         landing.read_checked(COLLISIONS, Period.month(ONE))

@@ -64,7 +64,8 @@ def test_ingest_stores_each_row_once_across_restarts(site, deliver):
     deliver(COLLISIONS, *later)
     for _ in range(2):
         await_all(ingest.start_ingest(replace(site, max_files_per_batch=1), [COLLISIONS]))
-        assert_same_rows(table.read().drop("local_date"), frame(table.spark, COLLISIONS, rows + later))
+        stored = table.read().drop("local_date")
+        assert_same_rows(stored, frame(table.spark, COLLISIONS, rows + later))
 
 
 def test_a_running_stream_picks_up_new_folders(site, deliver):
@@ -97,7 +98,7 @@ def test_a_very_late_row_corrects_its_months_habits(site, deliver):
         await_all(live_scores.start_monthly_habits(site))
     await_all(live_scores.start_monthly_habits(site))
     habits = site.warehouse.table(HABITS).read()
-    assert habits.select("acceleration_events", "avg_drive_duration_minutes").collect() == [(1, 10.0)]
+    assert habits.select("acceleration_events", "avg_drive_duration_minutes").collect() == [(1, 10)]
 
 
 def test_copies_are_dropped_up_to_the_last_timely_day_and_then_forgotten(site, deliver):
@@ -159,7 +160,8 @@ def test_a_late_reading_takes_a_fault_change_back_and_old_readings_are_let_go(si
 
     deliver(ENGINE, sent("car", at(0), dct_count=4), sent("car", at(60), dct_count=1))
     assert_same_rows(changes(), [(at(60), 4, 1, "cleared")])
-    deliver(ENGINE, sent("car", at(60), days_late=7, dct_count=4), sent("other", WEEKS_LATER, dct_count=0))
+    correction = sent("car", at(60), days_late=7, dct_count=4)
+    deliver(ENGINE, correction, sent("other", WEEKS_LATER, dct_count=0))
     with stop_while_writing(fault_codes.CARRIED_READINGS.name, rows_written=0):
         changes()
     assert changes().isEmpty()
@@ -168,16 +170,35 @@ def test_a_late_reading_takes_a_fault_change_back_and_old_readings_are_let_go(si
     assert_same_rows(changes(), [(WEEKS_LATER, 4, 6, "raised")])
 
 
-REPLAYS = {
-    "stream_acceleration_bursts": ([ACCELERATIONS], alerts.start_burst_alerts, alerts.acceleration_bursts),
-    "stream_collision_warnings": ([COLLISIONS, WARNINGS], alerts.start_collision_alerts, alerts.collision_warnings),
-    "stream_driving_sessions": ([REALTIME], driving_sessions.start_driving_sessions, driving_sessions.driving_sessions),
-    "stream_new_fault_codes": ([ENGINE], fault_codes.start_fault_code_changes, fault_codes.fault_code_changes),
-}
-
-
-@pytest.mark.parametrize("name", REPLAYS)
-def test_results_do_not_depend_on_the_batches(spark, odd_dir, name):
-    feeds, start, result = REPLAYS[name]
+@pytest.mark.parametrize(
+    ("name", "feeds", "start", "result"),
+    [
+        (
+            "stream_acceleration_bursts",
+            [ACCELERATIONS],
+            alerts.start_burst_alerts,
+            alerts.acceleration_bursts,
+        ),
+        (
+            "stream_collision_warnings",
+            [COLLISIONS, WARNINGS],
+            alerts.start_collision_alerts,
+            alerts.collision_warnings,
+        ),
+        (
+            "stream_driving_sessions",
+            [REALTIME],
+            driving_sessions.start_driving_sessions,
+            driving_sessions.driving_sessions,
+        ),
+        (
+            "stream_new_fault_codes",
+            [ENGINE],
+            fault_codes.start_fault_code_changes,
+            fault_codes.fault_code_changes,
+        ),
+    ],
+)
+def test_results_do_not_depend_on_the_batches(spark, odd_dir, name, feeds, start, result):
     warehouse = replay(spark, odd_dir, feeds, start, deliveries=7)
     assert_matches_sql(result(warehouse), equivalent_sql(name), odd_dir)
