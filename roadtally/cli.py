@@ -15,11 +15,13 @@ from roadtally.jobs import intake, latest_state, loads, repairs, scheduled
 from roadtally.plans.sketches import activity
 from roadtally.session import build_session
 from roadtally.sources.extracts import read_feeds
+from roadtally.sources.files import Folder
 from roadtally.sources.landing import Landing
 from roadtally.sources.schemas import (
     ALL_FEEDS,
     HABIT_FEEDS,
     HABIT_STAGING,
+    HABITS,
     REALTIME,
     SCORE_FEEDS,
     SCORES,
@@ -83,12 +85,16 @@ def _backfill_scores(call: Invocation) -> None:
     """Score the days of a period from all their rows, into the score history."""
     table = call.warehouse.table(repairs.SCORE_HISTORY)
     repairs.backfill_scores(call.landed(SCORE_FEEDS), table, call.period)
+    if call.options.deliver:
+        repairs.deliver(table, call.warehouse.table(SCORES), call.period)
 
 
 def _backfill_habits(call: Invocation) -> None:
     """Derive the habits of a period's months from all their rows, into the habit history."""
     table = call.warehouse.table(repairs.HABIT_HISTORY)
     repairs.backfill_habits(call.landed(HABIT_FEEDS), table, call.period)
+    if call.options.deliver:
+        repairs.deliver(table, call.warehouse.table(HABITS), call.period.whole_months())
 
 
 def _refresh_habits(call: Invocation) -> None:
@@ -123,6 +129,8 @@ def _stream(call: Invocation) -> None:
 
 def _validate(call: Invocation) -> None:
     """Split a data folder's telemetry into accepted and quarantined rows."""
+    if Folder(call.spark, call.options.data).uri == call.warehouse.root.uri:
+        raise SystemExit("--warehouse must differ from --data, whose tables it would replace.")
     feeds = read_feeds(call.spark, call.options.data, ALL_FEEDS)
     counts = intake.validate_feeds(feeds, call.warehouse)
     counts.groupBy("source").pivot("status").sum("row_count").show(truncate=False)
@@ -172,7 +180,11 @@ def _parser() -> ArgumentParser:
     load = add(_load, "landing", "warehouse", period=True)
     load.add_argument("--feed", action="append", choices=[feed.name for feed in ALL_FEEDS])
 
-    for action in (_backfill_scores, _backfill_habits, _rescore, _merge_state, _sketch_activity):
+    for action in (_backfill_scores, _backfill_habits):
+        backfill = add(action, "landing", "warehouse", period=True)
+        backfill.add_argument("--deliver", action="store_true", help="upsert the result as well")
+
+    for action in (_rescore, _merge_state, _sketch_activity):
         add(action, "landing", "warehouse", period=True)
     add(_refresh_habits, "landing", "warehouse").add_argument("months", nargs="+", **day)
 

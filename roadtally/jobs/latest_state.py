@@ -61,8 +61,8 @@ def merge_into_state(
         )
         for feed in STATE_FEEDS
     ]
-    latest = (F.max(name).alias(name) for name in ("last_seen", *TRACKED))
-    table.upsert(stack([table.read(), *news]).groupBy("vehicle_id").agg(*latest))
+    latest = [F.max(name).alias(name) for name in ("last_seen", *TRACKED)]
+    table.rewrite(lambda state: stack([state, *news]).groupBy("vehicle_id").agg(*latest))
 
 
 def current_state(table: Table) -> DataFrame:

@@ -168,7 +168,7 @@ def late_row_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_score_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the current scoring rules to a copy of the stored metrics."""
     rescored = repairs.recompute_scores(read_table(spark, data_dir, SCORES))
-    return Warehouse.temporary(spark).save(SCORES.name, rescored).drop(*METRIC_COLUMNS)
+    return Warehouse.temporary(spark).save("vehicle_score_rescored", rescored).drop(*METRIC_COLUMNS)
 
 
 @query

@@ -45,6 +45,11 @@ def backfill_habits(
     table.replace(build_habits(_rows_where(feeds, months.holds_timestamp())), analysis_month=months)
 
 
+def deliver(source: Table, target: Table, period: Period) -> int:
+    """Upsert a period's staged or backfilled rows that name a vehicle; return their number."""
+    return target.upsert(source.read(period).where("vehicle_id IS NOT NULL"))
+
+
 def refresh_habit_months(
     feeds: Mapping[Feed, DataFrame], table: Table, months: Iterable[date]
 ) -> None:

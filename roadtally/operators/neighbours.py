@@ -8,11 +8,12 @@ be, and then only in the cells that come within that distance.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.operators.reshape import stack
+from roadtally.operators.skew import salted_join
 from roadtally.session import materialise
 
 _CELL = ["group", "cell"]
@@ -23,6 +24,9 @@ _MAX_BROADCAST_CELLS = 100_000
 # Search radii are widened a little, so that rounding never hides a neighbour on the boundary.
 _SLACK = 1 + 1e-9
 
+# Distances are worked out for this many searchers at a time.
+_BLOCK = 64
+
 
 def nearest_neighbours(
     points: DataFrame, dimensions: int, k: int, cell_size: int = 1024
@@ -69,7 +73,7 @@ def nearest_neighbours(
     )
     others = f"slice(filter(nearest, other -> other.neighbour_id != id), 1, {k})"
     return (
-        points.join(nearest, ["group", "position"])
+        salted_join(points, nearest, ["group", "position"])
         .selectExpr("group", "id", f"posexplode({others}) AS (place, other)")
         .selectExpr("group", "id", "place + 1L AS rank", "other.neighbour_id", "other.distance")
     )
@@ -148,28 +152,36 @@ def _other_cells_in_reach(
 def _search(searchers: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame:
     """For each searcher, the `wanted` nearest candidates of its `cell` within its `radius`."""
 
-    def search_cell(rows: pd.DataFrame) -> pd.DataFrame:
-        residents = rows[rows["radius"].isna()].sort_values("id")
-        visitors = rows[rows["radius"].notna()]
-        places = np.array(residents["position"].tolist())
-        blocks = [rows[["group", "id"]].iloc[:0].assign(neighbour_id="", distance=0.0)]
-        for start in range(0, len(visitors) if len(residents) else 0, 256):
-            block = visitors.iloc[start : start + 256]
-            origins = np.array(block["position"].tolist())
-            distances = np.sqrt(sum(np.subtract.outer(*xs) ** 2 for xs in zip(origins.T, places.T)))
-            last_place = min(wanted, len(places)) - 1
-            reach = np.minimum(np.partition(distances, last_place)[:, last_place], block["radius"])
-            visitor, resident = np.nonzero(distances <= reach.to_numpy()[:, None])
-            pairs = block[["group", "id"]].iloc[visitor]
-            pairs = pairs.assign(
-                neighbour_id=residents["id"].to_numpy()[resident],
-                distance=distances[visitor, resident],
-            )
-            blocks.append(pairs.sort_values("distance", kind="stable").groupby("id").head(wanted))
-        return pd.concat(blocks)
+    def search_cell(rows: pa.Table) -> pa.Table:
+        residents = rows.filter(rows["radius"].is_null()).sort_by("id")
+        visitors = rows.filter(rows["radius"].is_valid())
+        dimensions = len(rows["position"][0])
+        places, origins = (
+            side["position"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions).T
+            for side in (residents, visitors)
+        )
+        radii = visitors["radius"].to_numpy()
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for start in range(0, len(visitors) if len(residents) else 0, _BLOCK):
+            block = slice(start, start + _BLOCK)
+            squares = sum(np.subtract.outer(*axis) ** 2 for axis in zip(origins[:, block], places))
+            distances = np.sqrt(squares)
+            # Residents are in id order and `argmin` takes the first, so ties go by id.
+            for _ in range(min(wanted, len(residents))):
+                pair = np.arange(len(distances)), distances.argmin(axis=1)
+                near = distances[pair] <= radii[block]
+                found.append((start + pair[0][near], pair[1][near], distances[pair][near]))
+                distances[pair] = np.inf
+        visitor, resident, distance = map(np.concatenate, zip(*found))
+        return (
+            visitors.select(["group", "id"])
+            .take(visitor)
+            .append_column("neighbour_id", residents["id"].take(resident))
+            .append_column("distance", pa.array(distance))
+        )
 
     columns = [*_CELL, "id", "position"]
     group_type = candidates.schema["group"].dataType.simpleString()
     schema = f"group {group_type}, id string, neighbour_id string, distance double"
     together = stack([searchers.select(*columns, "radius"), candidates.select(*columns)])
-    return together.groupBy(*_CELL).applyInPandas(search_cell, schema)
+    return together.groupBy(*_CELL).applyInArrow(search_cell, schema)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from roadtally.session import materialise
 
 # Grid coordinates are moved by this much to make them positive, and packed into one number that
-# sorts like (cell_lat, cell_lon).
-_ORIGIN = 2**29
+# sorts like (cell_lat, cell_lon). The odd shift keeps one line, such as the prime meridian, from
+# being a border between the tiles of every pass.
+_ORIGIN = 2**30 // 3
 _ROW = 2**31
 
 _TILE_GROWTH = 16

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,10 @@ MAX_TRIMS = 10
 
 _VEHICLE_SENSOR = ["vehicle_id", "sensor"]
 _MONTH_SENSOR = ["local_month", "sensor"]
+_BASELINE = (
+    "local_month date, sensor string, readings long, kept_readings long, rounds long,"
+    " baseline double, spread double"
+)
 
 
 def count_outliers(periodic: DataFrame) -> DataFrame:
@@ -94,14 +100,35 @@ def _outlier_totals(
 def trim_to_baselines(periodic: DataFrame) -> DataFrame:
     """Per month and sensor, the mean and spread that remain after trimming extremes repeatedly.
 
-    The telemetry is read once. The kept values always form one interval, so each trim needs only
-    the histogram and the last figures, which are four rows per calendar month.
+    The telemetry is read once. A histogram that fits in a task is trimmed there.
     """
     dated = periodic.where("timestamp IS NOT NULL")
     values = finite_values(dated, [local_month().alias("local_month")], BASELINE_SENSORS)
     counts = materialise(histogram(values, _MONTH_SENSOR))
-    kept = moments(counts, _MONTH_SENSOR)
-    history = [_held_locally(kept)]
+    ordinary, crowded = split_crowded(counts, _MONTH_SENSOR)
+    baselines = _trim_in_task(ordinary)
+    return baselines if crowded is None else baselines.unionByName(_trim_in_passes(crowded))
+
+
+def _trim_in_task(counts: DataFrame) -> DataFrame:
+    def trim(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        values, weights = group["value"].to_numpy(), group["weight"].to_numpy()
+        for trims in range(MAX_TRIMS + 1):
+            count = weights.sum()
+            mean = np.clip(values @ weights / count, values.min(), values.max())
+            spread = np.sqrt((values - mean) ** 2 @ weights / (count - 1)) if count > 1 else np.nan
+            extreme = abs(values - mean) > TRIM_DEVIATIONS * spread
+            if not extreme.any():
+                break
+            values, weights = values[~extreme], weights[~extreme]
+        return pd.DataFrame([(*key, group["weight"].sum(), count, trims, mean, spread)])
+
+    return counts.groupBy(*_MONTH_SENSOR).applyInPandas(trim, _BASELINE)
+
+
+def _trim_in_passes(counts: DataFrame) -> DataFrame:
+    """One pass per trim. All that it needs of the last are four rows per calendar month."""
+    history = [_held_locally(moments(counts, _MONTH_SENSOR))]
     has_extremes = _is_extreme("low") | _is_extreme("high")
     while len(history) <= MAX_TRIMS and not history[-1].where(has_extremes).isEmpty():
         survivors = counts.join(F.broadcast(history[-1]), _MONTH_SENSOR).where(

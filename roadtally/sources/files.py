@@ -28,6 +28,11 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, self.path.rpartition("/")[0])
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, the same however the path was spelled."""
+        return self._file_system().makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path(self.path))
 
@@ -36,11 +41,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[Folder]:
         """The paths below this one that match `pattern`, in name order."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._file_system().globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
-        paths = sorted(status.getPath().toString() for status in found)
+        paths = sorted(status.getPath().toString() for status in self._matches(pattern))
         return [Folder(self.spark, path) for path in paths]
 
+    def any_data_file(self) -> Folder | None:
+        """One of the Parquet files in this folder, however many it has."""
+        found = self._matches("*.parquet")
+        return Folder(self.spark, found[0].getPath().toString()) if found else None
+
     def read_note(self, name: str) -> str | None:
         """The text of the small file `name`, or None if there is none."""
         if not (self / name).exists():
@@ -78,6 +86,10 @@ class Folder:
         yield made
         self._file_system().delete(self._hadoop_path(made.path), True)
 
+    def _matches(self, pattern: str):
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return self._file_system().globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from roadtally.functions.clock import ALL_TIME, Period
-from roadtally.session import SMALL_TASKS, session_defaults
+from roadtally.session import SMALL_TASKS, for_each_at_once, session_defaults
 from roadtally.sources.files import Folder
 from roadtally.sources.schemas import Feed, require_columns
 
@@ -64,9 +64,11 @@ class Landing:
             .where("fewest_values = 0")
             .select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"))
         )
-        for suspect in suspects.toLocalIterator():
-            found = self.spark.read.parquet(suspect.file).schema
-            require_columns(found, feed.payload, suspect.file)
+
+        def inspect(file: str) -> None:
+            require_columns(self.spark.read.parquet(file).schema, feed.payload, file)
+
+        for_each_at_once(self.spark, inspect, (file for (file,) in suspects.toLocalIterator()))
         return rows
 
     def stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ created as tables. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import ALL_TIME
-from roadtally.session import SMALL_TASKS, new_workspace, session_defaults
+from roadtally.session import SMALL_TASKS, for_each_at_once, new_workspace, session_defaults
 from roadtally.sources.files import Folder
 from roadtally.sources.schemas import SchemaError, TableSpec, require_columns
 
 # A staged change counts from the moment this note, with its id and days, lies beside its rows.
 _READY = "_READY"
 
+# An appending stream lists its committed files here. Spark heeds that only at the table's root.
+_STREAM_LOG = "_spark_metadata"
+
 
 class Warehouse:
     """A folder of tables. Their definitions and other bookkeeping lie in `_meta` beside them."""
@@ -84,6 +86,8 @@ class Table:
 
     def read(self, days: Container[date] | None = None) -> DataFrame:
         """All rows, or those of `days`. A change that stopped halfway is seen as finished."""
+        if days is not None and (self.folder / _STREAM_LOG).exists():
+            return self._scan(None).where(F.col(self._day_column).isin(self._stored_days(days)))
         rows = self._scan(None if days is None else self._day_folders(days))
         for change in self._unfinished_changes():
             staged = self._staged_rows(change.stage)
@@ -128,21 +132,21 @@ class Table:
                 if touched != []:
                     kept = self._scan(touched).join(incoming, list(self.spec.key), "left_anti")
                     self._stage(kept, stage)
-                self._commit(stage, uuid.uuid4().hex, counts if self._day_column else [])
+                self._commit(stage, counts if self._day_column else [])
         return sum(counts.values())
 
     def rewrite(
         self,
         update: Callable[[DataFrame], DataFrame],
-        change_id: str,
         days: Container[date] = ALL_TIME,
+        change_id: str | None = None,
     ) -> None:
         """Replace the stored rows of `days` by what `update` makes of them, all or nothing.
 
         A `change_id` is applied only once, so a retry cannot add the same news twice.
         """
         self._finish_changes()
-        if (self._applied / change_id).exists():
+        if change_id and (self._applied / change_id).exists():
             return
         with self._staging.scratch() as stage:
             self._stage(update(self.read(days)), stage)
@@ -152,7 +156,7 @@ class Table:
                 changed = {day for (day,) in filled} | set(self._stored_days(days))
                 if not all(day is not None and day in days for day in changed):
                     raise ValueError(f"{self.spec.name}: the new rows lie outside {days}.")
-            self._commit(stage, change_id, changed)
+            self._commit(stage, changed, change_id)
 
     def _count_unique_rows(self, rows: DataFrame) -> dict[date | None, int]:
         """Count the rows per day, and insist on sound keys."""
@@ -169,9 +173,10 @@ class Table:
     def _staged_rows(self, stage: Folder) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet((stage / "rows").path)
 
-    def _commit(self, stage: Folder, change_id: str, days: Iterable[date]) -> None:
-        change = _Change(stage, change_id, sorted(days))
-        stage.add_note(_READY, json.dumps({"id": change_id, "days": change.days}, default=str))
+    def _commit(self, stage: Folder, days: Iterable[date], change_id: str | None = None) -> None:
+        change = _Change(stage, change_id or stage.name, sorted(days))
+        note = {"id": change.change_id, "days": change.days}
+        stage.add_note(_READY, json.dumps(note, default=str))
         self._publish(change)
 
     def _publish(self, change: _Change) -> None:
@@ -193,13 +198,15 @@ class Table:
             self._publish(change)
 
     def _replace(self, rows: DataFrame, slices: Mapping[str, Container[date]]) -> None:
-        before = self._files_within(slices)
+        # Spark leaves a partition alone if no new row falls in it. One surviving file shows that.
+        witnesses = [partition.any_data_file() for partition in self._partitions_within(slices)]
         self._write(rows, mode="dynamic")
-        # Spark leaves a partition alone if no new row falls in it.
-        outdated = before and before & self._files_within(slices)
-        for partition in sorted({path.rpartition("/")[0] for path in outdated}):
-            no_rows = self._scan([]).drop(*self.spec.partition_by)
-            no_rows.write.mode("overwrite").parquet(partition)
+        outdated = [file.parent for file in witnesses if file and file.exists()]
+        for_each_at_once(self.spark, self._empty, outdated)
+
+    def _empty(self, partition: Folder) -> None:
+        no_rows = self._scan([]).drop(*self.spec.partition_by)
+        no_rows.write.mode("overwrite").parquet(partition.path)
 
     def _scan(self, folders: Sequence[str] | None) -> DataFrame:
         """Read the given partition folders, or the whole table for None."""
@@ -218,19 +225,15 @@ class Table:
             return None
         return [f"{self.folder.path}/{self._day_column}={day}" for day in self._stored_days(days)]
 
-    def _files_within(self, slices: Mapping[str, Container[date]]) -> set[str]:
-        if not slices:
-            return set()
+    def _partitions_within(self, slices: Mapping[str, Container[date]]) -> list[Folder]:
         levels = self.spec.partition_by
-        partitions = []
-        for folder in self.folder.glob("/".join(f"{column}=*" for column in levels)):
-            names = dict(zip(levels, folder.path.split("/")[-len(levels) :]))
-            days = {column: _day_in(names[column]) for column in slices}
-            if any(day is not None and day in slices[column] for column, day in days.items()):
-                partitions.append("/".join(names.values()))
-        if not partitions:
-            return set()
-        return {file.path for file in self.folder.glob(f"{{{','.join(partitions)}}}/*.parquet")}
+
+        def is_within(partition: Folder) -> bool:
+            days = dict(zip(levels, map(_day_in, partition.path.split("/")[-len(levels) :])))
+            return any(days[column] and days[column] in slices[column] for column in slices)
+
+        pattern = "/".join(f"{column}=*" for column in levels)
+        return list(filter(is_within, self.folder.glob(pattern))) if slices else []
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.schema, self.spec.schema, self.spec.name)

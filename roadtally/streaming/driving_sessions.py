@@ -68,7 +68,7 @@ def add_readings(table: Table, readings: DataFrame, batch_number: int) -> None:
             {"avg_speed": F.expr("speed_sum / readings"), "end_date": local_date("end_time")}
         )
 
-    table.rewrite(merge, f"batch-{batch_number}", Period(first=first_day))
+    table.rewrite(merge, Period(first=first_day), change_id=f"batch-{batch_number}")
 
 
 def driving_sessions(warehouse: Warehouse) -> DataFrame:

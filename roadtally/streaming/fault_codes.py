@@ -66,7 +66,7 @@ def add_readings(warehouse: Warehouse, batch: DataFrame, batch_number: int) -> N
         warehouse.table(FAULT_CHANGES).replace(changes, local_date=revised)
         return _still_needed(readings)
 
-    warehouse.table(CARRIED_READINGS).rewrite(advance, f"batch-{batch_number}")
+    warehouse.table(CARRIED_READINGS).rewrite(advance, change_id=f"batch-{batch_number}")
 
 
 def fault_code_changes(warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from roadtally.catalog import all_queries, equivalent_sql
 from roadtally.cli import main
 from roadtally.jobs import latest_state, repairs
-from roadtally.sources.schemas import HABIT_STAGING, SCORES
+from roadtally.sources.schemas import HABIT_STAGING, HABITS, SCORES
 from roadtally.streaming.ingest import distinct_accelerations
 from tests.comparison import assert_matches_sql
 
@@ -35,9 +35,12 @@ def test_a_nightly_run_and_its_later_correction(run, warehouse, odd_dir):
 
 
 def test_backfills_and_merges(run, warehouse, odd_dir, capsys):
-    for command in ("backfill-scores", "backfill-habits", "merge-state", "stream deduplicate"):
-        run(command)
+    run("backfill-scores")
+    run("backfill-habits --deliver")
+    run("merge-state")
+    run("stream deduplicate")
     results = {
+        "stream_monthly_habits": warehouse.table(HABITS).read(),
         "daily_score_backfill": warehouse.table(repairs.SCORE_HISTORY).read(),
         "monthly_habit_backfill": warehouse.table(repairs.HABIT_HISTORY).read(),
         "vehicle_latest_state": latest_state.current_state(
@@ -64,6 +67,8 @@ def test_reports_run_on_a_loaded_warehouse_and_overwrite_nothing(run, warehouse,
         main(command)
 
 
-def test_validation_prints_its_counts(warehouse, odd_dir, capsys):
+def test_validation_prints_its_counts_and_spares_its_input(warehouse, odd_dir, capsys):
     main(["validate", "--data", odd_dir, "--warehouse", warehouse.root.path])
     assert "too_long" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="must differ"):
+        main(["validate", "--data", f"{warehouse.root.path}/.", "--warehouse", warehouse.root.path])

@@ -86,12 +86,12 @@ def test_a_rewrite_is_applied_once_even_if_interrupted(table):
         return rows.withColumn("day", F.date_add("day", 1))
 
     with stop_while_writing(COUNTS.name, 1):
-        table.rewrite(postpone, "first", Period(first=TWO))
+        table.rewrite(postpone, Period(first=TWO), change_id="once")
     for _ in range(2):
-        table.rewrite(postpone, "first", Period(first=TWO))
+        table.rewrite(postpone, Period(first=TWO), change_id="once")
         assert_same_rows(table.read(), [("a", ONE, 1), ("a", THREE, 2), ("b", THREE, 3)])
     with pytest.raises(ValueError, match="outside"):
-        table.rewrite(postpone, "second", Period.day(ONE))
+        table.rewrite(postpone, Period.day(ONE))
 
 
 def test_a_warehouse_leaves_foreign_folders_and_other_definitions_alone(warehouse, table):

@@ -23,7 +23,7 @@ from roadtally.streaming.replays import replay
 from roadtally.streaming.site import StreamSite, await_all
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import stop_while_writing
-from tests.rows import NAN, frame, sent, utc
+from tests.rows import NAN, frame, local_day, sent, utc
 
 
 def at(seconds: float):
@@ -66,6 +66,10 @@ def test_ingest_stores_each_row_once_across_restarts(site, deliver):
         await_all(ingest.start_ingest(replace(site, max_files_per_batch=1), [COLLISIONS]))
         stored = table.read().drop("local_date")
         assert_same_rows(stored, frame(table.spark, COLLISIONS, rows + later))
+    # A file that a failed task left behind was never committed and must not be read.
+    day = local_day(at(0))
+    stored.write.mode("append").parquet(f"{table.folder.path}/local_date={day}")
+    assert table.read({day}).count() == 3
 
 
 def test_a_running_stream_picks_up_new_folders(site, deliver):
