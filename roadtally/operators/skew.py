@@ -58,15 +58,20 @@ def with_lanes(
     )
     lanes = F.broadcast(small_frame(rows.sparkSession, counts, _LANE_COUNTS))
 
-    def with_lane(side: DataFrame, lane: str) -> DataFrame:
-        counted = side.join(lanes, F.xxhash64(*keys) == F.col("group_hash"), "left")
-        return counted.selectExpr(*side.columns, f"{lane} AS lane")
-
-    # The partition number tells copies apart. Unlike a random number it is the same on a retry.
-    row_hash = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
+    def with_lane_count(side: DataFrame) -> DataFrame:
+        same_group = F.xxhash64(*keys) == F.col("group_hash")
+        return side.join(lanes, same_group, "left").fillna({"lanes": 1})
+
+    # Dealing by position spreads identical copies too. Sorting first makes a retried task deal the
+    # same way, in whatever order it reads its rows, which a random lane would not.
+    dealt = with_lane_count(rows).sortWithinPartitions(
+        F.when(F.col("lanes") > 1, F.xxhash64(*rows.columns))
+    )
+    lane = "pmod(xxhash64(monotonically_increasing_id()), lanes) AS lane"
+    repeated = with_lane_count(partners)
     return (
-        with_lane(rows, f"pmod({row_hash}, coalesce(lanes, 1))"),
-        with_lane(partners, "explode(sequence(0, coalesce(lanes, 1) - 1))"),
+        dealt.selectExpr(*rows.columns, lane),
+        repeated.selectExpr(*partners.columns, "explode(sequence(0, lanes - 1)) AS lane"),
     )
 
 

@@ -149,11 +149,17 @@ def test_a_hot_key_is_spread_over_lanes_and_loses_no_row(spark):
     assert ordinary.count() + crowded.count() == rows.count()
 
 
-def test_identical_copies_are_spread_over_lanes_too(spark):
-    copies = spark.range(20_000, numPartitions=16).selectExpr("'same' AS key")
-    with session_settings(spark, {CROWDED_SETTING: "500"}):
-        laned, _ = with_lanes(copies, copies.distinct(), ["key"])
-    assert laned.groupBy("lane").count().agg(F.max("count")).first()[0] <= 5000
+def test_copies_are_spread_too_and_alike_in_whatever_order_they_are_read(spark):
+    def dealt(values: list[int]) -> Counter:
+        rows = spark.createDataFrame([("hot", value) for value in values], "key string, value long")
+        with session_settings(spark, {CROWDED_SETTING: "100"}):
+            laned, _ = with_lanes(rows.coalesce(1), rows.limit(1), ["key"])
+        return Counter(laned.repartition("key", "lane").collect())
+
+    values = [0] * 2000 + list(range(500))
+    first_attempt = dealt(values)
+    assert first_attempt.total() == len(values) and max(first_attempt.values()) < 150
+    assert dealt(values[::-1]) == first_attempt
 
 
 def test_percentiles_and_moments_of_histograms(spark):
