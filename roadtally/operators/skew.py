@@ -22,8 +22,8 @@ _DEFAULT_CROWDED_ROWS = 100_000
 # A group of just the crowded size is expected to have this many rows in the sample.
 _SAMPLED_AT_LIMIT = 100
 
-# Only this many groups are singled out, the largest first, so the others hold less than 0.01% of
-# the rows each. That bounds what is collected and broadcast to two numbers for each of them.
+# At most this many groups are singled out, which bounds what is collected and broadcast. They are
+# the largest, so one that is passed over holds less than 0.01% of the rows.
 _MAX_CROWDED_GROUPS = 10_000
 _MAX_LANES = 10_000
 

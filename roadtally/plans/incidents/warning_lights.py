@@ -1,4 +1,4 @@
-"""Warning lights: how long each stays on, how soon it comes back, and which follows which."""
+"""Warning lights: how long each stays on, which follows which, and what foretells them."""
 
 from __future__ import annotations
 
@@ -7,17 +7,29 @@ from pyspark.sql import functions as F
 
 from roadtally.catalog import query
 from roadtally.functions.clock import DAY, HOUR, MINUTE, elapsed
-from roadtally.operators.lookback import labels_after
+from roadtally.functions.filters import is_attributable
+from roadtally.functions.sensors import plausible
+from roadtally.operators.lookback import labels_after, totals_before
+from roadtally.operators.reshape import finite_values
 from roadtally.operators.sessions import sessions
 from roadtally.session import materialise
-from roadtally.sources.extracts import read_table
-from roadtally.sources.schemas import WARNINGS
+from roadtally.sources.extracts import read_table, read_tables
+from roadtally.sources.schemas import PERIODIC, WARNINGS
 
 # A lit lamp keeps reporting. After this many seconds without a report it has gone out.
 EPISODE_GAP = 10 * MINUTE
 
 FOLLOW_UP_REACH = DAY
 
+# The sensors that may foretell a warning, and for how many seconds before it they are looked at.
+TELLTALE_SENSORS = (
+    "battery_voltage",
+    "alternator_output",
+    "engine_coolant_temp",
+    "transmission_oil_temp",
+)
+TELLTALE_REACH = HOUR
+
 _LAMP = ["vehicle_id", "type"]
 
 
@@ -56,6 +68,42 @@ def count_follow_ups(warnings: DataFrame, within: int = FOLLOW_UP_REACH) -> Data
     )
 
 
+def find_telltale_sensors(warnings: DataFrame, periodic: DataFrame) -> DataFrame:
+    """Per lamp and sensor: its mean level in the hour before the lamp comes on, and the fleet's.
+
+    Each episode weighs the same. `deviations` is the difference in the fleet's standard deviations.
+    """
+    onsets = materialise(
+        find_warning_episodes(warnings).selectExpr(*_LAMP, "start_time AS timestamp")
+    )
+    readings = periodic.where(is_attributable()).withColumns(
+        {name: plausible(name) for name in TELLTALE_SENSORS}
+    )
+    totals = {}
+    for name in TELLTALE_SENSORS:
+        totals[f"sum_{name}"] = (F.sum, F.col(name))
+        totals[f"count_{name}"] = (F.sum, F.expr(f"if({name} IS NULL, NULL, 1)"))
+    levels = (
+        totals_before(onsets, readings, ["vehicle_id"], TELLTALE_REACH, totals)
+        .withColumns({name: F.expr(f"sum_{name} / count_{name}") for name in TELLTALE_SENSORS})
+        .join(onsets, ["vehicle_id", "timestamp"])
+    )
+    # One row per sensor.
+    fleet = F.broadcast(
+        finite_values(readings, [], TELLTALE_SENSORS)
+        .groupBy("sensor")
+        .agg(F.avg("value").alias("fleet_level"), F.stddev_pop("value").alias("spread"))
+    )
+    return (
+        finite_values(levels, ["type"], TELLTALE_SENSORS)
+        .groupBy("type", "sensor")
+        .agg(F.count("*").alias("episodes"), F.avg("value").alias("level_before"))
+        .join(fleet, "sensor")
+        .withColumn("deviations", F.expr("try_divide(level_before - fleet_level, spread)"))
+        .select("type", "sensor", "episodes", "level_before", "fleet_level", "deviations")
+    )
+
+
 @query
 def warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a lamp's repeated reports into episodes and tell how soon it came back."""
@@ -66,3 +114,9 @@ def warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def warning_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which warning lights follow which others in the same vehicle within a day."""
     return count_follow_ups(read_table(spark, data_dir, WARNINGS))
+
+
+@query
+def sensors_before_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sensors are off their normal level in the hour before each warning light."""
+    return find_telltale_sensors(*read_tables(spark, data_dir, WARNINGS, PERIODIC))

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.catalog import query
-from roadtally.functions.clock import DAY, HOUR, arrival_lag_days, elapsed, interval, local_date
+from roadtally.functions.clock import (
+    DAY,
+    HOUR,
+    MAX_PLAUSIBLE_LAG_DAYS,
+    arrival_lag_days,
+    elapsed,
+    interval,
+    local_date,
+)
 from roadtally.functions.filters import is_attributable, is_driving
 from roadtally.operators.reshape import stack, stack_feeds
 from roadtally.operators.sequences import so_far
@@ -28,9 +36,6 @@ from roadtally.sources.schemas import (
 # A vehicle is reported as silent after this many seconds without a row.
 SILENCE = 3 * DAY
 
-# A row that claims to be older than this many days on arrival comes from a wrong clock.
-MAX_PLAUSIBLE_LAG_DAYS = 30
-
 _ROW_COUNTS = {
     ENGINE: "engine_rows",
     REALTIME: "realtime_rows",

@@ -1,23 +1,30 @@
-"""Instruments that mislead the score: counters that were reset and sensors that stick."""
+"""Instruments that mislead the score: reset counters, stuck sensors and wrong clocks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.catalog import query
-from roadtally.functions.clock import READING_GAP, local_date
+from roadtally.functions.clock import (
+    MAX_PLAUSIBLE_LAG_DAYS,
+    READING_GAP,
+    arrival_lag_days,
+    local_date,
+)
 from roadtally.functions.filters import ignition_on
 from roadtally.functions.numeric import finite, value_range
-from roadtally.operators.reshape import finite_values
+from roadtally.operators.reshape import finite_values, stack
 from roadtally.operators.sequences import (
     greatest_per_instant,
     label_runs,
     summarise_runs,
     with_last_known,
 )
-from roadtally.sources.extracts import read_table
-from roadtally.sources.schemas import ENGINE, REALTIME, WHOLE
+from roadtally.sources.extracts import read_feeds, read_table
+from roadtally.sources.schemas import ALL_FEEDS, ENGINE, REALTIME, WHOLE, Feed
 
 COUNTERS = ENGINE.columns_of_type(WHOLE)
 
@@ -25,33 +32,45 @@ COUNTERS = ENGINE.columns_of_type(WHOLE)
 STUCK_SENSORS = ("coolant_temp", "engine_temp")
 STUCK_READINGS = 10
 
+# GPS counts weeks modulo 1024, and a receiver that guesses the wrong cycle is off by this much.
+GPS_CYCLE_DAYS = 1024 * 7
+
+
+def counter_days(engine: DataFrame, day: str = "local_date") -> GroupedData:
+    """The counters' readings, each with the one before it, grouped by vehicle and local `day`."""
+    points = greatest_per_instant(engine, **{name: F.col(name) for name in COUNTERS})
+    stepped = with_last_known(points, ["vehicle_id"], COUNTERS)
+    return stepped.groupBy("vehicle_id", local_date().alias(day))
+
+
+def true_increase(name: str) -> Column:
+    """Aggregate over `counter_days`. A counter that falls was reset and has counted up from 0."""
+    step = f"if({name} < previous_{name}, {name}, coalesce({name} - previous_{name}, 0))"
+    return F.expr(f"sum({step})")
+
 
 def total_counters(engine: DataFrame) -> DataFrame:
     """Per vehicle, local day and counter: its true `increase`, its `resets` and its `plain_range`.
 
-    A counter that falls was reset, and has since counted up from 0. The score takes the plain
-    range, which after a reset is about the counter's whole former value.
+    The score takes the plain range, which after a reset is about the counter's whole former value.
     """
-    points = greatest_per_instant(engine, **{name: F.col(name) for name in COUNTERS})
+    totals = (
+        F.struct(
+            F.lit(name).alias("counter"),
+            true_increase(name).alias("increase"),
+            F.expr(f"count_if({name} < previous_{name}) AS resets"),
+            value_range(name).alias("plain_range"),
+        )
+        for name in COUNTERS
+    )
     return (
-        with_last_known(points, ["vehicle_id"], COUNTERS)
-        .groupBy("vehicle_id", local_date().alias("local_date"))
-        .agg(F.array(*map(_counter_totals, COUNTERS)).alias("counters"))
+        counter_days(engine)
+        .agg(F.array(*totals).alias("counters"))
         .select("vehicle_id", "local_date", F.inline("counters"))
         .where("plain_range IS NOT NULL")
     )
 
 
-def _counter_totals(name: str) -> Column:
-    was_reset = f"{name} < previous_{name}"
-    return F.struct(
-        F.lit(name).alias("counter"),
-        F.expr(f"sum(if({was_reset}, {name}, coalesce({name} - previous_{name}, 0))) AS increase"),
-        F.expr(f"count_if({was_reset}) AS resets"),
-        value_range(name).alias("plain_range"),
-    )
-
-
 def find_stuck_runs(realtime: DataFrame) -> DataFrame:
     """The unbroken stretches in which a running engine's sensor repeated one value."""
     points = greatest_per_instant(
@@ -64,6 +83,35 @@ def find_stuck_runs(realtime: DataFrame) -> DataFrame:
     return summarise_runs(repeats, series, totals, keep=F.col("readings") >= STUCK_READINGS)
 
 
+def find_clock_faults(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per vehicle and kind of wrong timestamp: how many rows had it, and when they arrived.
+
+    Such rows are scored on a day on which the vehicle was not driven, or on none.
+    """
+    lag = arrival_lag_days()
+    fault = (
+        F.when(lag.between(0, MAX_PLAUSIBLE_LAG_DAYS), None)
+        .when(lag.isNull(), "undated")
+        .when(F.year(local_date()) == 1970, "reset_to_1970")
+        .when(F.pmod(lag, F.lit(GPS_CYCLE_DAYS)) <= MAX_PLAUSIBLE_LAG_DAYS, "gps_week_rollover")
+        .when(lag < 0, "ahead")
+        .otherwise("far_behind")
+    )
+    all_rows = F.sum("row_count").over(Window.partitionBy("vehicle_id"))
+    return (
+        stack(feeds.values())
+        .where("vehicle_id IS NOT NULL")
+        .groupBy("vehicle_id", fault.alias("fault"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("folder_date").alias("first_arrival"),
+            F.max("folder_date").alias("last_arrival"),
+        )
+        .withColumn("share_of_rows", F.col("row_count") / all_rows)
+        .where("fault IS NOT NULL")
+    )
+
+
 @query
 def counter_reset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each counter's true daily increase beside the plain range that the score uses."""
@@ -74,3 +122,9 @@ def counter_reset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stretches in which an engine temperature sensor was stuck at one value."""
     return find_stuck_runs(read_table(spark, data_dir, REALTIME))
+
+
+@query
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the vehicles whose units send wrong timestamps, by kind of fault."""
+    return find_clock_faults(read_feeds(spark, data_dir, ALL_FEEDS))

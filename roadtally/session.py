@@ -23,32 +23,36 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # A few megabytes that go into hundreds of day folders should not be written by one task.
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
-# These settings affect speed only. Results are the same in any session and any time zone.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs a following aggregate its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    **SMALL_TASKS,
-    # The JVM does not compile larger methods; beyond this Spark generates smaller ones instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A run repeats a few hundred generated classes, more than Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+# Results are the same in any session and any time zone. These settings must be made at start-up.
+_START_UP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # A run repeats a few hundred generated classes, more than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# These apply unless the cluster or the command line says otherwise.
+_TUNING_DEFAULTS = {
+    **SMALL_TASKS,
+    # Split a hot join key even where that costs a following aggregate its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile larger methods; beyond this Spark generates smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by `settings`."""
+    """Return a session that is tuned for this package's jobs, overridden by `settings`."""
     builder = SparkSession.builder.appName("roadtally")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, _TUNING_DEFAULTS)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,16 +91,21 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` that the session does not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    applied = _set_where_unset(spark, settings)
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def for_each_at_once(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
