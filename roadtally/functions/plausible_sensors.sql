@@ -6,7 +6,9 @@ SELECT vehicle_id, timestamp,
     if(alternator_output BETWEEN 5 AND 20, alternator_output, NULL) AS alternator_output,
     if(temperature_ambient BETWEEN -39 AND 60, temperature_ambient, NULL) AS temperature_ambient
 FROM (
-    SELECT vehicle_id, timestamp, nullif(COLUMNS('.*_(temp|voltage|output|ambient)$'), 'NaN') "\0"
+    SELECT vehicle_id, timestamp,
+        if(isfinite(COLUMNS('.*_(temp|volt|out|amb).*')), COLUMNS('.*_(temp|volt|out|amb).*'), NULL)
+            AS "\0"
     FROM periodic_data
 )
 WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL

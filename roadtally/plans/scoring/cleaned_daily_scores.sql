@@ -20,7 +20,8 @@ counts AS (
     UNION ALL BY NAME
     SELECT DISTINCT vehicle_id, timestamp, vehicle_speed,
         if(engine_rpm BETWEEN 0 AND 12000, engine_rpm, NULL) AS rpm,
-        if(brake_pressure BETWEEN 0 AND 250, nullif(brake_pressure, 'NaN'), NULL) AS brake
+        if(isfinite(brake_pressure) AND brake_pressure BETWEEN 0 AND 250, brake_pressure, NULL)
+            AS brake
     FROM ({{driving_readings}})
     WHERE vehicle_speed <= 254
 ), means AS (
