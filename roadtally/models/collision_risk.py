@@ -13,7 +13,7 @@ from roadtally.functions.clock import Period, days_from, is_night, local_date
 from roadtally.functions.filters import is_attributable, is_moving
 from roadtally.functions.numeric import value_range
 from roadtally.functions.sensors import plausible
-from roadtally.models.linear import LinearModel, fit_logistic
+from roadtally.models.linear import LinearModel, fit_risk
 from roadtally.operators.reshape import stack
 from roadtally.session import materialise
 from roadtally.sources.extracts import read_feeds
@@ -23,7 +23,7 @@ from roadtally.sources.warehouse import Warehouse
 MODEL_NAME = "collision_risk_model"
 HORIZON_DAYS = 14
 HISTORY_DAYS = 28
-PENALTY = 0.1
+PRIOR_WEIGHT = 30
 
 # A counter that spans more than this within a day was reset, and the day's count is unknown.
 MAX_DAILY_COUNT = 100
@@ -93,7 +93,7 @@ def fit_collision_model(days: DataFrame, cutoff: date) -> LinearModel:
     """Learn what foretold the collisions of the last two weeks before `cutoff`."""
     examples = materialise(collision_examples(days, cutoff - timedelta(days=HORIZON_DAYS)))
     features = examples.drop("vehicle_id", "collided").columns
-    return fit_logistic(examples, features, "collided", PENALTY)
+    return fit_risk(examples, features, "collided", PRIOR_WEIGHT)
 
 
 def rate_collision_risk(days: DataFrame, model: LinearModel, cutoff: date) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,15 +71,25 @@ def fit_linear(
     return _fit(LinearRegression(solver="normal", regParam=1e-3), examples, means, label)
 
 
-def fit_logistic(
-    examples: DataFrame, features: Sequence[str], label: str, penalty: float
+def fit_risk(
+    examples: DataFrame, features: Sequence[str], label: str, prior_weight: int
 ) -> LinearModel:
-    """Ridge-penalised logistic regression. Unless both outcomes occur, it gives the base rate."""
+    """Logistic regression on features that can only raise the risk.
+
+    The coefficients are pulled toward 0 with the weight of about `prior_weight` examples, which
+    steadies a small fleet and hardly matters for a large one. Unless both outcomes occur, the model
+    gives the base rate.
+    """
     count, share, means = _summarise(examples, features, label)
     if share in (None, 0, 1):
         positives = (share or 0) * count
         return LinearModel(math.log((positives + 1) / (count - positives + 1)))
-    return _fit(LogisticRegression(regParam=penalty, tol=1e-4), examples, means, label)
+    regression = LogisticRegression(
+        regParam=prior_weight / count,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(features), [0] * len(features)),
+        tol=1e-4,
+    )
+    return _fit(regression, examples, means, label)
 
 
 def _summarise(
@@ -96,12 +107,13 @@ def _fit(
     means: dict[str, float],
     label: str,
 ) -> LinearModel:
-    filled = ", ".join(f"coalesce(double({name}), {mean}D)" for name, mean in means.items())
-    vector = array_to_vector(F.expr(f"array({filled})"))
+    # Centring lets the solver converge in fewer passes, and makes 0 the stand-in for null.
+    centred = ", ".join(f"coalesce({name} - {mean}D, 0D)" for name, mean in means.items())
+    vector = array_to_vector(F.expr(f"array({centred})"))
     training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
     fitted = estimator.fit(training)
-    terms = map(Term, means, fitted.coefficients.toArray().tolist(), means.values())
-    return LinearModel(fitted.intercept, tuple(terms))
+    terms = tuple(map(Term, means, fitted.coefficients.toArray().tolist(), means.values()))
+    return LinearModel(fitted.intercept - sum(t.coefficient * t.mean for t in terms), terms)
 
 
 def _model_table(warehouse: Warehouse, name: str) -> Table:

@@ -12,7 +12,7 @@ from roadtally.catalog import query
 from roadtally.functions.clock import Period, days_before, local_date
 from roadtally.functions.filters import is_attributable
 from roadtally.functions.sensors import WHEELS, plausible
-from roadtally.models.linear import LinearModel, fit_logistic
+from roadtally.models.linear import LinearModel, fit_risk
 from roadtally.operators.reshape import stack
 from roadtally.session import materialise
 from roadtally.sources.extracts import read_feeds
@@ -21,7 +21,9 @@ from roadtally.sources.warehouse import Warehouse
 
 MODEL_NAME = "warning_risk_model"
 HORIZON_DAYS = 7
-PENALTY = 0.02
+
+# A vehicle's consecutive days say much the same, so it takes many to outweigh the prior.
+PRIOR_WEIGHT = 100
 
 _KEY_AND_LABEL = ["vehicle_id", "local_date", "warned"]
 
@@ -91,7 +93,7 @@ def fit_warning_model(examples: DataFrame, cutoff: date) -> LinearModel:
     """Learn from the examples whose following week ended before `cutoff`."""
     settled = days_before(cutoff - timedelta(days=HORIZON_DAYS)).holds_date("local_date")
     features = examples.drop(*_KEY_AND_LABEL).columns
-    return fit_logistic(examples.where(settled), features, "warned", PENALTY)
+    return fit_risk(examples.where(settled), features, "warned", PRIOR_WEIGHT)
 
 
 def rate_warning_risk(examples: DataFrame, model: LinearModel, days: Period) -> DataFrame:

@@ -14,7 +14,7 @@ from roadtally.models.calibration import minimise_on_simplex, score_weight_calib
 from roadtally.models.collision_risk import collision_risk_model
 from roadtally.models.driving_styles import driver_segments, segment_drivers, similar_drivers
 from roadtally.models.forecast import score_forecast
-from roadtally.models.linear import LinearModel, fit_logistic
+from roadtally.models.linear import LinearModel, fit_risk
 from roadtally.models.oil_temperature import (
     fit_oil_model,
     oil_temp_imputation,
@@ -157,7 +157,7 @@ def test_a_saved_model_loads_unchanged(spark, warehouse, odd_dir):
 
 def test_a_single_outcome_gives_a_cautious_base_rate(spark):
     examples = spark.range(8).selectExpr("id AS feature", "false AS label")
-    model = fit_logistic(examples, ["feature"], "label", penalty=0.1)
+    model = fit_risk(examples, ["feature"], "label", prior_weight=10)
     assert examples.select(model.probability()).first()[0] == pytest.approx(0.1)
 
 
