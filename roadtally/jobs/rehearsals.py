@@ -7,7 +7,7 @@ what a job would deliver before pointing it at the production warehouse.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,19 +42,19 @@ from roadtally.sources.warehouse import Warehouse
 
 
 def _set_stage(
-    spark: SparkSession, data_dir: str, arrivals: Period, tables: Iterable[Feed | TableSpec]
+    spark: SparkSession, data_dir: str, folders: Mapping[Feed, Period], *tables: TableSpec
 ) -> tuple[Landing, Warehouse]:
-    """Put the feeds' folders of `arrivals` in a new landing area, other tables in a warehouse."""
+    """Put the given day folders in a new landing area, and copies of `tables` in a warehouse."""
     landing, warehouse = Landing(spark, new_workspace(spark)), Warehouse.temporary(spark)
 
     def copy(table: Feed | TableSpec) -> None:
         rows = read_table(spark, data_dir, table)
-        if isinstance(table, Feed):
-            landing.write(table, rows.where(arrivals.holds_date("folder_date")))
+        if table in folders:
+            landing.write(table, rows.where(folders[table].holds_date("folder_date")))
         else:
             warehouse.table(table).overwrite(rows)
 
-    for_each_at_once(spark, copy, tables)
+    for_each_at_once(spark, copy, [*folders, *tables])
     return landing, warehouse
 
 
@@ -73,7 +73,8 @@ def daily_score_job(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 21)
 ) -> DataFrame:
     """Run the nightly job and return the score table after its upsert."""
-    landing, warehouse = _set_stage(spark, data_dir, analysis_day(run_date), [*SCORE_FEEDS, SCORES])
+    folders = dict.fromkeys(SCORE_FEEDS, analysis_day(run_date))
+    landing, warehouse = _set_stage(spark, data_dir, folders, SCORES)
     run_daily_scores(landing, warehouse, run_date)
     return warehouse.table(SCORES).read()
 
@@ -83,8 +84,8 @@ def monthly_habit_job(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 1)
 ) -> DataFrame:
     """Run the monthly job and return the habit table after its upsert."""
-    month = analysis_month(run_date)
-    landing, warehouse = _set_stage(spark, data_dir, month, [*HABIT_FEEDS, HABITS])
+    folders = dict.fromkeys(HABIT_FEEDS, analysis_month(run_date))
+    landing, warehouse = _set_stage(spark, data_dir, folders, HABITS)
     run_monthly_habits(landing, warehouse, run_date)
     return warehouse.table(HABITS).read()
 
@@ -95,7 +96,8 @@ def month_start_run(
 ) -> DataFrame:
     """Run both jobs on one warehouse and return each vehicle's last score and month's habits."""
     day, month = analysis_day(run_date), analysis_month(run_date)
-    landing, warehouse = _set_stage(spark, data_dir, month, [*SCORE_FEEDS, SCORES, HABITS])
+    folders = dict.fromkeys(SCORE_FEEDS, day) | dict.fromkeys(HABIT_FEEDS, month)
+    landing, warehouse = _set_stage(spark, data_dir, folders, SCORES, HABITS)
     run_due_jobs(landing, warehouse, run_date)
     scores = warehouse.table(SCORES).read(day).select("vehicle_id", "final_score")
     habits = warehouse.table(HABITS).read(month).select("vehicle_id", *HABIT_COLUMNS)
@@ -105,7 +107,7 @@ def month_start_run(
 @query
 def daily_load(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 20)) -> DataFrame:
     """Load a day twice, as a retry would, over the earlier days, and list the stored days."""
-    landing, warehouse = _set_stage(spark, data_dir, Period.day(day), SCORE_FEEDS)
+    landing, warehouse = _set_stage(spark, data_dir, dict.fromkeys(SCORE_FEEDS, Period.day(day)))
     _store_earlier_loads(warehouse, data_dir, SCORE_FEEDS, days_before(day))
     for _ in range(2):
         load_feeds(landing, warehouse, SCORE_FEEDS, Period.day(day))
@@ -118,7 +120,7 @@ def monthly_load(
 ) -> DataFrame:
     """Reload a month of which the daily loads have stored a part, and list the stored days."""
     month = Period.month(first_unloaded_day)
-    landing, warehouse = _set_stage(spark, data_dir, month, HABIT_FEEDS)
+    landing, warehouse = _set_stage(spark, data_dir, dict.fromkeys(HABIT_FEEDS, month))
     _store_earlier_loads(warehouse, data_dir, HABIT_FEEDS, days_before(first_unloaded_day))
     load_feeds(landing, warehouse, HABIT_FEEDS, month)
     return stored_days(warehouse, HABIT_FEEDS)

@@ -142,36 +142,25 @@ def label_runs(
     same: str | None = None,
     ends_after: str | None = None,
 ) -> DataFrame:
-    """Cut each key's points into runs, as far as one slot can tell.
+    """Mark the points that begin a run with `starts_run`.
 
     A run ends at a gap of more than `max_gap` seconds, where the column `same` changes, and after
-    a point at which the column `ends_after` is true. The points get:
-
-    - `run`: the time of the run's first point, or null if that lies in an earlier slot
-    - `position`: their number within the slot, and `ends_slot` for the last
-    - `alone`: whether the point is certain to be a whole run
-
-    Runs that are of no interest can be filtered out before the rest is summarised.
+    a point at which the column `ends_after` is true. With `same`, points that are known to be a run
+    by themselves are marked `alone`. Whole runs may be filtered out before the rest is summarised.
     """
+    lent = lend_to_slots(points, before=0, after=max_gap)
     starts_run = F.col("previous_timestamp").isNull()
     if same:
+        lent = lent.withColumn("upcoming", F.lead(same).over(in_slot_order(keys)))
         starts_run |= ~F.col(same).eqNullSafe(F.col(f"previous_{same}"))
     if ends_after:
         starts_run |= F.col(f"previous_{ends_after}").eqNullSafe(True)
-    order = in_slot_order(keys)
-    return (
-        with_previous(points, keys, max_gap, [name for name in (same, ends_after) if name])
-        .withColumn("starts_run", starts_run)
-        .withColumns(
-            {
-                "run": F.expr("max(if(starts_run, timestamp, NULL))").over(so_far(order)),
-                "position": F.row_number().over(order),
-                "ends_run": F.lead("starts_run").over(order),
-            }
-        )
-        .withColumn("ends_slot", F.col("ends_run").isNull())
-        .withColumn("alone", F.expr("starts_run AND ends_run IS TRUE"))
-    )
+    compared = [name for name in (same, ends_after) if name]
+    marked = _with_neighbour(lent, keys, max_gap, compared, "previous", F.lag)
+    marked = marked.withColumn("starts_run", starts_run)
+    if not same:
+        return marked
+    return marked.withColumn("alone", F.expr(f"starts_run AND (upcoming != {same}) IS TRUE"))
 
 
 def run_pieces(
@@ -182,13 +171,24 @@ def run_pieces(
 ) -> DataFrame:
     """The totals of each part of a labelled run that lies in one slot. Its parts share `run`.
 
-    `keep` is applied only to pieces that are known to be a whole run.
+    A total may use `position`, which numbers a piece's points consecutively. `keep` is applied only
+    to pieces that are known to be a whole run.
     """
-    pieces = labelled.groupBy("slot", *keys, "run").agg(
-        F.min("timestamp").alias("start_time"),
-        F.max("timestamp").alias("end_time"),
-        (F.max("ends_slot") | F.col("run").isNull()).alias("at_edge"),
-        *total_up(totals),
+    order = in_slot_order(keys)
+    places = {
+        "run": F.expr("max(if(starts_run, timestamp, NULL))").over(so_far(order)),
+        "position": F.row_number().over(order),
+        "ends_slot": F.lead("timestamp").over(order).isNull(),
+    }
+    pieces = (
+        labelled.withColumns(places)
+        .groupBy("slot", *keys, "run")
+        .agg(
+            F.min("timestamp").alias("start_time"),
+            F.max("timestamp").alias("end_time"),
+            (F.max("ends_slot") | F.col("run").isNull()).alias("at_edge"),
+            *total_up(totals),
+        )
     )
     if keep is not None:
         pieces = pieces.where(F.col("at_edge") | keep)

@@ -34,7 +34,7 @@ class Landing:
         """Write `rows` into the folders of their `folder_date`, replacing those and no others."""
         require_columns(rows.schema, feed.schema, feed.name)
         parts = (F.date_format("folder_date", form).alias(p) for p, form in PATH_PARTS.items())
-        by_folder = rows.select(*feed.payload.names, *parts).hint("rebalance", *PATH_PARTS)
+        by_folder = rows.hint("rebalance", "folder_date").select(*feed.payload.names, *parts)
         writer = by_folder.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         with session_defaults(self.spark, SMALL_TASKS):
             writer.partitionBy(*PATH_PARTS).parquet((self.root / feed.prefix).path)
@@ -75,15 +75,10 @@ class Landing:
         """The feed's files as a stream, oldest first."""
         base = self.root / feed.prefix
         base.create()
-        reader = self.spark.readStream.schema(feed.payload).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(_schema_with_path(feed))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # Partition discovery fixes its columns at the start, when there may be no folder yet.
-        # Taking the date from each file's path works from an empty landing area as well.
-        path_date = F.regexp_replace(
-            "_metadata.file_path", r"^.*/year=(\d+)/month=(\d+)/day=(\d+)/.*$", "$1-$2-$3"
-        )
-        return reader.parquet(base.path).withColumn("folder_date", path_date.cast("date"))
+        return _with_folder_date(feed, reader.parquet(base.path))
 
 
 def _pattern(arrivals: Period) -> str:

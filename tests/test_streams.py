@@ -72,14 +72,16 @@ def test_ingest_stores_each_row_once_across_restarts(site, deliver):
     assert table.read({day}).count() == 3
 
 
-def test_a_running_stream_picks_up_new_folders(site, deliver):
+def test_a_running_stream_picks_up_the_first_folder_and_its_date(site, deliver):
     (stream,) = ingest.start_ingest(replace(site, interval="100 milliseconds"), [COLLISIONS])
     try:
+        stream.processAllAvailable()
         deliver(COLLISIONS, sent("car", at(0)))
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert ingest.ingest_table(site.warehouse, COLLISIONS).read().count() == 1
+    stored = ingest.ingest_table(site.warehouse, COLLISIONS).read()
+    assert stored.select("folder_date").collect() == [(local_day(at(0)),)]
 
 
 def test_a_very_late_row_corrects_its_days_score(site, deliver):
