@@ -191,7 +191,7 @@ def _parser() -> ArgumentParser:
     stream = add(_stream, "landing", "warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="time between batches, such as '10 minutes'")
-    stream.add_argument("--max-files", type=int, help="most files per batch and feed")
+    stream.add_argument("--max-files", type=int, help="batch size for ingest, scores and habits")
 
     add(_validate, "data", "warehouse")
     add(_export, "data", "landing", period=True)

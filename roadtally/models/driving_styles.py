@@ -27,7 +27,8 @@ STARTS = 5
 SCALING_TABLE = "driver_segment_scaling"
 CENTRES_TABLE = "driver_segment_centres"
 
-_ROWS_PER_PARTITION = 50_000
+_ROWS_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 4
 _AXES = range(len(HABIT_COLUMNS))
 
 
@@ -57,7 +58,7 @@ def segment_drivers(habits: DataFrame, warehouse: Warehouse, segments: int = SEG
     points = materialise(
         complete.withColumn("scaling", scaling.select("scaling").scalar())
         .select(*HABITS.key, _position())
-        .repartition(rows // _ROWS_PER_PARTITION + 1, *HABITS.key)
+        .repartition(max(rows // _ROWS_PER_PARTITION, _MIN_PARTITIONS), *HABITS.key)
         .sortWithinPartitions(*HABITS.key)
     ).withColumn("features", array_to_vector("position"))
     if any(scale.spread for scale in scales):

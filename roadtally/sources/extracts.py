@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtally.session import for_each_at_once
 from roadtally.sources.schemas import Feed, TableSpec, require_columns
 
 
@@ -30,12 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Feed | TableSpec) -> D
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Feed | TableSpec) -> list[DataFrame]:
     """Read several tables, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    return for_each_at_once(spark, lambda table: read_table(spark, data_dir, table), tables)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
     """Read several feeds, for plans that treat them all alike."""
-    return {feed: read_table(spark, data_dir, feed) for feed in feeds}
+    feeds = list(feeds)
+    return dict(zip(feeds, read_tables(spark, data_dir, *feeds)))
 
 
 @dataclass(frozen=True)

@@ -47,13 +47,17 @@ class StreamSite:
     max_files_per_batch: int | None = None
 
     def all_rows(self, feed: Feed) -> DataFrame:
-        """The feed as a stream."""
+        """The feed as a stream, in batches of at most `max_files_per_batch` files."""
         return self.source.stream(feed, self.max_files_per_batch)
 
     def timely_rows(self, feed: Feed) -> DataFrame:
-        """The rows that name their vehicle and arrived on their day or within a week of it."""
+        """The rows that name their vehicle and arrived on their day or within a week of it.
+
+        A batch takes all files that have arrived. Spark would split a backlog by file time, which
+        after a bulk copy is not the order of the folders, and rows would then seem too late.
+        """
         timely = is_attributable() & arrival_lag_days().between(0, MAX_LAG_DAYS)
-        return self.all_rows(feed).where(timely)
+        return self.source.stream(feed).where(timely)
 
     def watermarked_rows(self, feed: Feed, event_time: str = "event_time") -> DataFrame:
         """The timely rows, with their timestamp as the watermarked column `event_time`.

@@ -12,9 +12,11 @@ from roadtally.sources.schemas import (
     ACCELERATIONS,
     COLLISIONS,
     ENGINE,
+    HABIT_FEEDS,
     HABITS,
     PERIODIC,
     REALTIME,
+    SCORE_FEEDS,
     SCORES,
     WARNINGS,
 )
@@ -176,35 +178,51 @@ def test_a_late_reading_takes_a_fault_change_back_and_old_readings_are_let_go(si
     assert_same_rows(changes(), [(WEEKS_LATER, 4, 6, "raised")])
 
 
-@pytest.mark.parametrize(
-    ("name", "feeds", "start", "result"),
-    [
-        (
-            "stream_acceleration_bursts",
-            [ACCELERATIONS],
-            alerts.start_burst_alerts,
-            alerts.acceleration_bursts,
-        ),
-        (
-            "stream_collision_warnings",
-            [COLLISIONS, WARNINGS],
-            alerts.start_collision_alerts,
-            alerts.collision_warnings,
-        ),
-        (
-            "stream_driving_sessions",
-            [REALTIME],
-            driving_sessions.start_driving_sessions,
-            driving_sessions.driving_sessions,
-        ),
-        (
-            "stream_new_fault_codes",
-            [ENGINE],
-            fault_codes.start_fault_code_changes,
-            fault_codes.fault_code_changes,
-        ),
-    ],
-)
-def test_results_do_not_depend_on_the_batches(spark, odd_dir, name, feeds, start, result):
+def test_a_backlog_copied_out_of_order_loses_no_row(site, deliver):
+    for days in (60, 40, 20, 0):
+        deliver(ACCELERATIONS, sent("car", at(days * 86_400)))
+    await_all(ingest.start_deduplication(replace(site, max_files_per_batch=1)))
+    assert ingest.distinct_accelerations(site.warehouse).count() == 4
+
+
+# Each stream's feeds, how it is started, and how its result is read.
+STREAMS = {
+    "stream_telemetry_ingest": (SCORE_FEEDS, ingest.start_ingest, ingest.ingested_days),
+    "stream_daily_scores": (
+        SCORE_FEEDS,
+        live_scores.start_daily_scores,
+        lambda warehouse: warehouse.table(SCORES).read(),
+    ),
+    "stream_monthly_habits": (
+        HABIT_FEEDS,
+        live_scores.start_monthly_habits,
+        lambda warehouse: warehouse.table(HABITS).read(),
+    ),
+    "stream_acceleration_bursts": (
+        [ACCELERATIONS],
+        alerts.start_burst_alerts,
+        alerts.acceleration_bursts,
+    ),
+    "stream_collision_warnings": (
+        [COLLISIONS, WARNINGS],
+        alerts.start_collision_alerts,
+        alerts.collision_warnings,
+    ),
+    "stream_driving_sessions": (
+        [REALTIME],
+        driving_sessions.start_driving_sessions,
+        driving_sessions.driving_sessions,
+    ),
+    "stream_new_fault_codes": (
+        [ENGINE],
+        fault_codes.start_fault_code_changes,
+        fault_codes.fault_code_changes,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_results_do_not_depend_on_the_batches(spark, odd_dir, name):
+    feeds, start, result = STREAMS[name]
     warehouse = replay(spark, odd_dir, feeds, start, deliveries=7)
     assert_matches_sql(result(warehouse), equivalent_sql(name), odd_dir)
