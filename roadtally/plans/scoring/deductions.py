@@ -64,5 +64,5 @@ def score_deductions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def scoring_rule_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which scoring rules never bite, always bite, or mostly judge default values."""
+    """Show which scoring rules never bite, always bite, or mostly see default values."""
     return review_rules(apply_rules(read_feeds(spark, data_dir, SCORE_FEEDS)))

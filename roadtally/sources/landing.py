@@ -40,7 +40,13 @@ class Landing:
             writer.partitionBy(*PATH_PARTS).parquet((self.root / feed.prefix).path)
 
     def read(self, feed: Feed, arrivals: Period = ALL_TIME) -> DataFrame:
-        """The rows in the day folders of `arrivals`. Files in other folders are not even listed."""
+        """The rows in the day folders of `arrivals`. Files in other folders are not even listed.
+
+        A day without a folder has no rows. A missing landing area is an error, though, or a job
+        that was given a wrong path would replace stored rows by nothing.
+        """
+        if not self.root.exists():
+            raise FileNotFoundError(f"There is no landing area at {self.root.path}.")
         base = self.root / feed.prefix
         folders = [
             folder.path for folder in base.glob(_pattern(arrivals)) if _day_of(folder) in arrivals

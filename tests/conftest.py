@@ -45,7 +45,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """A fleet of about four hundred vehicles, enough to judge a model on."""
+    """A fleet of about four hundred vehicles, enough to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

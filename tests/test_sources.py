@@ -114,6 +114,11 @@ def test_day_folders_are_padded_and_replaced_one_at_a_time(spark, landing):
     assert landing.read(COLLISIONS, Period.day(TWO)).isEmpty()
 
 
+def test_a_missing_landing_area_is_not_taken_for_an_empty_one(landing):
+    with pytest.raises(FileNotFoundError):
+        landing.read(COLLISIONS)
+
+
 def test_columns_are_matched_by_name_and_one_file_that_lacks_one_fails(spark, landing):
     landing.write(COLLISIONS, frame(spark, COLLISIONS, IMPACTS))
     folder = Path(landing.root.path, "event/collision/year=2024/month=01/day=31")
