@@ -15,7 +15,6 @@ from roadtally.jobs import intake, latest_state, loads, repairs, scheduled
 from roadtally.plans.sketches import activity
 from roadtally.session import build_session
 from roadtally.sources.extracts import read_feeds
-from roadtally.sources.files import Folder
 from roadtally.sources.landing import Landing
 from roadtally.sources.schemas import (
     ALL_FEEDS,
@@ -129,10 +128,7 @@ def _stream(call: Invocation) -> None:
 
 def _validate(call: Invocation) -> None:
     """Split a data folder's telemetry into accepted and quarantined rows."""
-    if Folder(call.spark, call.options.data).uri == call.warehouse.root.uri:
-        raise SystemExit("--warehouse must differ from --data, whose tables it would replace.")
-    feeds = read_feeds(call.spark, call.options.data, ALL_FEEDS)
-    counts = intake.validate_feeds(feeds, call.warehouse)
+    counts = intake.validate_feeds(call.options.data, call.warehouse)
     counts.groupBy("source").pivot("status").sum("row_count").show(truncate=False)
 
 

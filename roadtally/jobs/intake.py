@@ -11,9 +11,10 @@ from roadtally.catalog import query
 from roadtally.functions.clock import ALL_TIME, Period
 from roadtally.operators.reshape import stack, stack_feeds
 from roadtally.session import for_each_at_once, new_workspace
-from roadtally.sources.extracts import read_feeds
+from roadtally.sources.extracts import read_feeds, require_complete_files
+from roadtally.sources.files import Folder
 from roadtally.sources.landing import Landing, day_folder_path
-from roadtally.sources.schemas import ALL_FEEDS, TEXT, TEXT_WIDTHS, Feed, require_columns
+from roadtally.sources.schemas import ALL_FEEDS, TEXT, TEXT_WIDTHS, Feed
 from roadtally.sources.warehouse import Warehouse
 
 ACCEPTED = "ok"
@@ -30,13 +31,18 @@ def row_status(feed: Feed) -> Column:
     )
 
 
-def validate_feeds(feeds: Mapping[Feed, DataFrame], output: Warehouse) -> DataFrame:
+def validate_feeds(
+    data_dir: str, output: Warehouse, chosen: Iterable[Feed] = ALL_FEEDS
+) -> DataFrame:
     """Split each feed into the tables `<feed>` and `<feed>_quarantine`, and count the outcome.
 
-    No value is changed. `output` is then itself a data folder that holds the accepted rows.
+    No value is changed. `output` is then itself a data folder that holds the accepted rows. A
+    missing or wrongly typed column fails the run before anything is written.
     """
-    for feed, rows in feeds.items():
-        require_columns(rows.schema, feed.schema, feed.name)
+    if Folder(output.spark, data_dir).uri == output.root.uri:
+        raise ValueError("The output must differ from the data folder, or it would replace it.")
+    feeds = read_feeds(output.spark, data_dir, chosen)
+    for_each_at_once(output.spark, lambda feed: require_complete_files(feeds[feed], feed), feeds)
 
     def split(feed: Feed) -> DataFrame:
         judged = feeds[feed].withColumn("status", row_status(feed))
@@ -82,7 +88,7 @@ def list_day_folders(landing: Landing, feeds: Iterable[Feed]) -> DataFrame:
 @query
 def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the rows that fit the declared schemas and quarantine the others."""
-    return validate_feeds(read_feeds(spark, data_dir, ALL_FEEDS), Warehouse.temporary(spark))
+    return validate_feeds(data_dir, Warehouse.temporary(spark))
 
 
 @query

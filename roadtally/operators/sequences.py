@@ -1,9 +1,10 @@
 """Time-ordered work on series in which one key may hold a large share of all rows.
 
 A window over a whole vehicle would sort that vehicle's history in one task. These operators sort
-one time slot of one key at a time, and pass only the rows near a boundary across it. They take
-*points*: rows with a non-null `timestamp` that is unique within their key. Making points is an
-aggregation, so copies of a row collapse before they are shuffled.
+one time slot of one key at a time, and pass only the rows near a boundary across it.
+
+They take *points*: rows with a non-null `timestamp` that is unique within their key. Making points
+is an aggregation, so copies of a row collapse before they are shuffled.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ WITH events AS (
     FROM events
     WINDOW series AS (PARTITION BY vehicle_id ORDER BY timestamp, off)
 ), numbered AS (
-    SELECT *, count(*) FILTER (cut) OVER (PARTITION BY vehicle_id ORDER BY timestamp, off) AS trip
+    SELECT *, count(cut OR NULL) OVER (PARTITION BY vehicle_id ORDER BY timestamp, off) AS trip
     FROM marked
 )
 SELECT vehicle_id, min(timestamp) AS start_time, max(timestamp) AS end_time,

@@ -3,7 +3,7 @@ WITH marked AS (
         > lag(timestamp) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS cut
     FROM ({{position_fixes}})
 ), numbered AS (
-    SELECT *, count(*) FILTER (cut) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS journey,
+    SELECT *, count(cut OR NULL) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS journey,
         floor(latitude * 32)::BIGINT AS lat, floor(longitude * 32)::BIGINT AS lon
     FROM marked
 ), journeys AS (

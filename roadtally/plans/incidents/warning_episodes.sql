@@ -3,7 +3,7 @@ WITH marked AS (
         > lag(timestamp) OVER (PARTITION BY vehicle_id, type ORDER BY timestamp) AS cut
     FROM ({{warning_reports}})
 ), numbered AS (
-    SELECT *, 1 + count(*) FILTER (cut) OVER (PARTITION BY vehicle_id, type ORDER BY timestamp)
+    SELECT *, 1 + count(cut OR NULL) OVER (PARTITION BY vehicle_id, type ORDER BY timestamp)
         AS episode_number
     FROM marked
 )

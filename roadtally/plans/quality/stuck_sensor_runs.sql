@@ -10,7 +10,7 @@ WITH points AS (
     FROM points
     WINDOW series AS (PARTITION BY vehicle_id, sensor ORDER BY timestamp)
 ), numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE)
+    SELECT *, count(if(continues, NULL, 1))
         OVER (PARTITION BY vehicle_id, sensor ORDER BY timestamp) AS run
     FROM marked
 )

@@ -6,7 +6,7 @@ WITH points AS (
     WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL AND isfinite(coolant_temp)
     GROUP BY vehicle_id, timestamp
 ), numbered AS (
-    SELECT *, count(*) FILTER (cut) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS stretch
+    SELECT *, count(cut OR NULL) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS stretch
     FROM points
 ), overheated AS (
     FROM numbered

@@ -10,8 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtally.session import for_each_at_once
+from roadtally.sources.files import Folder
 from roadtally.sources.schemas import Feed, TableSpec, require_columns
 
 
@@ -40,6 +42,27 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dic
     return dict(zip(feeds, read_tables(spark, data_dir, *feeds)))
 
 
+def require_complete_files(rows: DataFrame, feed: Feed) -> None:
+    """Raise `SchemaError` if any single file that `rows` are read from lacks a declared column.
+
+    Spark fills a column that a file lacks with nulls. So one scan looks for files in which a column
+    has no value at all, and only their own schemas are then inspected.
+    """
+    spark = rows.sparkSession
+    fewest_values = F.expr(f"least({', '.join(f'count({c})' for c in feed.payload.names)})")
+    suspects = (
+        rows.groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(fewest_values.alias("fewest_values"))
+        .where("fewest_values = 0")
+        .select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
+    )
+
+    def inspect(file: str) -> None:
+        require_columns(spark.read.parquet(file).schema, feed.payload, file)
+
+    for_each_at_once(spark, inspect, (file for (file,) in suspects.toLocalIterator()))
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A data folder as a source for those streams that can take rows in any order."""
@@ -52,5 +75,7 @@ class DataFolder:
         reader = self.spark.readStream.schema(read_table(self.spark, self.path, feed).schema)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A stream's path must be a folder or a pattern, and a table may be a single file.
-        return reader.parquet(f"{self.path}/{{{feed.name}.parquet}}").select(*feed.schema.names)
+        table = Folder(self.spark, self.path) / f"{feed.name}.parquet"
+        # A stream's path must be a folder or a pattern, so a single file is named by a pattern.
+        path = f"{self.path}/{{{table.name}}}" if table.is_file() else table.path
+        return reader.parquet(path).select(*feed.schema.names)

@@ -36,6 +36,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path(self.path))
 
+    def is_file(self) -> bool:
+        return self._file_system().getFileStatus(self._hadoop_path(self.path)).isFile()
+
     def create(self) -> None:
         self._file_system().mkdirs(self._hadoop_path(self.path))
 

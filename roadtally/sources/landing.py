@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from roadtally.functions.clock import ALL_TIME, Period
-from roadtally.session import SMALL_TASKS, for_each_at_once, session_defaults
+from roadtally.session import SMALL_TASKS, session_defaults
+from roadtally.sources.extracts import require_complete_files
 from roadtally.sources.files import Folder
 from roadtally.sources.schemas import Feed, require_columns
 
@@ -57,24 +58,9 @@ class Landing:
         return _with_folder_date(feed, reader.parquet(*folders))
 
     def read_checked(self, feed: Feed, arrivals: Period) -> DataFrame:
-        """Like `read`, but raise `SchemaError` if any single file lacks a declared column.
-
-        Spark fills a column that a file lacks with nulls. So one scan looks for files in which a
-        column has no value at all, and only their own schemas are then inspected.
-        """
+        """Like `read`, but raise `SchemaError` if any single file lacks a declared column."""
         rows = self.read(feed, arrivals)
-        fewest_values = F.expr(f"least({', '.join(f'count({c})' for c in feed.payload.names)})")
-        suspects = (
-            rows.groupBy(F.col("_metadata.file_path").alias("file"))
-            .agg(fewest_values.alias("fewest_values"))
-            .where("fewest_values = 0")
-            .select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"))
-        )
-
-        def inspect(file: str) -> None:
-            require_columns(self.spark.read.parquet(file).schema, feed.payload, file)
-
-        for_each_at_once(self.spark, inspect, (file for (file,) in suspects.toLocalIterator()))
+        require_complete_files(rows, feed)
         return rows
 
     def stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:

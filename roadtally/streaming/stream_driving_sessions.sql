@@ -4,7 +4,7 @@ WITH marked AS (
     FROM ({{moving_readings}})
     WHERE isfinite(vehicle_speed) AND {{is_timely}}
 ), numbered AS (
-    SELECT *, count(*) FILTER (cut) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS session
+    SELECT *, count(cut OR NULL) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS session
     FROM marked
 )
 SELECT vehicle_id, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS readings,

@@ -70,5 +70,5 @@ def test_reports_run_on_a_loaded_warehouse_and_overwrite_nothing(run, warehouse,
 def test_validation_prints_its_counts_and_spares_its_input(warehouse, odd_dir, capsys):
     main(["validate", "--data", odd_dir, "--warehouse", warehouse.root.path])
     assert "too_long" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="must differ"):
+    with pytest.raises(ValueError, match="must differ"):
         main(["validate", "--data", f"{warehouse.root.path}/.", "--warehouse", warehouse.root.path])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadtally.catalog import equivalent_sql
@@ -29,7 +30,7 @@ from roadtally.sources.schemas import (
 from roadtally.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import stop_while_writing
-from tests.rows import feeds_of, sent, utc
+from tests.rows import arrow_table, feeds_of, sent, utc
 
 FIRST_OF_MARCH = date(2024, 3, 1)
 
@@ -147,11 +148,20 @@ def test_the_vehicle_state_does_not_depend_on_the_order_of_folders(landed, wareh
 
 def test_validation_loses_and_changes_no_row(spark, warehouse, odd_dir):
     rows = read_table(spark, odd_dir, WARNINGS)
-    validate_feeds({WARNINGS: rows}, warehouse)
+    validate_feeds(odd_dir, warehouse, [WARNINGS])
     quarantined = spark.read.parquet(f"{warehouse.root.path}/{WARNINGS.name}_quarantine.parquet")
     accepted = read_table(spark, warehouse.root.path, WARNINGS)
     assert_same_rows(accepted.unionByName(quarantined.drop("status")), rows)
     reasons = {row.status for row in quarantined.collect()}
     assert reasons == {"too_long", "no_timestamp", "no_vehicle"}
-    with pytest.raises(SchemaError):
-        validate_feeds({WARNINGS: rows.drop("type")}, warehouse)
+
+
+def test_validation_fails_if_a_later_file_lacks_a_column(warehouse, tmp_path):
+    folder = tmp_path / f"{WARNINGS.name}.parquet"
+    folder.mkdir()
+    report = arrow_table(WARNINGS, [sent("car", utc("2024-01-20 12:00"), type="ABS")])
+    pq.write_table(report, folder / "a.parquet")
+    pq.write_table(report.drop_columns("type"), folder / "b.parquet")
+    with pytest.raises(SchemaError, match="b.parquet: type"):
+        validate_feeds(str(tmp_path), warehouse, [WARNINGS])
+    assert not warehouse.root.exists()

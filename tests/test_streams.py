@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from roadtally.catalog import equivalent_sql
+from roadtally.functions.clock import local_date
 from roadtally.sources.schemas import (
     ACCELERATIONS,
     COLLISIONS,
@@ -21,7 +22,7 @@ from roadtally.sources.schemas import (
     WARNINGS,
 )
 from roadtally.streaming import alerts, driving_sessions, fault_codes, ingest, live_scores
-from roadtally.streaming.replays import replay
+from roadtally.streaming.replays import catch_up, replay
 from roadtally.streaming.site import StreamSite, await_all
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import stop_while_writing
@@ -86,6 +87,15 @@ def test_a_running_stream_picks_up_the_first_folder_and_its_date(site, deliver):
     assert stored.select("folder_date").collect() == [(local_day(at(0)),)]
 
 
+@pytest.mark.parametrize("folders", [[], ["local_date", "folder_date"]], ids=["flat", "by day"])
+def test_a_table_that_is_a_folder_can_be_streamed_in_place(spark, tmp_path, folders):
+    rows = frame(spark, COLLISIONS, [sent("car", at(0)), sent("car", at(5), days_late=3)])
+    dated = rows.withColumn("local_date", local_date())
+    dated.write.partitionBy(*folders).parquet(str(tmp_path / f"{COLLISIONS.name}.parquet"))
+    warehouse = catch_up(spark, str(tmp_path), lambda site: ingest.start_ingest(site, [COLLISIONS]))
+    assert_same_rows(ingest.ingest_table(warehouse, COLLISIONS).read(), dated)
+
+
 def test_a_very_late_row_corrects_its_days_score(site, deliver):
     scores = site.warehouse.table(SCORES)
     deliver(ENGINE, sent("car", at(0)), sent("other", WEEKS_LATER))
