@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_QUERY_PACKAGES = "jobs", "models", "plans", "streaming"
 _QUERIES: dict[str, Query] = {}
 
 
@@ -23,9 +24,11 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Return every query of the package by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], prefix=f"{__package__}."):
-        importlib.import_module(module.name)
+    """Return every telemetry query by name."""
+    for name in _QUERY_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.walk_packages(package.__path__, prefix=f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_QUERIES.items()))
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -42,6 +44,11 @@ _TUNING_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_defaults_lock = threading.Lock()
+_default_holders: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -77,9 +84,19 @@ def new_workspace(spark: SparkSession) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where losing an executor cannot undo the work."""
+    """Compute `rows` once into the shared folder, where losing an executor cannot undo the work.
+
+    Nothing reads the shuffles behind them again, so Spark is told to free that disk at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLES):
+        # A DataFrame takes up the setting when it is made.
+        return rows.select("*").checkpoint()
+
+
+def unused_name() -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return f"working_{uuid.uuid4().hex}"
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -90,13 +107,23 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session does not set itself."""
-    applied = _set_where_unset(spark, settings)
+    """Within the block, apply those of `settings` that the session does not set itself.
+
+    Where blocks of several threads overlap, a setting holds until the last of them ends.
+    """
+    with _defaults_lock:
+        held = [name for name in settings if _default_holders[spark, name]]
+        held += _set_where_unset(spark, settings)
+        _default_holders.update((spark, name) for name in held)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in held:
+                _default_holders[spark, name] -= 1
+                if not _default_holders[spark, name]:
+                    del _default_holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
