@@ -41,7 +41,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.2
+    max_class_distance: float = 0.17
     max_word_distance: float = 0.25
     noise_allowance: float = 0.6
     min_chars: int = 200

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from roadtally.llm.arrays import covered, equal_runs
-from roadtally.llm.words import WHITE_SPACE, RollingHash, Words
+from roadtally.llm.words import WHITE_SPACE, RollingHash, Words, byte_set
 
 # Classes of characters, by the first byte of their UTF-8 form. All remaining ones are "other".
 _FIRST_BYTES = {
@@ -26,6 +26,7 @@ _FIRST_BYTES = {
 }
 CHARACTER_CLASSES = (*_FIRST_BYTES, "other")
 
+_DIGITS = byte_set(_FIRST_BYTES["digit"])
 _REPEAT_WINDOW = 3
 
 
@@ -43,7 +44,8 @@ class TextStatistics(NamedTuple):
     """One value per text, and in `classes` one row of counts. White space parts the words.
 
     `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the
-    words in windows of three that the text has more than once.
+    words in windows of three that the text has more than once. In `classes` a run of digits counts
+    once, so that one long number does not make a short text look like a table.
     """
 
     n_words: np.ndarray
@@ -66,6 +68,7 @@ def measure(texts: pa.Array) -> TextStatistics:
         dup_lines[text] = len(lines) - len(set(lines))
     word_chars = classes.sum(axis=1) - classes[:, CHARACTER_CLASSES.index("white space")]
     symbols = classes[:, CHARACTER_CLASSES.index("symbol")]
+    classes[:, CHARACTER_CLASSES.index("digit")] = Words(texts, _DIGITS).counts
     return TextStatistics(words.counts, word_chars, symbols, dup_lines, _repeats(words), classes)
 
 
