@@ -34,8 +34,8 @@ class Training:
     max_unlabelled: int = 25_000
     max_features: int = 2_000
     min_evidence: float = 7.0
-    penalty: float = 1e-5
-    steps: int = 400
+    penalty: float = 0.01
+    steps: int = 300
     learning_rate: float = 0.1
 
 
@@ -82,8 +82,10 @@ def train(
         return {"is_positive": is_positive, "words": [np.unique(own) for own in per_text]}
 
     def sample(rows: DataFrame, limit: int, is_positive: bool) -> DataFrame:
-        rows = _sample(rows.select("doc_id", text_of("text").alias("text")), rows.count(), limit)
-        return rows.select("text", F.lit(is_positive).alias("is_positive"))
+        rows = rows.select(F.xxhash64("doc_id", "text").alias("key"), text_of("text").alias("text"))
+        keys = F.broadcast(_sample(rows.select("key"), rows.count(), limit))
+        drawn = rows.join(keys, "key", "left_semi").distinct()
+        return drawn.select("text", F.lit(is_positive).alias("is_positive"))
 
     texts = sample(positives, training.max_positives, True)
     texts = texts.union(sample(unlabelled, training.max_unlabelled, False))
@@ -122,8 +124,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(rows: DataFrame, count: int, limit: int) -> DataFrame:
-    """All of `count` rows, or `limit` of them on average: the same ones in every run and retry."""
-    return rows.where(F.pmod(F.xxhash64(F.lit(limit), *rows.columns), max(count, 1)) < limit)
+    """At most `limit` distinct ones of `count` rows: the same ones in every run and retry."""
+    lot = F.xxhash64(F.lit(limit), *rows.columns)
+    return rows.where(F.pmod(lot, max(count, 1)) < limit).distinct().orderBy(lot).limit(limit)
 
 
 def _telling_words(examples: DataFrame, training: Training) -> np.ndarray:
@@ -152,7 +155,11 @@ def _telling_words(examples: DataFrame, training: Training) -> np.ndarray:
 def _minimise_risk(
     examples: pa.Table, n_features: int, prior: float, training: Training
 ) -> np.ndarray:
-    """The weights and then the bias, by Adam on the non-negative risk with the logistic loss."""
+    """The weights and then the bias, by Adam on the non-negative risk.
+
+    The loss is the squared error of the score. It is bounded, which keeps the estimate steady, and
+    least where scores are true probabilities.
+    """
     weights = np.append(np.zeros(n_features), math.log(prior / (1 - prior)))
     if not n_features:
         return weights
@@ -161,20 +168,22 @@ def _minimise_risk(
     counts, is_positive = examples["count"].to_numpy(), examples["is_positive"].to_numpy()
     as_toxic = prior * counts * is_positive / counts[is_positive].sum()
     as_harmless = counts * ~is_positive / counts[~is_positive].sum() - as_toxic
+    penalty = training.penalty / counts[is_positive].sum()
 
     mean, mean_square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
-        margins = np.bincount(row, weights[feature], len(counts)) + weights[-1]
-        scores = _sigmoid(margins)
-        if as_harmless @ np.logaddexp(0, margins) >= 0:
+        scores = _sigmoid(np.bincount(row, weights[feature], len(counts)) + weights[-1])
+        if as_harmless @ scores**2 >= 0:
             slopes = as_toxic * (scores - 1) + as_harmless * scores
         else:
+            # A negative risk is overfitting, so this step climbs back instead.
             slopes = -as_harmless * scores
-        gradient = np.bincount(feature, slopes[row], n_features) + training.penalty * weights[:-1]
+        slopes *= 2 * scores * (1 - scores)
+        gradient = np.bincount(feature, slopes[row], n_features) + penalty * weights[:-1]
         gradient = np.append(gradient, slopes.sum())
         mean += 0.1 * (gradient - mean)
         mean_square += 0.001 * (gradient**2 - mean_square)
-        scale = np.sqrt(mean_square / (1 - 0.999**step)) + 1e-4
+        scale = np.sqrt(mean_square / (1 - 0.999**step)) + 1e-5
         weights -= training.learning_rate * mean / (1 - 0.9**step) / scale
     return weights
 
