@@ -36,6 +36,11 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     return with_fields(documents, _rewritten(F.col("text"), Feistel(key)))
 
 
+def with_pseudonyms(text: Column, key: str) -> Column:
+    """Just the text that `pseudonymise` would make of any column."""
+    return _rewritten(text, Feistel(key))["text"]
+
+
 def restore(documents: DataFrame, key: str) -> DataFrame:
     """Undo `pseudonymise` with the same key."""
     return with_fields(documents, _rewritten(F.col("text"), Feistel(key, inverse=True)))
