@@ -1,6 +1,11 @@
 """From raw documents to token ids: quality, near duplicates, benchmarks, personal data, pieces.
 
 Each stage takes the documents that the one before has kept. All but the last return their columns.
+
+Null and empty texts end at the first stage, and repeated rows become one at the second, where the
+smallest id wins. A later stage that is given a null text passes it on, the last one without any
+pieces. Nulls in other columns, very long texts and further columns pass through unchanged, except
+that the last stage replaces columns named like its results. No documents give no documents.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtally.llm.decontamination import drop_contaminated
 from roadtally.llm.jaccard_join import drop_near_duplicates
 from roadtally.llm.piece_lattice import PieceModel
-from roadtally.llm.pseudonyms import pseudonymise
+from roadtally.llm.pseudonyms import with_pseudonyms
 from roadtally.llm.quality import fit_profiles, keep_good_documents
 from roadtally.llm.queries import pseudonym_key, read_corpus_table
 from roadtally.llm.sentence_pieces import encode_pieces
@@ -34,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms. They are as long, so `n_chars` stays right."""
-    return pseudonymise(docs, pseudonym_key(spark)).select(*docs.columns)
+    return docs.withColumn("text", with_pseudonyms(docs["text"], pseudonym_key(spark)))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
