@@ -13,16 +13,17 @@ The size of both kinds of group follows from a number of bytes of text, not from
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.arrays import as_lists, equal_runs, offsets_of
+from roadtally.llm.arrays import equal_runs, mix, offsets_of
 from roadtally.llm.batches import Columns, arrow_schema, record_batch, slices, text_of
 from roadtally.session import materialise
 
@@ -31,10 +32,7 @@ from roadtally.session import materialise
 BUCKET_SETTING = "spark.roadtally.postingBucketBytes"
 _DEFAULT_BUCKET_BYTES = 2**23
 
-_PACKETS = """
-    bucket long, parcel long, notes binary,
-    hashes array<long>, owners array<long>, lengths array<long>, heads array<long>
-"""
+_PACKETS = "bucket long, parcel long, postings binary, notes binary"
 
 
 class Postings(NamedTuple):
@@ -69,7 +67,7 @@ def find_shared(
     bucket_bytes = int(settings.get(BUCKET_SETTING, str(_DEFAULT_BUCKET_BYTES)))
     (text_bytes,) = documents.select(F.sum(F.octet_length("text"))).first()
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    buckets = max((text_bytes or 0) // bucket_bytes, partitions)
+    buckets = partitions * ((text_bytes or 0) // (bucket_bytes * partitions) + 1)
     packet_schema, result_schema = arrow_schema(_PACKETS), arrow_schema(ddl)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +87,13 @@ def find_shared(
         .withColumn("serial", F.monotonically_increasing_id())
         .mapInArrow(deal, _PACKETS)
     )
-    answers = packets.groupBy("bucket").applyInArrow(_answer, _PACKETS)
+    # Buckets are of one size, so dealing them out in turn is more even than hashing them.
+    answers = (
+        packets.withColumn("task", F.pmod("bucket", partitions).cast("int"))
+        .repartitionById(partitions, "task")
+        .groupBy("task", "bucket")
+        .applyInArrow(_answer, _PACKETS)
+    )
     return materialise(answers.groupBy("parcel").applyInArrow(gather, ddl))
 
 
@@ -101,54 +105,71 @@ def _packets(parcel: int, postings: Postings, notes: Columns, buckets: int) -> C
     heads = np.minimum.reduceat(owners, starts)
     stays = owners != np.repeat(heads, lengths)
     bucket = (postings.routes[order[starts]] % buckets).astype(np.min_scalar_type(buckets))
-    dealt = np.argsort(bucket, kind="stable")
+    by_owner = np.argsort(heads, kind="stable")
+    dealt = by_owner[np.argsort(bucket[by_owner], kind="stable")]
     firsts, sizes = equal_runs(bucket[dealt])
-    all_sizes = np.append(sizes, stays.sum())
+    sent = _pack([hashes[starts[dealt]], heads[dealt], lengths[dealt]], offsets_of(sizes))
+    rest = _pack([hashes[stays], owners[stays]], [0, stays.sum()])
+    # The rest has a negative bucket, which only takes it past the count.
+    (detour,) = -1 - (mix(np.array([parcel], np.uint64)) >> 1).astype(np.int64)
     return {
-        "bucket": np.append(bucket[dealt[firsts]].astype(np.int64), -1 - parcel),
-        "parcel": np.full(len(all_sizes), parcel),
-        "notes": [None] * len(sizes) + [_serialised(pa.table(notes))],
-        "hashes": as_lists(np.append(hashes[starts[dealt]], hashes[stays]), all_sizes),
-        "owners": as_lists(np.append(heads[dealt], owners[stays]), all_sizes),
-        "lengths": as_lists(lengths[dealt], np.append(sizes, 0)),
-        "heads": [None] * len(all_sizes),
+        "bucket": np.append(bucket[dealt[firsts]].astype(np.int64), detour),
+        "parcel": np.full(len(sent) + 1, parcel),
+        "postings": sent + rest,
+        "notes": [None] * len(sent) + [_serialised(pa.table(notes))],
     }
 
 
 def _answer(packets: pa.Table) -> pa.Table:
     """Keep a bucket's postings that share their hash. What stays with a parcel passes through."""
+    packets = packets.drop_columns("task")
     if packets["notes"][0].is_valid:
         return packets
-    hashes, owners, lengths = (_flat(packets, name) for name in ("hashes", "owners", "lengths"))
+    (hashes, owners, lengths), bounds = _unpack(packets["postings"], 3)
     order = np.argsort(hashes)
     starts, senders = equal_runs(hashes[order])
     totals = np.add.reduceat(lengths[order], starts)
     heads = np.minimum.reduceat(owners[order], starts)
     list_of = np.empty(len(hashes), np.int32)
     list_of[order] = np.repeat(np.arange(len(starts), dtype=np.int32), senders)
-    shared = (totals > 1)[list_of]
-    bounds = offsets_of(pc.list_value_length(packets["hashes"]).to_numpy())
-    sizes, lists = np.diff(offsets_of(shared)[bounds]), list_of[shared]
-    answers = SharedPostings(hashes[shared], owners[shared], totals[lists], heads[lists])
-    columns = {name: as_lists(values, sizes) for name, values in answers._asdict().items()}
-    keys = {name: packets[name] for name in ("bucket", "parcel", "notes")}
-    return pa.table(keys | columns).filter(sizes > 0)
+    shared = np.flatnonzero((totals > 1)[list_of])
+    lists, bounds = list_of[shared], np.searchsorted(shared, bounds)
+    answers = _pack([hashes[shared], owners[shared], totals[lists], heads[lists]], bounds)
+    answered = packets.drop_columns("postings").append_column("postings", [answers])
+    return answered.filter(np.diff(bounds) > 0)
 
 
 def _reunite(packets: pa.Table) -> tuple[SharedPostings, pa.Table]:
     """All shared postings of a parcel, and its notes."""
-    is_rest = packets["notes"].is_valid()
-    rest, answered = packets.filter(is_rest), packets.filter(pc.invert(is_rest))
-    hashes, owners, lengths, heads = (_flat(answered, name) for name in SharedPostings._fields)
+    postings, notes = packets["postings"], packets["notes"]
+    (hashes, owners, lengths, heads), _ = _unpack(postings.filter(notes.is_null()), 4)
+    (rest_hashes, rest_owners), _ = _unpack(postings.filter(notes.is_valid()), 2)
     order = np.argsort(hashes)
-    answer = np.append(order, order[np.searchsorted(hashes[order], _flat(rest, "hashes"))])
-    all_owners = np.append(owners[order], _flat(rest, "owners"))
-    notes = pa.ipc.open_stream(rest["notes"][0].as_buffer()).read_all()
-    return SharedPostings(hashes[answer], all_owners, lengths[answer], heads[answer]), notes
-
-
-def _flat(packets: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(packets[name]).to_numpy()
+    answer = np.append(order, order[np.searchsorted(hashes[order], rest_hashes)])
+    all_owners = np.append(owners[order], rest_owners)
+    shared = SharedPostings(hashes[answer], all_owners, lengths[answer], heads[answer])
+    return shared, pa.ipc.open_stream(notes.drop_null()[0].as_buffer()).read_all()
+
+
+def _pack(columns: Sequence[np.ndarray], bounds: Sequence[int]) -> list[bytes]:
+    """Compress 64-bit columns between each two bounds. Byte by byte, small numbers take no room."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    by_byte = [column.view(np.uint8).reshape(-1, 8).T for column in columns]
+    return [
+        compressor.compress(b"".join(column[:, start:end].tobytes() for column in by_byte))
+        for start, end in pairwise(bounds)
+    ]
+
+
+def _unpack(packed: pa.ChunkedArray, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of some results of `_pack` end to end, and the bounds between these."""
+    frames, decompressor = packed.to_pylist(), zstandard.ZstdDecompressor()
+    bounds = offsets_of([zstandard.frame_content_size(frame) // 8 // n_columns for frame in frames])
+    columns = np.empty((n_columns, bounds[-1], 8), np.uint8)
+    for frame, (start, end) in zip(frames, pairwise(bounds)):
+        by_byte = np.frombuffer(decompressor.decompress(frame), np.uint8)
+        columns[:, start:end] = by_byte.reshape(n_columns, 8, -1).transpose(0, 2, 1)
+    return columns.view(np.int64)[:, :, 0], bounds
 
 
 def _serialised(table: pa.Table) -> bytes:
