@@ -64,10 +64,10 @@ def fit_linear(
     examples: DataFrame, features: Sequence[str], label: str, prior: float
 ) -> LinearModel:
     """Least squares, in two passes over the examples. Without any, the model predicts `prior`."""
-    count, label_mean, means = _summarise(examples, features, label)
-    if count <= len(features):
-        return LinearModel(label_mean if count else float(prior))
-    # The tiny penalty keeps the equations solvable when features repeat one another.
+    count, _, means = _summarise(examples, features, label)
+    if not count:
+        return LinearModel(float(prior))
+    # The tiny penalty keeps the equations solvable with few examples or features that repeat.
     return _fit(LinearRegression(solver="normal", regParam=1e-3), examples, means, label)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.catalog import query
@@ -12,7 +12,7 @@ from roadtally.functions.geo import is_fix
 from roadtally.functions.numeric import value_range
 from roadtally.operators.skew import split_crowded
 from roadtally.sources.extracts import read_table
-from roadtally.sources.schemas import PERIODIC, REALTIME
+from roadtally.sources.schemas import PERIODIC, REAL, REALTIME
 from roadtally.sources.warehouse import Warehouse
 
 # No single car covers more than this many degrees, about 25 km, within one slot.
@@ -25,7 +25,8 @@ _INSTANT = ["timestamp", "vehicle_id"]
 def deduplicate(rows: DataFrame) -> DataFrame:
     """One row per distinct reading of a feed, with its first `folder_date` and its `copies`.
 
-    A reading is `conflicting` if its vehicle sent a different one for the same instant.
+    A reading is `conflicting` if its vehicle sent a different one for the same instant. Its
+    values are those of its first copy, down to the sign of a zero.
 
     An ordinary instant has a row or two, so a single shuffle by instant finds both copies and
     conflicts. Crowded instants, as from a unit stuck in a resend loop, are reduced before their
@@ -41,7 +42,7 @@ def deduplicate(rows: DataFrame) -> DataFrame:
 
 def _distinct_by_sorting(rows: DataFrame) -> DataFrame:
     values = rows.drop(*_INSTANT, "folder_date").columns
-    copies = Window.partitionBy(*_INSTANT, *values).orderBy("folder_date")
+    copies = Window.partitionBy(*_INSTANT, *values).orderBy("folder_date", _signs(rows))
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.repartition(*_INSTANT)
@@ -55,13 +56,23 @@ def _distinct_by_sorting(rows: DataFrame) -> DataFrame:
 def _distinct_by_aggregating(rows: DataFrame) -> DataFrame:
     # `split_crowded` singles out a bounded number of instants, and this is one row for each.
     sizes = F.broadcast(rows.groupBy(*_INSTANT).agg(F.count("*").alias("rows_at_instant")))
+    # Grouping turns -0 into 0, so the values are carried through beside the keys.
+    first_copy = F.min_by(F.struct(*rows.columns), F.struct("folder_date", _signs(rows)))
     return (
         rows.groupBy(*rows.drop("folder_date").columns)
-        .agg(F.min("folder_date").alias("folder_date"), F.count("*").alias("copies"))
+        .agg(first_copy.alias("first_copy"), F.count("*").alias("copies"))
+        .select("first_copy.*", "copies")
         .join(sizes, _INSTANT, "left")
     )
 
 
+def _signs(rows: DataFrame) -> Column:
+    """A bit for each value that is -0. Nothing else can tell two copies apart."""
+    reals = [column.name for column in rows.schema if column.dataType == REAL]
+    bits = (f"if({name} = 0 AND pow({name}, -1) < 0, {2**n}, 0)" for n, name in enumerate(reals))
+    return F.expr(" + ".join(["0L", *bits]))
+
+
 def find_shared_ids(periodic: DataFrame) -> DataFrame:
     """The ids that were in distant places within one time slot, and how often that happened."""
     spread = F.greatest(value_range("location_latitude"), value_range("location_longitude"))
@@ -84,10 +95,13 @@ def find_shared_ids(periodic: DataFrame) -> DataFrame:
 
 
 @query
-def realtime_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_deduplicate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rewrite the realtime feed without resent copies, marking readings that contradict others."""
     cleaned = deduplicate(read_table(spark, data_dir, REALTIME))
-    return Warehouse.temporary(spark).save(REALTIME.name, cleaned)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return warehouse.save(REALTIME.name, cleaned)
 
 
 @query

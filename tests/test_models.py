@@ -14,7 +14,7 @@ from roadtally.models.calibration import minimise_on_simplex, score_weight_calib
 from roadtally.models.collision_risk import collision_risk_model
 from roadtally.models.driving_styles import driver_segments, segment_drivers, similar_drivers
 from roadtally.models.forecast import score_forecast
-from roadtally.models.linear import LinearModel, fit_risk
+from roadtally.models.linear import LinearModel, fit_linear, fit_risk
 from roadtally.models.oil_temperature import (
     fit_oil_model,
     oil_temp_imputation,
@@ -251,3 +251,11 @@ def test_the_simplex_solver_copes_with_few_examples_and_equal_components(example
     errors[:, 1] = errors[:, 0]
     for case in (errors, errors * 0):
         assert_optimal(minimise_on_simplex(case.T @ case / examples), case)
+
+
+def test_a_linear_model_is_fitted_to_however_few_examples(spark):
+    examples = spark.createDataFrame([(0, 1, 5, 10), (2, 3, 5, 30)], "a int, b int, c int, y int")
+    for count, expected in (0, [7, 7]), (1, [10, 10]), (2, [10, 30]):
+        model = fit_linear(examples.orderBy("y").limit(count), "abc", "y", prior=7)
+        found = [value for (value,) in examples.orderBy("y").select(model.value()).collect()]
+        assert found == pytest.approx(expected, abs=0.01)
