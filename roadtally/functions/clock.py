@@ -5,6 +5,7 @@ Nothing here converts through the session time zone, so that setting never chang
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -67,6 +68,11 @@ def arrival_lag_days() -> Column:
     return F.datediff("folder_date", local_date())
 
 
+def has_plausible_time() -> Column:
+    """Whether a row is dated neither after its arrival nor implausibly long before."""
+    return arrival_lag_days().between(0, MAX_PLAUSIBLE_LAG_DAYS)
+
+
 def epoch_micros(column: str = "timestamp") -> Column:
     """Microseconds since 1970."""
     return F.expr(f"({column} - {_EPOCH}) div {_MICROSECOND}")
@@ -176,6 +182,17 @@ def days_from(day: date, count: int) -> Period:
     return Period(day, day + timedelta(days=count - 1))
 
 
+def on_days(days: Iterable[date], column: str = "timestamp") -> Column:
+    """Whether a UTC timestamp lies on one of the local days, as ranges that reach the scan."""
+    starts = {_utc_start(day) for day in days}
+    ends = {start + timedelta(days=1) for start in starts}
+    tests = [
+        f"{column} >= TIMESTAMP_NTZ '{start}' AND {column} < TIMESTAMP_NTZ '{end}'"
+        for start, end in zip(sorted(starts - ends), sorted(ends - starts))
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def analysis_day(run_date: date) -> Period:
     """The day that a run on `run_date` analyses: the day before."""
     return Period.day(run_date - timedelta(days=1))

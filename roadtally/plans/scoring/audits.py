@@ -29,10 +29,41 @@ def audit_scores(delivered: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataF
         return identified.select(*VEHICLE_DAY, score.alias(side))
 
     due = final_scores(score_features(build_features(feeds)), "due")
+    return _compared(due.join(final_scores(delivered, "delivered"), VEHICLE_DAY, "full"))
+
+
+def audit_nightly_scores(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """`audit_scores` for the nightly runs, which see only the rows that arrive on their own day.
+
+    Rows from wrong clocks make no night of their own: a day counts only if some score was
+    delivered for it. Each feed is read once, and an on-time row counts toward both scores.
+    """
+    if_on_time = F.when(arrival_lag_days() == 0, F.lit([False, True]))
+    is_nightly = F.explode(if_on_time.otherwise(F.lit([False])))
+    twice = {
+        feed: rows.withColumn("is_nightly", is_nightly).withColumn(
+            "vehicle_id", F.struct("vehicle_id", "is_nightly")
+        )
+        for feed, rows in feeds.items()
+    }
+    score = F.struct(finite("final_score").alias("score"))
+    sides = (
+        score_features(build_features(twice))
+        .select("vehicle_id.*", "analysis_date", "final_score")
+        .where("vehicle_id IS NOT NULL")
+        .groupBy(*VEHICLE_DAY)
+        .agg(
+            F.max(F.when(F.col("is_nightly"), score)).alias("delivered"),
+            F.max(F.when(~F.col("is_nightly"), score)).alias("due"),
+        )
+    )
+    return _compared(sides).where("matching + differing > 0").drop("unsupported")
+
+
+def _compared(sides: DataFrame) -> DataFrame:
     both = "due IS NOT NULL AND delivered IS NOT NULL"
     return (
-        due.join(final_scores(delivered, "delivered"), VEHICLE_DAY, "full")
-        .withColumn("error", F.expr("nullif(abs(delivered.score - due.score), 0)"))
+        sides.withColumn("error", F.expr("nullif(abs(delivered.score - due.score), 0)"))
         .groupBy("analysis_date")
         .agg(
             F.expr("count_if(delivered.score = due.score) AS matching"),
@@ -45,12 +76,6 @@ def audit_scores(delivered: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataF
     )
 
 
-def nightly_scores(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The scores as the nightly runs make them: from the rows that arrived on their own day."""
-    on_time = {feed: rows.where(arrival_lag_days() == 0) for feed, rows in feeds.items()}
-    return score_features(build_features(on_time))
-
-
 @query
 def score_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's stored scores that are stale, missing or without telemetry."""
@@ -61,5 +86,4 @@ def score_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def nightly_score_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how wrong each night's scores are for lack of the rows that arrive on other days."""
-    feeds = read_feeds(spark, data_dir, SCORE_FEEDS)
-    return audit_scores(nightly_scores(feeds), feeds)
+    return audit_nightly_scores(read_feeds(spark, data_dir, SCORE_FEEDS))

@@ -1,23 +1,24 @@
 """What the score would be if it judged the vehicle and not the faults of its telemetry.
 
-The penalties and defaults are the usual ones. The metrics are not: resent rows count once, NaN and
-error codes are skipped, counters are followed across resets, and an engine start is a trip rather
-than any row with the ignition on.
+The penalties and defaults are the usual ones. The metrics are not: rows from wrong clocks are left
+out, resent rows count once, NaN and error codes are skipped, counters are followed across resets,
+and an engine start is a trip rather than any row with the ignition on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.catalog import query
-from roadtally.functions.clock import local_date
+from roadtally.functions.clock import has_plausible_time, local_date
 from roadtally.functions.filters import is_attributable
+from roadtally.functions.numeric import value_range
 from roadtally.functions.sensors import plausible
+from roadtally.operators.sequences import greatest_per_instant, with_last_known
 from roadtally.plans.driving.trips import find_ignition_trips
-from roadtally.plans.quality.faults import counter_days, true_increase
 from roadtally.plans.scoring.features import (
     AVERAGED_SENSORS,
     COUNTED_FROM,
@@ -30,10 +31,13 @@ from roadtally.plans.scoring.scores import score_features
 from roadtally.sources.extracts import read_feeds
 from roadtally.sources.schemas import ACCELERATIONS, ENGINE, PERIODIC, REALTIME, SCORE_FEEDS, Feed
 
+# No counter gains more than this between two readings. A larger step is a glitch.
+MAX_COUNTER_STEP = 1000
+
 
 def cleaned_features(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """The features of every vehicle-day that has a counter reading."""
-    increases = (true_increase(counter).alias(count) for count, counter in COUNTED_FROM.items())
+    feeds = {feed: rows.where(has_plausible_time()) for feed, rows in feeds.items()}
     starts = (
         find_ignition_trips(feeds[ENGINE])
         .groupBy("vehicle_id", local_date("start_time").alias("analysis_date"))
@@ -48,12 +52,32 @@ def cleaned_features(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         PERIODIC: _distinct_readings(feeds[PERIODIC], AVERAGED_SENSORS),
         ACCELERATIONS: _distinct_readings(feeds[ACCELERATIONS], []),
     }
-    features = counter_days(feeds[ENGINE], "analysis_date").agg(*increases)
+    features = _daily_counts(feeds[ENGINE])
     for metrics in (starts, *(feed_metrics(feed, rows) for feed, rows in readings.items())):
         features = features.join(metrics, VEHICLE_DAY, "left")
     return with_missing_defaults(features)
 
 
+def _daily_counts(engine: DataFrame) -> DataFrame:
+    counters = {count: F.col(counter) for count, counter in COUNTED_FROM.items()}
+    points = greatest_per_instant(engine, **counters).withColumn("analysis_date", local_date())
+    stepped = with_last_known(points, VEHICLE_DAY, list(counters))
+    return stepped.groupBy(*VEHICLE_DAY).agg(*(_gain(name).alias(name) for name in counters))
+
+
+def _gain(name: str) -> Column:
+    """What a counter has gained over a day, from its readings and the ones before them.
+
+    It was reset only if it restarts near zero. Any other fall comes from readings that a wrong
+    clock has put out of order. Their rises would count twice, so the day's range is the limit.
+    """
+    is_reset = f"{name} BETWEEN 0 AND {MAX_COUNTER_STEP} AND {name} < previous_{name} / 2"
+    step = f"try_subtract({name}, previous_{name})"
+    rise = f"if({step} BETWEEN 0 AND {MAX_COUNTER_STEP}, {step}, 0)"
+    total = F.expr(f"sum(if({is_reset}, {name}, {rise}))")
+    return F.when(F.expr(f"any({is_reset})"), total).otherwise(F.least(total, value_range(name)))
+
+
 def _distinct_readings(
     rows: DataFrame, sensors: Sequence[str], states: Sequence[str] = ()
 ) -> DataFrame:

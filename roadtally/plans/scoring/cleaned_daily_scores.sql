@@ -1,13 +1,31 @@
 WITH usual AS ({{daily_score_backfill}}),
-counts AS (
-    SELECT vehicle_id, local_date AS analysis_date,
+realtime_data AS (FROM realtime_data WHERE {{has_plausible_time}}),
+periodic_data AS (FROM periodic_data WHERE {{has_plausible_time}}),
+engine_status AS (FROM engine_status WHERE {{has_plausible_time}}),
+sudden_acceleration AS (FROM sudden_acceleration WHERE {{has_plausible_time}}),
+counter_steps AS (
+    SELECT vehicle_id, (timestamp + INTERVAL 9 HOUR)::DATE AS analysis_date, counter,
+        max(reading)::HUGEINT AS value,
+        lag(value) OVER (PARTITION BY vehicle_id, analysis_date, counter ORDER BY timestamp) AS last
+    FROM engine_status UNPIVOT (reading FOR counter IN (COLUMNS('_count$')))
+    WHERE vehicle_id IS NOT NULL
+    GROUP BY vehicle_id, timestamp, counter
+), counter_gains AS (
+    SELECT vehicle_id, analysis_date, counter,
+        ifnull(sum(value - last) FILTER (value - last BETWEEN 0 AND 1000), 0) AS rises,
+        sum(value) FILTER (value BETWEEN 0 AND 1000 AND 2 * value < last) AS restarts,
+        ifnull(rises + restarts, least(rises, max(value) - min(value))) AS increase
+    FROM counter_steps
+    GROUP BY vehicle_id, analysis_date, counter
+), counts AS (
+    SELECT vehicle_id, analysis_date,
         sum(if(counter = 'dct_count', increase, 0)) AS dtc_count,
         sum(if(counter LIKE 'transmission%', increase, 0)) AS gear_change_count,
         sum(if(counter LIKE 'abs%', increase, 0)) AS abs_activation_count,
         sum(if(counter LIKE 'suspension%', increase, 0)) AS suspension_shock_count,
         sum(if(counter LIKE 'adas%', increase, 0)) AS adas_sensor_fault_count,
         sum(if(counter LIKE 'aeb%', increase, 0)) AS aeb_activation_count
-    FROM ({{counter_reset_totals}})
+    FROM counter_gains
     GROUP BY ALL
 ), readings AS (
     SELECT vehicle_id, timestamp FROM engine_status

@@ -5,4 +5,6 @@ WITH delivered AS (
     sudden_acceleration AS (FROM sudden_acceleration WHERE {{is_on_time}})
     FROM ({{daily_score_backfill}})
 )
+SELECT * EXCLUDE (unsupported)
 FROM ({{score_comparison}})
+WHERE analysis_date IN (SELECT analysis_date FROM delivered WHERE vehicle_id IS NOT NULL)
