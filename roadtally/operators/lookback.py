@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import MICROS_PER_SECOND, epoch_micros, interval, time_slot
+from roadtally.operators.bloom import likely_matches
 from roadtally.operators.reshape import stack
 from roadtally.operators.sequences import Total, combine, so_far
 from roadtally.operators.skew import salted_join
+from roadtally.session import materialise
 
 
 def totals_before(
@@ -26,7 +28,8 @@ def totals_before(
 ) -> DataFrame:
     """Per distinct key and `timestamp` of `events`, total the rows of the `seconds` up to it.
 
-    Both ends are included. A total is null if the stretch holds no value for it.
+    Both ends are included. A total is null if the stretch holds no value for it. `rows` are read
+    once, and only those in or near a stretch are shuffled.
     """
     slot, now = time_slot(seconds), epoch_micros()
     # Heads are totalled forwards from the slot's start, tails backwards from its end.
@@ -35,11 +38,11 @@ def totals_before(
     half = [*keys, "slot", "direction"]
     probes = events.select(*keys, "timestamp", F.inline(F.array(head, tail)))
     inputs = (value.alias(name) for name, (_, value) in totals.items())
-    values = salted_join(
-        rows.select(*keys, slot.alias("slot"), "timestamp", *inputs),
-        probes.select(*half).distinct(),
-        [*keys, "slot"],
-    ).select(*half, (now * F.col("direction")).alias("place"), *totals)
+    halves = probes.select(*half).distinct()
+    slotted = rows.select(*keys, slot.alias("slot"), "timestamp", *inputs)
+    near = materialise(likely_matches(slotted, probes, [*keys, "slot"]))
+    values = salted_join(near, halves, [*keys, "slot"])
+    values = values.select(*half, (now * F.col("direction")).alias("place"), *totals)
     combined = combine(totals)
     running = so_far(Window.partitionBy(*half).orderBy("place"))
     return (

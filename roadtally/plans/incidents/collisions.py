@@ -32,11 +32,16 @@ NEARBY_SECONDS = 10 * MINUTE
 _COLLISION = ["vehicle_id", "timestamp"]
 _BOX = ["box_x", "box_y", "box_z", "box_time"]
 
+# Smaller boxes fit the reach more closely, but a collision is copied into more of them.
+_BOXES_PER_REACH = 2
+_BOX_KM = NEARBY_KM / _BOXES_PER_REACH
+
 
 def describe_lead_ups(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per collision: its damage, the last minutes' speeds and accelerations, the day's lamps."""
     known = {feed: rows.where(is_attributable()) for feed, rows in feeds.items()}
-    collisions = known[COLLISIONS].groupBy(*_COLLISION).agg(F.max(finite("damage")).alias("damage"))
+    damage = F.max(finite("damage")).alias("damage")
+    collisions = materialise(known[COLLISIONS].groupBy(*_COLLISION).agg(damage))
     driving = stack(
         [
             known[REALTIME].where(is_finite("vehicle_speed")).select(*_COLLISION, "vehicle_speed"),
@@ -75,18 +80,15 @@ def describe_lead_ups(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 def count_nearby_vehicles(collisions: DataFrame, periodic: DataFrame) -> DataFrame:
     """Per collision that can be placed: how many other vehicles were nearby, and how near.
 
-    Space and time are cut into boxes as large as the reach, and a collision meets only the fixes in
-    the boxes around its own. The boxes are earth-centred, so poles and date line need no care.
+    Space and time are cut into boxes, and a collision meets only the fixes in those that its reach
+    touches. The boxes are earth-centred, so poles and date line need no care.
     """
     fixes = materialise(position_fixes(periodic))
     located = materialise(locate(distinct_events(collisions), fixes).where("latitude IS NOT NULL"))
-    around = _in_boxes(located, "site")
-    for axis in _BOX:
-        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     diameter = 2 * EARTH_RADIUS_KM
     chord = F.sqrt(sum((F.col(f"fix.{axis}") - F.col(f"site.{axis}")) ** 2 for axis in "xyz"))
     nearby = (
-        salted_join(_in_boxes(fixes, "fix"), around, _BOX)
+        candidate_pairs(located, fixes)
         .where(F.expr("abs(fix.timestamp - site.timestamp)") <= interval(NEARBY_SECONDS))
         .where(chord <= diameter * math.sin(NEARBY_KM / diameter))
         .where("fix.vehicle_id != site.vehicle_id")
@@ -106,11 +108,33 @@ def count_nearby_vehicles(collisions: DataFrame, periodic: DataFrame) -> DataFra
     )
 
 
+def candidate_pairs(sites: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Each `site` with each `fix` that may be within its reach, once."""
+    around = _in_boxes(sites, "site")
+    for axis in _BOX:
+        reach = F.sequence(F.col(axis) - _BOXES_PER_REACH, F.col(axis) + _BOXES_PER_REACH)
+        around = around.withColumn(axis, F.explode(reach))
+
+    def to_box(point: str, side: str) -> str:
+        """The distance from a point to the nearest (-) or the farthest (+) part of the box."""
+        centres = (f"abs((box_{axis} + 0.5D) * {_BOX_KM} - {point.format(axis)})" for axis in "xyz")
+        squares = (f"pow(greatest({centre} {side} {_BOX_KM / 2}, 0), 2)" for centre in centres)
+        return f"sqrt({' + '.join(squares)})"
+
+    # Only a box that the earth's surface passes through can hold a fix. A metre covers rounding.
+    reachable = around.where(
+        f"{to_box('site.{}', '-')} <= {NEARBY_KM + 0.001}"
+        f" AND {to_box('0', '-')} <= {EARTH_RADIUS_KM + 0.001}"
+        f" AND {to_box('0', '+')} >= {EARTH_RADIUS_KM - 0.001}"
+    )
+    return salted_join(_in_boxes(fixes, "fix"), reachable, _BOX)
+
+
 def _in_boxes(positions: DataFrame, name: str) -> DataFrame:
     return positions.withColumns(cartesian_km("latitude", "longitude")).select(
         F.struct("vehicle_id", "timestamp", *"xyz").alias(name),
-        *(F.floor(F.col(axis) / NEARBY_KM).alias(f"box_{axis}") for axis in "xyz"),
-        time_slot(NEARBY_SECONDS).alias("box_time"),
+        *(F.floor(F.col(axis) / _BOX_KM).alias(f"box_{axis}") for axis in "xyz"),
+        time_slot(NEARBY_SECONDS // _BOXES_PER_REACH).alias("box_time"),
     )
 
 

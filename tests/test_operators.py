@@ -12,7 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadtally.operators import bloom
 from roadtally.operators.asof import attach_latest, attach_nearest
+from roadtally.operators.bloom import likely_matches
 from roadtally.operators.covariance import pairwise_moments
 from roadtally.operators.histograms import histogram, moments, percentiles
 from roadtally.operators.lookback import labels_after, labels_before, totals_before
@@ -21,7 +23,7 @@ from roadtally.operators.regions import connected_regions
 from roadtally.operators.sequences import SLOT_SETTING, label_runs, summarise_runs, with_last_known
 from roadtally.operators.sessions import sessions
 from roadtally.operators.skew import CROWDED_SETTING, salted_join, split_crowded, with_lanes
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.rows import INF, NAN
 from tests.settings import session_settings
 
@@ -246,3 +248,12 @@ def test_connected_regions_follow_long_chains_across_tiles(spark, tile_size):
     table = spark.createDataFrame(list(cells), "cell_lat long, cell_lon long")
     expected = [(*cell, *region) for cell, region in region_of.items()]
     assert_same_rows(connected_regions(table, tile_size), expected)
+
+
+@pytest.mark.parametrize(("words", "most"), [(2**22, 1_000), (250, 3_000), (1, 100_000)])
+def test_a_bloom_filter_passes_every_match_however_full_it_is(strained, monkeypatch, words, most):
+    monkeypatch.setattr(bloom, "_WORDS", words)
+    passed = likely_matches(strained.range(100_000), strained.range(0, 100_000, 100), ["id"])
+    assert physical_plan(passed, "simple").count("Exchange hashpartitioning") == 1
+    assert passed.where("id % 100 = 0").count() == 1_000
+    assert passed.count() <= most
