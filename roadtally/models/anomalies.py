@@ -83,10 +83,14 @@ def rate_anomalies(scores: DataFrame, norm: FleetNorm) -> DataFrame:
 
 @query
 def vehicle_day_anomalies(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 1, 1),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Score how unusual each vehicle-day's metrics are as a whole, against the fleet's past."""
     scores = read_table(spark, data_dir, SCORES)
-    table = Warehouse.temporary(spark).table(FLEET_NORM)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    table = warehouse.table(FLEET_NORM)
     learn_norm(scores.where(F.col("analysis_date") < cutoff), table)
     return rate_anomalies(scores.where(F.col("analysis_date") >= cutoff), FleetNorm.load(table))

@@ -104,7 +104,10 @@ def rate_collision_risk(days: DataFrame, model: LinearModel, cutoff: date) -> Da
 
 @query
 def collision_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 15)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 2, 15),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Rate each vehicle's risk of a collision in two weeks that are held out from training."""
     feeds = read_feeds(spark, data_dir, (ENGINE, REALTIME, ACCELERATIONS, COLLISIONS))
@@ -112,5 +115,6 @@ def collision_risk_model(
     needed = days_from(cutoff - timedelta(days=lookback), lookback + HORIZON_DAYS)
     days = materialise(driving_days(feeds, needed))
     model = fit_collision_model(days, cutoff)
-    model.save(Warehouse.temporary(spark), MODEL_NAME)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    model.save(warehouse, MODEL_NAME)
     return rate_collision_risk(days, model, cutoff)

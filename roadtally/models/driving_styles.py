@@ -107,6 +107,9 @@ def similar_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def driver_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_segments(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Group all vehicle-months into four driving styles."""
-    return segment_drivers(read_table(spark, data_dir, HABITS), Warehouse.temporary(spark))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return segment_drivers(read_table(spark, data_dir, HABITS), warehouse)

@@ -64,10 +64,14 @@ def forecast_scores(examples: DataFrame, model: LinearModel, cutoff: date) -> Da
 
 @query
 def score_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 1, 1),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Forecast each vehicle's next daily score, on days held out from training."""
     examples = materialise(forecast_examples(read_table(spark, data_dir, SCORES)))
     model = fit_forecast_model(examples, cutoff)
-    model.save(Warehouse.temporary(spark), MODEL_NAME)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    model.save(warehouse, MODEL_NAME)
     return forecast_scores(examples, model, cutoff)

@@ -79,12 +79,16 @@ def rescore_without_sensor(feeds: Mapping[Feed, DataFrame], model: LinearModel)
 
 @query
 def oil_temp_imputation(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 15)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 2, 15),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Estimate the oil temperature from other sensors, on days held out from training."""
     periodic = read_table(spark, data_dir, PERIODIC)
     model = fit_oil_model(periodic, days_before(cutoff))
-    model.save(Warehouse.temporary(spark), MODEL_NAME)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    model.save(warehouse, MODEL_NAME)
     return estimate_oil_temperature(periodic, model, Period(first=cutoff))
 
 

@@ -108,10 +108,12 @@ def warning_risk_model(
     data_dir: str,
     cutoff: date = date(2024, 2, 15),
     last_day: date = date(2024, 2, 26),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict whether a warning light comes on within a week, on days held out from training."""
     feeds = read_feeds(spark, data_dir, (ENGINE, PERIODIC, WARNINGS))
     examples = materialise(warning_examples(feeds))
     model = fit_warning_model(examples, cutoff)
-    model.save(Warehouse.temporary(spark), MODEL_NAME)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    model.save(warehouse, MODEL_NAME)
     return rate_warning_risk(examples, model, Period(cutoff, last_day))

@@ -89,10 +89,13 @@ def summarise_day_trips(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 @query
-def ignition_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def ignition_trips(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the trips from ignition on to off, also across midnight or with the off row lost."""
     trips = find_ignition_trips(read_table(spark, data_dir, ENGINE))
-    return Warehouse.temporary(spark).save("ignition_trips", trips)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return warehouse.save("ignition_trips", trips)
 
 
 @query

@@ -115,10 +115,13 @@ def score_loss_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def monthly_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_vehicle_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store one record per vehicle and month of its scores, habits, collisions and warnings."""
     tables = read_tables(spark, data_dir, SCORES, HABITS, COLLISIONS, WARNINGS)
-    return Warehouse.temporary(spark).save("vehicle_report_monthly", build_monthly_report(*tables))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return warehouse.save("vehicle_report_monthly", build_monthly_report(*tables))
 
 
 @query

@@ -135,7 +135,10 @@ def running_features(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 @query
-def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_features(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Build the feature staging table for all days at once."""
     features = build_features(read_feeds(spark, data_dir, SCORE_FEEDS))
-    return Warehouse.temporary(spark).save(FEATURE_STAGING.name, features)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return warehouse.save(FEATURE_STAGING.name, features)

@@ -59,10 +59,13 @@ def resample_to_minutes(periodic: DataFrame) -> DataFrame:
 
 
 @query
-def realtime_with_periodic(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_with_periodic(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store every realtime reading with its vehicle's most recent slow-sensor values."""
     aligned = align_readings(*read_tables(spark, data_dir, REALTIME, PERIODIC))
-    return Warehouse.temporary(spark).save("aligned_readings", aligned)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return warehouse.save("aligned_readings", aligned)
 
 
 @query

@@ -34,7 +34,7 @@ def store_activity(realtime: DataFrame, table: Table, days: Period = ALL_TIME) -
         .groupBy(local_date().alias("local_date"))
         .agg(F.count("*").alias("on_rows"), vehicles.alias("vehicles"))
     )
-    table.replace(sketches, grouped=True, local_date=days)
+    table.replace(sketches, local_date=days)
 
 
 def active_during(sketches: DataFrame, days: Period) -> int:
@@ -61,8 +61,11 @@ def trailing_activity(sketches: DataFrame) -> DataFrame:
 
 
 @query
-def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_vehicles(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimate daily, weekly and monthly active vehicles from stored daily sketches."""
-    table = Warehouse.temporary(spark).table(DAILY_ACTIVITY)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    table = warehouse.table(DAILY_ACTIVITY)
     store_activity(read_table(spark, data_dir, REALTIME), table)
     return trailing_activity(table.read())
