@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
@@ -17,29 +18,37 @@ from roadtally.session import build_session
 from roadtally.sources.extracts import read_feeds
 from roadtally.sources.landing import Landing
 from roadtally.sources.schemas import (
+    ACCELERATIONS,
     ALL_FEEDS,
+    COLLISIONS,
+    ENGINE,
     HABIT_FEEDS,
     HABIT_STAGING,
     HABITS,
     REALTIME,
     SCORE_FEEDS,
     SCORES,
+    WARNINGS,
     Feed,
 )
 from roadtally.sources.warehouse import Warehouse
 from roadtally.streaming import alerts, driving_sessions, fault_codes, ingest, live_scores
+from roadtally.streaming.gate import StreamJob, follow
 from roadtally.streaming.site import StreamSite, await_all
 
-STREAMS = {
-    "ingest": ingest.start_ingest,
-    "deduplicate": ingest.start_deduplication,
-    "daily-scores": live_scores.start_daily_scores,
-    "monthly-habits": live_scores.start_monthly_habits,
-    "driving-sessions": driving_sessions.start_driving_sessions,
-    "acceleration-bursts": alerts.start_burst_alerts,
-    "collision-alerts": alerts.start_collision_alerts,
-    "fault-codes": fault_codes.start_fault_code_changes,
-}
+_STREAM_JOBS = (
+    StreamJob("ingest", SCORE_FEEDS, ingest.start_ingest),
+    StreamJob("deduplicate", [ACCELERATIONS], ingest.start_deduplication, needs_order=True),
+    StreamJob("daily-scores", SCORE_FEEDS, live_scores.start_daily_scores),
+    StreamJob("monthly-habits", HABIT_FEEDS, live_scores.start_monthly_habits),
+    StreamJob("driving-sessions", [REALTIME], driving_sessions.start_driving_sessions),
+    StreamJob("acceleration-bursts", [ACCELERATIONS], alerts.start_burst_alerts, needs_order=True),
+    StreamJob(
+        "collision-alerts", [COLLISIONS, WARNINGS], alerts.start_collision_alerts, needs_order=True
+    ),
+    StreamJob("fault-codes", [ENGINE], fault_codes.start_fault_code_changes, needs_order=True),
+)
+STREAMS = {job.name: job for job in _STREAM_JOBS}
 
 
 class Invocation:
@@ -104,7 +113,7 @@ def _refresh_habits(call: Invocation) -> None:
 
 def _rescore(call: Invocation) -> None:
     """Correct the scores of the vehicle-days whose late rows arrived during a period."""
-    repairs.rescore_late_days(call.landed(SCORE_FEEDS), call.warehouse.table(SCORES), call.period)
+    repairs.rescore_landed_days(call.landing, call.warehouse, call.period)
 
 
 def _merge_state(call: Invocation) -> None:
@@ -123,7 +132,7 @@ def _sketch_activity(call: Invocation) -> None:
 def _stream(call: Invocation) -> None:
     """Follow the landing folders with a stream. Without an interval it catches up and ends."""
     site = StreamSite(call.landing, call.warehouse, call.options.interval, call.options.max_files)
-    await_all(STREAMS[call.options.name](site))
+    await_all([follow(site, STREAMS[call.options.name])])
 
 
 def _validate(call: Invocation) -> None:
@@ -140,7 +149,12 @@ def _export(call: Invocation) -> None:
 
 def _query(call: Invocation) -> None:
     """Run a named query on a data folder or a warehouse, and show or store its result."""
-    result = all_queries()[call.options.name](call.spark, call.options.data)
+    function, storage = all_queries()[call.options.name], {}
+    if call.options.warehouse:
+        if "warehouse" not in inspect.signature(function).parameters:
+            raise ValueError(f"{call.options.name} keeps no table or model; use --output.")
+        storage["warehouse"] = call.warehouse
+    result = function(call.spark, call.options.data, **storage)
     if call.options.output:
         result.write.parquet(call.options.output)
     else:
@@ -165,8 +179,10 @@ def _parser() -> ArgumentParser:
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         if period:
-            command.add_argument("--from", dest="first", help="first day; default: open", **day)
-            command.add_argument("--to", dest="last", help="last day; default: open", **day)
+            is_closed = action is _load
+            for flag, end in ("--from", "first"), ("--to", "last"):
+                meaning = f"{end} day" if is_closed else f"{end} day; default: open"
+                command.add_argument(flag, dest=end, required=is_closed, help=meaning, **day)
         return command
 
     run = add(_run, "landing", "warehouse")
@@ -187,7 +203,7 @@ def _parser() -> ArgumentParser:
     stream = add(_stream, "landing", "warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="time between batches, such as '10 minutes'")
-    stream.add_argument("--max-files", type=int, help="batch size for ingest, scores and habits")
+    stream.add_argument("--max-files", type=int, default=1000, help="files per batch")
 
     add(_validate, "data", "warehouse")
     add(_export, "data", "landing", period=True)
@@ -195,6 +211,7 @@ def _parser() -> ArgumentParser:
     named = add(_query, "data")
     named.add_argument("name", choices=all_queries(), metavar="NAME")
     named.add_argument("--output", metavar="FOLDER", help="a new folder to write Parquet to")
+    named.add_argument("--warehouse", metavar="FOLDER", help="where to keep its table or model")
     add(_list)
     return parser
 

@@ -11,10 +11,10 @@ from roadtally.catalog import query
 from roadtally.functions.clock import ALL_TIME, Period
 from roadtally.operators.reshape import stack, stack_feeds
 from roadtally.session import for_each_at_once, new_workspace
-from roadtally.sources.extracts import read_feeds, require_complete_files
+from roadtally.sources.extracts import read_feeds
 from roadtally.sources.files import Folder
 from roadtally.sources.landing import Landing, day_folder_path
-from roadtally.sources.schemas import ALL_FEEDS, TEXT, TEXT_WIDTHS, Feed
+from roadtally.sources.schemas import ALL_FEEDS, TEXT, TEXT_WIDTHS, Feed, TableSpec
 from roadtally.sources.warehouse import Warehouse
 
 ACCEPTED = "ok"
@@ -36,20 +36,26 @@ def validate_feeds(
 ) -> DataFrame:
     """Split each feed into the tables `<feed>` and `<feed>_quarantine`, and count the outcome.
 
-    No value is changed. `output` is then itself a data folder that holds the accepted rows. A
-    missing or wrongly typed column fails the run before anything is written.
+    Each row is read once and no value is changed. `output` is then itself a data folder of the
+    accepted rows. A missing or mistyped column in any file fails the run before it writes anything.
     """
     if Folder(output.spark, data_dir).uri == output.root.uri:
         raise ValueError("The output must differ from the data folder, or it would replace it.")
     feeds = read_feeds(output.spark, data_dir, chosen)
-    for_each_at_once(output.spark, lambda feed: require_complete_files(feeds[feed], feed), feeds)
 
     def split(feed: Feed) -> DataFrame:
         judged = feeds[feed].withColumn("status", row_status(feed))
-        is_accepted = F.col("status") == ACCEPTED
-        accepted = output.save(feed.name, judged.where(is_accepted).drop("status"))
-        quarantined = output.save(f"{feed.name}_quarantine", judged.where(~is_accepted))
-        return quarantined.unionByName(accepted.withColumn("status", F.lit(ACCEPTED)))
+        accepted = output.table(TableSpec(feed.name, feed.schema))
+        with accepted.scratch() as scratch:
+            by_status = scratch / "judged"
+            judged.write.partitionBy("status").parquet(by_status.path)
+            written = output.spark.read.schema(judged.schema).parquet(by_status.path)
+            rejected = written.where(F.col("status") != ACCEPTED)
+            quarantined = output.save(f"{feed.name}_quarantine", rejected)
+            accepted.overwrite(written.limit(0))
+            for folder in by_status.glob(f"status={ACCEPTED}"):
+                accepted.adopt(folder)
+        return quarantined.unionByName(accepted.read().withColumn("status", F.lit(ACCEPTED)))
 
     return stack_feeds(
         dict(zip(feeds, for_each_at_once(output.spark, split, feeds))),

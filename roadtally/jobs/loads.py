@@ -33,33 +33,47 @@ def create_tables(warehouse: Warehouse) -> None:
     for_each_at_once(warehouse.spark, warehouse.table, specs)
 
 
-def grouped_by_local_day(arrivals: DataFrame) -> DataFrame:
-    """Add `local_date` to rows read from day folders, and bring each day's rows together.
+def store_arrivals(table: Table, arrivals: DataFrame, period: Period) -> None:
+    """Drop the stored rows that belong to `period` or arrived in it, and store `arrivals`.
 
-    Nearly all rows are on time and go from their folder to one partition without a shuffle. The
-    rest scatter over many days; gathering them avoids a tiny file per task and day.
+    They are read once. Nearly all are on time and go into their final files without a shuffle. The
+    rest scatter over many days, so they are set aside and gathered, which avoids many tiny files.
     """
-    rows = arrivals.withColumn("local_date", local_date())
-    on_time = F.col("local_date").eqNullSafe(F.col("folder_date"))
-    return rows.where(on_time).unionByName(rows.where(~on_time).hint("rebalance", *_PARTITIONS))
-
-
-def store_arrivals(table: Table, arrivals: DataFrame, period: Period) -> None:
-    """Drop the stored rows that belong to `period` or arrived in it, and store `arrivals`."""
-    rows = grouped_by_local_day(arrivals)
-    table.replace(rows, grouped=True, local_date=period, folder_date=period)
+    day_if_on_time = F.when(local_date() == F.col("folder_date"), F.col("folder_date"))
+    with table.scratch() as scratch:
+        laid_out = scratch / "arrivals"
+        writer = arrivals.withColumn("local_date", day_if_on_time).write
+        writer.partitionBy(*_PARTITIONS).parquet(laid_out.path)
+        written = table.spark.read.schema(table.spec.schema).parquet(laid_out.path)
+        rest = written.where("local_date IS NULL").withColumn("local_date", local_date())
+        table.replace(rest, local_date=period, folder_date=period)
+        for partition in laid_out.glob("local_date=[0-9]*/folder_date=*"):
+            table.adopt(partition)
 
 
 def load_feeds(
     landing: Landing, warehouse: Warehouse, feeds: Iterable[Feed], period: Period
 ) -> None:
-    """Load the period's folders of each feed, side by side. All loads must succeed."""
-
-    def load(feed: Feed) -> None:
-        store_arrivals(feed_table(warehouse, feed), landing.read_checked(feed, period), period)
+    """Load the period's folders of each feed, side by side. All loads must succeed.
 
+    Nothing is changed unless the period has both ends, all files have the declared columns, and
+    every folder of the period that stored rows came from is still there.
+    """
+    if not (period.first and period.last):
+        raise ValueError("A load replaces its whole period, so that needs a first and a last day.")
+
+    def read(feed: Feed) -> tuple[Table, DataFrame]:
+        arrivals, table = landing.read(feed, period), feed_table(warehouse, feed)
+        if gone := table.days_of("folder_date", period) - landing.folder_days(feed, period):
+            raise FileNotFoundError(
+                f"{feed.name}: the folder of {min(gone)} is not in {landing.root.path}, so the load"
+                " would erase the rows that came from it. To do that, create it empty."
+            )
+        return table, arrivals
+
+    checked = for_each_at_once(warehouse.spark, read, feeds)
     create_tables(warehouse)
-    for_each_at_once(warehouse.spark, load, feeds)
+    for_each_at_once(warehouse.spark, lambda one: store_arrivals(*one, period), checked)
 
 
 def loaded_slices(

@@ -5,7 +5,7 @@ Each handles any number of days in one Spark job, instead of replaying the night
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -14,15 +14,24 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import ALL_TIME, Period, arrival_lag_days, local_date
+from roadtally.functions.clock import ALL_TIME, Period, arrival_lag_days, local_date, on_days
 from roadtally.functions.filters import is_attributable
 from roadtally.operators.reshape import stack
 from roadtally.plans.scoring.features import MISSING_DEFAULTS, VEHICLE_DAY, build_features
 from roadtally.plans.scoring.habits import build_habits
 from roadtally.plans.scoring.scores import score_features, with_scores
 from roadtally.session import materialise
-from roadtally.sources.schemas import HABITS, METRIC_COLUMNS, SCORE_COLUMNS, SCORES, Feed
-from roadtally.sources.warehouse import Table
+from roadtally.sources.landing import Landing
+from roadtally.sources.landing_days import LANDING_DAYS, read_days, record_days
+from roadtally.sources.schemas import (
+    HABITS,
+    METRIC_COLUMNS,
+    SCORE_COLUMNS,
+    SCORE_FEEDS,
+    SCORES,
+    Feed,
+)
+from roadtally.sources.warehouse import Table, Warehouse
 
 # Backfills keep the figures of rows without a vehicle id, which the delivered tables cannot hold.
 SCORE_HISTORY = replace(SCORES, name="vehicle_score_history")
@@ -67,18 +76,42 @@ def rescore_late_days(
 
     Their scores are made of all their rows in `feeds`, from whichever folder.
     """
+    return _rescore(feeds, arrivals, lambda days: feeds, table)
+
+
+def rescore_landed_days(landing: Landing, warehouse: Warehouse, arrivals: Period) -> int:
+    """`rescore_late_days` from a landing area, reading only folders that hold an affected day.
+
+    The warehouse keeps a record of the days in each folder. The first call reads the timestamps of
+    all folders to make it.
+    """
+
+    def rows_of(days: list[date]) -> Mapping[Feed, DataFrame]:
+        records = warehouse.table(LANDING_DAYS)
+        record_days(landing, records, SCORE_FEEDS, changed=arrivals)
+        return read_days(landing, records, SCORE_FEEDS, days)
+
+    arrived = {feed: landing.read(feed, arrivals) for feed in SCORE_FEEDS}
+    return _rescore(arrived, arrivals, rows_of, warehouse.table(SCORES))
+
+
+def _rescore(
+    arrived: Mapping[Feed, DataFrame],
+    arrivals: Period,
+    rows_of: Callable[[list[date]], Mapping[Feed, DataFrame]],
+    table: Table,
+) -> int:
     is_late = is_attributable() & arrivals.holds_date("folder_date") & (arrival_lag_days() > 0)
     affected = materialise(
         stack(
             rows.select("vehicle_id", local_date().alias("analysis_date"))
-            for rows in _rows_where(feeds, is_late).values()
+            for rows in _rows_where(arrived, is_late).values()
         ).distinct()
     )
     days = [day for (day,) in affected.select("analysis_date").distinct().collect()]
     if not days:
         return 0
-    on_affected_day = Period(min(days), max(days)).holds_timestamp() & local_date().isin(days)
-    features = build_features(_rows_where(feeds, on_affected_day))
+    features = build_features(_rows_where(rows_of(days), on_days(days)))
     return table.upsert(score_features(features.join(affected, VEHICLE_DAY, "left_semi")))
 
 

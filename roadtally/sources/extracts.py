@@ -10,25 +10,36 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadtally.session import for_each_at_once
 from roadtally.sources.files import Folder
+from roadtally.sources.footers import require_declared_files
 from roadtally.sources.schemas import Feed, TableSpec, require_columns
+from roadtally.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Feed | TableSpec) -> DataFrame:
-    """Read the declared columns of a table. A missing or wrongly typed one raises `SchemaError`."""
-    path = f"{data_dir}/{table.name}.parquet"
+    """Read the declared columns of a table. One that any file lacks or mistypes is a `SchemaError`.
+
+    In a warehouse, a change that stopped halfway is seen as finished.
+    """
+    stored = Folder(spark, data_dir) / f"{table.name}.parquet"
+    warehouse_table = Warehouse(spark, data_dir).existing_table(table.name)
+    rows = warehouse_table.read() if warehouse_table else _read_plain(stored, table)
+    require_columns(rows.schema, table.schema, stored.path)
+    if not stored.is_file():
+        require_declared_files(rows, table.schema)
+    return rows.selectExpr(*table.schema.names)
+
+
+def _read_plain(stored: Folder, table: Feed | TableSpec) -> DataFrame:
     try:
-        rows = spark.read.parquet(path)
+        return stored.spark.read.parquet(stored.path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # The table exists but has no files yet.
-        rows = spark.read.schema(table.schema).parquet(path)
-    require_columns(rows.schema, table.schema, path)
-    return rows.selectExpr(*table.schema.names)
+        return stored.spark.read.schema(table.schema).parquet(stored.path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Feed | TableSpec) -> list[DataFrame]:
@@ -42,27 +53,6 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dic
     return dict(zip(feeds, read_tables(spark, data_dir, *feeds)))
 
 
-def require_complete_files(rows: DataFrame, feed: Feed) -> None:
-    """Raise `SchemaError` if any single file that `rows` are read from lacks a declared column.
-
-    Spark fills a column that a file lacks with nulls. So one scan looks for files in which a column
-    has no value at all, and only their own schemas are then inspected.
-    """
-    spark = rows.sparkSession
-    fewest_values = F.expr(f"least({', '.join(f'count({c})' for c in feed.payload.names)})")
-    suspects = (
-        rows.groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(fewest_values.alias("fewest_values"))
-        .where("fewest_values = 0")
-        .select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
-    )
-
-    def inspect(file: str) -> None:
-        require_columns(spark.read.parquet(file).schema, feed.payload, file)
-
-    for_each_at_once(spark, inspect, (file for (file,) in suspects.toLocalIterator()))
-
-
 @dataclass(frozen=True)
 class DataFolder:
     """A data folder as a source for those streams that can take rows in any order."""

@@ -62,6 +62,27 @@ class Folder:
         finally:
             stream.close()
 
+    def last_bytes(self, count: int) -> bytes:
+        """The end of the file at this path."""
+        file_system, path = self._file_system(), self._hadoop_path(self.path)
+        stream = file_system.open(path)
+        try:
+            stream.seek(max(file_system.getFileStatus(path).getLen() - count, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def move_into(self, target: Folder) -> None:
+        """Move this folder's Parquet files into `target`, beside any that are there."""
+        moves = [(self, target)]
+        if target.exists():
+            moves = [(file, target / file.name) for file in self.glob("*.parquet")]
+        target.parent.create()
+        file_system = self._file_system()
+        for old, new in moves:
+            if not file_system.rename(self._hadoop_path(old.path), self._hadoop_path(new.path)):
+                raise OSError(f"Could not move {old.path} to {new.path}.")
+
     def add_note(self, name: str, text: str = "") -> None:
         """Create the small file `name` unless it exists. It appears whole or not at all."""
         if (self / name).exists():

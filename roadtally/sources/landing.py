@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,18 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from roadtally.functions.clock import ALL_TIME, Period
 from roadtally.session import SMALL_TASKS, session_defaults
-from roadtally.sources.extracts import require_complete_files
 from roadtally.sources.files import Folder
-from roadtally.sources.schemas import Feed, require_columns
+from roadtally.sources.footers import require_declared_files
+from roadtally.sources.schemas import ALL_FEEDS, Feed, require_columns
 
 # The levels of a day folder's path and the zero-padded format of each.
 PATH_PARTS = {"year": "yyyy", "month": "MM", "day": "dd"}
 
+# By default a stream silently skips files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def day_folder_path(feed: Feed) -> Column:
     """The folder, relative to the landing area, that a row's `folder_date` stands for."""
@@ -37,44 +43,65 @@ class Landing:
         parts = (F.date_format("folder_date", form).alias(p) for p, form in PATH_PARTS.items())
         by_folder = rows.hint("rebalance", "folder_date").select(*feed.payload.names, *parts)
         writer = by_folder.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        base = self.root / feed.prefix
+        base.create()
         with session_defaults(self.spark, SMALL_TASKS):
-            writer.partitionBy(*PATH_PARTS).parquet((self.root / feed.prefix).path)
+            writer.partitionBy(*PATH_PARTS).parquet(base.path)
+
+    def folder_days(self, feed: Feed, arrivals: Container[date] = ALL_TIME) -> set[date]:
+        """Those days of `arrivals` that have a folder."""
+        return set(map(_day_of, self._folders(feed, arrivals)))
 
-    def read(self, feed: Feed, arrivals: Period = ALL_TIME) -> DataFrame:
+    def read(self, feed: Feed, arrivals: Container[date] = ALL_TIME) -> DataFrame:
         """The rows in the day folders of `arrivals`. Files in other folders are not even listed.
 
         A day without a folder has no rows. A missing landing area is an error, though, or a job
         that was given a wrong path would replace stored rows by nothing.
         """
-        if not self.root.exists():
+        folders = self._folders(feed, arrivals)
+        if not folders and not any((self.root / other.prefix).exists() for other in ALL_FEEDS):
             raise FileNotFoundError(f"There is no landing area at {self.root.path}.")
-        base = self.root / feed.prefix
-        folders = [
-            folder.path for folder in base.glob(_pattern(arrivals)) if _day_of(folder) in arrivals
-        ]
+        return self.read_paths(feed, [folder.path for folder in folders])
+
+    def read_paths(self, feed: Feed, paths: Sequence[str]) -> DataFrame:
+        """The rows of some files or day folders. A wrong column in any file is a `SchemaError`."""
         reader = self.spark.read.schema(_schema_with_path(feed))
-        if folders:
-            reader = reader.option("basePath", base.path)
-        return _with_folder_date(feed, reader.parquet(*folders))
-
-    def read_checked(self, feed: Feed, arrivals: Period) -> DataFrame:
-        """Like `read`, but raise `SchemaError` if any single file lacks a declared column."""
-        rows = self.read(feed, arrivals)
-        require_complete_files(rows, feed)
-        return rows
-
-    def stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
-        """The feed's files as a stream, oldest first."""
-        base = self.root / feed.prefix
+        if paths:
+            reader = reader.option("basePath", (self.root / feed.prefix).path)
+        rows = reader.parquet(*paths)
+        require_declared_files(rows, feed.payload)
+        return _with_folder_date(feed, rows)
+
+    def stream(
+        self, feed: Feed, max_files_per_batch: int | None = None, days: Iterable[date] = ()
+    ) -> DataFrame:
+        """The feed's files, or just those of `days`, as a stream. Those present are checked."""
+        base, days = self.root / feed.prefix, set(days)
         base.create()
+        self.read(feed, days or ALL_TIME)
         reader = self.spark.readStream.schema(_schema_with_path(feed))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return _with_folder_date(feed, reader.parquet(base.path))
-
-
-def _pattern(arrivals: Period) -> str:
-    first, last = arrivals.first, arrivals.last
+        chosen = ",".join(_pattern(Period.day(day)) for day in sorted(days))
+        path = f"{base.path}/{{{chosen}}}" if days else base.path
+        rows = reader.options(basePath=base.path, **_ANY_FILE_AGE).parquet(path)
+        return _with_folder_date(feed, rows)
+
+    def file_names(self, feed: Feed) -> DataFrame:
+        """The `path` and `folder_date` of each of the feed's files, as a stream. None is opened."""
+        folders = self.root / feed.prefix / _pattern(ALL_TIME)
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        parts = (F.regexp_extract("path", rf".*/{part}=(\d+)/", 1) for part in PATH_PARTS)
+        files = reader.options(recursiveFileLookup=True, **_ANY_FILE_AGE).load(folders.path)
+        return files.select("path", F.make_date(*parts).alias("folder_date"))
+
+    def _folders(self, feed: Feed, arrivals: Container[date]) -> list[Folder]:
+        candidates = (self.root / feed.prefix).glob(_pattern(arrivals))
+        return [folder for folder in candidates if _day_of(folder) in arrivals]
+
+
+def _pattern(arrivals: Container[date]) -> str:
+    first, last = (arrivals.first, arrivals.last) if isinstance(arrivals, Period) else (None, None)
     if not (first and last and last in Period.month(first)):
         return "year=*/month=*/day=*"
     day = f"{first.day:02}" if first == last else "*"

@@ -7,20 +7,27 @@ created as tables. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roadtally.functions.clock import ALL_TIME
+from roadtally.functions.clock import ALL_TIME, Period
 from roadtally.session import SMALL_TASKS, for_each_at_once, new_workspace, session_defaults
 from roadtally.sources.files import Folder
 from roadtally.sources.schemas import SchemaError, TableSpec, require_columns
 
+log = logging.getLogger(__name__)
+
 # A staged change counts from the moment this note, with its id and days, lies beside its rows.
 _READY = "_READY"
+_PUBLISHED = "_PUBLISHED"
 
 # An appending stream lists its committed files here. Spark heeds that only at the table's root.
 _STREAM_LOG = "_spark_metadata"
@@ -37,7 +44,9 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_workspace(spark))
+        root = new_workspace(spark)
+        log.info("Using the temporary warehouse %s.", root)
+        return cls(spark, root)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it from its declaration if it is missing."""
@@ -53,6 +62,16 @@ class Warehouse:
         data.create()
         return Table(spec, data, meta)
 
+    def existing_table(self, name: str) -> Table | None:
+        """Open a table for reading, as it was declared, or return None if there is none."""
+        meta = self.meta / "tables" / name
+        if (stored := meta.read_note("definition.json")) is None:
+            return None
+        definition = json.loads(stored)
+        schema = StructType.fromDDL(definition["columns"])
+        spec = TableSpec(name, schema, tuple(definition["folders"]))
+        return Table(spec, self.root / f"{name}.parquet", meta)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by `rows` and return them as stored."""
         table = self.table(TableSpec(name, rows.schema))
@@ -65,7 +84,7 @@ class _Change:
     """The staged new content of some days of a table, or of all of an unpartitioned one."""
 
     stage: Folder
-    change_id: str
+    change_id: str | None
     days: list[date]
 
 
@@ -103,17 +122,30 @@ class Table:
         self._finish_changes()
         self._write(self._by_folder(rows), mode="static")
 
-    def replace(self, rows: DataFrame, *, grouped: bool = False, **slices: Container[date]) -> None:
+    def replace(self, rows: DataFrame, **slices: Container[date]) -> None:
         """Replace the partitions that `rows` fall in, and empty the others within `slices`.
 
         `slices` maps partition columns to days, as in `replace(rows, analysis_date=period)`. A
-        partition is within them if any one matches. Pass `grouped=True` to skip the shuffle when
-        the rows of a partition already lie together.
+        partition is within them if any one matches.
         """
         if not set(slices) <= set(self.spec.partition_by):
             raise ValueError(f"{self.spec.name} can be sliced by {self.spec.partition_by} only.")
         self._finish_changes()
-        self._replace(rows if grouped else self._by_folder(rows), slices)
+        self._replace(self._by_folder(rows), slices)
+
+    def scratch(self) -> AbstractContextManager[Folder]:
+        """A new folder beside the table, for files that `adopt` can take over."""
+        return self._staging.scratch()
+
+    def adopt(self, folder: Folder) -> None:
+        """Move in files that have the table's columns. The folder's path ends in their partition."""
+        names = folder.path.split("/")
+        partition = names[len(names) - len(self.spec.partition_by) :]
+        folder.move_into(self.folder / "/".join(partition))
+
+    def days_of(self, column: str, days: Container[date]) -> set[date]:
+        """Those of `days` that have a folder at the level of this partition column."""
+        return {self._days_in(folder)[column] for folder in self._partitions_within({column: days})}
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert `rows`, overwriting stored rows with the same key; return their number.
@@ -174,7 +206,7 @@ class Table:
         return self.spark.read.schema(self.spec.schema).parquet((stage / "rows").path)
 
     def _commit(self, stage: Folder, days: Iterable[date], change_id: str | None = None) -> None:
-        change = _Change(stage, change_id or stage.name, sorted(days))
+        change = _Change(stage, change_id, sorted(days))
         note = {"id": change.change_id, "days": change.days}
         stage.add_note(_READY, json.dumps(note, default=str))
         self._publish(change)
@@ -182,16 +214,20 @@ class Table:
     def _publish(self, change: _Change) -> None:
         slices = {self._day_column: change.days} if self._day_column else {}
         self._replace(self._by_folder(self._staged_rows(change.stage)), slices)
-        self._applied.add_note(change.change_id)
+        receipt = self._receipt(change)
+        receipt.parent.add_note(receipt.name)
+
+    def _receipt(self, change: _Change) -> Folder:
+        """Shows that a change is published. That of a change without an id goes with its stage."""
+        return self._applied / change.change_id if change.change_id else change.stage / _PUBLISHED
 
     def _unfinished_changes(self) -> list[_Change]:
         changes = []
         for marker in self._staging.glob(f"*/{_READY}"):
             note = json.loads(marker.parent.read_note(_READY))
-            if not (self._applied / note["id"]).exists():
-                days = [date.fromisoformat(day) for day in note["days"]]
-                changes.append(_Change(marker.parent, note["id"], days))
-        return changes
+            days = [date.fromisoformat(day) for day in note["days"]]
+            changes.append(_Change(marker.parent, note["id"], days))
+        return [change for change in changes if not self._receipt(change).exists()]
 
     def _finish_changes(self) -> None:
         for change in self._unfinished_changes():
@@ -226,14 +262,19 @@ class Table:
         return [f"{self.folder.path}/{self._day_column}={day}" for day in self._stored_days(days)]
 
     def _partitions_within(self, slices: Mapping[str, Container[date]]) -> list[Folder]:
+        """Lists only the folders whose names begin like all days of a slice."""
+        found = {}
+        for column, days in slices.items():
+            start = {column: _common_start(days)}
+            names = (f"{level}={start.get(level, '')}*" for level in self.spec.partition_by)
+            for partition in self.folder.glob("/".join(names)):
+                if (day := self._days_in(partition)[column]) and day in days:
+                    found[partition.path] = partition
+        return list(found.values())
+
+    def _days_in(self, partition: Folder) -> dict[str, date | None]:
         levels = self.spec.partition_by
-
-        def is_within(partition: Folder) -> bool:
-            days = dict(zip(levels, map(_day_in, partition.path.split("/")[-len(levels) :])))
-            return any(days[column] and days[column] in slices[column] for column in slices)
-
-        pattern = "/".join(f"{column}=*" for column in levels)
-        return list(filter(is_within, self.folder.glob(pattern))) if slices else []
+        return dict(zip(levels, map(_day_in, partition.path.split("/")[-len(levels) :])))
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.schema, self.spec.schema, self.spec.name)
@@ -249,6 +290,11 @@ class Table:
             writer.option("partitionOverwriteMode", mode).parquet(self.folder.path)
 
 
+def _common_start(days: Container[date]) -> str:
+    is_closed = isinstance(days, Period) and days.first and days.last
+    return commonprefix([str(days.first), str(days.last)]) if is_closed else ""
+
+
 def _day_in(folder_name: str) -> date | None:
     """The date in a name like `day=2024-01-20`; None for the folder that holds null dates."""
     try:

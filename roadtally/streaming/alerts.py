@@ -5,13 +5,16 @@ Watermarks only bound the state here. An alert that waited for one would come ov
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.functions.clock import MINUTE, from_epoch_micros, local_date, local_month, time_slot
+from roadtally.functions.clock import MINUTE, from_epoch_micros, local_date, time_slot
 from roadtally.functions.numeric import finite
 from roadtally.plans.scoring.scores import ACCELERATION_ALLOWANCE
+from roadtally.session import materialise
 from roadtally.sources.schemas import (
     ACCELERATIONS,
     COLLISIONS,
@@ -24,7 +27,7 @@ from roadtally.sources.schemas import (
     TableSpec,
     columns,
 )
-from roadtally.sources.warehouse import Warehouse
+from roadtally.sources.warehouse import Table, Warehouse
 from roadtally.streaming.site import StreamSite
 
 BURST_WINDOW = "30 minutes"
@@ -48,16 +51,16 @@ BURSTS = TableSpec(
 )
 
 COLLISION_ALERTS = TableSpec(
-    "collision_alerts",
+    "collision_warnings",
     columns(
         vehicle_id=TEXT,
         collision_time=TIME,
         damage=REAL,
         warning_time=TIME,
         warning_type=TEXT,
-        local_month=DATE,
+        local_date=DATE,
     ),
-    partition_by=("local_month",),
+    partition_by=("local_date",),
 )
 
 
@@ -81,7 +84,7 @@ def acceleration_bursts(warehouse: Warehouse) -> DataFrame:
 
 
 def start_collision_alerts(site: StreamSite) -> list[StreamingQuery]:
-    """Append each collision as it arrives, and again with each warning light that follows it.
+    """Store each collision as it arrives, and replace it by its matches once warnings follow.
 
     The join is keyed by time slot as well as by vehicle. That spreads a busy id's state over many
     tasks, and tests a new row only against rows of about the same time.
@@ -109,16 +112,28 @@ def start_collision_alerts(site: StreamSite) -> list[StreamingQuery]:
         collisions.join(warnings, follows)
         .drop("collided", "warned")
         .unionByName(collisions.drop("collided"), allowMissingColumns=True)
-        .withColumn("local_month", local_month("collision_time"))
+        .withColumn("local_date", local_date("collision_time"))
+        .select(*COLLISION_ALERTS.schema.names)
     )
-    return [site.append(alerts, site.warehouse.table(COLLISION_ALERTS))]
+    table = site.warehouse.table(COLLISION_ALERTS)
+    return [site.maintain(alerts, table, partial(add_alerts, table), mode="append")]
+
+
+def add_alerts(table: Table, batch: DataFrame, batch_number: int) -> None:
+    """Add a batch, unless it has been, and drop the reports without a warning that it disproves."""
+    news = materialise(batch)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        alerts, collision = stored.unionByName(news), ["vehicle_id", "collision_time"]
+        matches = alerts.where("warning_time IS NOT NULL")
+        matched = matches.select(*collision).distinct()
+        unmatched = alerts.where("warning_time IS NULL").join(matched, collision, "anti")
+        return matches.unionByName(unmatched)
+
+    if days := {day for (day,) in news.select("local_date").distinct().collect()}:
+        table.rewrite(merge, days, change_id=f"batch-{batch_number}")
 
 
 def collision_warnings(warehouse: Warehouse) -> DataFrame:
     """Each collision with each warning that followed it, or with nulls if none has so far."""
-    alerts = warehouse.table(COLLISION_ALERTS).read().drop("local_month")
-    collision = ["vehicle_id", "collision_time"]
-    matches = alerts.where("warning_time IS NOT NULL")
-    matched = matches.select(*collision).distinct()
-    unmatched = alerts.where("warning_time IS NULL").join(matched, collision, "anti")
-    return matches.unionByName(unmatched)
+    return warehouse.table(COLLISION_ALERTS).read().drop("local_date")

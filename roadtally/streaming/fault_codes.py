@@ -20,7 +20,7 @@ from roadtally.operators.sequences import with_last_known
 from roadtally.session import materialise
 from roadtally.sources.schemas import DATE, ENGINE, TEXT, TIME, WHOLE, TableSpec, columns
 from roadtally.sources.warehouse import Warehouse
-from roadtally.streaming.site import MAX_LAG_DAYS, StreamSite
+from roadtally.streaming.site import MAX_LAG_DAYS, OutOfOrder, StreamSite
 
 FAULT_CHANGES = TableSpec(
     "fault_code_changes",
@@ -57,8 +57,10 @@ def add_readings(warehouse: Warehouse, batch: DataFrame, batch_number: int) -> N
 
     def advance(carried: DataFrame) -> DataFrame:
         revised = _open_days(carried)
+        if revised.first and not batch.where(~revised.holds_timestamp()).isEmpty():
+            raise OutOfOrder(f"A folder came late, with readings from before {revised.first}.")
         readings = materialise(
-            carried.unionByName(batch.where(revised.holds_timestamp()))
+            carried.unionByName(batch)
             .groupBy("vehicle_id", "timestamp")
             .agg(F.max("dct_count").alias("dct_count"), F.max("folder_date").alias("folder_date"))
         )

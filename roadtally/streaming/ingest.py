@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadtally.functions.clock import local_month
-from roadtally.jobs.loads import grouped_by_local_day
+from roadtally.functions.clock import local_date, local_month
 from roadtally.operators.reshape import stack_feeds
 from roadtally.sources.schemas import (
     ACCELERATIONS,
@@ -39,11 +38,23 @@ def ingest_table(warehouse: Warehouse, feed: Feed) -> Table:
 def start_ingest(site: StreamSite, feeds: Iterable[Feed] = SCORE_FEEDS) -> list[StreamingQuery]:
     """Store every arriving row, unchanged, under its local day, however late or early it is."""
     return [
-        site.append(grouped_by_local_day(site.all_rows(feed)), ingest_table(site.warehouse, feed))
+        site.append(_by_local_day(site.all_rows(feed)), ingest_table(site.warehouse, feed))
         for feed in feeds
     ]
 
 
+def _by_local_day(arrivals: DataFrame) -> DataFrame:
+    """Add `local_date`, and bring each day's rows together.
+
+    Nearly all rows are on time and go from their folder to one partition without a shuffle. The
+    rest scatter over many days; gathering them avoids a tiny file per task and day.
+    """
+    rows = arrivals.withColumn("local_date", local_date())
+    on_time = F.col("local_date").eqNullSafe(F.col("folder_date"))
+    rest = rows.where(~on_time).hint("rebalance", "local_date", "folder_date")
+    return rows.where(on_time).unionByName(rest)
+
+
 def ingested_days(warehouse: Warehouse, feeds: Iterable[Feed] = SCORE_FEEDS) -> DataFrame:
     """What has been stored: rows, late rows and vehicles per feed and local day."""
     stored = {feed: ingest_table(warehouse, feed).read() for feed in feeds}

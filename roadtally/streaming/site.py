@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,6 +14,7 @@ from roadtally.functions.clock import arrival_lag_days, epoch_micros
 from roadtally.functions.filters import is_attributable
 from roadtally.session import session_defaults
 from roadtally.sources.extracts import DataFolder
+from roadtally.sources.files import Folder
 from roadtally.sources.landing import Landing
 from roadtally.sources.schemas import Feed
 from roadtally.sources.warehouse import Table, Warehouse
@@ -32,32 +34,42 @@ _STREAM_DEFAULTS = {
 }
 
 
+class OutOfOrder(RuntimeError):
+    """Rows were on time, but their folder came after the stream had let go of their day."""
+
+
+def is_timely() -> Column:
+    """The row names its vehicle and arrived on its day or within a week of it."""
+    return is_attributable() & arrival_lag_days().between(0, MAX_LAG_DAYS)
+
+
 @dataclass(frozen=True)
 class StreamSite:
     """Files to follow and a warehouse to keep current.
 
     With an `interval` such as "10 minutes" streams run until stopped. Without one they work off
     the files that have arrived and end. Either way they resume where they left off, from a
-    checkpoint that is kept with their output table.
+    checkpoint that is kept with their output table. `folders` limits a run to some landing days.
     """
 
     source: Landing | DataFolder
     warehouse: Warehouse
     interval: str | None = None
     max_files_per_batch: int | None = None
+    folders: tuple[date, ...] = ()
 
     def all_rows(self, feed: Feed) -> DataFrame:
         """The feed as a stream, in batches of at most `max_files_per_batch` files."""
-        return self.source.stream(feed, self.max_files_per_batch)
+        return self._rows(feed, self.max_files_per_batch)
 
     def timely_rows(self, feed: Feed) -> DataFrame:
         """The rows that name their vehicle and arrived on their day or within a week of it.
 
-        A batch takes all files that have arrived. Spark would split a backlog by file time, which
-        after a bulk copy is not the order of the folders, and rows would then seem too late.
+        Only a single folder is split into batches. Spark would split several by file time, which
+        after a bulk copy is not their order. `gate.follow` takes a backlog a few folders at a time.
         """
-        timely = is_attributable() & arrival_lag_days().between(0, MAX_LAG_DAYS)
-        return self.source.stream(feed).where(timely)
+        max_files = self.max_files_per_batch if len(self.folders) == 1 else None
+        return self._rows(feed, max_files).where(is_timely())
 
     def watermarked_rows(self, feed: Feed, event_time: str = "event_time") -> DataFrame:
         """The timely rows, with their timestamp as the watermarked column `event_time`.
@@ -72,38 +84,56 @@ class StreamSite:
         """Start appending `rows` to a table, each exactly once."""
         writer = rows.select(*table.spec.schema.names).writeStream.format("parquet")
         writer = writer.partitionBy(*table.spec.partition_by).option("path", table.folder.path)
-        return self._start(writer, table)
+        return self.start(writer, table.meta / "stream")
 
     def maintain(
-        self, rows: DataFrame, table: Table, apply_batch: Callable[[DataFrame, int], None]
+        self,
+        rows: DataFrame,
+        table: Table,
+        apply_batch: Callable[[DataFrame, int], None],
+        mode: str = "update",
     ) -> StreamingQuery:
         """Start passing each batch's new or updated rows, and its number, to `apply_batch`.
 
         After a failure the last batch is passed again, and must then have the same outcome.
         """
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), table)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(apply_batch)
+        return self.start(writer, table.meta / "stream")
 
     def upsert(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Start upserting the updated rows of a streaming aggregate into a table."""
         return self.maintain(rows, table, lambda batch, _: table.upsert(batch))
 
-    def _start(self, writer: DataStreamWriter, table: Table) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
+        """Start a stream at this site's pace."""
         spark = self.warehouse.spark
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = table.meta / "stream"
         writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint.path)
         # State partitions are never coalesced, so their default follows the cluster's size.
         cores = str(spark.sparkContext.defaultParallelism)
         with session_defaults(spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}):
             return writer.start()
 
+    def _rows(self, feed: Feed, max_files: int | None) -> DataFrame:
+        if self.folders:
+            return self.source.stream(feed, max_files, self.folders)
+        return self.source.stream(feed, max_files)
+
 
 def await_all(streams: Iterable[StreamingQuery]) -> None:
-    """Wait until the streams end. If one fails, stop the others and raise its error."""
+    """Wait until the streams end. If one fails or loses rows, stop the others and raise."""
     running = list(streams)
     try:
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(1)]
+            running = [stream for stream in running if not _has_ended(stream)]
     finally:
         for stream in running:
             stream.stop()
+
+
+def _has_ended(stream: StreamingQuery) -> bool:
+    has_ended = stream.awaitTermination(1)
+    for batch in stream.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            raise OutOfOrder(f"Batch {batch.batchId} dropped rows of a folder that came late.")
+    return has_ended

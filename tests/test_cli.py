@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from roadtally.catalog import all_queries, equivalent_sql
 from roadtally.cli import main
+from roadtally.functions.clock import Period
 from roadtally.jobs import latest_state, repairs
-from roadtally.sources.schemas import HABIT_STAGING, HABITS, SCORES
+from roadtally.models import oil_temperature
+from roadtally.models.linear import LinearModel
+from roadtally.sources.extracts import read_table
+from roadtally.sources.schemas import HABIT_STAGING, HABITS, PERIODIC, SCORES
+from roadtally.sources.warehouse import Warehouse
 from roadtally.streaming.ingest import distinct_accelerations
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -57,7 +64,7 @@ def test_backfills_and_merges(run, warehouse, odd_dir, capsys):
 
 
 def test_reports_run_on_a_loaded_warehouse_and_overwrite_nothing(run, warehouse, odd_dir, tmp_path):
-    run("load --feed warning_light")
+    run("load --feed warning_light --from 1900-01-01 --to 2100-01-01")
     output = str(tmp_path / "episodes")
     command = ["query", "warning_episodes", "--data", warehouse.root.path, "--output", output]
     main(command)
@@ -72,3 +79,22 @@ def test_validation_prints_its_counts_and_spares_its_input(warehouse, odd_dir, c
     assert "too_long" in capsys.readouterr().out
     with pytest.raises(ValueError, match="must differ"):
         main(["validate", "--data", f"{warehouse.root.path}/.", "--warehouse", warehouse.root.path])
+
+
+def test_a_query_keeps_its_table_or_model_in_the_chosen_warehouse(
+    spark, warehouse, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(Warehouse, "temporary")
+    folders, output = ["--data", sample_dir, "--warehouse", warehouse.root.path], tmp_path / "oil"
+    main(["query", "ignition_trips", *folders])
+    trips = warehouse.existing_table("ignition_trips").read()
+    assert assert_matches_sql(trips, equivalent_sql("ignition_trips"), sample_dir)
+
+    main(["query", "oil_temp_imputation", *folders, "--output", str(output)])
+    model = LinearModel.load(warehouse, oil_temperature.MODEL_NAME)
+    periodic, held_out = read_table(spark, sample_dir, PERIODIC), Period(first=date(2024, 2, 15))
+    estimates = oil_temperature.estimate_oil_temperature(periodic, model, held_out)
+    assert_same_rows(estimates, spark.read.parquet(str(output)))
+
+    with pytest.raises(ValueError, match="keeps no table"):
+        main(["query", "day_trips", *folders])

@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadtally.catalog import equivalent_sql
-from roadtally.functions.clock import Period, local_date
+from roadtally.functions.clock import ALL_TIME, Period, local_date, on_days
 from roadtally.jobs import latest_state, repairs
 from roadtally.jobs.intake import export_feeds, validate_feeds
-from roadtally.jobs.loads import feed_table
+from roadtally.jobs.loads import feed_table, load_feeds, store_arrivals
 from roadtally.jobs.scheduled import run_daily_scores, run_due_jobs, run_monthly_habits
+from roadtally.plans.scoreboard.trends import score_rolling_trend
 from roadtally.sources.extracts import read_feeds, read_table
 from roadtally.sources.landing import Landing
 from roadtally.sources.schemas import (
@@ -22,15 +24,16 @@ from roadtally.sources.schemas import (
     HABIT_FEEDS,
     HABIT_STAGING,
     HABITS,
+    PERIODIC,
     SCORE_FEEDS,
     SCORES,
     WARNINGS,
     SchemaError,
 )
 from roadtally.sources.warehouse import Warehouse
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.failures import stop_while_writing
-from tests.rows import arrow_table, feeds_of, sent, utc
+from tests.rows import arrow_table, feeds_of, frame, sent, utc
 
 FIRST_OF_MARCH = date(2024, 3, 1)
 
@@ -165,3 +168,67 @@ def test_validation_fails_if_a_later_file_lacks_a_column(warehouse, tmp_path):
     with pytest.raises(SchemaError, match="b.parquet: type"):
         validate_feeds(str(tmp_path), warehouse, [WARNINGS])
     assert not warehouse.root.exists()
+
+
+def test_a_report_sees_all_of_an_upsert_that_stopped_halfway(spark, landed, warehouse, odd_dir):
+    stocked(warehouse, SCORES, odd_dir)
+    with stop_while_writing(SCORES.name, rows_written=1):
+        run_daily_scores(landed, warehouse, date(2024, 1, 21))
+    after_the_stop = score_rolling_trend(spark, warehouse.root.path).collect()
+    assert run_daily_scores(landed, warehouse, date(2024, 1, 21)) > 1
+    assert_same_rows(score_rolling_trend(spark, warehouse.root.path), after_the_stop)
+
+
+def test_a_load_never_erases_rows_for_want_of_their_folder(spark, landed, warehouse, tmp_path):
+    january = Period.month(date(2024, 1, 1))
+    load_feeds(landed, warehouse, [ENGINE], january)
+    before = files_of(feed_table(warehouse, ENGINE))
+    expired = Landing(spark, str(tmp_path / "expired"))
+    expired.write(ENGINE, landed.read(ENGINE, Period(first=date(2024, 1, 21))))
+    for landing in (Landing(spark, landed.root.parent.path), expired):
+        with pytest.raises(FileNotFoundError):
+            load_feeds(landing, warehouse, [ENGINE], january)
+    for period in (ALL_TIME, Period(first=january.first), Period(last=january.last)):
+        with pytest.raises(ValueError, match="first and a last day"):
+            load_feeds(landed, warehouse, [ENGINE], period)
+    load_feeds(landed, warehouse, [ENGINE], Period.day(date(2022, 5, 5)))
+    assert before and files_of(feed_table(warehouse, ENGINE)) == before
+
+
+def test_a_load_reads_each_arriving_row_once(spark, landed, warehouse):
+    january, reads = Period.month(date(2024, 1, 1)), spark.sparkContext.accumulator(0)
+    arrivals = landed.read(ENGINE, january)
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    store_arrivals(feed_table(warehouse, ENGINE), arrivals.where(counted()), january)
+    assert reads.value == arrivals.count()
+    assert_same_rows(feed_table(warehouse, ENGINE).read().drop("local_date"), arrivals)
+
+
+def test_a_rescore_reads_only_folders_with_an_affected_day(spark, landing, warehouse, monkeypatch):
+    def noon(day):
+        return utc(f"2024-01-{day:02} 12:00")
+
+    engine = [sent("car", noon(day)) for day in range(1, 21)]
+    wrong_clock = {**engine[14], "timestamp": utc("1970-01-02 12:00")}
+    periodic = [sent("car", noon(12), lag, engine_coolant_temp=85 + lag) for lag in (-3, 3)]
+    landing.write(ENGINE, frame(spark, ENGINE, [*engine, wrong_clock]))
+    landing.write(PERIODIC, frame(spark, PERIODIC, periodic))
+    folders, build_features = set(), repairs.build_features
+
+    def recording(feeds):
+        folders.update(file.split("/")[-2] for rows in feeds.values() for file in rows.inputFiles())
+        return build_features(feeds)
+
+    monkeypatch.setattr(repairs, "build_features", recording)
+    for _ in range(2):
+        assert repairs.rescore_landed_days(landing, warehouse, Period.day(date(2024, 1, 15))) == 2
+    assert folders == {"day=09", "day=12", "day=15"}
+    rescored = warehouse.table(SCORES).read().select("analysis_date", "engine_coolant_temp_avg")
+    assert_same_rows(rescored, [(date(2024, 1, 12), 85.0), (date(1970, 1, 2), 0.0)])
+
+
+def test_scattered_days_reach_the_scan_as_separate_ranges(spark, sample_dir):
+    days = [date(1970, 1, 1), date(2024, 1, 20), date(2024, 1, 21), date(2024, 1, 23)]
+    rows = read_table(spark, sample_dir, ENGINE)
+    assert physical_plan(rows.where(on_days(days))).count("GreaterThanOrEqual(timestamp") == 3
+    assert_same_rows(rows.where(on_days(days)), rows.where(local_date().isin(days)))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import Period
-from roadtally.session import CHECKPOINT_DIR, new_workspace, shared_folder
+from roadtally.session import CHECKPOINT_DIR, new_workspace, session_defaults, shared_folder
 from roadtally.sources.extracts import read_table
 from roadtally.sources.schemas import COLLISIONS, DATE, TEXT, WHOLE, SchemaError, TableSpec, columns
 from tests.comparison import assert_same_rows
@@ -49,7 +49,7 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, table, counts):
         assert table.upsert(counts(NEWS)) == 2
         assert_same_rows(spark.read.parquet(table.folder.path).select("id", "day", "n"), MERGED)
     assert untouched and untouched <= files_in(table.folder.path)
-    assert not files_in(table.meta.path)
+    assert not files_in(table.meta.path) and not table.meta.glob("*/*")
 
 
 def test_an_upsert_without_rows_writes_nothing(table, counts):
@@ -125,11 +125,11 @@ def test_columns_are_matched_by_name_and_one_file_that_lacks_one_fails(spark, la
     unknown_damage = arrow_table(COLLISIONS, [{**IMPACTS[1], "damage": None}])
     reordered = unknown_damage.select(["timestamp", "damage", "vehicle_id"])
     pq.write_table(reordered, folder / "a b+c.parquet")
-    loaded = landing.read_checked(COLLISIONS, Period.month(ONE)).select("vehicle_id", "damage")
+    loaded = landing.read(COLLISIONS, Period.month(ONE)).select("vehicle_id", "damage")
     assert_same_rows(loaded, [("car", 1.0), ("car", 1.0), ("car", None)])
     pq.write_table(unknown_damage.select(["timestamp", "vehicle_id"]), folder / "short.parquet")
     with pytest.raises(SchemaError, match="short.parquet: damage should be double but is missing"):
-        landing.read_checked(COLLISIONS, Period.month(ONE))
+        landing.read(COLLISIONS, Period.month(ONE))
 
 
 def test_a_wrongly_typed_column_fails(spark, tmp_path):
@@ -146,3 +146,12 @@ def test_workspaces_lie_in_the_shared_folder_which_a_cluster_must_name(spark):
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(cluster)
+
+
+def test_a_default_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (session_defaults(spark, {"spark.roadtally.trial": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.roadtally.trial") == "on"
+    assert spark.conf.get("spark.roadtally.trial", None) is None

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from roadtally import cli
 from roadtally.catalog import equivalent_sql
 from roadtally.functions.clock import local_date
 from roadtally.sources.schemas import (
@@ -22,6 +23,7 @@ from roadtally.sources.schemas import (
     WARNINGS,
 )
 from roadtally.streaming import alerts, driving_sessions, fault_codes, ingest, live_scores
+from roadtally.streaming.gate import follow
 from roadtally.streaming.replays import catch_up, replay
 from roadtally.streaming.site import StreamSite, await_all
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -163,7 +165,8 @@ def test_a_late_row_joins_two_sessions_across_midnight_exactly_once(site, delive
 def test_a_collision_is_reported_at_once_and_matched_later(site, deliver):
     def matches():
         await_all(alerts.start_collision_alerts(site))
-        return alerts.collision_warnings(site.warehouse).select("collision_time", "warning_time")
+        stored = site.warehouse.table(alerts.COLLISION_ALERTS).folder
+        return stored.spark.read.parquet(stored.path).select("collision_time", "warning_time")
 
     deliver(COLLISIONS, sent("car", at(300)), sent("car", at(300)))
     assert_same_rows(matches(), [(at(300), None)] * 2)
@@ -195,6 +198,63 @@ def test_a_backlog_copied_out_of_order_loses_no_row(site, deliver):
     assert ingest.distinct_accelerations(site.warehouse).count() == 4
 
 
+def test_the_gate_works_off_a_backlog_in_small_steps_and_in_folder_order(site, deliver):
+    for days in (60, 0, 40, 20, 80):
+        deliver(ACCELERATIONS, sent("car", at(days * 86_400)))
+    job, stored_before = cli.STREAMS["deduplicate"], []
+
+    def start(step):
+        stored = ingest.distinct_accelerations(site.warehouse).collect()
+        stored_before.append(sorted((row.timestamp - at(0)).days for row in stored))
+        return job.start(step)
+
+    for _ in range(2):
+        await_all([follow(replace(site, max_files_per_batch=2), replace(job, start=start))])
+    assert stored_before == [[], [0, 20], [0, 20, 40, 60]]
+    assert ingest.distinct_accelerations(site.warehouse).count() == 5
+
+
+def test_a_running_gate_passes_on_each_feed_as_it_arrives(site, deliver):
+    gate = follow(replace(site, interval="100 milliseconds"), cli.STREAMS["collision-alerts"])
+    try:
+        deliver(COLLISIONS, sent("car", at(0)))
+        gate.processAllAvailable()
+        deliver(WARNINGS, sent("car", at(5), days_late=3))
+        gate.processAllAvailable()
+    finally:
+        gate.stop()
+    assert alerts.collision_warnings(site.warehouse).select("warning_time").collect() == [(at(5),)]
+
+
+def test_the_gate_stops_at_a_folder_whose_rows_would_be_lost(site, deliver, tmp_path):
+    def catch_up_with_gate():
+        await_all([follow(site, cli.STREAMS["deduplicate"])])
+        return ingest.distinct_accelerations(site.warehouse).count()
+
+    deliver(ACCELERATIONS, sent("car", at(8 * 86_400)))
+    assert catch_up_with_gate() == 1
+    deliver(ACCELERATIONS, sent("car", at(86_400)))
+    assert catch_up_with_gate() == 2
+    deliver(ACCELERATIONS, sent("car", at(0)), sent("car", WEEKS_LATER))
+    for _ in range(2):
+        with pytest.raises(Exception, match="files for 2024-01-10 came after those for 2024-01-18"):
+            catch_up_with_gate()
+    late_folder = Path(site.source.root.path, ACCELERATIONS.prefix, "year=2024/month=01/day=10")
+    late_folder.rename(tmp_path / "set aside")
+    assert catch_up_with_gate() == 3
+
+
+@pytest.mark.parametrize("name", ["deduplicate", "fault-codes"])
+def test_without_the_gate_a_folder_out_of_order_is_no_silent_loss(site, deliver, name):
+    job = cli.STREAMS[name]
+    for days_late in (0, 1):
+        deliver(*job.feeds, sent("car", WEEKS_LATER, days_late, dct_count=1))
+        await_all(job.start(site))
+    deliver(*job.feeds, sent("car", at(0), dct_count=0))
+    with pytest.raises(Exception, match="came late"):
+        await_all(job.start(site))
+
+
 # Each stream's feeds, how it is started, and how its result is read.
 STREAMS = {
     "stream_telemetry_ingest": (SCORE_FEEDS, ingest.start_ingest, ingest.ingested_days),
