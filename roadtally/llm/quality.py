@@ -29,6 +29,10 @@ _TALLIES = "lang string, word string, class long, per_mille long, n long"
 # The common words that mark running text, such as articles and prepositions, are short.
 _COMMON_WORD_LENGTH = 5
 
+# Texts with such shares of these characters shape no profile. They may still be close to one.
+_MAX_CLUTTER_IN_PROSE = 0.05
+_MAX_CAPITALS_IN_PROSE = 0.25
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -68,15 +72,16 @@ def fit_profiles(
     min_documents: int = 10,
     max_languages: int = 500,
 ) -> dict[str, Profile]:
-    """Profile each `lang` on all its documents that are long and varied enough, in one pass.
+    """Profile each `lang`, in one pass, on all its documents that are plainly running text.
 
-    Class shares are medians over documents, which a minority of junk does not move. Profiles are
-    made for the `max_languages` largest languages with `min_documents`. Null is the language "".
+    That keeps out junk even where copies of it outnumber a language, and class shares are medians,
+    which what remains of it does not move. Profiles are made for the `max_languages` largest
+    languages with `min_documents` such documents. Null is the language "".
     """
 
     def tally(texts: pa.Array, langs: pa.Array) -> Columns:
         statistics = measure(texts)
-        passed = ~rules.base_failed(statistics)
+        passed = ~rules.base_failed(statistics) & _reads_as_prose(statistics)
         texts, langs = texts.filter(passed), langs.filter(passed)
         words = Words(texts, ALPHANUMERIC, lower=True)
         text, short_words = _short_words(words)
@@ -212,6 +217,12 @@ def _verdicts(
     }
 
 
+def _reads_as_prose(statistics: TextStatistics) -> np.ndarray:
+    share = dict(zip(CHARACTER_CLASSES, _shares(statistics.classes).T))
+    clutter = share["digit"] + share["exclamation"] + share["symbol"]
+    return (clutter < _MAX_CLUTTER_IN_PROSE) & (share["upper case"] < _MAX_CAPITALS_IN_PROSE)
+
+
 def _short_words(words: Words) -> tuple[np.ndarray, pa.Array]:
     """The words that are short enough to be common ones, and the text of each."""
     is_character = np.frombuffer(words.data, np.uint8) >> 6 != 0b10

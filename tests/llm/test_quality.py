@@ -39,9 +39,10 @@ def brute_force(text):
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    """Fitted on two languages, of which a quarter of the documents are junk."""
+    """Fitted on two languages, of which one is outnumbered by copies of junk."""
     texts = [(prose(n, 200, lang), lang) for n, lang in enumerate(["en", "de"] * 30)]
     texts += [(text.replace(" ", "### "), lang) for text, lang in texts[:20]]
+    texts += [(texts[1][0].replace(" ", " | "), "de")] * 100
     return fit_profiles(in_languages(spark, [(n, *row) for n, row in enumerate(texts)]))
 
 
