@@ -42,6 +42,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 
 class Subtree(NamedTuple):
     """An element that holds `pieces[first:end]`: `chars` characters, `link_chars` of them in links.
@@ -86,7 +89,8 @@ class Page:
         self._close_from(0)
 
     def _add_text(self, text: str) -> None:
-        text = unescape(text)
+        if "&" in text:
+            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self.pieces.append(text)
         if words := " ".join(text.split()):
             self._contents[-1].append(words)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
+from heapq import heappop, heappush, nsmallest
 from itertools import count, pairwise
 
 import numpy as np
@@ -22,6 +22,9 @@ _SCORE_STEP = 2.0**-16
 # No UTF-8 text holds this byte, so no piece reaches across it.
 _SEPARATOR = 0xFF
 
+# The heap of a search is cut back once it has this many times the entries that can matter.
+_HEAP_SLACK = 32
+
 
 class PieceModel:
     """A SentencePiece model that loses nothing: it has byte pieces and does not normalise text.
@@ -110,7 +113,7 @@ class Lattice:
         self.paths, self.gaps = self._trace_back(ends)
 
     def _trace_back(self, ends: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-        """Follow the best edges back. A second best path leaves them once, where that is cheapest."""
+        """Follow the best edges back. The second best path leaves them where that costs least."""
         best_edge = np.full(len(self._rank), -1)
         lossless = np.flatnonzero(self._losses == 0)
         np.maximum.at(best_edge, ends[lossless], lossless)
@@ -127,21 +130,25 @@ class Lattice:
         counts = np.bincount(self._word_of[on_path], minlength=len(gaps))
         return as_lists(self._ids[best_edge[on_path]], counts), gaps
 
-    def best_first(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All ways to spell these words in a row, best first: their loss and each word's pieces.
+    def n_best(self, words: Sequence[int], n: int) -> list[tuple[float, list[list[int]]]]:
+        """The `n` best ways to spell these words in a row: their loss and each word's pieces.
 
         This is an A* search from the end. The forward score of a node is exactly the best that the
         way to it can add, so a partial path is ranked by its best completion, that is by the losses
-        of its edges. Ties go to the newest entry, so every path popped is on the way to a result.
+        of its edges. Ties go to the newest entry, so every path popped is on the way to a result,
+        and only the first `n` of the heap can ever be.
         """
+        results = []
         newest_first = count(0, -1)
         heap = [(0.0, next(newest_first), len(words) - 1, self._last_nodes[words[-1]], None)]
-        while heap:
+        while heap and len(results) < n:
+            if len(heap) > _HEAP_SLACK * n:
+                heap = nsmallest(n, heap)
             loss, _, place, node, tail = heappop(heap)
             edges = self._edges_to(node)
             if edges.start == edges.stop:
                 if not place:
-                    yield loss, _unrolled(tail, len(words))
+                    results.append((loss, _unrolled(tail, len(words))))
                     continue
                 place -= 1
                 edges = self._edges_to(self._last_nodes[words[place]])
@@ -149,6 +156,7 @@ class Lattice:
             for extra, start, piece in zip(*steps):
                 entry = loss + extra, next(newest_first), place, start, (place, piece, tail)
                 heappush(heap, entry)
+        return results
 
     def _edges_to(self, node: int) -> slice:
         rank = self._rank.item(node)

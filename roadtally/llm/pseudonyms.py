@@ -200,7 +200,7 @@ def _greatest_up_to(number: Column, lowest: int, *steps: int) -> Column:
 
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
-_EMAIL = r"[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,8}[A-Za-z]{2,}"
+_EMAIL = r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}"
 _NORTH_AMERICAN_PHONE = (
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 )
@@ -221,6 +221,6 @@ _FORMATS = [(_EMAIL, _email), *_NUMBER_FORMATS]
 # A number is no part of a longer word or decimal, but a time of day may follow it.
 _ANY_NUMBER = "|".join(pattern for pattern, _ in _NUMBER_FORMATS)
 _ANY_VALUE = (
-    rf"(?<!\w)(?:(?<![.%+-]){_EMAIL}"
+    rf"(?<!\w)(?:{_EMAIL}"
     rf"|(?=[\dA-Z+(])(?<!\d\.)(?:{_ANY_NUMBER})(?:(?=T\d\d:)|(?!\w|\.\d)))"
 )

@@ -7,7 +7,7 @@ paths differ from it only in the N - 1 words with the closest runners-up, so A*
 
 from __future__ import annotations
 
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +107,7 @@ def _alternatives(
     if not len(closest):
         return []
     starts, ends = (first_pieces[[closest, closest + 1]] - first_pieces[0]).tolist()
-    (_, best), *others = islice(lattice.best_first(words[closest]), n_best)
+    (_, best), *others = lattice.n_best(words[closest], n_best)
     return [
         (score - loss, [edit for edit, old in zip(zip(starts, ends, path), best) if edit[2] != old])
         for loss, path in others

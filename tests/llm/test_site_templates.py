@@ -73,6 +73,7 @@ MARKUP = {
     "<form><div class=with-sidebar><h1>Title</h1><p>a long text</div></form>": "Title a long text",
     "<ul><li class=ad>buy<li>text</ul><table><tr><td class=menu>m<td>cell</table>": "text cell",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
+    "&#" + "7" * 5_000 + ";": "\N{REPLACEMENT CHARACTER}",
     "plain text": "plain text",
     "<a href='cut off": "",
     "": "",
