@@ -60,9 +60,10 @@ def train_from_labels(
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
     labelled, toxic = verdicts.select(F.count("*"), F.count_if("toxic")).first()
-    confirmed = _sample(verdicts.where("toxic").select("doc_id"), toxic, training.max_positives)
-    positives = documents.join(F.broadcast(confirmed), "doc_id", "left_semi")
-    return train(positives, documents, (toxic + 0.1) / (labelled + 1), training)
+    drawn = _drawn(verdicts.where("toxic"), training.max_positives, is_positive=True).union(
+        _drawn(documents, training.max_unlabelled, is_positive=False)
+    )
+    return _fit(_texts_of(documents, drawn), (toxic + 0.1) / (labelled + 1), training)
 
 
 def train(
@@ -70,9 +71,34 @@ def train(
 ) -> ToxicityModel:
     """Train on bounded samples of toxic texts and of texts of which a share `prior` is toxic.
 
-    Words are counted and chosen in Spark. Only the chosen words of the samples are collected.
-    Without texts of either kind, or without a telling word, every text scores `prior`.
+    Samples are drawn by `doc_id`: one text for an id, and none without. Words are counted and
+    chosen in Spark, and only the chosen words of the samples are collected. Without texts of either
+    kind, or without a telling word, every text scores `prior`.
+    """
+    toxic = _texts_of(positives, _drawn(positives, training.max_positives, is_positive=True))
+    mixed = _texts_of(unlabelled, _drawn(unlabelled, training.max_unlabelled, is_positive=False))
+    return _fit(toxic.union(mixed), prior, training)
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add `score`, from 0 to 1: how likely it is that the text is toxic.
+
+    Every row is returned and scored on its whole text alone. A null or empty text scores like any
+    other without a telling word.
     """
+
+    def score(texts: pa.Array) -> Columns:
+        words = Words(texts, ALPHANUMERIC, lower=True)
+        feature = pd.Index(model.words).get_indexer(words.hashes().view(np.int64))
+        found = np.flatnonzero(feature >= 0)
+        pairs = np.unique(words.text_numbers(found) << 32 | feature[found])
+        margins = np.bincount(pairs >> 32, model.weights[pairs.astype(np.int32)], len(texts))
+        return {"score": _sigmoid(margins + model.bias)}
+
+    return annotate(documents, score, "score double", text_of("text"))
+
+
+def _fit(texts: DataFrame, prior: float, training: Training) -> ToxicityModel:
     if not 0 < prior < 1:
         raise ValueError("The class prior lies between 0 and 1.")
 
@@ -81,16 +107,9 @@ def train(
         per_text = np.split(words.hashes().view(np.int64), words.first[1:-1])
         return {"is_positive": is_positive, "words": [np.unique(own) for own in per_text]}
 
-    def sample(rows: DataFrame, limit: int, is_positive: bool) -> DataFrame:
-        rows = rows.select(F.xxhash64("doc_id", "text").alias("key"), text_of("text").alias("text"))
-        keys = F.broadcast(_sample(rows.select("key"), rows.count(), limit))
-        drawn = rows.join(keys, "key", "left_semi").distinct()
-        return drawn.select("text", F.lit(is_positive).alias("is_positive"))
-
-    texts = sample(positives, training.max_positives, True)
-    texts = texts.union(sample(unlabelled, training.max_unlabelled, False))
     ddl = "is_positive boolean, words array<long>"
-    examples = materialise(summarise(texts, distinct_words, ddl, *map(F.col, texts.columns)))
+    inputs = F.col("text"), F.col("is_positive")
+    examples = materialise(summarise(texts, distinct_words, ddl, *inputs))
     features = _telling_words(examples, training)
 
     def chosen_words(words: pa.ListArray, is_positive: pa.Array) -> Columns:
@@ -98,35 +117,23 @@ def train(
         found = (index.get_indexer(own.values.to_numpy()) for own in words)
         return {"is_positive": is_positive, "features": [own[own >= 0] for own in found]}
 
-    ddl = "is_positive boolean, features array<long>"
+    ddl = "is_positive boolean, features array<int>"
     table = summarise(examples, chosen_words, ddl, F.col("words"), F.col("is_positive"))
     table = table.groupBy("is_positive", "features").count().orderBy("is_positive", "features")
     weights = _minimise_risk(table.toArrow(), len(features), prior, training)
     return ToxicityModel(features, weights[:-1], float(weights[-1]))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1: how likely it is that the text is toxic.
-
-    Every row is returned and scored on its whole text alone. A null or empty text scores like any
-    other without a telling word.
-    """
-
-    def score(texts: pa.Array) -> Columns:
-        words = Words(texts, ALPHANUMERIC, lower=True)
-        feature = pd.Index(model.words).get_indexer(words.hashes().view(np.int64))
-        found = np.flatnonzero(feature >= 0)
-        pairs = np.unique(words.text_numbers(found) << 32 | feature[found])
-        margins = np.bincount(pairs >> 32, model.weights[pairs.astype(np.int32)], len(texts))
-        return {"score": _sigmoid(margins + model.bias)}
-
-    return annotate(documents, score, "score double", text_of("text"))
+def _drawn(rows: DataFrame, limit: int, is_positive: bool) -> DataFrame:
+    """At most `limit` of the ids, by lot: the same ones in every run and retry."""
+    ids, lot = rows.select("doc_id").dropna().distinct(), F.xxhash64(F.lit(is_positive), "doc_id")
+    thinned = ids.where(F.pmod(lot, max(ids.count(), 1)) < limit)
+    return thinned.orderBy(lot).limit(limit).withColumn("is_positive", F.lit(is_positive))
 
 
-def _sample(rows: DataFrame, count: int, limit: int) -> DataFrame:
-    """At most `limit` distinct ones of `count` rows: the same ones in every run and retry."""
-    lot = F.xxhash64(F.lit(limit), *rows.columns)
-    return rows.where(F.pmod(lot, max(count, 1)) < limit).distinct().orderBy(lot).limit(limit)
+def _texts_of(documents: DataFrame, drawn: DataFrame) -> DataFrame:
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy("doc_id", "is_positive").agg(F.min(text_of("text")).alias("text"))
 
 
 def _telling_words(examples: DataFrame, training: Training) -> np.ndarray:
