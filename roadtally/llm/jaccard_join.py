@@ -18,7 +18,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +28,23 @@ from pyspark.sql import functions as F
 from roadtally.llm.arrays import equal_runs, offsets_of
 from roadtally.llm.batches import Columns, text_of
 from roadtally.llm.components import connected_components
-from roadtally.llm.divide_skip import InvertedLists
+from roadtally.llm.jaccard_tile import Link, Tile
 from roadtally.llm.postings import Postings, SharedPostings, find_shared
 from roadtally.llm.words import RollingHash, Words
 from roadtally.session import materialise, unused_name
 
-# `digest` names a set. The last three columns are null unless the set may have a partner:
-# its shingles that occur elsewhere, its blocks by importance, and how common its shingles are.
+# `digest` names a set. The last three columns are null unless the set may have a partner: its
+# shingles that occur elsewhere, how common they are, and its blocks by importance. `reach` is the
+# size of the largest partner whose rarest shingle in common can be one of that block.
 _DOCUMENTS = """
     doc_id long, text_hash long, serial long, digest string, size long,
-    shingles array<long>, blocks array<long>, typicality double
+    shingles array<long>, typicality double, blocks array<struct<block: long, reach: long>>
 """
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 
+# Toward the size of a tile a set counts as this many shingles more, so that tiny ones fill it too.
+_SET_OVERHEAD = 100
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -105,7 +108,7 @@ def similar_pairs(
     rows = _index(documents, similarity)
     sets = _distinct_sets(rows)
     tiles = _tiles_across_components(sets.withColumn("component", F.col("node")))
-    links = _search(tiles, sets, similarity, _Tile.all_links).distinct()
+    links = _search(tiles, sets, similarity, Tile.all_links).distinct()
     names = materialise(rows.groupBy("digest").agg(F.min("doc_id").alias("set_id")))
     named = sets.join(names, "digest").select("node", "set_id")
     pairs = links.join(named.toDF("a", "one"), "a").join(named.toDF("b", "other"), "b")
@@ -125,13 +128,13 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """
     rows = _index(documents, similarity)
     sets = _distinct_sets(rows)
-    stars = _search(_tiles_around_anchors(sets), sets, similarity, _Tile.spanning_links)
+    stars = _search(_tiles_around_anchors(sets), sets, similarity, Tile.spanning_links)
     labelled = materialise(
         sets.join(stars.selectExpr("a AS node", "b AS anchor"), "node", "left").selectExpr(
-            "node", "digest", "blocks", "weight", "coalesce(anchor, node) AS component"
+            "node", "digest", "size", "blocks", "weight", "coalesce(anchor, node) AS component"
         )
     )
-    links = _search(_tiles_across_components(labelled), sets, similarity, _Tile.spanning_links)
+    links = _search(_tiles_across_components(labelled), sets, similarity, Tile.spanning_links)
     merges = connected_components(links).toDF("component", "root")
     roots = labelled.join(merges, "component", "left")
     roots = materialise(roots.selectExpr("digest", "coalesce(root, component) AS root"))
@@ -174,18 +177,28 @@ def _index(documents: DataFrame, similarity: Similarity) -> DataFrame:
         for start, count in zip(*equal_runs(shared.owners[by_owner])):
             own = by_owner[start : start + count]
             row = shared.owners[own[0]] - result["serial"][0]
-            spare = count - math.ceil(ratio * result["size"][row])
+            size = result["size"][row]
+            spare = count - math.ceil(ratio * size)
             if spare >= 0:
                 rarest = own[np.lexsort([shared.hashes[own], shared.lengths[own]])[: spare + 1]]
-                blocks, shingles_in = np.unique(shared.heads[rarest], return_counts=True)
+                result["blocks"][row] = _blocks(shared.heads[rarest], size, int(count), ratio)
                 result["shingles"][row] = np.sort(shared.hashes[own])
-                result["blocks"][row] = blocks[np.argsort(-shingles_in, kind="stable")]
-                result["typicality"][row] = np.log(shared.lengths[own]).sum() / result["size"][row]
+                result["typicality"][row] = np.log(shared.lengths[own]).sum() / size
         return result
 
     return find_shared(documents, post, finish, _DOCUMENTS)
 
 
+def _blocks(heads: np.ndarray, size: int, n_shared: int, ratio: Fraction) -> list[tuple[int, int]]:
+    """The block and the reach for each of `heads`, which go with a set's rarest shared shingles."""
+    blocks, rarer, shingles_in = np.unique(heads, return_index=True, return_counts=True)
+    main_first = np.argsort(-shingles_in, kind="stable")
+    return [
+        (block, (n_shared - missed) * (1 + ratio) // ratio - size)
+        for block, missed in zip(blocks[main_first].tolist(), rarer[main_first].tolist())
+    ]
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     words = Words(texts, lower=True)
@@ -202,13 +215,13 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     alike = (F.first(name).alias(name) for name in ("size", "shingles", "blocks", "typicality"))
     sets = rows.where("shingles IS NOT NULL").groupBy("digest")
     sets = sets.agg(F.min("serial").alias("node"), *alike)
-    return materialise(sets.withColumn("weight", F.size("shingles")))
+    return materialise(sets.withColumn("weight", F.size("shingles") + _SET_OVERHEAD))
 
 
 def _tiles_around_anchors(sets: DataFrame) -> _Layout:
     """Let each set meet the most typical set of its main block, which comes first in any tile."""
     members = sets.selectExpr(
-        "blocks[0] AS block", "node", "node AS component", "weight", "typicality"
+        "blocks[0].block AS block", "node", "node AS component", "weight", "typicality"
     )
     blocks = members.groupBy("block").agg(
         F.count("*").alias("components"),
@@ -221,7 +234,14 @@ def _tiles_around_anchors(sets: DataFrame) -> _Layout:
 
 def _tiles_across_components(labelled: DataFrame) -> _Layout:
     """In all of its blocks, let each set outside the largest component meet every other set."""
-    members = labelled.select(F.explode("blocks").alias("block"), "node", "component", "weight")
+    members = labelled.select(F.inline("blocks"), "node", "component", "size", "weight")
+    mixed = members.groupBy("block").agg(
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("farthest"),
+        (F.min("component") < F.max("component")).alias("is_mixed"),
+    )
+    members = members.join(materialise(mixed.where("is_mixed")), "block")
+    members = materialise(members.where("reach >= smallest AND size <= farthest"))
     components = members.groupBy("block", "component").agg(F.sum("weight").alias("weight"))
     blocks = components.groupBy("block").agg(
         F.count("*").alias("components"),
@@ -262,13 +282,13 @@ def _search(
     layout: _Layout,
     sets: DataFrame,
     similarity: Similarity,
-    links_of: Callable[[_Tile], Iterator[tuple[int, int, float]]],
+    links_of: Callable[[Tile], Iterator[Link]],
 ) -> DataFrame:
     """The links `a`, `b`, `jaccard` between components that `links_of` finds in each tile."""
     ratio = similarity.ratio
 
     def search_tile(members: pa.Table) -> pa.Table:
-        links = [dict(zip(_LINKS.names, link)) for link in links_of(_Tile(members, ratio))]
+        links = [link._asdict() for link in links_of(Tile(members, ratio))]
         return pa.Table.from_pylist(links, _LINKS)
 
     return (
@@ -277,68 +297,3 @@ def _search(
         .groupBy("block", "low", "high")
         .applyInArrow(search_tile, "a long, b long, jaccard double")
     )
-
-
-class _Tile:
-    """The sets of one tile, the most typical first, and an index of those that are still open."""
-
-    def __init__(self, members: pa.Table, ratio: Fraction):
-        order = np.lexsort([members["node"].to_numpy(), -members["typicality"].to_numpy()])
-        shingles = members["shingles"]
-        self._shingles = [shingles[row].values.to_numpy() for row in order]
-        self._sizes = members["size"].to_numpy()[order]
-        self._components = members["component"].to_numpy()[order].tolist()
-        self._shared, self._all = ratio.as_integer_ratio()
-        self._is_open = np.ones(len(order), bool)
-        self._n_open = len(order)
-        self._indexed = None
-
-    def all_links(self) -> Iterator[tuple[int, int, float]]:
-        """Every link, from the smaller component to the larger."""
-        for member, component in enumerate(self._components):
-            self._close([member])
-            for partner, jaccard in self._partners(member):
-                yield *sorted([component, self._components[partner]]), jaccard
-
-    def spanning_links(self) -> Iterator[tuple[int, int, float]]:
-        """A link from each component to the first one from which links lead to it.
-
-        A set that is found leaves the index and becomes a query, so no pair is compared whose sets
-        are known to be connected.
-        """
-        unreached: dict[int, list[int]] = {}
-        for member, component in enumerate(self._components):
-            unreached.setdefault(component, []).append(member)
-        for origin in list(unreached):
-            queries = self._close(unreached.pop(origin, []))
-            while queries and self._n_open:
-                for partner, jaccard in self._partners(heappop(queries)):
-                    if reached := unreached.pop(self._components[partner], None):
-                        yield self._components[partner], origin, jaccard
-                        for member in self._close(reached):
-                            heappush(queries, member)
-
-    def _close(self, members: list[int]) -> list[int]:
-        self._is_open[members] = False
-        self._n_open -= len(members)
-        return members
-
-    def _partners(self, member: int) -> list[tuple[int, float]]:
-        """The open sets that link with this one, and their similarity to it."""
-        if not self._n_open:
-            return []
-        if self._indexed is None or 2 * self._n_open <= len(self._indexed):
-            self._indexed = np.flatnonzero(self._is_open)
-            self._lists = InvertedLists([self._shingles[other] for other in self._indexed])
-            self._smallest = int(self._sizes[self._indexed].min())
-        size, shared, whole = int(self._sizes[member]), self._shared, self._all
-        # J >= t means overlap >= t * size, and overlap >= t / (1 + t) * (size + other size).
-        least = -min(-shared * size // whole, -shared * (size + self._smallest) // (shared + whole))
-        found, overlaps = self._lists.search(self._shingles[member], least)
-        others = self._indexed[found]
-        unions = size + self._sizes[others] - overlaps
-        return [
-            (other, overlap / union)
-            for other, overlap, union in zip(others.tolist(), overlaps.tolist(), unions.tolist())
-            if self._is_open[other] and whole * overlap >= shared * union
-        ]

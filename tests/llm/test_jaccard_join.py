@@ -114,12 +114,26 @@ def test_the_work_on_a_large_group_of_near_copies_grows_with_its_size(spark, mon
         shipped.append(layout.tiles(similarity.tile_shingles).count())
         return search(layout, sets, similarity, links_of)
 
+    def edited(number):
+        """Every fifth copy has seven new words, too many to link with any other."""
+        places = range(5 + number % 20, 180, 175 if number % 5 else 25)
+        return " ".join(f"w{number}" if place in places else word for place, word in enumerate(words))
+
     monkeypatch.setattr(jaccard_join, "_search", counting_search)
     words = prose(1, 200).split()
-    rows = [(n, " ".join([*words[: n % 200], f"w{n}", *words[n % 200 :]])) for n in range(1_500)]
-    found = near_duplicate_groups(documents(spark, rows), Similarity(tile_shingles=10_000))
-    assert set(by_id(found, "component_id").values()) == {0}
-    assert sum(shipped) < 4 * len(rows)
+    rows = documents(spark, [(number, edited(number)) for number in range(1_500)])
+    found = by_id(near_duplicate_groups(rows, Similarity(tile_shingles=10_000)), "component_id")
+    assert found == {number: 1 if number % 5 else number for number in range(1_500)}
+    assert sum(shipped) < 4 * len(found)
+
+
+def test_a_retried_task_numbers_its_rows_alike_in_whatever_order_it_reads_them(spark):
+    rows = documents(spark, families(5)).coalesce(1)
+    forwards, backwards = (
+        jaccard_join._index(rows.sort("text", ascending=way).checkpoint(), Similarity())
+        for way in (True, False)
+    )
+    assert_same_rows(forwards, backwards)
 
 
 def test_one_row_of_each_component_stays(spark):
