@@ -1,4 +1,4 @@
-"""Packing conversations into prefix trees, so that the turns they begin with are trained on once."""
+"""Packing conversations into prefix trees, so that shared opening turns are trained on once."""
 
 from __future__ import annotations
 

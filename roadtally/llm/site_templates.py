@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import accumulate, compress, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -128,7 +128,7 @@ def _main_text(
     page: Page, recurring: Mapping[int, tuple[int, float]], rule: TemplateRule
 ) -> tuple[str, int]:
     """The page's main text, and how many template blocks it has lost."""
-    page_chars = sum(len(piece.strip()) for piece in page.pieces)
+    page_chars = _chars(page, repeat(True))
     furniture, headers, articles, link_lists = [], [], [], []
     for subtree in page.subtrees:
         names = _names(subtree.attributes) if subtree.attributes else ()
@@ -150,8 +150,10 @@ def _main_text(
     in_furniture = _within(page, furniture)
     articles = [subtree for subtree in articles if not in_furniture[subtree.first]]
     template = [subtree for subtree in page.subtrees if subtree.digest in recurring]
-    if articles:
-        wanted = _within(page, articles)
+    wanted = _within(page, articles)
+    # A few teasers that are marked as articles do not tell where the main text is.
+    unmarked = _chars(page, (not (one or other) for one, other in zip(wanted, in_furniture)))
+    if any(subtree.has_headline for subtree in articles) or 2 * _chars(page, wanted) > unmarked:
         template = [s for s in template if not wanted[s.first]] + _template_in_article(
             page, [s for s in template if wanted[s.first]], wanted, recurring, rule
         )
@@ -176,10 +178,9 @@ def _template_in_article(
         if recurring[subtree.digest][0] >= rule.article_pages
         and recurring[subtree.digest][1] >= rule.article_share
     ]
-    if not template:
-        return []
-    lost = sum(map(len, compress(page.pieces, _within(page, template))))
-    return template if 2 * lost < sum(map(len, compress(page.pieces, in_article))) else []
+    if template and 2 * _chars(page, _within(page, template)) < _chars(page, in_article):
+        return template
+    return []
 
 
 def _names(attributes: str) -> set[str]:
@@ -195,6 +196,10 @@ def _names(attributes: str) -> set[str]:
     return names
 
 
+def _chars(page: Page, chosen: Iterable[bool]) -> int:
+    return sum(map(len, map(str.strip, compress(page.pieces, chosen))))
+
+
 def _within(page: Page, subtrees: Iterable[Subtree]) -> list[bool]:
     """For each piece of the page, whether one of these subtrees holds it."""
     changes = [0] * (len(page.pieces) + 1)

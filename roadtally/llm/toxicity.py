@@ -21,6 +21,9 @@ from roadtally.llm.batches import Columns, annotate, summarise, text_of
 from roadtally.llm.words import ALPHANUMERIC, Words
 from roadtally.session import materialise
 
+# The share of toxic text that is assumed. It weighs as much as one label.
+_PRIOR_WITHOUT_LABELS = 0.1
+
 
 @dataclass(frozen=True)
 class Training:
@@ -63,7 +66,8 @@ def train_from_labels(
     drawn = _drawn(verdicts.where("toxic"), training.max_positives, is_positive=True).union(
         _drawn(documents, training.max_unlabelled, is_positive=False)
     )
-    return _fit(_texts_of(documents, drawn), (toxic + 0.1) / (labelled + 1), training)
+    prior = (toxic + _PRIOR_WITHOUT_LABELS) / (labelled + 1)
+    return _fit(_texts_of(documents, drawn), prior, training)
 
 
 def train(

@@ -54,7 +54,7 @@ def brute_force(rows, similarity):
 
 
 def families(seed):
-    """Chains and clouds of edited copies, many of them close to any threshold, with a shared part."""
+    """Chains and clouds of edited copies, many close to any threshold, some with a shared part."""
     chance = random.Random(seed)
     passage, texts = prose(chance, 25).split(), []
     for _ in range(12):
@@ -117,7 +117,7 @@ def test_the_work_on_a_large_group_of_near_copies_grows_with_its_size(spark, mon
     def edited(number):
         """Every fifth copy has seven new words, too many to link with any other."""
         places = range(5 + number % 20, 180, 175 if number % 5 else 25)
-        return " ".join(f"w{number}" if place in places else word for place, word in enumerate(words))
+        return " ".join(f"w{number}" if at in places else word for at, word in enumerate(words))
 
     monkeypatch.setattr(jaccard_join, "_search", counting_search)
     words = prose(1, 200).split()

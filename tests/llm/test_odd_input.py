@@ -57,7 +57,8 @@ def test_every_odd_row_comes_back_once(spark, name):
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_no_rows_give_no_rows(spark, name):
-    assert OPERATORS[name](frame(spark, [], "doc_id long, text string, lang string")).collect() == []
+    rows = frame(spark, [], "doc_id long, text string, lang string")
+    assert OPERATORS[name](rows).collect() == []
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -73,6 +74,7 @@ def test_other_columns_are_kept_unless_a_result_has_their_name(spark, name):
 @pytest.mark.parametrize("name", KEEP_EVERY_ROW)
 def test_bytes_that_are_no_utf8_do_not_fail_a_job(spark, name):
     # Deliberately corrupted text, made up for the test.
-    rows = frame(spark, [(4, b"caf\xe9 \xff 1 \xf0\x9f", "en")], "doc_id long, raw binary, lang string")
+    raw = b"caf\xe9 \xff 1 \xf0\x9f"
+    rows = frame(spark, [(4, raw, "en")], "doc_id long, raw binary, lang string")
     result = OPERATORS[name](rows.withColumn("text", F.col("raw").cast("string")))
     assert len(result.withColumn("text", F.hex("text")).collect()) == 1

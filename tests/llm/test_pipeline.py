@@ -27,7 +27,8 @@ def data_folder(spark, folder, rows, **more_columns):
     columns = {"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.length("text").cast("long")}
     table = documents(spark, rows).withColumns(columns | more_columns)
     table.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -68,3 +69,10 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))
     assert "piece_ids" in result.columns and result.collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_only_the_first_stage_drops_texts_without_words(spark, tmp_path, name, stage):
+    data_dir = data_folder(spark, tmp_path, [(1, None), (2, ""), (None, " ")])
+    kept = by_id(stage(spark, read_corpus_table(spark, data_dir, "documents"), data_dir), "text")
+    assert kept == ({} if name == "quality" else {1: None, 2: "", None: " "})

@@ -1,4 +1,4 @@
-"""The counts against plain Python, and the verdicts against made-up junk and the sample's labels."""
+"""The counts against plain Python, and the verdicts against made-up junk and given labels."""
 
 from __future__ import annotations
 

@@ -31,9 +31,10 @@ def brute_force(rows, window):
 
 
 def assert_matches_brute_force(spark, rows, window):
+    result = remove_repeated_passages(documents(spark, rows), window).collect()
     found = [
-        (row.doc_id, row.n_words, row.n_removed, None if row.text is None else spaced_words(row.text))
-        for row in remove_repeated_passages(documents(spark, rows), window).collect()
+        (doc_id, n_words, n_removed, None if text is None else spaced_words(text))
+        for doc_id, text, n_words, n_removed, _ in result
     ]
     assert any(n_removed for _, _, n_removed, _ in found)
     assert_same_rows(found, brute_force(rows, window))

@@ -75,7 +75,8 @@ def test_random_tokens_fail_each_test_about_as_often_as_its_level_says(encoding)
 
 
 def test_each_test_sees_its_own_kind_of_order():
-    tests = battery("00ff0f0f000ff0fff00f0ff00f0f00ff", "0123456789abcdef" * 4, "08192a3b4c5d6e7f" * 2)
+    counting, alternating = "0123456789abcdef" * 4, "08192a3b4c5d6e7f" * 2
+    tests = battery("00ff0f0f000ff0fff00f0ff00f0f00ff", counting, alternating)
     assert tests.p_uniform[0] < 1e-9 and tests.p_runs[0] > 0.1
     assert tests.p_uniform[1] > 0.9 and tests.p_serial[1] < 1e-6
     assert tests.p_uniform[2] > 0.9 and tests.p_runs[2] < 1e-6

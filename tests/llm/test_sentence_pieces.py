@@ -41,10 +41,10 @@ def unigram_model_file(pieces, keeps_spaces=True):
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    entries = (
-        field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
-        for piece, score, kind in pieces
-    )
+    def entry(piece, score, kind):
+        return field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    entries = (entry(*triple) for triple in pieces)
     unigram_with_bytes = field(2, b"\x18\x01\x98\x02\x01")
     return b"".join(entries) + unigram_with_bytes + field(3, bytes([0x20, not keeps_spaces]))
 
@@ -60,7 +60,8 @@ def test_the_n_best_are_the_top_of_all_segmentations(spark, model, library):
         known = [(n, ids) for n, ids in options if ids != [library.unk_id()]]
         return [ids + rest for n, ids in known for rest in all_spellings(text[n:])]
 
-    texts = ["tokenisation", "to be or", "aaaaaaaaaa", "the the the", "a", "\n", "x 𝔘\n  é漢", "12.5%"]
+    texts = ["tokenisation", "to be or", "aaaaaaaaaa", "the the the", "a"]
+    texts += ["\n", "x 𝔘\n  é漢", "12.5%"]
     for text, found in zip(texts, n_best(spark, model, texts, 12)):
         spellings = all_spellings("▁" + text.replace(" ", "▁"))
         scores = sorted((model.scores[ids].sum() for ids in spellings), reverse=True)

@@ -68,7 +68,8 @@ MARKUP = {
     "<div class='cookieBar'>ok?</div><div id=ad_1>buy</div><p class=download>text</p>": "text",
     "<p hidden>a</p><p style='display: none'>b</p><p class=overflow-hidden>text</p>": "text",
     "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><p>see <a href=c>it</a>": "see it",
-    "<p>teaser<article><header><h1>Title</h1></header>text<form>Name</form></article>": "Title text",
+    "<p>above<article><header><h1>Title</h1></header>text<form>Name</form></article>": "Title text",
+    "<div>the story itself</div><article>tip</article>": "the story itself tip",
     "<main>text<div id=comments><article>first!</article></div></main>": "text",
     "<form><div class=with-sidebar><h1>Title</h1><p>a long text</div></form>": "Title a long text",
     "<ul><li class=ad>buy<li>text</ul><table><tr><td class=menu>m<td>cell</table>": "text cell",
