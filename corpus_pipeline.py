@@ -10,6 +10,8 @@ that the last stage replaces columns named like its results. No documents give n
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.llm.decontamination import drop_contaminated
@@ -19,7 +21,7 @@ from roadtally.llm.pseudonyms import with_pseudonyms
 from roadtally.llm.quality import fit_profiles, keep_good_documents
 from roadtally.llm.queries import pseudonym_key, read_corpus_table
 from roadtally.llm.sentence_pieces import encode_pieces
-from roadtally.session import new_workspace
+from roadtally.session import build_session, new_workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}.parquet")
         docs = read_corpus_table(spark, output_dir, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets one table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
