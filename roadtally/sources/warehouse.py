@@ -138,7 +138,7 @@ class Table:
         return self._staging.scratch()
 
     def adopt(self, folder: Folder) -> None:
-        """Move in files that have the table's columns. The folder's path ends in their partition."""
+        """Move in files with the table's columns. The folder's path ends in their partition."""
         names = folder.path.split("/")
         partition = names[len(names) - len(self.spec.partition_by) :]
         folder.move_into(self.folder / "/".join(partition))

@@ -48,7 +48,8 @@ def test_a_day_trip_includes_both_its_ends(expect):
         ACCELERATIONS: [row(60), row(60)],
         COLLISIONS: [row(61)],
     }
-    expect("day_trip_driving_summary", tables, ("car", TODAY, at(0), at(60), 4, 2, 25.0, 40.0, 2, 0))
+    expected = "car", TODAY, at(0), at(60), 4, 2, 25.0, 40.0, 2, 0
+    expect("day_trip_driving_summary", tables, expected)
 
 
 def test_an_instant_lasts_up_to_two_minutes_and_belongs_to_its_start(expect):

@@ -68,7 +68,8 @@ def test_incidents_of_thirty_days_go_to_the_last_band_before_them(expect):
     stored += [scored("calm", -9, 90), scored("calm", -8, 101)]
     start, end = -6 * DAY + MIDNIGHT, 24 * DAY + MIDNIGHT
     impacts = [row(seconds) for seconds in (start - TICK, start, end - TICK, end)]
-    expect("score_versus_incidents", {SCORES: stored, COLLISIONS: impacts}, (90, 2, 2, 0, 1, 0, 0.5))
+    tables = {SCORES: stored, COLLISIONS: impacts}
+    expect("score_versus_incidents", tables, (90, 2, 2, 0, 1, 0, 0.5))
 
 
 def test_rolling_means_count_calendar_days(run):

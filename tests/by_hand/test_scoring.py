@@ -78,7 +78,8 @@ def test_late_rows_make_a_nights_scores_wrong_or_missing_and_wrong_clocks_make_n
 
 
 def test_deductions_name_each_metric_that_cost_points(expect):
-    engine = [row(0, dct_count=1, abs_activation_count=0), row(9, dct_count=3, abs_activation_count=5)]
+    engine = [row(0, dct_count=1, abs_activation_count=0)]
+    engine += [row(9, dct_count=3, abs_activation_count=5)]
     oil = "transmission_drivetrain_score", "transmission_oil_temp_avg"
     expect(
         "score_deductions",
