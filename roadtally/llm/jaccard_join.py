@@ -86,14 +86,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Equal ids are decided by a hash of the text. Of rows that agree in id and text, one is kept.
     """
-    doc_id, text_hash = unused_name(), unused_name()
+    key = unused_name()
     firsts = _components(documents, similarity).where("own <=> first")
-    firsts = firsts.select(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash))
-    own_hash = unused_name()
-    rows = documents.withColumn(own_hash, F.xxhash64(text_of("text")))
-    is_first = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(own_hash) == F.col(text_hash))
-    kept = rows.join(firsts, is_first, "left_semi")
-    return kept.dropDuplicates(["doc_id", own_hash]).drop(own_hash)
+    firsts = firsts.select(F.array("doc_id", "text_hash").alias(key))
+    # One key, in which null equals null, lets both steps share one shuffle of the texts.
+    own_key = F.array(F.col("doc_id").cast("long"), F.xxhash64(text_of("text")))
+    distinct = documents.withColumn(key, own_key).dropDuplicates([key])
+    return distinct.join(firsts, key, "left_semi").drop(key)
 
 
 def similar_pairs(
