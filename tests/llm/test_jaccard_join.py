@@ -8,6 +8,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadtally.llm import divide_skip, jaccard_join
@@ -19,6 +20,7 @@ from roadtally.llm.jaccard_join import (
     near_duplicate_groups,
     similar_pairs,
 )
+from roadtally.llm.jaccard_tile import Tile
 from roadtally.llm.postings import BUCKET_SETTING
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, by_id, documents, lower_ascii, prose, spaced_words
@@ -150,6 +152,20 @@ def test_no_rows_have_no_groups_and_no_pairs(spark):
     assert [result.collect() for result in results] == [[], [], []]
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.75, 0.85])
+def test_a_tile_connects_known_components_as_all_pairs_would(threshold):
+    chance = random.Random(threshold)
+    for _ in range(100):
+        nodes = range(chance.randint(1, 60))
+        sets = [set(chance.sample(range(14), chance.randint(1, 11))) for _ in nodes]
+        components = [chance.choice([node, node, node, 0, 1]) for node in nodes]
+        columns = {"node": nodes, "component": components, "size": list(map(len, sets))}
+        columns |= {"typicality": [chance.random() for _ in nodes], "shingles": map(sorted, sets)}
+        found = Tile(pa.table(columns), Fraction(str(threshold))).spanning_links()
+        expected = ((components[i], components[j]) for i, j, _ in all_links(sets, threshold))
+        assert groups_of(components, found) == groups_of(components, expected)
+
+
 @pytest.mark.parametrize("least", [1, 2, 4, 9])
 def test_the_heap_merge_finds_what_counting_finds(least):
     chance = random.Random(least)
