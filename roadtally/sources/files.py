@@ -102,8 +102,7 @@ class Folder:
     def scratch(self) -> Iterator[Folder]:
         """Make a new folder below this one and remove it if the block succeeds.
 
-        After a failure it stays, for the next run to pick up. This is the only place where the
-        package deletes anything itself.
+        After a failure it stays, for the next run to pick up.
         """
         made = self / uuid.uuid4().hex
         made.create()
