@@ -143,8 +143,8 @@ class Period:
             last = in_next_month - timedelta(days=in_next_month.day)
         return Period(self.first and self.first.replace(day=1), last)
 
-    def __contains__(self, day: date) -> bool:
-        return (self.first or date.min) <= day <= (self.last or date.max)
+    def __contains__(self, day: date | None) -> bool:
+        return day is not None and (self.first or date.min) <= day <= (self.last or date.max)
 
     def holds_date(self, column: str) -> Column:
         """Whether a date column lies in the period. Null lies in none."""

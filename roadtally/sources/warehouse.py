@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import date
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,13 +85,14 @@ class _Change:
 
     stage: Folder
     change_id: str | None
-    days: list[date]
+    days: list[date | None]
 
 
 class Table:
     """One table. Every write can be repeated after a failure and then has the same outcome.
 
-    A table's *days* are the values of its first partition column.
+    A table's *days* are the values of its first partition column. In a list of days, None stands
+    for the rows in which it is null.
     """
 
     def __init__(self, spec: TableSpec, folder: Folder, meta: Folder) -> None:
@@ -106,20 +107,19 @@ class Table:
     def read(self, days: Container[date] | None = None) -> DataFrame:
         """All rows, or those of `days`. A change that stopped halfway is seen as finished."""
         if days is not None and (self.folder / _STREAM_LOG).exists():
-            return self._scan(None).where(F.col(self._day_column).isin(self._stored_days(days)))
+            return self._scan(None).where(self._on(self._stored_days(days)))
         rows = self._scan(None if days is None else self._day_folders(days))
         for change in self._unfinished_changes():
             staged = self._staged_rows(change.stage)
             if not self._day_column:
                 return staged
-            day = F.col(self._day_column)
             wanted = [changed for changed in change.days if days is None or changed in days]
-            rows = rows.where(~day.isin(change.days)).unionByName(staged.where(day.isin(wanted)))
+            rows = rows.where(~self._on(change.days)).unionByName(staged.where(self._on(wanted)))
         return rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._finish_changes()
+        self.prepare_for_change()
         self._write(self._by_folder(rows), mode="static")
 
     def replace(self, rows: DataFrame, **slices: Container[date]) -> None:
@@ -130,9 +130,29 @@ class Table:
         """
         if not set(slices) <= set(self.spec.partition_by):
             raise ValueError(f"{self.spec.name} can be sliced by {self.spec.partition_by} only.")
-        self._finish_changes()
+        self.prepare_for_change()
         self._replace(self._by_folder(rows), slices)
 
+    def clear(self, **slices: Container[date]) -> None:
+        """Empty the partitions within `slices`, which are given as for `replace`."""
+        self.replace(self._scan([]), **slices)
+
+    def prepare_for_change(self) -> None:
+        """Finish any change that stopped halfway, and refuse a table that a stream appends to."""
+        if (self.folder / _STREAM_LOG).exists():
+            raise ValueError(f"{self.spec.name} can only be changed by the stream that fills it.")
+        for change in self._unfinished_changes():
+            self._publish(change)
+
+    def change_ids(self) -> set[str]:
+        """The ids of all rewrites that count, published or not."""
+        unfinished = {change.change_id for change in self._unfinished_changes()} - {None}
+        return unfinished | {receipt.name for receipt in self._applied.glob("[^_]*")}
+
+    def leftover_stages(self) -> list[Folder]:
+        """The folders in which failed runs have staged rows."""
+        return self._staging.glob("*")
+
     def scratch(self) -> AbstractContextManager[Folder]:
         """A new folder beside the table, for files that `adopt` can take over."""
         return self._staging.scratch()
@@ -154,7 +174,7 @@ class Table:
         staged in full before the table is touched. A failure until then changes nothing, and the
         next write completes an upsert that failed later.
         """
-        self._finish_changes()
+        self.prepare_for_change()
         with self._staging.scratch() as stage:
             self._stage(rows, stage)
             incoming = self._staged_rows(stage)
@@ -177,7 +197,7 @@ class Table:
 
         A `change_id` is applied only once, so a retry cannot add the same news twice.
         """
-        self._finish_changes()
+        self.prepare_for_change()
         if change_id and (self._applied / change_id).exists():
             return
         with self._staging.scratch() as stage:
@@ -186,7 +206,7 @@ class Table:
             if self._day_column:
                 filled = self._staged_rows(stage).select(self._day_column).distinct().collect()
                 changed = {day for (day,) in filled} | set(self._stored_days(days))
-                if not all(day is not None and day in days for day in changed):
+                if not all(day in days for day in changed):
                     raise ValueError(f"{self.spec.name}: the new rows lie outside {days}.")
             self._commit(stage, changed, change_id)
 
@@ -206,7 +226,7 @@ class Table:
         return self.spark.read.schema(self.spec.schema).parquet((stage / "rows").path)
 
     def _commit(self, stage: Folder, days: Iterable[date], change_id: str | None = None) -> None:
-        change = _Change(stage, change_id, sorted(days))
+        change = _Change(stage, change_id, sorted(days, key=str))
         note = {"id": change.change_id, "days": change.days}
         stage.add_note(_READY, json.dumps(note, default=str))
         self._publish(change)
@@ -225,14 +245,10 @@ class Table:
         changes = []
         for marker in self._staging.glob(f"*/{_READY}"):
             note = json.loads(marker.parent.read_note(_READY))
-            days = [date.fromisoformat(day) for day in note["days"]]
+            days = [day and date.fromisoformat(day) for day in note["days"]]
             changes.append(_Change(marker.parent, note["id"], days))
         return [change for change in changes if not self._receipt(change).exists()]
 
-    def _finish_changes(self) -> None:
-        for change in self._unfinished_changes():
-            self._publish(change)
-
     def _replace(self, rows: DataFrame, slices: Mapping[str, Container[date]]) -> None:
         # Spark leaves a partition alone if no new row falls in it. One surviving file shows that.
         witnesses = [partition.any_data_file() for partition in self._partitions_within(slices)]
@@ -252,14 +268,18 @@ class Table:
         paths = [self.folder.path] if folders is None else folders
         return reader.parquet(*paths).selectExpr(*self.spec.schema.names)
 
-    def _stored_days(self, days: Container[date]) -> list[date]:
-        stored = (_day_in(folder.name) for folder in self.folder.glob(f"{self._day_column}=*"))
-        return [day for day in stored if day is not None and day in days]
+    def _on(self, days: Sequence[date | None]) -> Column:
+        day = F.col(self._day_column)
+        return F.when(day.isNull(), None in days).otherwise(day.isin([one for one in days if one]))
+
+    def _stored_days(self, days: Container[date]) -> list[date | None]:
+        return [_day_in(path.rpartition("/")[2]) for path in self._day_folders(days)]
 
     def _day_folders(self, days: Container[date]) -> list[str] | None:
         if not self._day_column:
             return None
-        return [f"{self.folder.path}/{self._day_column}={day}" for day in self._stored_days(days)]
+        names = (folder.name for folder in self.folder.glob(f"{self._day_column}=*"))
+        return [f"{self.folder.path}/{name}" for name in names if _day_in(name) in days]
 
     def _partitions_within(self, slices: Mapping[str, Container[date]]) -> list[Folder]:
         """Lists only the folders whose names begin like all days of a slice."""
@@ -268,7 +288,7 @@ class Table:
             start = {column: _common_start(days)}
             names = (f"{level}={start.get(level, '')}*" for level in self.spec.partition_by)
             for partition in self.folder.glob("/".join(names)):
-                if (day := self._days_in(partition)[column]) and day in days:
+                if self._days_in(partition)[column] in days:
                     found[partition.path] = partition
         return list(found.values())
 
