@@ -96,6 +96,21 @@ def with_next(
     return _with_neighbour(lent, keys, max_gap, columns, "next", F.lead)
 
 
+def consecutive_pairs(points: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row for each two consecutive points of a key, however far apart they are.
+
+    The structs `low` and `high` hold the `timestamp` and `columns` of the earlier and the later.
+    """
+    slotted = with_slot(points).withColumn("high", F.struct("timestamp", *columns))
+    within = slotted.select(*keys, F.lag("high").over(in_slot_order(keys)).alias("low"), "high")
+    ends = slotted.groupBy("slot", *keys).agg(
+        F.min("high").alias("high"), F.max("high").alias("end")
+    )
+    last_before = F.lag("end").over(Window.partitionBy(*keys).orderBy("slot"))
+    across = ends.select(*keys, last_before.alias("low"), "high")
+    return within.unionByName(across).where("low IS NOT NULL")
+
+
 def _with_neighbour(
     lent: DataFrame,
     keys: Sequence[str],

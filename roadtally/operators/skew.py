@@ -78,7 +78,7 @@ def with_lanes(
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which no key of `rows`, however frequent, ends up in one task."""
+    """An inner, left or anti join in which no key of `rows`, however frequent, is one task's."""
     rows, partners = with_lanes(rows, partners, keys)
     return rows.join(partners, [*keys, "lane"], how).drop("lane")
 
