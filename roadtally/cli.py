@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.catalog import all_queries
 from roadtally.functions.clock import ALL_TIME, Period
-from roadtally.jobs import intake, latest_state, loads, repairs, scheduled
+from roadtally.jobs import erasure, intake, latest_state, loads, repairs, retention, scheduled
 from roadtally.plans.sketches import activity
 from roadtally.session import build_session
 from roadtally.sources.extracts import read_feeds
@@ -129,6 +129,22 @@ def _sketch_activity(call: Invocation) -> None:
     print(activity.active_during(table.read(), call.period))
 
 
+def _archive(call: Invocation) -> None:
+    """Move expired realtime readings into the archive of hourly summaries."""
+    tables = loads.feed_table(call.warehouse, REALTIME), call.warehouse.table(retention.ARCHIVE)
+    count = retention.archive_expired(*tables, call.options.date, call.options.keep_days)
+    print(f"Archived {count} readings.")
+
+
+def _erase_departed(call: Invocation) -> None:
+    """Erase the telemetry, scores and habits of vehicles that have fallen silent, for good."""
+    options = call.options
+    report = erasure.erase_departed(
+        call.warehouse, options.date, options.silent_days, options.allow_all
+    )
+    report.groupBy("source").sum("erased_rows").show(truncate=False)
+
+
 def _stream(call: Invocation) -> None:
     """Follow the landing folders with a stream. Without an interval it catches up and ends."""
     site = StreamSite(call.landing, call.warehouse, call.options.interval, call.options.max_files)
@@ -200,6 +216,13 @@ def _parser() -> ArgumentParser:
         add(action, "landing", "warehouse", period=True)
     add(_refresh_habits, "landing", "warehouse").add_argument("months", nargs="+", **day)
 
+    archive, erase = add(_archive, "warehouse"), add(_erase_departed, "warehouse")
+    for command in (archive, erase):
+        command.add_argument("--date", required=True, help="run date", **day)
+    archive.add_argument("--keep-days", type=int, default=retention.KEEP_DAYS)
+    erase.add_argument("--silent-days", type=int, default=erasure.SILENT_DAYS)
+    erase.add_argument("--allow-all", action="store_true", help="even if no vehicle would stay")
+
     stream = add(_stream, "landing", "warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="time between batches, such as '10 minutes'")

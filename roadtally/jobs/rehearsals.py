@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtally.catalog import query
 from roadtally.functions.clock import (
@@ -21,7 +23,7 @@ from roadtally.functions.clock import (
     days_before,
     local_date,
 )
-from roadtally.jobs import latest_state, repairs
+from roadtally.jobs import erasure, latest_state, repairs, retention
 from roadtally.jobs.loads import feed_table, load_feeds, stored_days
 from roadtally.jobs.scheduled import run_daily_scores, run_due_jobs, run_monthly_habits
 from roadtally.session import for_each_at_once, new_workspace
@@ -33,12 +35,13 @@ from roadtally.sources.schemas import (
     HABIT_STAGING,
     HABITS,
     METRIC_COLUMNS,
+    REALTIME,
     SCORE_FEEDS,
     SCORES,
     Feed,
     TableSpec,
 )
-from roadtally.sources.warehouse import Warehouse
+from roadtally.sources.warehouse import Table, Warehouse
 
 
 def _set_stage(
@@ -68,6 +71,15 @@ def _store_earlier_loads(
     for_each_at_once(warehouse.spark, store, feeds)
 
 
+def _writable_copy(warehouse: Warehouse, data_dir: str, source: Feed | TableSpec) -> Table:
+    """Copy a table into the warehouse. A feed is arranged by day of arrival."""
+    is_feed = isinstance(source, Feed)
+    spec = TableSpec(source.name, source.schema, ("folder_date",)) if is_feed else source
+    table = warehouse.table(spec)
+    table.overwrite(read_table(warehouse.spark, data_dir, source))
+    return table
+
+
 @query
 def daily_score_job(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 21)
@@ -183,3 +195,39 @@ def vehicle_latest_state(
     for arrivals in (days_before(second_delivery), Period(first=second_delivery)):
         latest_state.merge_into_state(feeds, table, arrivals)
     return latest_state.current_state(table)
+
+
+@query
+def telemetry_retention(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = (date(2024, 2, 27), date(2024, 3, 5), date(2024, 3, 5)),
+    keep_days: int = retention.KEEP_DAYS,
+) -> DataFrame:
+    """Archive expired readings on several dates, and summarise the archived and the kept hours."""
+    warehouse = Warehouse.temporary(spark)
+    readings = _writable_copy(warehouse, data_dir, REALTIME)
+    archive = warehouse.table(retention.ARCHIVE)
+    for run_date in run_dates:
+        retention.archive_expired(readings, archive, run_date, keep_days)
+
+    def summaries(totals: DataFrame, archived: bool) -> DataFrame:
+        return retention.hourly_summaries(totals).select(F.lit(archived).alias("archived"), "*")
+
+    kept = retention.hourly_totals(readings.read())
+    return summaries(archive.read(), True).unionByName(summaries(kept, False))
+
+
+@query
+def departed_vehicle_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = date(2024, 3, 5),
+    silent_days: int = erasure.SILENT_DAYS,
+) -> DataFrame:
+    """Erase departed vehicles from copies of all tables, and count what went and what stays."""
+    warehouse = Warehouse.temporary(spark)
+    for_each_at_once(spark, partial(_writable_copy, warehouse, data_dir), erasure.ERASED_TABLES)
+    erased = erasure.erase_departed(warehouse, run_date, silent_days, allow_all=True)
+    kept = erasure.remaining_slices(warehouse)
+    return erased.join(kept, ["source", "slice_date"], "left").fillna(0)
