@@ -18,10 +18,19 @@ def likely_matches(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) ->
 
     This is a Bloom filter in which all bits of a key lie in one word, so one lookup tests them.
     """
+    return _filtered(rows, partners, keys, "left_semi")
+
+
+def certain_misses(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Just those of `rows` that `likely_matches` leaves out."""
+    return _filtered(rows, partners, keys, "left_anti")
+
+
+def _filtered(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod({key}, {_WORDS})")
     places = (f"int(shiftright({key}, {58 - 6 * n}) & 63)" for n in range(_BITS_PER_KEY))
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     words = partners.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     has_bits = F.col("filter_bits").bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(words), (word == F.col("filter_word")) & has_bits, "left_semi")
+    return rows.join(F.broadcast(words), (word == F.col("filter_word")) & has_bits, how)

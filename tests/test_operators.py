@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadtally.operators import bloom
 from roadtally.operators.asof import attach_latest, attach_nearest
-from roadtally.operators.bloom import likely_matches
+from roadtally.operators.bloom import certain_misses, likely_matches
 from roadtally.operators.covariance import pairwise_moments
 from roadtally.operators.histograms import histogram, moments, percentiles
 from roadtally.operators.lookback import labels_after, labels_before, totals_before
@@ -257,3 +257,5 @@ def test_a_bloom_filter_passes_every_match_however_full_it_is(strained, monkeypa
     assert physical_plan(passed, "simple").count("Exchange hashpartitioning") == 1
     assert passed.where("id % 100 = 0").count() == 1_000
     assert passed.count() <= most
+    missed = certain_misses(strained.range(100_000), strained.range(0, 100_000, 100), ["id"])
+    assert sorted(row.id for row in passed.union(missed).collect()) == list(range(100_000))
