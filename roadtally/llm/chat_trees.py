@@ -13,6 +13,7 @@ from roadtally.llm.arrays import equal_runs
 from roadtally.llm.batches import Columns, arrow_schema, slices, summarise, text_of
 from roadtally.llm.chat_template import ChatTokenizer, parse_turns, unescape
 from roadtally.llm.words import SPANS
+from roadtally.operators.bloom import certain_misses, likely_matches
 
 Turn = tuple[str, str]
 
@@ -39,9 +40,10 @@ def pack_chat_trees(
     and to that turn's `ancestors`, intervals of token numbers. Its position id is the place that it
     has in its own conversation. `n_conversations` is the weight that a turn would have unshared.
 
-    Conversations are sorted by their turns and split over tasks by range, so an opening that most
-    of them share is no hot key. A tree takes at most `max_tokens` tokens and as many conversations,
-    and the next tree repeats what they share. A longer conversation stays whole.
+    Conversations that share their first turn are sorted by their turns and split over tasks by
+    range, so an opening that most of them have is no hot key. The others are trees of their own and
+    stay where they were put together. A tree takes at most `max_tokens` tokens and as many
+    conversations, and the next tree repeats what they share. A longer conversation stays whole.
 
     A null role or text is empty. Rows go by `turn`, with null last and ties by role and text;
     repeated rows are repeated turns. Rows without a `conv_id` form one conversation.
@@ -60,7 +62,7 @@ def pack_chat_trees(
 
     role, text = text_of("role").alias("role"), text_of("text").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    return (
+    conversations = (
         messages.groupBy(F.col("conv_id").cast("long"))
         .agg(in_order.alias("turns"))
         .selectExpr(
@@ -69,11 +71,16 @@ def pack_chat_trees(
             "turns.text AS texts",
             "transform(turns, turn -> xxhash64(turn.role, turn.text)) AS path",
         )
+        .withColumn("opening", F.col("path")[0])
+    )
+    shared = conversations.groupBy("opening").count().where("count > 1")
+    merging = (
+        likely_matches(conversations, shared, ["opening"])
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
-        .drop("path")
-        .mapInArrow(pack, TREES)
     )
+    single = certain_misses(conversations, shared, ["opening"])
+    return merging.union(single).drop("path", "opening").mapInArrow(pack, TREES)
 
 
 def unpack_chat_trees(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:

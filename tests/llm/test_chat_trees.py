@@ -85,6 +85,14 @@ def test_shared_turns_are_emitted_once_and_depth_first(spark, tokenizer):
     assert below_second.ancestors == [(0, root.end), (second.start, second.end)]
 
 
+def test_a_conversation_is_alone_in_its_tree_just_if_no_other_opens_like_it(spark, tokenizer):
+    alone = [[("user", f"question {number}"), ("assistant", "yes")] for number in range(60)]
+    paired = [[("user", f"topic {n // 2}"), ("assistant", f"answer {n}")] for n in range(40)]
+    trees = pack_chat_trees(messages(spark, as_rows(alone + paired)), tokenizer).collect()
+    members = sorted(sorted(conv_id for conv_id, _ in tree.conversations) for tree in trees)
+    assert members == [[n] for n in range(60)] + [[n, n + 1] for n in range(60, 100, 2)]
+
+
 def test_copies_of_one_conversation_are_spread_over_bounded_trees(spark, tokenizer):
     trees = pack_chat_trees(messages(spark, as_rows([[("user", "hi")]] * 100)), tokenizer, 30)
     assert sorted(len(tree.conversations) for tree in trees.collect()) == [10, 30, 30, 30]
