@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.operators.bloom import likely_matches
 from roadtally.session import materialise
 
 # Whole-number columns along which boxes grow together. Each maps to n, at least 1, such that a
@@ -20,7 +21,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, groups: Sequence[Axes])
     Each group of axes has a stack of grids, each with cells 16 times as wide as the one below. A
     box is filed in the finest ones in which it touches at most two cells per axis, and a point
     looks into its own cell of all grids in use. So a huge box is repeated no more often than a
-    small one, and a point meets only boxes that are about their own size away from it.
+    small one, and a point meets only boxes that are about their own size away from it. The coarser
+    grids are mostly empty, so a Bloom filter of their cells spares most points the trip.
     """
     shifts = {
         axis: f"least({bits} + 4 * levels[{number}], 63)"
@@ -38,7 +40,9 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, groups: Sequence[Axes])
         probes = probes.withColumn(f"{axis}_cell", F.expr(f"shiftright({axis}, {shift})"))
     cell = ["levels", *(f"{axis}_cell" for axis in shifts)]
     is_inside = " AND ".join(f"{axis} BETWEEN low.{axis} AND high.{axis}" for axis in shifts)
-    return probes.join(filed, cell).where(is_inside).drop(*cell)
+    is_coarse = F.array_max("levels") > 0
+    promising = likely_matches(probes.where(is_coarse), filed.where(is_coarse), cell)
+    return probes.where(~is_coarse).union(promising).join(filed, cell).where(is_inside).drop(*cell)
 
 
 def _levels_sql(groups: Sequence[Axes]) -> str:
