@@ -1,12 +1,15 @@
-"""Making a job stop at a chosen write, as a crash would."""
+"""Making a job stop at a chosen write, as a crash would, or lose the machine it runs on."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from roadtally.sources.warehouse import Table
 
@@ -25,3 +28,27 @@ def stop_while_writing(table_name: str, rows_written: int | None) -> Iterator[No
     with patch.object(Table, "_write", interrupted):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def losing_the_machine(spark: SparkSession) -> Iterator[None]:
+    """Once in each job, tell Spark that the machine with all shuffle files so far is gone."""
+    context, jobs = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().shuffleServerId().host()
+    done, struck = Event(), set()
+
+    def strike() -> None:
+        while not done.wait(0.002):
+            if started := set(jobs.getActiveJobsIds()) - struck:
+                context.dagScheduler().workerRemoved("worker", host, "lost by the test")
+                struck.update(started)
+
+    with ThreadPoolExecutor(1) as pool:
+        striker = pool.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+    striker.result()
+    stages = (jobs.getStageInfo(stage) for job in struck for stage in jobs.getJobInfo(job).stageIds)
+    assert any(stage and stage.currentAttemptId for stage in stages), "No stage was repeated."
