@@ -19,7 +19,7 @@ from roadtally.llm.jaccard_join import drop_near_duplicates
 from roadtally.llm.piece_lattice import PieceModel
 from roadtally.llm.pseudonyms import with_pseudonyms
 from roadtally.llm.quality import fit_profiles, keep_good_documents
-from roadtally.llm.queries import pseudonym_key, read_corpus_table
+from roadtally.llm.queries import KEY_SETTING, pseudonym_key, read_corpus_table
 from roadtally.llm.sentence_pieces import encode_pieces
 from roadtally.session import build_session, new_workspace
 
@@ -76,5 +76,7 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="gets one table per stage")
-    options = parser.parse_args()
-    run(build_session(), options.data_dir, options.output_dir)
+    options, session = parser.parse_args(), build_session()
+    if not session.conf.get(KEY_SETTING, None):
+        parser.error(f"Set {KEY_SETTING}, or anyone could undo the pseudonyms.")
+    run(session, options.data_dir, options.output_dir)
