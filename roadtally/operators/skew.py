@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.session import small_frame
@@ -64,9 +64,7 @@ def with_lanes(
 
     # Dealing by position spreads identical copies too. Sorting first makes a retried task deal the
     # same way, in whatever order it reads its rows, which a random lane would not.
-    dealt = with_lane_count(rows).sortWithinPartitions(
-        F.when(F.col("lanes") > 1, F.xxhash64(*rows.columns))
-    )
+    dealt = with_lane_count(rows).sortWithinPartitions(F.when(F.col("lanes") > 1, _row_hash(rows)))
     lane = "pmod(xxhash64(monotonically_increasing_id()), lanes) AS lane"
     repeated = with_lane_count(partners)
     return (
@@ -83,6 +81,15 @@ def salted_join(
     return rows.join(partners, [*keys, "lane"], how).drop("lane")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes no maps or variants, so those count by their text."""
+    hashable = (
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+        for name, kind in rows.dtypes
+    )
+    return F.xxhash64(*hashable)
+
+
 def _crowded_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(CROWDED_SETTING, str(_DEFAULT_CROWDED_ROWS)))
 
