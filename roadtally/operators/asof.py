@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import interval
 from roadtally.operators.reshape import stack
-from roadtally.operators.sequences import lend_to_slots, with_slot
+from roadtally.operators.sequences import lend_to_slots, slot_seconds, with_slot
 from roadtally.operators.skew import with_lanes
 
 
@@ -25,8 +25,9 @@ def attach_latest(
     `match` is a struct of the point's columns other than `keys`, or null if there is none. Events
     may be repeated any number of times and may lack a key or a timestamp.
     """
-    lent = lend_to_slots(_packed(points, keys), before=0, after=max_age)
-    merged = stack(with_lanes(with_slot(events), lent, [*keys, "slot"]))
+    width = slot_seconds(points, max_age)
+    lent = lend_to_slots(_packed(points, keys), width, before=0, after=max_age)
+    merged = stack(with_lanes(with_slot(events, width), lent, [*keys, "slot"]))
     latest = F.expr(_point_before(["slot", *keys, "lane"]))
     return _events_matched_within(merged.withColumn("match", latest), events.columns, max_age)
 
@@ -35,11 +36,12 @@ def attach_nearest(
     events: DataFrame, points: DataFrame, keys: Sequence[str], max_distance: int
 ) -> DataFrame:
     """Like `attach_latest`, for distinct events and looking both ways. Ties go to the earlier."""
-    lent = lend_to_slots(_packed(points, keys), before=max_distance, after=max_distance)
+    width = slot_seconds(points, 2 * max_distance)
+    lent = lend_to_slots(_packed(points, keys), width, before=max_distance, after=max_distance)
     slot = ["slot", *keys]
     later_is_nearer = "before IS NULL OR after.timestamp - timestamp < timestamp - before.timestamp"
     nearest = (
-        stack([with_slot(events), lent])
+        stack([with_slot(events, width), lent])
         .selectExpr("*", f"{_point_before(slot)} AS before", f"{_point_after(slot)} AS after")
         .withColumn("match", F.expr(f"if({later_is_nearer}, after, before)"))
     )

@@ -14,23 +14,35 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import HOUR, interval, time_slot
+from roadtally.functions.clock import DAY, HOUR, MINUTE, interval, time_slot
 from roadtally.functions.filters import is_attributable
 
 SLOT_SETTING = "spark.roadtally.slotSeconds"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Total = tuple[Callable[[Column | str], Column], Column]
 
 
-def slot_seconds(rows: DataFrame) -> int:
-    """The slot width. It changes no result; lower it if one key's hour is too much for a task."""
-    return int(rows.sparkSession.conf.get(SLOT_SETTING, str(HOUR)))
+def slot_seconds(rows: DataFrame, reach: int = 0) -> int:
+    """The slot width for work that looks `reach` seconds around a point. It changes no result.
+
+    Unless it is set, it follows the number of shuffle partitions, which a cluster sizes to its
+    data: a key with a third of a week's rows gets a slot for every third partition. It is at most
+    an hour, and no less than `reach`, so that no point is lent to more than one other slot.
+    """
+    settings = rows.sparkSession.conf
+    if width := settings.get(SLOT_SETTING, None):
+        return int(width)
+    partitions = settings.get(_INITIAL_PARTITIONS, None) or settings.get(_PARTITIONS)
+    return min(max(3 * 7 * DAY // int(partitions), reach, MINUTE), HOUR)
 
 
-def with_slot(rows: DataFrame) -> DataFrame:
-    """Add `slot`, the number of the time slot that holds a row."""
-    return rows.withColumn("slot", time_slot(slot_seconds(rows)))
+def with_slot(rows: DataFrame, width: int) -> DataFrame:
+    """Add `slot`, the number of the time slot of `width` seconds that holds a row."""
+    return rows.withColumn("slot", time_slot(width))
 
 
 def total_up(totals: Mapping[str, Total]) -> list[Column]:
@@ -69,9 +81,8 @@ def greatest_per_instant(rows: DataFrame, **values: Column) -> DataFrame:
     )
 
 
-def lend_to_slots(points: DataFrame, before: int, after: int) -> DataFrame:
+def lend_to_slots(points: DataFrame, width: int, before: int, after: int) -> DataFrame:
     """Repeat each point in every `slot` from `before` seconds earlier to `after` seconds later."""
-    width = slot_seconds(points)
     reached = F.sequence(time_slot(width, shift=-before), time_slot(width, shift=after))
     return points.withColumn("slot", F.explode(reached))
 
@@ -84,7 +95,7 @@ def with_previous(
     They are null if that point is more than `max_gap` seconds older. The result keeps its `slot`
     column and stays partitioned by it, so further windows within a slot need no shuffle.
     """
-    lent = lend_to_slots(points, before=0, after=max_gap)
+    lent = lend_to_slots(points, slot_seconds(points, max_gap), before=0, after=max_gap)
     return _with_neighbour(lent, keys, max_gap, columns, "previous", F.lag)
 
 
@@ -92,7 +103,7 @@ def with_next(
     points: DataFrame, keys: Sequence[str], max_gap: int, columns: Sequence[str] = ()
 ) -> DataFrame:
     """Like `with_previous`, but add `next_timestamp` and `next_<column>` from the next point."""
-    lent = lend_to_slots(points, before=max_gap, after=0)
+    lent = lend_to_slots(points, slot_seconds(points, max_gap), before=max_gap, after=0)
     return _with_neighbour(lent, keys, max_gap, columns, "next", F.lead)
 
 
@@ -101,7 +112,8 @@ def consecutive_pairs(points: DataFrame, keys: Sequence[str], columns: Sequence[
 
     The structs `low` and `high` hold the `timestamp` and `columns` of the earlier and the later.
     """
-    slotted = with_slot(points).withColumn("high", F.struct("timestamp", *columns))
+    slotted = with_slot(points, slot_seconds(points))
+    slotted = slotted.withColumn("high", F.struct("timestamp", *columns))
     within = slotted.select(*keys, F.lag("high").over(in_slot_order(keys)).alias("low"), "high")
     ends = slotted.groupBy("slot", *keys).agg(
         F.min("high").alias("high"), F.max("high").alias("end")
@@ -124,14 +136,14 @@ def _with_neighbour(
     is_close = F.expr(f"abs(timestamp - {prefix}_timestamp)") <= interval(max_gap)
     return (
         lent.withColumns(added)
-        .where(F.col("slot") == time_slot(slot_seconds(lent)))
+        .where(F.col("slot") == time_slot(slot_seconds(lent, max_gap)))
         .withColumns({name: F.when(is_close, F.col(name)) for name in added})
     )
 
 
 def with_last_known(points: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `previous_<column>`: the key's latest earlier non-null value, however old it is."""
-    slotted = with_slot(points)
+    slotted = with_slot(points, slot_seconds(points))
     closing_values = slotted.groupBy(*keys, "slot").agg(
         *(F.expr(f"max_by({c}, if({c} IS NULL, NULL, timestamp)) AS {c}") for c in columns)
     )
@@ -164,7 +176,7 @@ def label_runs(
     a point at which the column `ends_after` is true. With `same`, points that are known to be a run
     by themselves are marked `alone`. Whole runs may be filtered out before the rest is summarised.
     """
-    lent = lend_to_slots(points, before=0, after=max_gap)
+    lent = lend_to_slots(points, slot_seconds(points, max_gap), before=0, after=max_gap)
     starts_run = F.col("previous_timestamp").isNull()
     if same:
         lent = lent.withColumn("upcoming", F.lead(same).over(in_slot_order(keys)))

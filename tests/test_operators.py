@@ -20,7 +20,13 @@ from roadtally.operators.histograms import histogram, moments, percentiles
 from roadtally.operators.lookback import labels_after, labels_before, totals_before
 from roadtally.operators.neighbours import nearest_neighbours
 from roadtally.operators.regions import connected_regions
-from roadtally.operators.sequences import SLOT_SETTING, label_runs, summarise_runs, with_last_known
+from roadtally.operators.sequences import (
+    SLOT_SETTING,
+    label_runs,
+    slot_seconds,
+    summarise_runs,
+    with_last_known,
+)
 from roadtally.operators.sessions import sessions
 from roadtally.operators.skew import CROWDED_SETTING, salted_join, split_crowded, with_lanes
 from tests.comparison import assert_same_rows, physical_plan
@@ -45,10 +51,16 @@ def random_points(seed: int) -> list[tuple]:
 
 POINTS, EVENTS = random_points(1), random_points(2)
 
+SLOTS = {
+    "narrow slots": {SLOT_SETTING: "25"},
+    "wide slots": {SLOT_SETTING: "3600"},
+    "slots of a cluster": {"spark.sql.shuffle.partitions": "20000"},
+}
 
-@pytest.fixture(params=[25, 3600], ids=["narrow slots", "wide slots"])
+
+@pytest.fixture(params=SLOTS)
 def points(request, spark):
-    with session_settings(spark, {SLOT_SETTING: str(request.param), CROWDED_SETTING: "5"}):
+    with session_settings(spark, {**SLOTS[request.param], CROWDED_SETTING: "5"}):
         yield spark.createDataFrame(POINTS, POINT)
 
 
@@ -73,6 +85,15 @@ def points_between(key: str, start: datetime, end: datetime) -> list[tuple]:
     return [(time, value) for k, time, value in POINTS if k == key and start <= time <= end]
 
 
+@pytest.mark.parametrize(
+    ("partitions", "reach", "width"),
+    [(200, 0, 3600), (2_000, 300, 907), (100_000, 300, 300), (100_000, 0, 60)],
+)
+def test_slots_narrow_as_shuffles_widen_but_not_below_the_reach(spark, partitions, reach, width):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert slot_seconds(spark.range(0), reach) == width
+
+
 def test_runs_of_equal_values(points):
     labelled = label_runs(points, ["key"], REACH, same="value").where("NOT alone")
     found = summarise_runs(labelled, ["key"], {"n": (F.sum, F.lit(1))}, keep=F.col("n") >= 3)
