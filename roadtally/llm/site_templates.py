@@ -1,16 +1,15 @@
 """Extracting the main text of web pages, by deleting what their site repeats around it.
 
 Subtrees are hashed and counted per host, and those on many of a host's pages are its template.
-Counting cannot see what changes from page to page, such as adverts and comments, nor the template
-of a host with few pages. So what the markup itself declares to be furniture goes too.
+Counting cannot see what only one page has, such as its comments, nor the template of a host with
+few pages. So what the markup itself declares to be furniture goes too.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import accumulate, compress, repeat
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,20 +18,10 @@ from xxhash import xxh3_64_intdigest
 
 from roadtally.llm.batches import Columns, annotate, summarise, text_of
 from roadtally.llm.html_blocks import BLOCKS, Page, Subtree
+from roadtally.llm.page_layout import CONTAINERS, Selection, read_layout
+from roadtally.operators.skew import salted_join
 from roadtally.session import materialise, unused_name
 
-# Tags, and words of a class, id or role, that mark an element as no part of an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    sidebar social sponsor sponsored subscribe widget""".split()
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 # Stands for the page as a whole in the counts. No subtree has a negative digest.
 _ANY_PAGE = -1
 
@@ -44,44 +33,54 @@ _BROADCAST_BYTES = 2**25
 class TemplateRule:
     """A block is template if at least `min_pages` of its host's pages, and `min_share`, have it.
 
-    Inside a marked article it takes `article_pages` and `article_share`, because articles do share
-    paragraphs. Pages with the same content count as one.
+    Sites rotate adverts and vary menus by section, so `variant_share` is enough for a whole
+    container that stands beside a page's text. Inside a marked article it takes `article_pages` and
+    `article_share`, because articles do share paragraphs. Pages with the same content count as one.
     """
 
     min_pages: int = 3
     min_share: float = 0.5
+    variant_share: float = 0.01
     article_pages: int = 10
     article_share: float = 0.9
 
 
+class _Spread(NamedTuple):
+    n_pages: int
+    share: float
+
+
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """Return `host`, `digest`, `n_pages` and `share` of each template block of `url` and `html`.
 
-    A host has at most 1 / `min_share` times as many of them as its mean page has blocks.
+    However many pages a host has, it has no more of them than its mean page has blocks, divided
+    by the lowest share that counts.
     """
 
     def blocks(html: pa.Array, hosts: pa.Array) -> Columns:
-        contents, digests = [], []
+        contents, found = [], []
         for page in map(Page, html.to_pylist()):
-            text, _ = _main_text(page, {}, rule)
-            contents.append(xxh3_64_intdigest(text.encode()) >> 1)
-            digests.append([_ANY_PAGE, *{s.digest for s in page.subtrees if s.tag in BLOCKS}])
-        return {"host": hosts, "content": contents, "digests": digests}
+            contents.append(xxh3_64_intdigest(read_layout(page).body.text().encode()) >> 1)
+            own = {(s.digest, s.tag in CONTAINERS) for s in page.subtrees if s.tag in BLOCKS}
+            found.append([(_ANY_PAGE, False), *own])
+        return {"host": hosts, "content": contents, "blocks": found}
 
-    ddl = "host string, content long, digests array<long>"
+    ddl = "host string, content long, blocks array<struct<digest: long, is_container: boolean>>"
     counts = materialise(
         summarise(pages.where(_host() != ""), blocks, ddl, text_of("html"), _host())
-        .select("host", F.explode("digests").alias("digest"), "content")
-        .groupBy("host", "digest")
+        .select("host", F.inline("blocks"), "content")
+        .groupBy("host", "digest", "is_container")
         .agg(F.count_distinct("content").alias("n_pages"))
         .where(F.col("n_pages") >= rule.min_pages)
     )
     totals = counts.where(F.col("digest") == _ANY_PAGE).selectExpr("host", "n_pages AS total")
+    is_variant = F.col("is_container") & (F.col("share") >= rule.variant_share)
     return (
         counts.where(F.col("digest") != _ANY_PAGE)
         .join(totals, "host")
-        .selectExpr("host", "digest", "n_pages", "n_pages / total AS share")
-        .where(F.col("share") >= rule.min_share)
+        .withColumn("share", F.col("n_pages") / F.col("total"))
+        .where((F.col("share") >= rule.min_share) | is_variant)
+        .select("host", "digest", "n_pages", "share")
     )
 
 
@@ -97,26 +96,36 @@ def extract_main_text(
     goes. A page without a host in `url` has no template. Repeated pages make nothing a template.
     """
 
-    def extract(html: pa.Array, templates: pa.ListArray) -> Columns:
-        results = []
-        for page, own in zip(map(Page, html.to_pylist()), templates):
-            columns = [column.tolist() for column in own.values.flatten()] if own.is_valid else []
-            recurring = {digest: (count, share) for digest, count, share in zip(*columns)}
-            results.append(_main_text(page, recurring, rule))
+    def extract(html: pa.Array, hosts: pa.Array, templates: pa.ListArray) -> Columns:
+        results, by_host = [], {}
+        for page, host, own in zip(map(Page, html.to_pylist()), hosts.to_pylist(), templates):
+            if host not in by_host:
+                columns = [part.tolist() for part in own.values.flatten()] if own.is_valid else []
+                by_host[host] = {digest: _Spread(*spread) for digest, *spread in zip(*columns)}
+            results.append(_main_text(page, by_host[host], rule))
         return dict(zip(("text", "n_template_blocks"), zip(*results)))
 
-    host, blocks = unused_name(), unused_name()
-    templates = materialise(
-        site_templates(pages, rule)
-        .groupBy(F.col("host").alias(host))
-        .agg(F.collect_list(F.struct("digest", "n_pages", "share")).alias(blocks))
+    blocks = unused_name()
+    joined = _with_templates(pages, site_templates(pages, rule), blocks, broadcast_bytes)
+    ddl = "text string, n_template_blocks long"
+    return annotate(joined, extract, ddl, text_of("html"), _host(), F.col(blocks)).drop(blocks)
+
+
+def _with_templates(
+    pages: DataFrame, templates: DataFrame, name: str, broadcast_bytes: int
+) -> DataFrame:
+    """Add the list `name` of the template blocks of each page's host, or null without any."""
+    host = unused_name()
+    per_host = materialise(
+        templates.groupBy(F.col("host").alias(host)).agg(
+            F.collect_list(F.struct("digest", "n_pages", "share")).alias(name)
+        )
     )
-    (size,) = templates.select(F.sum(F.octet_length(host) + 48 * (F.size(blocks) + 1))).first()
+    (size,) = per_host.select(F.sum(F.octet_length(host) + 48 * (F.size(name) + 1))).first()
     if (size or 0) <= broadcast_bytes:
-        templates = F.broadcast(templates)
-    joined = pages.join(templates, _host() == F.col(host), "left")
-    ddl = "text string, n_template_blocks long"
-    return annotate(joined, extract, ddl, text_of("html"), F.col(blocks)).drop(host, blocks)
+        return pages.join(F.broadcast(per_host), _host() == F.col(host), "left").drop(host)
+    keyed = pages.select(_host().alias(host), F.struct("*").alias("page"))
+    return salted_join(keyed, per_host, [host], "left").select("page.*", name)
 
 
 def _host() -> Column:
@@ -124,86 +133,31 @@ def _host() -> Column:
     return F.regexp_extract(F.lower(text_of("url")), "^[^/]*//(?:[^/?#]*@)?([^/?#:]*)", 1)
 
 
-def _main_text(
-    page: Page, recurring: Mapping[int, tuple[int, float]], rule: TemplateRule
-) -> tuple[str, int]:
+def _main_text(page: Page, recurring: Mapping[int, _Spread], rule: TemplateRule) -> tuple[str, int]:
     """The page's main text, and how many template blocks it has lost."""
-    page_chars = _chars(page, repeat(True))
-    furniture, headers, articles, link_lists = [], [], [], []
-    for subtree in page.subtrees:
-        names = _names(subtree.attributes) if subtree.attributes else ()
-        wraps_the_page = subtree.has_headline and 2 * subtree.chars > page_chars
-        if "hidden" in names:
-            furniture.append(subtree)
-        elif not wraps_the_page and (
-            subtree.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
-        ):
-            furniture.append(subtree)
-        elif subtree.tag in ("article", "main") or "role=main" in names:
-            articles.append(subtree)
-        elif not wraps_the_page and (subtree.tag == "header" or "header" in names):
-            headers.append(subtree)
-        elif subtree.tag in BLOCKS and 5 * subtree.link_chars > 4 * subtree.chars:
-            if not subtree.has_headline:
-                link_lists.append(subtree)
-
-    in_furniture = _within(page, furniture)
-    articles = [subtree for subtree in articles if not in_furniture[subtree.first]]
-    template = [subtree for subtree in page.subtrees if subtree.digest in recurring]
-    wanted = _within(page, articles)
-    # A few teasers that are marked as articles do not tell where the main text is.
-    unmarked = _chars(page, (not (one or other) for one, other in zip(wanted, in_furniture)))
-    if any(subtree.has_headline for subtree in articles) or 2 * _chars(page, wanted) > unmarked:
-        template = [s for s in template if not wanted[s.first]] + _template_in_article(
-            page, [s for s in template if wanted[s.first]], wanted, recurring, rule
-        )
+    body, is_marked = read_layout(page)
+    found = [(s, recurring[s.digest]) for s in page.subtrees if s.digest in recurring]
+    if is_marked:
+        everywhere = [
+            subtree
+            for subtree, spread in found
+            if spread.n_pages >= rule.article_pages and spread.share >= rule.article_share
+        ]
+        body = _trimmed(body, everywhere)
     else:
-        wanted = [not inside for inside in _within(page, headers + link_lists)]
-    deleted = _within(page, furniture + template) if template else in_furniture
-    kept = compress(page.pieces, (keep and not gone for keep, gone in zip(wanted, deleted)))
-    return " ".join("".join(kept).split()), len(template)
-
-
-def _template_in_article(
-    page: Page,
-    candidates: list[Subtree],
-    in_article: list[bool],
-    recurring: Mapping[int, tuple[int, float]],
-    rule: TemplateRule,
-) -> list[Subtree]:
-    """The blocks that nearly all articles have. If that is most of one, they are near copies."""
-    template = [
-        subtree
-        for subtree in candidates
-        if recurring[subtree.digest][0] >= rule.article_pages
-        and recurring[subtree.digest][1] >= rule.article_share
-    ]
-    if template and 2 * _chars(page, _within(page, template)) < _chars(page, in_article):
-        return template
-    return []
-
-
-def _names(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, `role=` and its role, and perhaps `hidden`."""
-    names = set()
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role"):
-            words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(value)}
-            names |= words - {"hidden"} | {f"{name}={value}"}
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
-            names.add("hidden")
-    return names
-
-
-def _chars(page: Page, chosen: Iterable[bool]) -> int:
-    return sum(map(len, map(str.strip, compress(page.pieces, chosen))))
-
-
-def _within(page: Page, subtrees: Iterable[Subtree]) -> list[bool]:
-    """For each piece of the page, whether one of these subtrees holds it."""
-    changes = [0] * (len(page.pieces) + 1)
-    for subtree in subtrees:
-        changes[subtree.first] += 1
-        changes[subtree.end] -= 1
-    return list(map(bool, accumulate(changes)))
+        body = body.without([s for s, spread in found if spread.share >= rule.min_share])
+        body = _trimmed(body, _beside_the_text(body, [s for s, _ in found if s.tag in CONTAINERS]))
+    return body.text(), sum(not body.chars_in(subtree) for subtree, _ in found)
+
+
+def _beside_the_text(body: Selection, candidates: list[Subtree]) -> list[Subtree]:
+    """Those without a headline that lie apart from the smallest container with most of `body`."""
+    core = body.mostly_in(s for s in body.page.subtrees if s.tag in CONTAINERS)
+    first, end = (core.first, core.end) if core else (0, 0)
+    return [s for s in candidates if not s.has_headline and (s.end <= first or s.first >= end)]
+
+
+def _trimmed(body: Selection, recurring: list[Subtree]) -> Selection:
+    """`body` without these blocks, unless they are most of it, as among near copies."""
+    rest = body.without([subtree for subtree in recurring if body.chars_in(subtree)])
+    return rest if 2 * rest.chars > body.chars else body

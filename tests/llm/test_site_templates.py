@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from roadtally.llm.html_blocks import Page
 from roadtally.llm.queries import page_main_texts
 from roadtally.llm.site_templates import extract_main_text, site_templates
+from roadtally.operators.skew import CROWDED_SETTING
 from tests.llm.corpus import by_id, frame, prose
+from tests.settings import session_settings
 
 SLOGAN = "<div><b>Daily Tide</b>: all the news</div>"
 
@@ -59,6 +62,49 @@ def test_inside_an_article_only_a_small_block_on_nearly_all_pages_is_template(sp
     assert main_texts(spark, rows) == expected + [f"{stories[0]} {n}" for n in range(12)]
 
 
+def test_rotating_adverts_go_but_what_recurs_within_the_text_stays(spark):
+    shared = "<p>Agency report</p><div>Photo: archive</div>"
+    stories = [(prose(number, 40), prose(-number - 1, 40)) for number in range(60)]
+    rows = [
+        (
+            "http://a.example/",
+            f"<div>Buy kelp {n % 10}</div><div><p>{start}{shared * (n % 5 == 0)}<p>{end}</div>"
+            f"<ul><li>Section {n % 12}</ul>",
+        )
+        for n, (start, end) in enumerate(stories)
+    ]
+    expected = [
+        f"{start}{' Agency report Photo: archive' * (n % 5 == 0)} {end}"
+        for n, (start, end) in enumerate(stories)
+    ]
+    assert main_texts(spark, rows) == expected
+
+
+def test_a_story_that_recurs_between_changing_adverts_is_no_variant(spark):
+    stories = [prose(number, 40) for number in range(36)] + [prose(99, 40)] * 12
+    rows = [
+        ("http://a.example/", f"<div>Buy kelp {n % 6}</div><div><p>{story}</div>")
+        for n, story in enumerate(stories)
+    ]
+    assert main_texts(spark, rows) == stories
+
+
+def test_a_host_with_most_pages_is_spread_when_templates_are_too_large_to_broadcast(spark):
+    stories = [prose(number, 20) for number in range(100)] + [prose(0, 20)] * 200
+    rows = pages(spark, [("http://hot.example/", f"{SLOGAN}<p>{story}") for story in stories])
+    rows = rows.withColumn("page", F.create_map(F.lit("mine"), F.lit(1)))
+    settings = {
+        CROWDED_SETTING: "10",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        result = extract_main_text(rows, broadcast_bytes=0)
+        found = sorted(result.withColumn("task", F.spark_partition_id()).collect())
+    assert [(row.text, row.page) for row in found] == [(story, {"mine": 1}) for story in stories]
+    assert max(Counter(row.task for row in found).values()) < len(stories) / 2
+
+
 MARKUP = {
     "<p>a&amp;b &lt;p&gt; &#233;&#xE9; &bogus; 1 < 2</p>": "a&b <p> éé &bogus; 1 < 2",
     "<h1>One</h1><p>t<b>w</b>o<br>three\n\t four<p><i>five</p>six": "One two three four five six",
@@ -73,6 +119,14 @@ MARKUP = {
     "<main>text<div id=comments><article>first!</article></div></main>": "text",
     "<form><div class=with-sidebar><h1>Title</h1><p>a long text</div></form>": "Title a long text",
     "<ul><li class=ad>buy<li>text</ul><table><tr><td class=menu>m<td>cell</table>": "text cell",
+    "<main><p>Sale</p><article><h1>Title</h1>text</article><article>Next</article>": "Title text",
+    "<article class=comments-open><h1>Hi</h1></article><footer>a much longer footer": "Hi",
+    "<div class=has-sidebar><p class=tag-cookies>text</div><aside>a longer sidebar": "text",
+    "<p>Sale<div class=post><header><h1>Title</h1></header>a long text</div>": "Title a long text",
+    "<div class=content><h1>Title</h1></div><div class=content>a long text": "Title a long text",
+    "<h1>Title</h1><p>text<section><div><h3>2 comments</h3></div><p>first!<p>no": "Title text",
+    "<h1>Style</h1><section><h2>Comments</h2>say why</section>": "Style Comments say why",
+    "<div>one<div class=ad>buy</div>two</div>": "one two",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
     "&#" + "7" * 5_000 + ";": "\N{REPLACEMENT CHARACTER}",
     "plain text": "plain text",
