@@ -8,7 +8,6 @@ values have different ones, and no table of them is kept or shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ from roadtally.llm.feistel import Feistel, let
 # The days of the years 1900 to 2099 number 17 * 4297.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
+# Any layout can show over a fifth of all days, so this many steps find none once in 10**21 times.
+_LONGEST_WALK = 200
+
 # International calling codes have one digit, two digits as listed, or else three.
 _CALLING_CODE = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
@@ -151,25 +153,47 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return let(F.split(value, r"\.").cast("array<int>"), rewrite)
 
 
-def _date(layout: str, value: Column, cipher: Feistel) -> Column:
-    """Permute the day's number, so that a date is the same in every layout."""
+def _date(value: Column, cipher: Feistel) -> Column:
+    """Permute the day's number, so that a date is the same in all layouts that can show any day.
+
+    A field of one digit cannot show every day. Nor can a layout with slashes or hyphens that is
+    only known to begin with the day because that is over 12. There the permutation is repeated
+    until the day fits, which permutes the days that the layout can show.
+    """
     first_day, radix = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
 
-    def written(symbols: Column) -> Column:
-        day = F.date_add(first_day, (symbols[0] * radix + symbols[1]).cast("int"))
-        numbers = {"yyyy": F.year(day), "MM": F.month(day), "dd": F.dayofmonth(day)}
-        result = F.lit(layout)
-        for field, number in numbers.items():
-            result = F.replace(result, F.lit(field), F.lpad(number.cast("string"), len(field), "0"))
-        return result
+    def permuted(day: Column) -> Column:
+        number = F.datediff(day, first_day)
+        symbols = F.array(F.floor(number / radix), number % radix)
+        symbols = cipher.permute(symbols, F.lit(list(_DAY_RADICES)), "date")
+        return F.date_add(first_day, let(symbols, lambda new: new[0] * radix + new[1]).cast("int"))
+
+    def rewrite(fields: Column) -> Column:
+        year_first, has_dots = F.length(fields[0]) == 4, value.contains(".")
+        late_day_first = ~year_first & ~has_dots & (fields[0].cast("int") > 12)
+        year_place = F.when(year_first, 0).otherwise(2)
+        day_place = F.when(year_first, 2).when(has_dots | late_day_first, 0).otherwise(1)
+        year, month, day = fields[year_place], fields[3 - year_place - day_place], fields[day_place]
+
+        def step(date: Column, number: Column) -> Column:
+            fits = (F.length(month) == 2) | (F.month(date) < 10)
+            fits &= (F.length(day) == 2) | (F.dayofmonth(date) < 10)
+            fits &= ~late_day_first | (F.dayofmonth(date) > 12)
+            return F.when((number > 0) & fits, date).otherwise(permuted(date))
+
+        def written(date: Column) -> Column:
+            def field(old: Column, place: Column) -> Column:
+                new = F.when(place == year_place, F.year(date))
+                new = new.when(place == day_place, F.dayofmonth(date)).otherwise(F.month(date))
+                return F.lpad(new.cast("string"), F.length(old), F.lit("0"))
+
+            return _refilled(value, r"\d+", F.transform(fields, field))
 
-    def rewrite(days: Column) -> Column:
-        symbols = F.array(F.floor(days / radix), days % radix)
-        permuted = cipher.permute(symbols, F.lit(list(_DAY_RADICES)), "date")
-        return F.when(days.isNotNull(), let(permuted, written))
+        parsed = F.concat_ws("-", year, month, day).try_cast("date")
+        walked = F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK)), parsed, step)
+        return F.when(parsed.isNotNull(), let(walked, written))
 
-    parts = (F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-    return let(F.datediff(F.concat_ws("-", *parts).try_cast("date"), first_day), rewrite)
+    return let(_matches(value, r"\d+"), rewrite)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -199,6 +223,7 @@ def _greatest_up_to(number: Column, lowest: int, *steps: int) -> Column:
 
 
 _YEAR = r"(?:19|20)\d\d"
+_DATE = rf"{_YEAR}(?:-\d\d?-|/\d\d?/)\d\d?|\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.){_YEAR}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _EMAIL = r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}"
 _NORTH_AMERICAN_PHONE = (
@@ -212,9 +237,7 @@ _NUMBER_FORMATS: list[tuple[str, Callable[[Column, Feistel], Column]]] = [
     (r"\d{3}-\d\d-\d{4}", _social_security_number),
     (rf"{_NORTH_AMERICAN_PHONE}|\+[2-9](?:[ ()-]{{0,2}}\d){{7,14}}", _phone),
     (rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    (rf"{_YEAR}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
-    (rf"\d\d\.\d\d\.{_YEAR}", partial(_date, "dd.MM.yyyy")),
-    (rf"\d\d/\d\d/{_YEAR}", partial(_date, "MM/dd/yyyy")),
+    (_DATE, _date),
 ]
 _FORMATS = [(_EMAIL, _email), *_NUMBER_FORMATS]
 

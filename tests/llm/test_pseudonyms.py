@@ -8,7 +8,7 @@ from __future__ import annotations
 import ipaddress
 import random
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -102,6 +102,7 @@ def test_what_only_looks_like_personal_data_is_left_alone(spark):
     texts = ["4111111111111112", "DE00 3704 0044 0532 0130 00", "666-12-3456", "123-00-4567"]
     texts += ["256.1.1.1", "1.2.3.4.5", "2023-02-29", "31.04.2020", "0.4111111111111111", "a@b"]
     texts += ["ab4111111111111111", "version 4.0, page 12", "+12", "7" * 100_000, "", None]
+    texts += ["13/13/2020", "31/4/2020", "0/5/2020", "1/2-2020", "2020.1.3"]
     result = pseudonymise(documents(spark, enumerate(texts)), KEY)
     assert sorted(result.collect()) == [(n, text, 0) for n, text in enumerate(texts)]
 
@@ -122,6 +123,23 @@ def test_the_first_and_the_last_days_of_the_range_come_back(spark):
     assert rewritten(spark, rewritten(spark, days), restore) == days
 
 
+def test_dates_are_permuted_within_the_days_that_their_layout_can_show(spark):
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(0, 73_049, 173)]
+    cases = {}
+    for layout in ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%m-%d-%Y", "%d/%m/%Y"):
+        for day in days:
+            if layout != "%d/%m/%Y" or day.day > 12:
+                padded = day.strftime(layout)
+                cases |= {padded: layout, re.sub(r"\b0", "", padded): layout}
+    pseudonyms = rewritten(spark, list(cases))
+    for (value, layout), pseudonym in zip(cases.items(), pseudonyms):
+        day = datetime.strptime(pseudonym, layout)
+        assert shape(pseudonym) == shape(value) and (layout != "%d/%m/%Y" or day.day > 12)
+    assert len(set(pseudonyms)) == len(cases)
+    assert not any(value == pseudonym for value, pseudonym in zip(cases, pseudonyms))
+    assert rewritten(spark, pseudonyms, restore) == list(cases)
+
+
 @pytest.mark.parametrize("radices", [[7], [10, 10, 10], [17, 43], [2, 26, 3, 10]])
 def test_the_network_permutes_its_whole_domain(spark, radices):
     domain = [list(symbols) for symbols in product(*map(range, radices))]
