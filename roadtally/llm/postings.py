@@ -13,7 +13,8 @@ The size of both kinds of group follows from a number of bytes of text, not from
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,9 +29,11 @@ from roadtally.llm.batches import Columns, arrow_schema, record_batch, slices, t
 from roadtally.session import materialise
 
 # Bytes of text per bucket; a parcel has half as many. A task needs some 20 times this in memory.
-# The arrays get longer with its square, so raise it for a large corpus as far as memory allows.
 BUCKET_SETTING = "spark.roadtally.postingBucketBytes"
-_DEFAULT_BUCKET_BYTES = 2**23
+_LEAST_BUCKET_BYTES, _MOST_BUCKET_BYTES = 2**23, 2**26
+
+# A packet should carry the postings of this much text, so that the row around them costs little.
+_TEXT_BYTES_PER_PACKET = 400
 
 _PACKETS = "bucket long, parcel long, postings binary, notes binary"
 
@@ -64,17 +67,16 @@ def find_shared(
     unique to a row. It returns their postings and any notes that `finish` needs about them.
     """
     settings = documents.sparkSession.conf
-    bucket_bytes = int(settings.get(BUCKET_SETTING, str(_DEFAULT_BUCKET_BYTES)))
-    (text_bytes,) = documents.select(F.sum(F.octet_length("text"))).first()
+    text_bytes = documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bytes = int(settings.get(BUCKET_SETTING, str(default_bucket_bytes(text_bytes))))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    buckets = partitions * ((text_bytes or 0) // (bucket_bytes * partitions) + 1)
+    buckets = partitions * (text_bytes // (bucket_bytes * partitions) + 1)
     packet_schema, result_schema = arrow_schema(_PACKETS), arrow_schema(ddl)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], bucket_bytes // 2):
-                parcel = batch["serial"][part.start].as_py()
-                yield record_batch(_packets(parcel, *post(batch[part]), buckets), packet_schema)
+        for parcel in parcels(batches, bucket_bytes // 2):
+            number = parcel["serial"][0].as_py()
+            yield record_batch(_packets(number, *post(parcel), buckets), packet_schema)
 
     def gather(packets: pa.Table) -> pa.Table:
         return pa.table(record_batch(finish(*_reunite(packets)), result_schema))
@@ -97,6 +99,30 @@ def find_shared(
     return materialise(answers.groupBy("parcel").applyInArrow(gather, ddl))
 
 
+def default_bucket_bytes(text_bytes: int) -> int:
+    """The bucket size for a corpus, from 8 to 64 MiB. It changes no result.
+
+    Each parcel sends a packet to each bucket. To keep those filled, both must grow with the square
+    root of the corpus.
+    """
+    wanted = math.isqrt(2 * _TEXT_BYTES_PER_PACKET * text_bytes)
+    return min(max(wanted, _LEAST_BUCKET_BYTES), _MOST_BUCKET_BYTES)
+
+
+def parcels(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in runs of about `limit` bytes, whatever size Spark's batches have."""
+    held, size, step = [], 0, max(limit // 8, 1)
+    for batch in batches:
+        for part in slices(batch["text"], step):
+            held.append(batch[part])
+            size += held[-1].nbytes
+            if size > limit - step:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _packets(parcel: int, postings: Postings, notes: Columns, buckets: int) -> Columns:
     """A row for each bucket, with the first posting of each hash, and a last row with the rest."""
     order = np.argsort(postings.hashes)
