@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.llm.arrays import equal_runs
@@ -30,6 +30,10 @@ _UNPACKED = """
 _TOKENS_PER_BATCH = 2**18
 _TURNS_PER_SLICE = 2**10
 
+# A prefix that so many conversations of each task have is merged where they are. It is then
+# written once more per task at most, which costs less than gathering them.
+_EVERYWHERE_PER_TASK = 64
+
 
 def pack_chat_trees(
     messages: DataFrame, tokenizer: ChatTokenizer, max_tokens: int = 8192
@@ -40,10 +44,10 @@ def pack_chat_trees(
     and to that turn's `ancestors`, intervals of token numbers. Its position id is the place that it
     has in its own conversation. `n_conversations` is the weight that a turn would have unshared.
 
-    Conversations that share their first turn are sorted by their turns and split over tasks by
-    range, so an opening that most of them have is no hot key. The others are trees of their own and
-    stay where they were put together. A tree takes at most `max_tokens` tokens and as many
-    conversations, and the next tree repeats what they share. A longer conversation stays whole.
+    Conversations that share a rare prefix are sorted by their turns and split over tasks by range.
+    The others stay where they were put together and share there what every task has plenty of, such
+    as a system prompt. A tree takes at most `max_tokens` tokens and as many conversations, and the
+    next tree repeats what they share. A longer conversation stays whole.
 
     A null role or text is empty. Rows go by `turn`, with null last and ties by role and text;
     repeated rows are repeated turns. Rows without a `conv_id` form one conversation.
@@ -71,16 +75,16 @@ def pack_chat_trees(
             "turns.text AS texts",
             "transform(turns, turn -> xxhash64(turn.role, turn.text)) AS path",
         )
-        .withColumn("opening", F.col("path")[0])
     )
-    shared = conversations.groupBy("opening").count().where("count > 1")
-    merging = (
-        likely_matches(conversations, shared, ["opening"])
-        .repartitionByRange("path", "conv_id")
+    moving = _sharing_a_rare_prefix(messages)
+    gathered = likely_matches(conversations, moving, ["conv_id"])
+    return (
+        gathered.repartitionByRange("path", "conv_id")
+        .union(certain_misses(conversations, moving, ["conv_id"]))
         .sortWithinPartitions("path", "conv_id")
+        .drop("path")
+        .mapInArrow(pack, TREES)
     )
-    single = certain_misses(conversations, shared, ["opening"])
-    return merging.union(single).drop("path", "opening").mapInArrow(pack, TREES)
 
 
 def unpack_chat_trees(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
@@ -111,6 +115,28 @@ def unpack_chat_trees(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     return summarise(trees, unpack, _UNPACKED, *inputs)
 
 
+def _sharing_a_rare_prefix(messages: DataFrame) -> DataFrame:
+    """The `conv_id`s that must move to meet those that begin like them, and a few more.
+
+    Only hashes are shuffled. That of a prefix combines those of its turns and their places. Rows
+    that tie in `turn` count as each being the next one.
+    """
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"))
+    before = Window.partitionBy("conv_id").orderBy("place")
+    before = before.rangeBetween(Window.unboundedPreceding, -1)
+    content = F.xxhash64(text_of("role"), text_of("text")).alias("content")
+    prefixes = (
+        messages.select(F.col("conv_id").cast("long"), "turn", content)
+        .withColumn("place", F.rank().over(in_order))
+        .withColumn("earlier", F.bit_xor(F.xxhash64("place", "content")).over(before))
+        .select("conv_id", F.xxhash64("earlier", "content").alias("prefix"))
+    )
+    counts = prefixes.groupBy("prefix").count()
+    rare = counts.where(F.col("count").between(2, _EVERYWHERE_PER_TASK * tasks))
+    return likely_matches(prefixes, rare, ["prefix"]).select("conv_id")
+
+
 def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, list[Turn]]]:
     for batch in batches:
         for part in slices(batch["texts"], _TURNS_PER_SLICE):

@@ -6,6 +6,7 @@ All conversations here are made up for the tests.
 from __future__ import annotations
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -93,6 +94,21 @@ def test_a_conversation_is_alone_in_its_tree_just_if_no_other_opens_like_it(spar
     assert members == [[n] for n in range(60)] + [[n, n + 1] for n in range(60, 100, 2)]
 
 
+def test_behind_a_system_prompt_that_all_have_rare_turns_are_still_emitted_once(spark, tokenizer):
+    prompt = ("system", "Be brief.")
+    alone = [[prompt, ("user", f"question {number}")] for number in range(1_000)]
+    paired = [[prompt, ("user", f"topic {n // 2}"), ("assistant", str(n))] for n in range(40)]
+    trees = pack_chat_trees(messages(spark, as_rows(alone + paired)), tokenizer).collect()
+    emitted = Counter(
+        tokenizer.decode(tree.token_ids[turn.start : turn.end])
+        for tree in trees
+        for turn in tree.turns
+    )
+    assert emitted.pop("<s>system<sep>Be brief.</s>") == len(trees) <= 8
+    assert list(emitted.values()) == [1] * (1_000 + 20 + 40)
+    assert sorted(one.conv_id for tree in trees for one in tree.conversations) == list(range(1_040))
+
+
 def test_copies_of_one_conversation_are_spread_over_bounded_trees(spark, tokenizer):
     trees = pack_chat_trees(messages(spark, as_rows([[("user", "hi")]] * 100)), tokenizer, 30)
     assert sorted(len(tree.conversations) for tree in trees.collect()) == [10, 30, 30, 30]
