@@ -22,6 +22,7 @@ from roadtally.llm.quality import fit_profiles, keep_good_documents
 from roadtally.llm.queries import KEY_SETTING, pseudonym_key, read_corpus_table
 from roadtally.llm.sentence_pieces import encode_pieces
 from roadtally.session import build_session, new_workspace
+from roadtally.sources.files import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,16 +59,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the data folder's `documents`, and return what the last one has written.
 
     Each stage writes `<name>.parquet`, which must not exist yet, into `output_dir`. By default that
-    is a new folder in the one that `spark.checkpoint.dir` names.
+    is a new folder in the one that `spark.checkpoint.dir` names. With `resume`, the run goes on
+    after the leading stages that an earlier one has finished there. No table is ever replaced.
     """
     output_dir = output_dir or new_workspace(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}.parquet")
+        table = Folder(spark, output_dir) / f"{name}.parquet"
+        resume = resume and (table / "_SUCCESS").exists()
+        if not resume:
+            stage(spark, docs, sf_dir).write.parquet(table.path)
         docs = read_corpus_table(spark, output_dir, name)
     return docs
 
@@ -76,7 +83,8 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are finished")
     options, session = parser.parse_args(), build_session()
     if not session.conf.get(KEY_SETTING, None):
         parser.error(f"Set {KEY_SETTING}, or anyone could undo the pseudonyms.")
-    run(session, options.data_dir, options.output_dir)
+    run(session, options.data_dir, options.output_dir, options.resume)

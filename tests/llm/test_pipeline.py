@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -66,6 +67,21 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
     assert Counter(kept) == {(doc_id, 0, "x", True): 1 for doc_id in (4, -7, 2**62)}
 
 
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    data_dir, out = data_folder(spark, tmp_path, [(1, prose(1, 150))]), f"{tmp_path}/out"
+    first, *_, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, out)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.run(spark, data_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stop), last])
+    assert by_id(corpus_pipeline.run(spark, data_dir, out, resume=True), "round_trip") == {1: True}
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))
     assert "piece_ids" in result.columns and result.collect() == []
