@@ -24,6 +24,9 @@ from roadtally.session import materialise
 # The share of toxic text that is assumed. It weighs as much as one label.
 _PRIOR_WITHOUT_LABELS = 0.1
 
+# Texts that agree in so many of their smallest word hashes are taken for copies of each other.
+_SKETCH_WORDS = 4
+
 
 @dataclass(frozen=True)
 class Training:
@@ -141,8 +144,13 @@ def _texts_of(documents: DataFrame, drawn: DataFrame) -> DataFrame:
 
 
 def _telling_words(examples: DataFrame, training: Training) -> np.ndarray:
-    """The words with the most evidence of being toxic. Copies of a text count once."""
-    distinct = examples.distinct()
+    """The words with the most evidence of being toxic.
+
+    Copies of a text count once, and so do most near copies. Otherwise every harmless word of a
+    much repeated toxic text would look telling, and crowd out those that are.
+    """
+    sketch = F.slice("words", 1, _SKETCH_WORDS)
+    distinct = examples.groupBy("is_positive", sketch).agg(F.min("words").alias("words"))
     n_positive, n_all = distinct.select(F.count_if("is_positive"), F.count("*")).first()
     if n_positive in (0, n_all):
         return np.empty(0, np.int64)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadtally.llm import toxicity
 from roadtally.llm.queries import toxicity_scores
 from roadtally.llm.toxicity import Training, score_toxicity, train, train_from_labels
+from roadtally.llm.words import Words
 from tests.llm.corpus import by_id, documents, frame, prose
 
 # Invented insults.
@@ -52,6 +53,15 @@ def test_a_score_rests_on_the_whole_text_and_on_nothing_else(spark, corpus):
     assert 0 < scores[2] == scores[3] == scores[4] < 0.2
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_the_telling_words(spark, corpus):
+    rant = prose(7_000, 300)
+    copies = documents(spark, [(5_000 + n, f"{rant} snarfle no{n}") for n in range(200)])
+    positives, training = corpus.where("doc_id % 15 = 0").union(copies), Training(max_features=10)
+    model = train(positives, corpus.union(copies), 0.3, training)
+    rude = Words(pa.array([" ".join(RUDE_WORDS)])).hashes().view("int64")
+    assert set(rude) <= set(model.words)
+
+
 def test_the_risk_on_harmless_text_is_not_driven_below_zero():
     # The only feature marks the positives by heart; an unbiased risk would end near -0.2.
     examples = pa.table({"is_positive": [True, False], "features": [[0], []], "count": [10, 100]})
