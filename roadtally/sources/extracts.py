@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.session import for_each_at_once
+from roadtally.sources.file_streams import parquet_stream
 from roadtally.sources.files import Folder
 from roadtally.sources.footers import require_declared_files
 from roadtally.sources.schemas import Feed, TableSpec, require_columns
@@ -60,12 +61,13 @@ class DataFolder:
     spark: SparkSession
     path: str
 
-    def stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, feed: Feed, max_files_per_batch: int | None = None, max_split_bytes: int | None = None
+    ) -> DataFrame:
         """The feed's files as a stream. A missing or wrongly typed column raises `SchemaError`."""
-        reader = self.spark.readStream.schema(read_table(self.spark, self.path, feed).schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        schema = read_table(self.spark, self.path, feed).schema
         table = Folder(self.spark, self.path) / f"{feed.name}.parquet"
         # A stream's path must be a folder or a pattern, so a single file is named by a pattern.
         path = f"{self.path}/{{{table.name}}}" if table.is_file() else table.path
-        return reader.parquet(path).select(*feed.schema.names)
+        rows = parquet_stream(self.spark, path, schema, max_files_per_batch, max_split_bytes)
+        return rows.select(*feed.schema.names)

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from roadtally.functions.clock import ALL_TIME, Period
 from roadtally.session import SMALL_TASKS, session_defaults
+from roadtally.sources.file_streams import parquet_stream
 from roadtally.sources.files import Folder
 from roadtally.sources.footers import require_declared_files
 from roadtally.sources.schemas import ALL_FEEDS, Feed, require_columns
@@ -73,18 +74,22 @@ class Landing:
         return _with_folder_date(feed, rows)
 
     def stream(
-        self, feed: Feed, max_files_per_batch: int | None = None, days: Iterable[date] = ()
+        self,
+        feed: Feed,
+        max_files_per_batch: int | None = None,
+        days: Iterable[date] = (),
+        max_split_bytes: int | None = None,
     ) -> DataFrame:
         """The feed's files, or just those of `days`, as a stream. Those present are checked."""
         base, days = self.root / feed.prefix, set(days)
         base.create()
         self.read(feed, days or ALL_TIME)
-        reader = self.spark.readStream.schema(_schema_with_path(feed))
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         chosen = ",".join(_pattern(Period.day(day)) for day in sorted(days))
         path = f"{base.path}/{{{chosen}}}" if days else base.path
-        rows = reader.options(basePath=base.path, **_ANY_FILE_AGE).parquet(path)
+        schema, options = _schema_with_path(feed), {"basePath": base.path, **_ANY_FILE_AGE}
+        rows = parquet_stream(
+            self.spark, path, schema, max_files_per_batch, max_split_bytes, **options
+        )
         return _with_folder_date(feed, rows)
 
     def file_names(self, feed: Feed) -> DataFrame:

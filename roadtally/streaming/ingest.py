@@ -23,6 +23,10 @@ from roadtally.sources.schemas import (
 from roadtally.sources.warehouse import Table, Warehouse
 from roadtally.streaming.site import StreamSite
 
+# A task sorts all the rows it reads by day before it writes any, and in memory they take some
+# fifteen times their size in Parquet.
+_SPLIT_BYTES = 16 * 2**20
+
 DISTINCT_ACCELERATIONS = TableSpec(
     "sudden_acceleration_distinct",
     StructType([*ACCELERATIONS.payload, *columns(local_month=DATE)]),
@@ -38,7 +42,9 @@ def ingest_table(warehouse: Warehouse, feed: Feed) -> Table:
 def start_ingest(site: StreamSite, feeds: Iterable[Feed] = SCORE_FEEDS) -> list[StreamingQuery]:
     """Store every arriving row, unchanged, under its local day, however late or early it is."""
     return [
-        site.append(_by_local_day(site.all_rows(feed)), ingest_table(site.warehouse, feed))
+        site.append(
+            _by_local_day(site.all_rows(feed, _SPLIT_BYTES)), ingest_table(site.warehouse, feed)
+        )
         for feed in feeds
     ]
 

@@ -58,9 +58,12 @@ class StreamSite:
     max_files_per_batch: int | None = None
     folders: tuple[date, ...] = ()
 
-    def all_rows(self, feed: Feed) -> DataFrame:
-        """The feed as a stream, in batches of at most `max_files_per_batch` files."""
-        return self._rows(feed, self.max_files_per_batch)
+    def all_rows(self, feed: Feed, max_split_bytes: int | None = None) -> DataFrame:
+        """The feed as a stream, in batches of at most `max_files_per_batch` files.
+
+        With `max_split_bytes`, a large batch is read by more tasks rather than by larger ones.
+        """
+        return self._rows(feed, self.max_files_per_batch, max_split_bytes)
 
     def timely_rows(self, feed: Feed) -> DataFrame:
         """The rows that name their vehicle and arrived on their day or within a week of it.
@@ -114,10 +117,12 @@ class StreamSite:
         with session_defaults(spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}):
             return writer.start()
 
-    def _rows(self, feed: Feed, max_files: int | None) -> DataFrame:
+    def _rows(
+        self, feed: Feed, max_files: int | None, max_split_bytes: int | None = None
+    ) -> DataFrame:
         if self.folders:
-            return self.source.stream(feed, max_files, self.folders)
-        return self.source.stream(feed, max_files)
+            return self.source.stream(feed, max_files, self.folders, max_split_bytes)
+        return self.source.stream(feed, max_files, max_split_bytes=max_split_bytes)
 
 
 def await_all(streams: Iterable[StreamingQuery]) -> None:

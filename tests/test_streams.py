@@ -6,10 +6,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadtally import cli
 from roadtally.catalog import equivalent_sql
 from roadtally.functions.clock import local_date
+from roadtally.sources.extracts import DataFolder
+from roadtally.sources.landing import Landing
 from roadtally.sources.schemas import (
     ACCELERATIONS,
     COLLISIONS,
@@ -17,6 +20,7 @@ from roadtally.sources.schemas import (
     HABIT_FEEDS,
     HABITS,
     PERIODIC,
+    REAL,
     REALTIME,
     SCORE_FEEDS,
     SCORES,
@@ -29,6 +33,7 @@ from roadtally.streaming.site import StreamSite, await_all
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import stop_while_writing
 from tests.rows import NAN, frame, local_day, sent, utc
+from tests.settings import session_settings
 
 
 def at(seconds: float):
@@ -77,6 +82,48 @@ def test_ingest_stores_each_row_once_across_restarts(site, deliver):
     assert table.read({day}).count() == 3
 
 
+@pytest.mark.parametrize(
+    ("source", "folder", "session_split", "most_megabytes"),
+    [
+        (DataFolder, "periodic_data.parquet", "134217728b", 20),
+        (Landing, "periodic/year=2024/month=01/day=10", "1GB", 20),
+        (DataFolder, "periodic_data.parquet", "4m", 7),
+    ],
+    ids=["data folder", "landing area", "smaller splits in the session"],
+)
+def test_an_ingest_task_takes_a_bounded_part_of_a_backlog(
+    spark, tmp_path, warehouse, source, folder, session_split, most_megabytes
+):
+    # Made-up readings that do not compress: one file of about 40 MB.
+    sensors = PERIODIC.columns_of_type(REAL)
+    reading = frame(spark, PERIODIC, [sent("car", at(0))])
+    backlog = spark.range(300_000, numPartitions=1).crossJoin(F.broadcast(reading)).drop("id")
+    backlog = backlog.withColumns({name: F.rand(seed) for seed, name in enumerate(sensors)})
+    backlog.write.option("parquet.block.size", 2**20).parquet(str(tmp_path / folder))
+    # Splits are then as large as when a backlog is more than enough for every core.
+    split = "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {split: session_split, "spark.sql.files.minPartitionNum": "1"}):
+        site = StreamSite(source(spark, str(tmp_path)), warehouse)
+        await_all(ingest.start_ingest(site, [PERIODIC]))
+        assert spark.conf.get(split) == session_split
+    table = ingest.ingest_table(warehouse, PERIODIC)
+    # All rows are of one day, so a file holds everything that its task had to sort.
+    sizes = [file.stat().st_size for file in Path(table.folder.path).glob("*/*.parquet")]
+    assert max(sizes) < most_megabytes * 2**20
+    digest = F.count("*"), F.sum(F.hash(*PERIODIC.schema.names))
+    assert table.read().agg(*digest).first() == backlog.agg(*digest).first()
+
+
+def test_an_ingest_stream_belongs_to_the_callers_session_and_leaves_no_view(spark, site):
+    views = spark.catalog.listTables("global_temp")
+    (stream,) = ingest.start_ingest(replace(site, interval="100 milliseconds"), [COLLISIONS])
+    try:
+        assert stream.id in [active.id for active in spark.streams.active]
+        assert spark.catalog.listTables("global_temp") == views
+    finally:
+        stream.stop()
+
+
 def test_a_running_stream_picks_up_the_first_folder_and_its_date(site, deliver):
     (stream,) = ingest.start_ingest(replace(site, interval="100 milliseconds"), [COLLISIONS])
     try:
