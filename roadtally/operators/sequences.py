Shuffle the readings of stuck_sensor_runs once

Symptom: stuck_sensor_runs wrote and read 232 MB of shuffle for 63 MB of input (4.1 million readings).
Evidence: Merging the readings of an instant shuffled 3.9 million rows (75 MB), and sorting by time slot shuffled them again, once for each sensor (8.0 million rows, 142 MB).
Fix: The new gather_slots sends a reading to its slot once, with both sensors in one row, and instants are merged in the slot's sort. A sample of the keys finds crowded slots, whose copies still collapse beforehand. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 695 -> 537 s, shuffle 3.01 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.63 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 428 -> 336 MB; at 6 GB of input CPU 3099 -> 1590 s, shuffle 18.40 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 3.76 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 791 -> 511 s, shuffle 2.87 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.67 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 528 -> 336 MB.

@@ -4,7 +4,8 @@ A window over a whole vehicle would sort that vehicle's history in one task. The
 one time slot of one key at a time, and pass only the rows near a boundary across it.
 
 They take *points*: rows with a non-null `timestamp` that is unique within their key. Making points
-is an aggregation, so copies of a row collapse before they are shuffled.
+is an aggregation, so copies of a row collapse before they are shuffled. As few rows have copies,
+that shuffles nearly all rows twice; `gather_slots` lets the points and their slots share a shuffle.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import DAY, HOUR, MINUTE, interval, time_slot
 from roadtally.functions.filters import is_attributable
+from roadtally.operators.skew import split_crowded
 
 SLOT_SETTING = "spark.roadtally.slotSeconds"
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+_INSTANT = ("vehicle_id", "timestamp")
+_VEHICLE_SLOT = ("slot", "vehicle_id")
+
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Total = tuple[Callable[[Column | str], Column], Column]
 
@@ -33,11 +38,14 @@ def slot_seconds(rows: DataFrame, reach: int = 0) -> int:
     data: a key with a third of a week's rows gets a slot for every third partition. It is at most
     an hour, and no less than `reach`, so that no point is lent to more than one other slot.
     """
-    settings = rows.sparkSession.conf
-    if width := settings.get(SLOT_SETTING, None):
+    if width := rows.sparkSession.conf.get(SLOT_SETTING, None):
         return int(width)
-    partitions = settings.get(_INITIAL_PARTITIONS, None) or settings.get(_PARTITIONS)
-    return min(max(3 * 7 * DAY // int(partitions), reach, MINUTE), HOUR)
+    return min(max(3 * 7 * DAY // _shuffle_partitions(rows), reach, MINUTE), HOUR)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    return int(settings.get(_INITIAL_PARTITIONS, None) or settings.get(_PARTITIONS))
 
 
 def with_slot(rows: DataFrame, width: int) -> DataFrame:
@@ -70,14 +78,35 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def greatest_per_instant(rows: DataFrame, **values: Column) -> DataFrame:
-    """Make points: per vehicle and timestamp, the greatest of each value that is not null."""
+def greatest_per_instant(
+    rows: DataFrame, *, gathered_by: Sequence[str] = (), **values: Column
+) -> DataFrame:
+    """Make points: per vehicle and timestamp, the greatest of each value that is not null.
+
+    For rows from `gather_slots`, give its keys as `gathered_by`. Each key's points are then made
+    where they lie, from the sort that later windows within a slot use as well.
+    """
+    if not gathered_by:
+        instants = _readings(rows, _INSTANT, values).groupBy(*_INSTANT)
+        return instants.agg(*(F.max(name).alias(name) for name in values))
+    instant = ["slot", *gathered_by, "timestamp"]
+    copies = Window.partitionBy(*instant).orderBy("timestamp")
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    greatest = (F.max(name).over(all_copies).alias(name) for name in values)
+    return (
+        _readings(rows, instant, values)
+        .select(*instant, *greatest, F.row_number().over(copies).alias("copy"))
+        .where("copy = 1")
+        .drop("copy")
+    )
+
+
+def _readings(rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """The columns `keep` and the `values` of the attributable rows that have any such value."""
     return (
         rows.where(is_attributable())
-        .select("vehicle_id", "timestamp", *(value.alias(name) for name, value in values.items()))
+        .select(*keep, *(value.alias(name) for name, value in values.items()))
         .where(" OR ".join(f"{name} IS NOT NULL" for name in values))
-        .groupBy("vehicle_id", "timestamp")
-        .agg(*(F.max(name).alias(name) for name in values))
     )
 
 
@@ -87,6 +116,40 @@ def lend_to_slots(points: DataFrame, width: int, before: int, after: int) -> Dat
     return points.withColumn("slot", F.explode(reached))
 
 
+def gather_slots(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    *,
+    before: int = 0,
+    after: int = 0,
+    into_series: Callable[[DataFrame], DataFrame] = lambda readings: readings,
+) -> DataFrame:
+    """Bring the `values` of each key and `slot` together in a task, lent as by `lend_to_slots`.
+
+    The result is for `greatest_per_instant`. Where a vehicle has several keys, such as one for each
+    sensor, `into_series` makes a row for each. It does so after the shuffle, which then moves the
+    id and the time only once.
+
+    Crowded slots, as of a shared id or a resend loop, must not swell a task. Their copies collapse
+    first, and if there are any, each key is dealt out by itself. A sample finds them when this is
+    called, so pass rows that are cheap to read again.
+    """
+    width = slot_seconds(rows, before + after)
+    slotted = with_slot(rows.where(is_attributable()), width)
+    ordinary, crowded = split_crowded(slotted, _VEHICLE_SLOT)
+    readings = _readings(ordinary, _INSTANT, values)
+    # A slot's rows compress well, so Spark would pack more of them into a task unless it is given
+    # the number of partitions. Twice the usual number leaves room for the copies not yet merged.
+    partitions = 2 * _shuffle_partitions(rows)
+    if crowded is None:
+        lent = lend_to_slots(readings, width, before, after)
+        return into_series(lent.repartition(partitions, *_VEHICLE_SLOT))
+    readings = readings.unionByName(greatest_per_instant(crowded, **values))
+    lent = lend_to_slots(readings, width, before, after)
+    return into_series(lent).repartition(partitions, "slot", *keys)
+
+
 def with_previous(
     points: DataFrame, keys: Sequence[str], max_gap: int, columns: Sequence[str] = ()
 ) -> DataFrame:
@@ -169,14 +232,18 @@ def label_runs(
     *,
     same: str | None = None,
     ends_after: str | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Mark the points that begin a run with `starts_run`.
 
     A run ends at a gap of more than `max_gap` seconds, where the column `same` changes, and after
     a point at which the column `ends_after` is true. With `same`, points that are known to be a run
     by themselves are marked `alone`. Whole runs may be filtered out before the rest is summarised.
+
+    `gathered` points are in their slots already, from `gather_slots` with `after=max_gap`.
     """
-    lent = lend_to_slots(points, slot_seconds(points, max_gap), before=0, after=max_gap)
+    width = slot_seconds(points, max_gap)
+    lent = points if gathered else lend_to_slots(points, width, before=0, after=max_gap)
     starts_run = F.col("previous_timestamp").isNull()
     if same:
         lent = lent.withColumn("upcoming", F.lead(same).over(in_slot_order(keys)))

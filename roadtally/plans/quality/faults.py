@@ -18,6 +18,7 @@ from roadtally.functions.filters import ignition_on
 from roadtally.functions.numeric import finite, value_range
 from roadtally.operators.reshape import finite_values, stack
 from roadtally.operators.sequences import (
+    gather_slots,
     greatest_per_instant,
     label_runs,
     summarise_runs,
@@ -73,12 +74,17 @@ def total_counters(engine: DataFrame) -> DataFrame:
 
 def find_stuck_runs(realtime: DataFrame) -> DataFrame:
     """The unbroken stretches in which a running engine's sensor repeated one value."""
-    points = greatest_per_instant(
-        realtime.where(ignition_on()), **{name: finite(name) for name in STUCK_SENSORS}
-    )
     series = ["vehicle_id", "sensor"]
-    values = finite_values(points, ["vehicle_id", "timestamp"], STUCK_SENSORS)
-    repeats = label_runs(values, series, READING_GAP, same="value").where("NOT alone")
+
+    def by_sensor(readings: DataFrame) -> DataFrame:
+        return finite_values(readings, ["slot", "vehicle_id", "timestamp"], STUCK_SENSORS)
+
+    running = realtime.where(ignition_on())
+    sensors = {name: finite(name) for name in STUCK_SENSORS}
+    values = gather_slots(running, series, sensors, after=READING_GAP, into_series=by_sensor)
+    points = greatest_per_instant(values, gathered_by=series, value=F.col("value"))
+    labelled = label_runs(points, series, READING_GAP, same="value", gathered=True)
+    repeats = labelled.where("NOT alone")
     totals = {"stuck_value": (F.max, F.col("value")), "readings": (F.sum, F.lit(1))}
     return summarise_runs(repeats, series, totals, keep=F.col("readings") >= STUCK_READINGS)
 
