Drop finished short runs before slots are stitched together

Symptom: stuck_sensor_runs sent 253,639 pieces of runs through two more shuffles to return 1,516 runs.
Evidence: The last piece of every slot was kept in case it went on in the next, even if it ended long before the slot did. These pieces made about 15 of the 79 MB shuffled.
Fix: A slot's last piece counts as open only if its last reading is within the allowed gap of a later slot. The others are whole runs and are filtered where they are. Results are unchanged, also for overheat_episodes and ignition_trips, which share the code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 695 -> 537 s, shuffle 3.01 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.63 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 428 -> 336 MB; at 6 GB of input CPU 3099 -> 1590 s, shuffle 18.40 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 3.76 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 791 -> 511 s, shuffle 2.87 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.67 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 528 -> 336 MB.

@@ -239,6 +239,7 @@ def label_runs(
     A run ends at a gap of more than `max_gap` seconds, where the column `same` changes, and after
     a point at which the column `ends_after` is true. With `same`, points that are known to be a run
     by themselves are marked `alone`. Whole runs may be filtered out before the rest is summarised.
+    Points that are close enough to a later slot for their run to go on there are `near_slot_end`.
 
     `gathered` points are in their slots already, from `gather_slots` with `after=max_gap`.
     """
@@ -252,7 +253,8 @@ def label_runs(
         starts_run |= F.col(f"previous_{ends_after}").eqNullSafe(True)
     compared = [name for name in (same, ends_after) if name]
     marked = _with_neighbour(lent, keys, max_gap, compared, "previous", F.lag)
-    marked = marked.withColumn("starts_run", starts_run)
+    near_slot_end = time_slot(width, shift=max_gap) > F.col("slot")
+    marked = marked.withColumns({"starts_run": starts_run, "near_slot_end": near_slot_end})
     if not same:
         return marked
     return marked.withColumn("alone", F.expr(f"starts_run AND (upcoming != {same}) IS TRUE"))
@@ -273,7 +275,7 @@ def run_pieces(
     places = {
         "run": F.expr("max(if(starts_run, timestamp, NULL))").over(so_far(order)),
         "position": F.row_number().over(order),
-        "ends_slot": F.lead("timestamp").over(order).isNull(),
+        "ends_slot": F.lead("timestamp").over(order).isNull() & F.col("near_slot_end"),
     }
     pieces = (
         labelled.withColumns(places)

@@ -23,6 +23,7 @@ from roadtally.operators.regions import connected_regions
 from roadtally.operators.sequences import (
     SLOT_SETTING,
     label_runs,
+    run_pieces,
     slot_seconds,
     summarise_runs,
     with_last_known,
@@ -108,6 +109,15 @@ def test_runs_that_a_point_ends(points):
     assert_same_rows(found, cut_into_runs(lambda last, _: last[2] != 3))
 
 
+def test_only_short_runs_that_can_go_on_leave_their_slot(spark):
+    boundary, tick = datetime(2024, 1, 20, 12), timedelta(microseconds=1)
+    last_times = {"within reach": boundary - WITHIN_REACH, "early": boundary - WITHIN_REACH - tick}
+    points = spark.createDataFrame([(key, time, 1) for key, time in last_times.items()], POINT)
+    labelled = label_runs(points, ["key"], REACH)
+    pieces = run_pieces(labelled, ["key"], {"n": (F.sum, F.lit(1))}, keep=F.col("n") >= 2)
+    assert_same_rows(pieces.select("key"), [("within reach",)])
+
+
 def test_sessions(points):
     found = sessions(points, ["key"], REACH, {"n": (F.sum, F.lit(1))})
     assert_same_rows(found, cut_into_runs(lambda *_: True))
