Shuffle the readings of overheat_episodes once

Symptom: overheat_episodes wrote and read 138 MB of shuffle for 63 MB of input (4.1 million readings).
Evidence: Merging the readings of an instant shuffled 4.0 million rows (64 MB), and sorting by time slot shuffled them again (73 MB).
Fix: Readings go straight to their slot through gather_slots, and instants are merged in the slot's sort. Copies in crowded slots still collapse beforehand, and nothing is broadcast. Results are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 449 -> 316 s, shuffle 1.73 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.55 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 437 -> 336 MB; at 6 GB of input CPU 1648 -> 812 s, shuffle 10.83 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 3.31 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 444 -> 327 s, shuffle 1.68 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.59 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 439 -> 336 MB.

@@ -10,7 +10,7 @@ from roadtally.functions.clock import DAY, READING_GAP, elapsed, local_date, loc
 from roadtally.functions.filters import is_attributable
 from roadtally.functions.numeric import finite, positive
 from roadtally.functions.sensors import WHEELS
-from roadtally.operators.sequences import greatest_per_instant, label_runs, run_pieces
+from roadtally.operators.sequences import gather_slots, greatest_per_instant, label_runs, run_pieces
 from roadtally.sources.extracts import read_table
 from roadtally.sources.schemas import PERIODIC, REALTIME
 
@@ -24,9 +24,11 @@ MIN_TREND_DAYS = 3
 
 def find_overheating(realtime: DataFrame) -> DataFrame:
     """One row per episode: its first and last time, its readings and its peak temperature."""
-    points = greatest_per_instant(realtime, temp=finite("coolant_temp"))
+    coolant = {"temp": finite("coolant_temp")}
+    readings = gather_slots(realtime, ["vehicle_id"], coolant, after=READING_GAP)
+    points = greatest_per_instant(readings, gathered_by=["vehicle_id"], temp=F.col("temp"))
     points = points.withColumn("warm", F.col("temp") >= OVERHEAT_UNTIL)
-    warm = label_runs(points, ["vehicle_id"], READING_GAP, same="warm").where("warm")
+    warm = label_runs(points, ["vehicle_id"], READING_GAP, same="warm", gathered=True).where("warm")
     is_hot = F.col("temp") >= OVERHEAT_FROM
     totals = {
         "peak_temp": (F.max, F.col("temp")),

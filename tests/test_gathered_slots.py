@@ -20,7 +20,7 @@ from tests.comparison import assert_matches_sql, physical_plan
 from tests.rows import INF, NAN, sent, write_data_folder
 from tests.settings import session_settings
 
-REPORTS = ["stuck_sensor_runs"]
+REPORTS = ["stuck_sensor_runs", "overheat_episodes"]
 
 LAYOUTS = {
     "wide slots": {},
