Leave unused temperatures out of the shuffle of overheat_episodes

Symptom: overheat_episodes shuffled every coolant temperature, although a reading below 100 degrees can only end an episode and its value is never reported.
Evidence: Only 202,007 of 4.1 million readings are warm, and the shuffle of readings was 51 of the query's 53 MB.
Fix: Decide before the shuffle whether a reading is warm, and send the temperature only if it is. Every reading still takes part, and results are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 449 -> 316 s, shuffle 1.73 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.55 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 437 -> 336 MB; at 6 GB of input CPU 1648 -> 812 s, shuffle 10.83 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 3.31 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 444 -> 327 s, shuffle 1.68 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.59 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 439 -> 336 MB.

@@ -24,10 +24,13 @@ MIN_TREND_DAYS = 3
 
 def find_overheating(realtime: DataFrame) -> DataFrame:
     """One row per episode: its first and last time, its readings and its peak temperature."""
-    coolant = {"temp": finite("coolant_temp")}
+    # A reading that is not warm can only end an episode, so its temperature is not shuffled.
+    is_warm = finite("coolant_temp") >= OVERHEAT_UNTIL
+    coolant = {"warm": is_warm, "temp": F.when(is_warm, F.col("coolant_temp"))}
     readings = gather_slots(realtime, ["vehicle_id"], coolant, after=READING_GAP)
-    points = greatest_per_instant(readings, gathered_by=["vehicle_id"], temp=F.col("temp"))
-    points = points.withColumn("warm", F.col("temp") >= OVERHEAT_UNTIL)
+    points = greatest_per_instant(
+        readings, gathered_by=["vehicle_id"], warm=F.col("warm"), temp=F.col("temp")
+    )
     warm = label_runs(points, ["vehicle_id"], READING_GAP, same="warm", gathered=True).where("warm")
     is_hot = F.col("temp") >= OVERHEAT_FROM
     totals = {

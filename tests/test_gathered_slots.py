@@ -15,6 +15,7 @@ from roadtally.operators import sequences
 from roadtally.operators.reshape import finite_values
 from roadtally.operators.sequences import SLOT_SETTING
 from roadtally.operators.skew import CROWDED_SETTING
+from roadtally.plans.sensors import wear
 from roadtally.sources.schemas import REALTIME
 from tests.comparison import assert_matches_sql, physical_plan
 from tests.rows import INF, NAN, sent, write_data_folder
@@ -95,6 +96,20 @@ def test_copies_conflicts_and_missing_fields_in_any_layout(spark, untidy_dir, na
         assert assert_matches_sql(result, equivalent_sql(name), untidy_dir) > 0
 
 
+def test_overheating_shuffles_the_temperatures_of_warm_readings_only(
+    spark, untidy_dir, monkeypatch
+):
+    shuffled = []
+
+    def gather_and_record(*args, **options) -> DataFrame:
+        shuffled.append(sequences.gather_slots(*args, **options))
+        return shuffled[-1]
+
+    monkeypatch.setattr(wear, "gather_slots", gather_and_record)
+    wear.overheat_episodes(spark, untidy_dir)
+    assert {row.temp for row in shuffled[0].collect()} == {None, 100.0, 105.0, 107.0}
+
+
 @pytest.mark.parametrize("partitions", [3, 10])
 def test_gathered_slots_are_not_packed_into_fewer_tasks(spark, partitions):
     rows = fleet(spark, vehicle="id % 100", second="id")
