Shuffle the readings of driving_time_daily once

Symptom: driving_time_daily wrote and read 128 MB of shuffle for 63 MB of input (4.1 million readings).
Evidence: Merging the readings of an instant shuffled 4.1 million rows (62 MB), and finding each instant's successor shuffled them again by time slot (63 MB).
Fix: Readings go straight to their slot through gather_slots, where one sort serves both steps; with_next accepts points gathered this way. Copies in crowded slots still collapse beforehand, and nothing is broadcast. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 363 s, shuffle 1.64 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.57 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 1790 -> 949 s, shuffle 10.32 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 3.41 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 451 -> 369 s, shuffle 1.57 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.61 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 437 -> 336 MB.

@@ -163,10 +163,19 @@ def with_previous(
 
 
 def with_next(
-    points: DataFrame, keys: Sequence[str], max_gap: int, columns: Sequence[str] = ()
+    points: DataFrame,
+    keys: Sequence[str],
+    max_gap: int,
+    columns: Sequence[str] = (),
+    *,
+    gathered: bool = False,
 ) -> DataFrame:
-    """Like `with_previous`, but add `next_timestamp` and `next_<column>` from the next point."""
-    lent = lend_to_slots(points, slot_seconds(points, max_gap), before=max_gap, after=0)
+    """Like `with_previous`, but add `next_timestamp` and `next_<column>` from the next point.
+
+    `gathered` points are in their slots already, from `gather_slots` with `before=max_gap`.
+    """
+    width = slot_seconds(points, max_gap)
+    lent = points if gathered else lend_to_slots(points, width, before=max_gap, after=0)
     return _with_neighbour(lent, keys, max_gap, columns, "next", F.lead)
 
 

@@ -16,7 +16,12 @@ from roadtally.functions.clock import (
 )
 from roadtally.functions.filters import ignition_on, is_attributable, is_driving, moving_speed
 from roadtally.functions.numeric import class_floor
-from roadtally.operators.sequences import greatest_per_instant, with_last_known, with_next
+from roadtally.operators.sequences import (
+    gather_slots,
+    greatest_per_instant,
+    with_last_known,
+    with_next,
+)
 from roadtally.sources.extracts import read_table
 from roadtally.sources.schemas import PERIODIC, REALTIME
 
@@ -35,14 +40,17 @@ def total_driving_time(realtime: DataFrame) -> DataFrame:
     A reading holds until the next one, unless the series is interrupted. That makes the figures
     independent of how often a unit reports, unlike counts of rows.
     """
-    moving = moving_speed().isNotNull()
-    instants = greatest_per_instant(realtime, moving=moving, running=ignition_on())
+    states = {"moving": moving_speed().isNotNull(), "running": ignition_on()}
+    readings = gather_slots(realtime, ["vehicle_id"], states, before=READING_GAP)
+    instants = greatest_per_instant(
+        readings, gathered_by=["vehicle_id"], moving=F.col("moving"), running=F.col("running")
+    )
 
     def seconds(state: Column) -> Column:
         return F.coalesce(F.sum(F.when(state, F.col("micros"))), F.lit(0)) / MICROS_PER_SECOND
 
     return (
-        with_next(instants, ["vehicle_id"], READING_GAP)
+        with_next(instants, ["vehicle_id"], READING_GAP, gathered=True)
         .withColumn("micros", epoch_micros("next_timestamp") - epoch_micros())
         .groupBy("vehicle_id", local_date().alias("local_date"))
         .agg(

@@ -21,7 +21,7 @@ from tests.comparison import assert_matches_sql, physical_plan
 from tests.rows import INF, NAN, sent, write_data_folder
 from tests.settings import session_settings
 
-REPORTS = ["stuck_sensor_runs", "overheat_episodes"]
+REPORTS = ["stuck_sensor_runs", "overheat_episodes", "driving_time_daily"]
 
 LAYOUTS = {
     "wide slots": {},
